@@ -1,0 +1,299 @@
+"""What forests and boosting share: binned rows, and trees that grow from label histograms.
+
+Histograms add up across partitions, so one pass over the rows deepens the trees of all folds.
+"""
+
+import math
+import pickle
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripline.models.folds import TEST_COLUMNS, Folds
+from tripline.operators.batches import (
+    map_batches,
+    map_groups,
+    matrix,
+    numpy_udf,
+    reduce_batches,
+    vector,
+)
+from tripline.operators.sampling import collect_sample
+from tripline.runtime import materialize, task_count
+
+BINS_PER_FEATURE = 64
+BINS_OF_SINGLE_FEATURE = 512
+SAMPLE_PER_LABEL = 4_000
+MAX_GRID_CELLS = 70_000
+ROWS_PER_TASK = 500_000
+
+# A weight below this share of its node's is left over from subtracting sums.
+NEGLIGIBLE = 1e-12
+
+
+class Binned(NamedTuple):
+    """Rows as slot numbers: `dense` by feature, and `sparse` without most of the zeros."""
+
+    dense: np.ndarray
+    sparse: np.ndarray
+
+
+class Bins(NamedTuple):
+    """The candidate thresholds of all features, numbered through from 1 as slots.
+
+    A value is stored as the slot of the highest threshold below it, or as 0. An unset indicator
+    thus takes no room, and a split is a single slot: rows at or above it go right. `feature` and
+    `last` give each slot's feature and that feature's highest slot.
+    """
+
+    thresholds: list[np.ndarray]
+    feature: np.ndarray
+    last: np.ndarray
+
+    @property
+    def grid_cells(self) -> int:
+        """How many different binned rows there can be."""
+        return math.prod(len(cuts) + 1 for cuts in self.thresholds)
+
+    def encode(self, features: np.ndarray) -> np.ndarray:
+        """The sparse form of a feature matrix."""
+        slots = np.zeros((len(features), len(self.thresholds) + 1), self.last.dtype)
+        before = 0
+        for index, cuts in enumerate(self.thresholds):
+            below = np.searchsorted(cuts, features[:, index])
+            slots[:, index] = np.where(below > 0, before + below, 0)
+            before += len(cuts)
+        return np.sort(slots, axis=1)[:, -np.count_nonzero(slots, axis=1).max(initial=1) :].copy()
+
+    def expand(self, sparse: np.ndarray) -> Binned:
+        """Both forms, from the sparse one."""
+        dense = np.zeros((len(sparse), len(self.thresholds) + 1), sparse.dtype)
+        np.put_along_axis(dense, self.feature[sparse], sparse, axis=1)
+        return Binned(dense, sparse)
+
+
+def choose_bins(folds: Folds) -> Bins:
+    """Thresholds at quantiles to which both labels contribute alike, so a rare one is resolved."""
+    chances = [SAMPLE_PER_LABEL / max(rows, 1) for rows in folds.label_rows]
+    sample = collect_sample(folds.train, F.lit(chances)[F.col("label")], ["id", "trains"])
+    features = matrix(sample["features"])
+    bins = BINS_OF_SINGLE_FEATURE if features.shape[1] == 1 else BINS_PER_FEATURE
+
+    def thresholds_of(values: np.ndarray) -> np.ndarray:
+        levels = np.unique(values)
+        if len(levels) > bins:
+            levels = np.unique(np.quantile(values, np.linspace(0, 1, bins), method="nearest"))
+        return levels if len(levels) == 1 else (levels[:-1] + levels[1:]) / 2
+
+    thresholds = [thresholds_of(values) for values in features.T]
+    counts = np.array([len(cuts) for cuts in thresholds], dtype=np.int64)
+    feature = np.append(len(counts), np.repeat(np.arange(len(counts)), counts))
+    last = np.append(0, np.repeat(counts.cumsum(), counts))
+    return Bins(thresholds, feature, last.astype(np.min_scalar_type(counts.sum())))
+
+
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """SplitMix64: unsigned 64-bit keys to well-mixed ones."""
+    keys = keys + np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ keys >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ keys >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ keys >> np.uint64(31)
+
+
+class Tree:
+    """A binary tree in arrays indexed by node; the children of a node are `left` and `left + 1`.
+
+    `split` is 0 at a leaf, `weight` holds the training weight of both labels, and `key` seeds
+    the node's choice of features, so that the tree is the same wherever it is grown.
+    """
+
+    def __init__(self, key: int = 0):
+        self.split = np.zeros(1, np.int64)
+        self.left = np.zeros(1, np.int64)
+        self.weight = np.zeros((1, 2))
+        self.key = np.array([key], np.uint64)
+
+    @classmethod
+    def restored(cls, arrays: dict[str, np.ndarray]) -> "Tree":
+        """A tree from `vars(tree)`, the plain form in which trees are broadcast and collected."""
+        tree = cls.__new__(cls)
+        vars(tree).update(arrays)
+        return tree
+
+    @property
+    def share(self) -> np.ndarray:
+        """The share of label 1 in each node's weight; 0 for a tree without rows."""
+        return self.weight[:, 1] / np.maximum(self.weight.sum(axis=1), 1)
+
+    @property
+    def mixed(self) -> np.ndarray:
+        """Whether each node holds both labels."""
+        return self.weight.min(axis=1) > NEGLIGIBLE * self.weight.sum(axis=1)
+
+    def route(self, bins: Bins, rows: Binned, start: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each row reaches from the root, or from its node in `start`."""
+        node = np.zeros(len(rows.dense), np.int64) if start is None else start.copy()
+        slots, width, feature = rows.dense.ravel(), rows.dense.shape[1], bins.feature[self.split]
+        moving = np.flatnonzero(self.split[node])
+        at = node[moving]
+        while len(moving):
+            node[moving] = at = self.left[at] + (slots[moving * width + feature[at]] >= self.split[at])
+            inner = np.flatnonzero(self.split[at])
+            moving, at = moving[inner], at[inner]
+        return node
+
+    def histogram(
+        self,
+        bins: Bins,
+        rows: Binned,
+        leaf: np.ndarray,
+        label: np.ndarray,
+        weight: np.ndarray,
+        nodes: np.ndarray,
+    ) -> np.ndarray:
+        """Weight by node of `nodes`, label and slot, with the node's total in slot 0."""
+        place = np.full(len(self.split), -1)
+        place[nodes] = np.arange(len(nodes))
+        used = np.flatnonzero((place[leaf] >= 0) & (weight > 0))
+        group, weight = 2 * place[leaf[used]] + label[used], weight[used]
+        slots = len(bins.feature)
+        index = rows.sparse.take(used, axis=0) + (group * slots)[:, None]
+        sums = np.bincount(index.ravel(), weight.repeat(index.shape[1]), 2 * len(nodes) * slots)
+        sums[::slots] = np.bincount(group, weight, 2 * len(nodes))
+        return sums.reshape(len(nodes), 2, slots).astype(float, copy=False)
+
+    def deepen(
+        self, bins: Bins, nodes: np.ndarray, histogram: np.ndarray, tried: int | None = None
+    ) -> np.ndarray:
+        """Split `nodes` for the least Gini impurity and return the children with both labels.
+
+        With `tried`, each node chooses among that many of the features that vary in it.
+        """
+        self.weight[nodes] = histogram[:, :, 0]
+        running = histogram.cumsum(axis=2)
+        right = running[:, :, bins.last] - running + histogram
+        sides = np.stack([histogram[:, :, :1] - right, right])
+        sizes = sides[:, :, 0] + sides[:, :, 1]
+        allowed = np.minimum(*sizes) > NEGLIGIBLE * sizes[1, :, :1]
+        allowed &= self.mixed[nodes, None]
+        if tried is not None and tried < len(bins.thresholds):
+            allowed &= self._drawn_features(bins, nodes, allowed, tried)[:, bins.feature]
+        impurity = (sides[:, :, 0] * sides[:, :, 1] / np.maximum(sizes, 1)).sum(axis=0)
+        which = np.flatnonzero(allowed.any(axis=1))
+        best = np.where(allowed, impurity, np.inf).argmin(axis=1)[which]
+
+        parents, children = nodes[which], len(self.split) + np.arange(2 * len(which))
+        self.split[parents], self.left[parents] = best, children[::2]
+        self.split = np.append(self.split, np.zeros_like(children))
+        self.left = np.append(self.left, np.zeros_like(children))
+        self.weight = np.vstack([self.weight, sides[:, which, :, best].reshape(-1, 2).clip(0)])
+        self.key = np.append(self.key, scramble(self.key[parents, None] + np.uint64([1, 2])))
+        return children[self.mixed[children]]
+
+    def grow(
+        self,
+        bins: Bins,
+        rows: Binned,
+        label: np.ndarray,
+        weight: np.ndarray,
+        depth: float = math.inf,
+        tried: int | None = None,
+    ) -> np.ndarray:
+        """Grow the leaves whose rows are all given here, and return each row's final leaf."""
+        leaf = self.route(bins, rows)
+        nodes = np.unique(leaf)
+        while len(nodes) and depth > 0:
+            histogram = self.histogram(bins, rows, leaf, label, weight, nodes)
+            nodes = self.deepen(bins, nodes, histogram, tried)
+            leaf = self.route(bins, rows, leaf)
+            depth -= 1
+        return leaf
+
+    def _drawn_features(
+        self, bins: Bins, nodes: np.ndarray, allowed: np.ndarray, tried: int
+    ) -> np.ndarray:
+        features = np.arange(len(bins.thresholds) + 1, dtype=np.uint64)
+        varies = np.zeros((len(nodes), len(features)), bool)
+        node, slot = np.nonzero(allowed)
+        varies[node, bins.feature[slot]] = True
+        draws = scramble(self.key[nodes, None] ^ scramble(features))
+        draws[~varies] = np.iinfo(np.uint64).max
+        return draws <= np.partition(draws, tried - 1, axis=1)[:, tried - 1 : tried]
+
+
+def training_tiles(folds: Folds, bins: Bins) -> DataFrame:
+    """The binned training rows, packed a batch to a `tile` so that repeated passes are cheap.
+
+    A tile is a pickled dict of the arrays `slots`, `id`, `label` and `trains`.
+    """
+
+    def pack(batch):
+        tile = {name: vector(batch[name]) for name in ("id", "label", "trains")}
+        yield {"tile": pickle.dumps(tile | {"slots": bins.encode(matrix(batch["features"]))})}
+
+    tasks = task_count(folds.train.sparkSession, sum(folds.label_rows), ROWS_PER_TASK)
+    return materialize(map_batches(folds.train.repartition(tasks, "id"), pack, "tile binary"))
+
+
+def reduce_tiles(
+    tiles: DataFrame, histograms: Callable[[pa.BinaryScalar], list[np.ndarray]]
+) -> list[np.ndarray]:
+    """One pass: the sums over all tiles of the histograms that each gives."""
+
+    def add(first, second):
+        return [a + b for a, b in zip(first, second)]
+
+    return reduce_batches(tiles, lambda batch: reduce(add, map(histograms, batch["tile"])), add)
+
+
+def fit_on_grid(
+    folds: Folds, bins: Bins, fit: Callable[[int, Binned, np.ndarray, np.ndarray], list[Tree]]
+) -> dict[int, list[Tree]]:
+    """`fit(fold, cells, labels, counts)` for each fold that has training rows.
+
+    With one or two features, the number of rows per grid cell and label says all that a tree
+    can learn. One aggregation then replaces all passes, and the grid bounds each task's input.
+    """
+
+    def fit_fold(group):
+        slots, label, rows = matrix(group["slots"]), vector(group["label"]), vector(group["rows"])
+        order = np.lexsort([label, *slots.T])
+        cells = bins.expand(slots[order].astype(bins.last.dtype))
+        model = fit(group["fold"][0].as_py(), cells, label[order], rows[order])
+        yield {"model": pickle.dumps([vars(tree) for tree in model])}
+
+    cell = numpy_udf(lambda features: bins.expand(bins.encode(features)).dense, "array<int>")
+    counts = folds.train.groupBy("trains", "label", cell("features").alias("slots")).count()
+    grid = folds.train_by_fold(counts).groupBy("fold", "label", "slots")
+    grid = grid.agg(F.sum("count").alias("rows"))
+    models = map_groups(grid, ["fold"], fit_fold, "model binary", 2 * folds.count).collect()
+    return {fold: list(map(Tree.restored, pickle.loads(model))) for fold, model in models}
+
+
+def predict_with_trees(
+    folds: Folds,
+    bins: Bins,
+    trees: dict[int, list[Tree]],
+    combine: Callable[[int, np.ndarray], np.ndarray],
+    result_type: str = "double",
+) -> DataFrame:
+    """The test rows with `combine(fold, leaf shares by tree and row)` as their `probability`."""
+
+    def predict(batch):
+        fold_of = vector(batch["fold"])
+        for fold in np.unique(fold_of):
+            part = batch.filter(fold_of == fold)
+            probability = None
+            if fold in trees:
+                rows = bins.expand(bins.encode(matrix(part["features"])))
+                shares = [tree.share[tree.route(bins, rows)] for tree in trees[fold]]
+                probability = combine(fold, np.array(shares))
+            yield {name: part[name] for name in TEST_COLUMNS} | {"probability": probability}
+
+    schema = f"id long, fold int, label int, probability {result_type}"
+    return map_batches(folds.test, predict, schema)
