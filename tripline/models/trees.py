@@ -23,14 +23,13 @@ from tripline.operators.batches import (
     reduce_batches,
     vector,
 )
-from tripline.operators.sampling import collect_sample
-from tripline.runtime import materialize, task_count
+from tripline.operators.sampling import collect_sample, scramble
+from tripline.runtime import materialize
 
 BINS_PER_FEATURE = 64
 BINS_OF_SINGLE_FEATURE = 512
 SAMPLE_PER_LABEL = 4_000
 MAX_GRID_CELLS = 70_000
-ROWS_PER_TASK = 500_000
 
 # A weight below this share of its node's is left over from subtracting sums.
 NEGLIGIBLE = 1e-12
@@ -97,14 +96,6 @@ def choose_bins(folds: Folds) -> Bins:
     return Bins(thresholds, feature, last.astype(np.min_scalar_type(counts.sum())))
 
 
-def scramble(keys: np.ndarray) -> np.ndarray:
-    """SplitMix64: unsigned 64-bit keys to well-mixed ones."""
-    keys = keys + np.uint64(0x9E3779B97F4A7C15)
-    keys = (keys ^ keys >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ keys >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return keys ^ keys >> np.uint64(31)
-
-
 class Tree:
     """A binary tree in arrays indexed by node; the children of a node are `left` and `left + 1`.
 
@@ -236,8 +227,7 @@ def training_tiles(folds: Folds, bins: Bins) -> DataFrame:
         tile = {name: vector(batch[name]) for name in ("id", "label", "trains")}
         yield {"tile": pickle.dumps(tile | {"slots": bins.encode(matrix(batch["features"]))})}
 
-    tasks = task_count(folds.train.sparkSession, sum(folds.label_rows), ROWS_PER_TASK)
-    return materialize(map_batches(folds.train.repartition(tasks, "id"), pack, "tile binary"))
+    return materialize(map_batches(folds.train, pack, "tile binary"))
 
 
 def reduce_tiles(

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tripline.functions.draws import uniform
-from tripline.functions.numeric import quotient
-from tripline.runtime import task_count
+from tripline.runtime import FEW_ROWS, task_count
 
-ROWS_PER_TASK = 1_000_000
-RANGES_PER_TASK = 8
-MAX_CUTS = 100_000
-COPIES_PER_ROW = 10_000
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 65_536
+DRAWS_PER_RANGE = 32
+MAX_DRAWS = 262_144
+COPIES_PER_RUN = 10_000
 
 _RANGE = "_range"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -29,19 +29,20 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _range_number(df: DataFrame, keys: list[str], rows: int, ranges: int) -> Column:
-    """The number of sampled cuts at or below a row's keys, found by binary search."""
+def _with_range(df: DataFrame, keys: list[str], rows: int, ranges: int) -> DataFrame:
+    """Add the number of cuts at or below a row's keys, by a binary search in generated code."""
     key = F.struct(*keys)
-    drawn = df.where(uniform(*keys, seed="cuts") < min(ranges, MAX_CUTS / 2) / max(rows, 1))
-    found = drawn.select(F.to_json(key)).distinct().limit(MAX_CUTS).collect()
-    listed = F.lit(f"[{','.join(row[0] for row in found)}]")
-    cuts = F.sort_array(F.from_json(listed, ArrayType(df.select(*keys).schema)))
-    steps = F.lit([1 << bit for bit in reversed(range(max(len(found), 1).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda low, step: F.when(key >= F.get(cuts, low + step - 1), low + step).otherwise(low),
-    )
+    chance = min(ranges * DRAWS_PER_RANGE, MAX_DRAWS) / max(rows, 1)
+    drawn = df.where(uniform(*keys, seed="cuts") < chance).select(*keys, F.to_json(key)).collect()
+    drawn.sort(key=lambda row: [(value is not None, value) for value in row])
+    chosen = [drawn[len(drawn) * cut // ranges][-1] for cut in range(1, ranges) if drawn]
+    listed = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(df.select(*keys).schema))
+    cuts, low = F.sort_array(listed), F.lit(0)
+    for bit in reversed(range(max(len(chosen), 1).bit_length())):
+        higher = low + (1 << bit)
+        df = df.withColumn(_RANGE, F.when(key >= F.get(cuts, higher - 1), higher).otherwise(low))
+        low = F.col(_RANGE)
+    return df
 
 
 @dataclass(frozen=True)
@@ -52,9 +53,9 @@ class Ordered:
     """
 
     _rows: DataFrame
-    _unshuffled: DataFrame
     _order_by: list[str]
     _by: list[str]
+    _ranged: DataFrame | None = None
 
     @classmethod
     def of(
@@ -64,25 +65,25 @@ class Ordered:
 
         The keys are read several times, so materialize an input that is costly to compute.
         `rows`, if known, saves counting it; it only sizes the ranges and need not be exact.
+        Groups are left whole if all of them together have at most FEW_ROWS rows.
         """
         rows = df.count() if rows is None else rows
-        tasks = task_count(df.sparkSession, rows, ROWS_PER_TASK)
-        number = _range_number(df, [*by, *order_by], rows, tasks * RANGES_PER_TASK)
-        ranged = df.withColumn(_RANGE, number)
-        return cls(ranged.repartition(tasks, _RANGE, *by), ranged, list(order_by), list(by))
+        if by and rows <= FEW_ROWS:
+            return cls(df, list(order_by), list(by))
+        ranges = min(task_count(df.sparkSession, rows, ROWS_PER_RANGE), MAX_RANGES)
+        ranged = _with_range(df, [*by, *order_by], rows, ranges)
+        return cls(ranged.repartitionById(ranges, _RANGE), list(order_by), list(by), ranged)
 
     def position(self, name: str = "position", size: str | None = None) -> Self:
         """Add each row's zero-based place in its group and, if named, the group's size."""
-        length = F.col("_length")
         carried = {
-            "before": F.sum(length).over(self._across.rowsBetween(*_BEFORE)),
-            "size": F.sum(length).over(self._across.rowsBetween(*_ALL)),
+            "before": F.sum("_length").over(self._across.rowsBetween(*_BEFORE)),
+            "size": F.sum("_length").over(self._across.rowsBetween(*_ALL)),
         }
-        before = F.coalesce("_carry.before", F.lit(0))
-        added = {name: before + F.row_number().over(self._within) - 1}
+        place = F.row_number().over(self._within).cast("long") - 1
+        added = {name: self._carried("before", F.lit(0)) + place}
         if size:
-            own = F.count("*").over(self._within.rowsBetween(*_ALL))
-            added[size] = F.coalesce("_carry.size", own)
+            added[size] = self._carried("size", F.count("*").over(self._within.rowsBetween(*_ALL)))
         return self._extend([F.count("*").alias("_length")], carried, added)
 
     def running_totals(self, *columns: str) -> Self:
@@ -92,19 +93,17 @@ class Ordered:
             total = F.sum(name)
             carried[f"before_{name}"] = total.over(self._across.rowsBetween(*_BEFORE))
             carried[f"total_{name}"] = total.over(self._across.rowsBetween(*_ALL))
-            before = F.coalesce(f"_carry.before_{name}", F.lit(0))
-            added[f"running_{name}"] = before + total.over(self._within.rowsBetween(*_SO_FAR))
-            added[f"total_{name}"] = F.coalesce(
-                f"_carry.total_{name}", total.over(self._within.rowsBetween(*_ALL))
-            )
+            so_far, whole = (total.over(self._within.rowsBetween(*r)) for r in (_SO_FAR, _ALL))
+            added[f"running_{name}"] = self._carried(f"before_{name}", F.lit(0)) + so_far
+            added[f"total_{name}"] = self._carried(f"total_{name}", whole)
         return self._extend([F.sum(name).alias(name) for name in columns], carried, added)
 
     def successor(self, column: str, name: str) -> Self:
         """Add the next row's `column`, which is null on a group's last row."""
         head = F.min_by(column, F.struct(*self._order_by)).alias("_head")
-        ends_piece = F.lead(_RANGE).over(self._within).isNull()
-        following = F.when(ends_piece, F.col("_carry.next")).otherwise(
-            F.lead(column).over(self._within)
+        next_row = F.lead(F.struct(column)).over(self._within)
+        following = F.when(next_row.isNotNull(), next_row[column]).otherwise(
+            self._carried("next", F.lit(None))
         )
         return self._extend([head], {"next": F.lead("_head").over(self._across)}, {name: following})
 
@@ -114,20 +113,26 @@ class Ordered:
 
     @property
     def _within(self) -> WindowSpec:
-        return Window.partitionBy(_RANGE, *self._by).orderBy(*self._order_by)
+        piece = self._by if self._ranged is None else [_RANGE, *self._by]
+        return Window.partitionBy(*piece).orderBy(*self._order_by)
 
     @property
     def _across(self) -> WindowSpec:
-        """The pieces of one group, of which there are at most MAX_CUTS + 1."""
+        """The pieces of one group, of which there are at most MAX_RANGES."""
         whole_table = F.col(_RANGE) >= 0
         return Window.partitionBy(*self._by or [whole_table]).orderBy(_RANGE)
 
+    def _carried(self, name: str, otherwise: Column) -> Column:
+        return otherwise if self._ranged is None else F.coalesce(f"_carry.{name}", otherwise)
+
     def _extend(
         self, per_piece: list[Column], carried: dict[str, Column], added: dict[str, Column]
     ) -> Self:
+        if self._ranged is None:
+            return replace(self, _rows=self._rows.withColumns(added))
         piece = F.struct(_RANGE, *self._by)
         carry = (
-            self._unshuffled.groupBy(_RANGE, *self._by)
+            self._ranged.groupBy(_RANGE, *self._by)
             .agg(*per_piece)
             .select(
                 piece.alias("_piece"),
@@ -151,18 +156,18 @@ def with_position(
     return Ordered.of(df, order_by, by, rows).position(size=size).result()
 
 
-def repeat_rows(df: DataFrame, times: Column, index: str) -> DataFrame:
-    """Each row `times` times, numbered from 0 in `index`; long runs are spread over tasks."""
-    last_run = quotient(F.col("_times") - 1, COPIES_PER_ROW)
-    start = F.col("_run") * COPIES_PER_ROW
-    stop = F.least(start + COPIES_PER_ROW, F.col("_times"))
-    runs = (
-        df.withColumn("_times", times)
-        .where(F.col("_times") > 0)
-        .withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), last_run)))
+def copy_runs(df: DataFrame, times: Column) -> DataFrame:
+    """Cut the `times` copies wanted of each row into short runs, from `start` up to `stop`.
+
+    Shuffling by `start` before the copies are made keeps a much repeated row off a single task.
+    """
+    starts = F.sequence(F.lit(0).cast("long"), F.col("stop") - 1, F.lit(COPIES_PER_RUN))
+    return (
+        df.withColumn("stop", times)
+        .where(F.col("stop") > 0)
+        .withColumn("start", F.explode(starts))
+        .withColumn("stop", F.least("stop", F.col("start") + COPIES_PER_RUN))
     )
-    spread = runs.where("_run = 0").unionByName(runs.where("_run > 0").repartition("_run"))
-    return spread.withColumn(index, F.explode(F.sequence(start, stop - 1))).drop("_times", "_run")
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:

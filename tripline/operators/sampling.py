@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,3 +65,11 @@ def collect_sample(df: DataFrame, chance: Column | float, keys: Sequence[str]) -
     """
     drawn = df.where(uniform(*keys, seed="boundaries") < chance).toArrow()
     return drawn.sort_by([(name, "ascending") for name in keys])
+
+
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """Repeatable random 64-bit numbers from unsigned keys (SplitMix64), for use inside tasks."""
+    keys = keys + np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ keys >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ keys >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ keys >> np.uint64(31)

@@ -31,6 +31,7 @@ from tripline.plans.fraud.loading import transactions_load
 from tripline.plans.fraud.reports import (
     amount_box_stats,
     card_history,
+    card_timeline,
     class_balance,
     daily_volume,
     fraud_profile,
@@ -45,6 +46,7 @@ __all__ = [
     "approx_fraud_neighbours",
     "card_feature_means",
     "card_history",
+    "card_timeline",
     "class_balance",
     "classifier_comparison",
     "daily_volume",

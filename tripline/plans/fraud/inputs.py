@@ -13,7 +13,7 @@ from tripline.functions.vectors import assemble
 from tripline.models.folds import Folds
 from tripline.operators.encoding import category_levels, one_hot_vector, rank_codes
 from tripline.operators.sampling import assign_folds
-from tripline.runtime import concurrently, materialize, materialize_measured
+from tripline.runtime import concurrently, materialize, materialize_measured, spread
 from tripline.sources.schemas import TRANSACTION_FIELDS
 from tripline.sources.tables import read_table
 
@@ -85,7 +85,7 @@ def one_hot_matrix(transactions: DataFrame) -> DataFrame:
 
 def _with_folds(columns: DataFrame, count: int) -> DataFrame:
     rows, size = materialize_measured(columns.distinct())
-    return materialize(assign_folds(rows, count, ["id"], ["label"], size))
+    return materialize(spread(assign_folds(rows, count, ["id"], ["label"], size), size, "id"))
 
 
 def one_hot_folds(transactions: DataFrame, count: int) -> Folds:

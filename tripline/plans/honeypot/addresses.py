@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.text import without_carriage_return
-from tripline.operators.ordering import Ordered, repeat_rows, top_k
+from tripline.operators.ordering import Ordered, copy_runs, top_k
 from tripline.operators.sampling import split_in_order
 from tripline.runtime import materialize, materialize_measured
 from tripline.sources.store import Store
@@ -65,13 +65,13 @@ def source_ip_extract(
     Writes `addresses`, whose files hold one address per line and are in order by name.
     """
     sessions = read_table(spark, data_dir, "honeypot_sessions").where(F.col("src_addr") != "")
-    runs, count = materialize_measured(sessions.groupBy("ts", "src_addr").count())
-    placed = Ordered.of(runs, ["ts", "src_addr"], rows=count).running_totals("count").result()
-    rows = repeat_rows(materialize(placed), F.col("count"), "copy").selectExpr(
-        "running_count - count + copy AS position", "ts", "src_addr"
-    )
-    Store(spark, output_dir).save_text("addresses", rows.orderBy("position"), F.col("src_addr"))
-    return rows
+    visits, count = materialize_measured(sessions.groupBy("ts", "src_addr").count())
+    placed = Ordered.of(visits, ["ts", "src_addr"], rows=count).running_totals("count").result()
+    runs = materialize(copy_runs(placed, F.col("count")))
+    position = "explode(sequence(running_count - stop, running_count - start - 1)) AS position"
+    in_order = runs.orderBy("running_count").selectExpr(position, "src_addr")
+    Store(spark, output_dir).save_text("addresses", in_order, F.col("src_addr"))
+    return runs.selectExpr(position, "ts", "src_addr")
 
 
 def top_sources(

@@ -58,10 +58,11 @@ def _parse(lines: DataFrame, layout: CsvLayout, text: Column, file_problem: Colu
             given = f"raw[{index}] NOT IN ('', '{layout.missing}')"
             checks.append(f"WHEN {given} AND ({unreadable}) THEN 'unreadable {name}'")
     reason = F.coalesce(file_problem, F.expr(f"CASE {' '.join(checks)} END"))
+    # The reason comes last: Spark would otherwise infer a constraint for every subset of fields.
     return materialize(
         lines.withColumn("raw", F.split("line", ","))
         .withColumn("record", record)
-        .select(*lines.columns, reason.alias("reason"), "record.*")
+        .select(*lines.columns, "record.*", reason.alias("reason"))
     )
 
 
