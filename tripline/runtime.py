@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,10 +56,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_measured(df: DataFrame, size: Column | None = None) -> tuple[DataFrame, int]:
     """`materialize`, also adding up `size` (by default the rows) in the same pass."""
-    observation = Observation()
-    total = F.sum(F.lit(1) if size is None else size).alias("total")
-    stored = materialize(df.observe(observation, total))
-    return stored, observation.get["total"] or 0
+    observed = df.observe("measured", F.sum(F.lit(1) if size is None else size))
+    stored = materialize(observed)
+    # Not an Observation, after which Spark 4.1 cannot serialize pyspark.ml models with summaries.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("measured").get(0) or 0
 
 
 def cores(spark: SparkSession) -> int:
