@@ -20,6 +20,7 @@ LARGE_DATA_LIMITS = {
     "operators.series.CHUNK_STEPS": 5,
     "operators.sequences.GRAMS_PER_PRODUCT": 7,
     "models.kmeans.SHARDS_PER_MERGE": 4,
+    "sketches.count_min.BROADCAST_COUNTERS": 0,
     "streaming.sinks.BATCHES_PER_COMPACTION": 3,
 }
 

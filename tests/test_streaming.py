@@ -38,13 +38,10 @@ def interrupted(spark, tmp_path, monkeypatch, as_if_large):
             raise ConnectionError("made-up failure before the batch is committed")
         return saved
 
-    def run(job, name, rows, fails=True):
+    def run(job, name, rows):
         deliver(name, rows, range(2))
-        if fails:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Store, "save", save_then_fail)
-                job(spark, str(data_dir), output_dir, files_per_batch=1)
-        else:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+            patch.setattr(Store, "save", save_then_fail)
             job(spark, str(data_dir), output_dir, files_per_batch=1)
         deliver(name, rows, range(2, FILES))
         return job(spark, str(data_dir), output_dir, files_per_batch=1)
@@ -95,8 +92,9 @@ def test_live_alarms_use_the_frozen_model(interrupted, odd_dir):
     rows = made_up.readings()
     normal = [row for row in rows if row["recording"] == "normal"]
     later = [row for row in rows if row["recording"] == "attack"]
-    unwatched = [rows[0] | {"recording": "maintenance"}] * (2 * len(normal))
-    found = interrupted(streaming.stream_pca_alarms, "sensor_readings", normal + later + unwatched, False)
+    # Rows of a third recording pad the later files, so that all of training is in the first two.
+    padding = [rows[0] | {"recording": "maintenance"}] * len(normal)
+    found = interrupted(streaming.stream_pca_alarms, "sensor_readings", normal + later + padding)
     expected = pd.concat(
         plant.test[["reading_id", "plant_id", "ts"]].assign(
             residual=plant.residuals(plant.test, plant.blocks),

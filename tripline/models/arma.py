@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripline.operators.batches import (
     Columns,
     apply_models,
+    columns_of,
     map_batches,
     reduce_groups,
     vector,
@@ -78,6 +79,7 @@ def _from_lagged_products(
         lambda first, second: (first[0], first[1] + second[1]),
         lambda merged: finish(merged[0], *merged[1]),
         schema,
+        min_rows=1,
     )
 
 
@@ -226,6 +228,6 @@ def with_forecast_list(models: DataFrame, horizon: str) -> DataFrame:
 
     def forecast(batch):
         lists = [_forecasts(model, np.arange(model[horizon])) for model in batch.to_pylist()]
-        yield dict(zip(batch.column_names, batch.columns)) | {"forecast": lists}
+        yield columns_of(batch) | {"forecast": lists}
 
     return map_batches(models, forecast, f"{models.schema.toDDL()}, forecast array<double>")

@@ -13,12 +13,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
-from tripline.operators.lookups import Lookup
+from tripline.operators.lookups import SALT, Lookup
 from tripline.runtime import cores
 
 Batch = pa.RecordBatch | pa.Table
@@ -28,7 +29,8 @@ TASKS_PER_CORE = 4
 MERGE_FAN_IN = 64
 OPEN_SUMMARIES = 256
 
-_PACKED = StructField("_packed", BinaryType())
+# With more keys than this, a batch in stored order may hold too few rows of each to be efficient.
+INTERLEAVED_KEYS = 128
 
 
 def vector(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -72,19 +74,31 @@ def _to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(arrays, schema)
 
 
+def columns_of(batch: Batch) -> Columns:
+    """A batch as output columns, to pass them on unchanged."""
+    return dict(zip(batch.column_names, batch.columns))
+
+
 def _output_schema(df: DataFrame, copied: Sequence[str], added: str) -> StructType:
-    return StructType([*(df.schema[name] for name in copied), *StructType.fromDDL(added)])
+    fields = [*(df.schema[name] for name in copied), *StructType.fromDDL(added)]
+    return StructType(fields).toNullable()
 
 
-def _split(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+def _split(
+    batch: pa.RecordBatch, keys: Sequence[str], min_rows: int = 1
+) -> tuple[dict[tuple, pa.RecordBatch], pa.RecordBatch]:
+    """The rows of each key that has `min_rows` of them in the batch, and all other rows."""
     if not keys:
-        yield (), batch
-        return
+        return {(): batch}, batch[:0]
     numbered = pa.table({name: batch[name] for name in keys} | {"_row": np.arange(len(batch))})
     groups = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
+    enough = vector(pc.list_value_length(groups["_row_list"])) >= min_rows
+    rest, groups = pc.list_flatten(groups["_row_list"].filter(~enough)), groups.filter(enough)
+    parts = (
+        batch if len(rows) == len(batch) else batch.take(rows.values) for rows in groups["_row_list"]
+    )
     values = zip(*(groups[name].to_pylist() for name in keys))
-    for key, members in zip(values, groups["_row_list"]):
-        yield key, batch if len(groups) == 1 else batch.take(members.values)
+    return dict(zip(values, parts)), batch.take(rest.combine_chunks())
 
 
 def numpy_udf(function: Callable[..., np.ndarray], result_type: str) -> Callable[..., Column]:
@@ -124,13 +138,24 @@ def map_groups(
     A group is held in memory, so the keys must bound its size. The number of tasks is explicit
     because the work depends little on the bytes that Spark would otherwise go by.
     """
+    return _stream_groups(df, keys, lambda rows: function(pa.Table.from_batches(rows)), schema, tasks)
+
+
+def _stream_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    tasks: int,
+) -> DataFrame:
     output = _output_schema(df, keys, schema)
     layout = to_arrow_schema(output)
 
-    def apply(group):
-        key = {name: group[name][0].as_py() for name in keys}
-        batches = [_to_batch(key | columns, layout) for columns in function(group)]
-        return pa.Table.from_batches(batches, layout)
+    def apply(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        copied = {name: value.as_py() for name, value in zip(keys, key)}
+        yield from (_to_batch(copied | columns, layout) for columns in function(batches))
 
     return df.repartition(tasks, *keys).groupBy(*keys).applyInArrow(apply, output)
 
@@ -139,7 +164,7 @@ def reduce_batches(
     df: DataFrame, summarise: Callable[[Batch], Any], merge: Callable[[Any, Any], Any]
 ) -> Any:
     """One summary of fixed size for a whole table, merged in a tree; None without rows."""
-    output = StructType([_PACKED])
+    output = StructType([StructField("_packed", BinaryType())])
 
     def packed(summaries):
         first = next(summaries, None)
@@ -147,7 +172,7 @@ def reduce_batches(
             yield pa.record_batch({"_packed": [pickle.dumps(reduce(merge, summaries, first))]})
 
     def unpacked(batches):
-        return (pickle.loads(item) for batch in batches for item in batch[0].to_pylist())
+        return (pickle.loads(item.as_buffer()) for batch in batches for item in batch[0])
 
     tasks = TASKS_PER_CORE * cores(df.sparkSession)
     partials = df.coalesce(tasks).mapInArrow(lambda rows: packed(map(summarise, rows)), output)
@@ -165,43 +190,55 @@ def reduce_groups(
     merge: Callable[[Any, Any], Any],
     finish: Callable[[Any], Iterable[Columns]],
     schema: str,
+    min_rows: int = 64,
 ) -> DataFrame:
-    """A grouped aggregate whose state is a NumPy summary of fixed size.
+    """A grouped aggregate whose state is a NumPy summary of fixed size, for groups of any size.
 
-    Rows are summarised where they lie and only summaries are shuffled, so a group may be of any
-    size. `finish` turns a group's merged summary into its output rows.
+    Where a batch has `min_rows` of a group, they are summarised before the shuffle. Scattered
+    rows are smaller than their summaries would be, and travel as they are. `finish` turns a
+    group's merged summary into its output rows.
     """
-    partial_schema = StructType([*(df.schema[name] for name in keys), _PACKED])
+    partial_schema = _output_schema(df, df.columns, "_packed binary")
     layout = to_arrow_schema(partial_schema)
+    blank = dict.fromkeys(partial_schema.names)
 
     def drain(held):
         while held:
             key, summary = held.popitem()
-            yield _to_batch(dict(zip(keys, key)) | {"_packed": pickle.dumps(summary)}, layout)
+            columns = blank | dict(zip(keys, key)) | {"_packed": pickle.dumps(summary)}
+            yield _to_batch(columns, layout)
 
     def summarise_partition(batches):
         held = {}
         for batch in batches:
-            for key, rows in _split(batch, keys):
+            parts, scattered = _split(batch, keys, min_rows)
+            yield _to_batch(blank | columns_of(scattered), layout)
+            for key, rows in parts.items():
                 summary = summarise(rows)
                 held[key] = merge(held[key], summary) if key in held else summary
                 if len(held) > OPEN_SUMMARIES:
                     yield from drain(held)
         yield from drain(held)
 
-    def merged(group):
-        return reduce(merge, (pickle.loads(item.as_py()) for item in group["_packed"]))
+    def summaries(batches):
+        for batch in batches:
+            if batch["_packed"].null_count:
+                yield summarise(batch.filter(batch["_packed"].is_null()))
+            yield from (pickle.loads(item.as_py()) for item in batch["_packed"].drop_null())
+
+    def repacked(batches):
+        yield {"_packed": pickle.dumps(reduce(merge, summaries(batches)))}
 
-    def repacked(group):
-        yield {"_packed": pickle.dumps(merged(group))}
+    def finished(batches):
+        return finish(reduce(merge, summaries(batches)))
 
     slots = cores(df.sparkSession)
     tasks = TASKS_PER_CORE * slots
     partials = df.coalesce(tasks).mapInArrow(summarise_partition, partial_schema)
     if tasks > MERGE_FAN_IN:
         lanes = partials.withColumn("_lane", F.spark_partition_id() % math.isqrt(tasks))
-        partials = map_groups(lanes, [*keys, "_lane"], repacked, "_packed binary", slots)
-    return map_groups(partials, keys, lambda group: finish(merged(group)), schema, slots)
+        partials = _stream_groups(lanes, [*keys, "_lane"], repacked, "_packed binary", tasks)
+    return _stream_groups(partials, keys, finished, schema, slots)
 
 
 def apply_models(
@@ -215,8 +252,8 @@ def apply_models(
     """Call `function(model, batch)` on the rows of each key, with that key's row of `models`.
 
     The result has the keys, the `keep` columns and those of `schema`; rows without a model are
-    left out. Models that fit a broadcast go to the rows. Otherwise the rows are packed into
-    batches and joined, which never gathers a key's rows in memory. `rows` may be a stream.
+    left out. Models that fit a broadcast go to the rows. Otherwise both sides are shuffled, with
+    heavy keys salted into groups of bounded size.
     """
     output = _output_schema(rows, [*keys, *keep], schema)
     layout = to_arrow_schema(output)
@@ -225,32 +262,23 @@ def apply_models(
         copied = {name: model[name] for name in keys} | {name: batch[name] for name in keep}
         return _to_batch(copied | function(model, batch), layout)
 
-    if models.small or not keys:
-        listed = (row.asDict(recursive=True) for row in models.table.collect())
-        by_key = {tuple(model[name] for name in keys): model for model in listed}
-        shared = rows.sparkSession.sparkContext.broadcast(by_key)
+    def apply_paired(group, found):
+        parts = [applied(model, group) for model in found.to_pylist() if len(group)]
+        return pa.Table.from_batches(parts, layout)
 
-        def apply_shared(batches):
-            for batch in batches:
-                for key, part in _split(batch, keys):
-                    if key in shared.value:
-                        yield applied(shared.value[key], part)
+    if keys and not models.small:
+        spread, copies = (side.groupBy(*keys, SALT) for side in models.salted(rows, keys))
+        return spread.cogroup(copies).applyInArrow(apply_paired, output)
 
-        return rows.mapInArrow(apply_shared, output)
-
-    packed_schema = StructType([*(rows.schema[name] for name in keys), _PACKED])
-    packed_layout = to_arrow_schema(packed_schema)
-
-    def pack(batches):
-        for batch in batches:
-            for key, part in _split(batch, keys):
-                columns = dict(zip(keys, key)) | {"_packed": pickle.dumps(part)}
-                yield _to_batch(columns, packed_layout)
+    listed = (row.asDict(recursive=True) for row in models.table.collect())
+    by_key = {tuple(model[name] for name in keys): model for model in listed}
+    shared = rows.sparkSession.sparkContext.broadcast(by_key)
 
-    def apply_joined(batches):
+    def apply_shared(batches):
         for batch in batches:
-            for model in batch.to_pylist():
-                yield applied(model, pickle.loads(model["_packed"]))
+            parts = _split(batch, keys)[0].items()
+            yield from (applied(shared.value[key], part) for key, part in parts if key in shared.value)
 
-    packed = rows.mapInArrow(pack, packed_schema)
-    return packed.join(models.table.hint("merge"), list(keys)).mapInArrow(apply_joined, output)
+    if len(by_key) > INTERLEAVED_KEYS:
+        rows = rows.sortWithinPartitions(*keys)
+    return rows.mapInArrow(apply_shared, output)

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tripline.functions.draws import bucket
 from tripline.runtime import materialize, materialize_measured
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 500_000
-MAX_SALTED_KEYS = 10_000
+MAX_SALTED_KEYS = 1_000_000
+SALT = "_salt"
 
 
 def _bytes(value: str, kind: DataType) -> str:
@@ -54,28 +54,30 @@ class Lookup:
         """Join `rows` to the table; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
         if self.small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        return _salted_join(rows, self.table, list(keys), how)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join in which each heavy key is split in proportion to its number of rows."""
-    key_hash = F.xxhash64(*keys)
-    heavy = materialize(
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.join(F.broadcast(heavy), key_hash == F.col("_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
-
-    spread = salted(rows, bucket(salts, *rows.columns))
-    copies = salted(table, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        spread, copies = self.salted(rows, keys)
+        return spread.join(copies.hint("merge"), [*keys, SALT], how).drop(SALT)
+
+    def salted(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """`rows` with a SALT that splits each key by its weight, and the table for every salt.
+
+        The salt follows the row's partition, so it parts identical rows and survives a retry.
+        """
+        key_hash = F.xxhash64(*keys)
+        heavy = materialize(
+            rows.groupBy(key_hash.alias("_key"))
+            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"))
+            .limit(MAX_SALTED_KEYS)
+        )
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def with_salt(df: DataFrame, salt: Column) -> DataFrame:
+            marked = df.join(F.broadcast(heavy), key_hash == F.col("_key"), "left")
+            return marked.withColumn(SALT, salt).drop("_key", "_salts")
+
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
+        return with_salt(rows, F.spark_partition_id() % salts), with_salt(self.table, every_salt)
 
 
 def lookup_join(

@@ -1,20 +1,23 @@
 """Count-Min sketches (Cormode and Muthukrishnan, 2005).
 
-Sketches of several shapes share a table of (`width`, `depth`, `row`, `column`, `counter`).
+Sketches of several shapes share a table of (`width`, `row`, `column`, `counter`). Of two with the
+same width, the shallower is the first rows of the deeper.
 """
 
 import math
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripline.functions.numeric import mixed_radix
 from tripline.functions.vectors import constant_array
-from tripline.operators.lookups import lookup_join
+from tripline.runtime import materialize
 
-CELL = ["width", "depth", "row", "column"]
-SKETCH_SCHEMA = "width int, depth int, row int, column long, counter long"
+CELL = ["width", "row", "column"]
+SKETCH_SCHEMA = "width int, row int, column long, counter long"
+BROADCAST_COUNTERS = 2_000_000
 
 
 class SketchShape(NamedTuple):
@@ -29,26 +32,52 @@ class SketchShape(NamedTuple):
         return cls(math.ceil(math.e / epsilon), math.ceil(math.log(1 / delta)))
 
 
-def _cells(keys: DataFrame, shapes: Sequence[SketchShape]) -> DataFrame:
+def _per_shape(keys: DataFrame, shapes: Sequence[SketchShape]) -> DataFrame:
     listed = constant_array([shape._asdict() for shape in shapes], "struct<width:int,depth:int>")
-    return (
-        keys.select("*", F.inline(listed))
-        .withColumn("row", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
-        .withColumn("column", F.pmod(F.xxhash64("row", "key"), "width"))
-    )
+    return keys.select("*", F.inline(listed))
+
+
+def _column(row: Column) -> Column:
+    return F.pmod(F.xxhash64(row, "key"), "width")
+
+
+def _cells(keys: DataFrame, shapes: Sequence[SketchShape]) -> DataFrame:
+    rows = F.explode(F.sequence(F.lit(0), F.col("depth") - 1))
+    return _per_shape(keys, shapes).withColumn("row", rows).withColumn("column", _column(F.col("row")))
 
 
 def build_sketches(
     keys: DataFrame, shapes: Sequence[SketchShape], weight: str | None = None
 ) -> DataFrame:
     """The non-zero counters after adding each `key`, `weight` times. The input may be a stream."""
-    return _cells(keys, shapes).groupBy(*CELL).agg(F.sum(weight or F.lit(1)).alias("counter"))
+    deepest = {shape.width: shape for shape in sorted(shapes)}
+    cells = _cells(keys, list(deepest.values()))
+    return cells.groupBy(*CELL).agg(F.sum(weight or F.lit(1)).alias("counter"))
 
 
 def estimates(keys: DataFrame, sketches: DataFrame, shapes: Sequence[SketchShape]) -> DataFrame:
-    """Each distinct row once per shape, with an `estimate` that is never below its key's count."""
-    return (
-        lookup_join(_cells(keys, shapes), sketches, CELL, "left")
-        .groupBy(*keys.columns, "width", "depth")
-        .agg(F.min(F.coalesce("counter", F.lit(0))).alias("estimate"))
-    )
+    """Each distinct row once per shape, with an `estimate` that is never below its key's count.
+
+    The shapes fix the size of the sketches. If it allows a broadcast, the keys are not shuffled.
+    """
+    if sum(shape.width * shape.depth for shape in shapes) > BROADCAST_COUNTERS:
+        return (
+            _cells(keys, shapes)
+            .join(sketches, CELL, "left")
+            .groupBy(*keys.columns, "width", "depth")
+            .agg(F.min(F.coalesce("counter", F.lit(0))).alias("estimate"))
+        )
+
+    def address(row: Column, column: Column) -> Column:
+        return mixed_radix([(F.col("width"), 1), (row, depth), (column, max(shapes).width)])
+
+    depth = max(shape.depth for shape in shapes)
+    counters = sketches.select(address(F.col("row"), F.col("column")).alias("address"), "counter")
+    counters = F.broadcast(materialize(counters))
+    found = _per_shape(keys, shapes).withColumn("estimate", F.lit(None).cast("long"))
+    for row in map(F.lit, range(depth)):
+        counter = F.when(row < F.col("depth"), F.coalesce("counter", F.lit(0)))
+        found = found.join(counters, address(row, _column(row)) == F.col("address"), "left").select(
+            *keys.columns, "width", "depth", F.least("estimate", counter).alias("estimate")
+        )
+    return found

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.models.subspace import with_residuals
+from tripline.models.subspace import MODEL_SCHEMA, with_residuals
 from tripline.plans.sensors.residuals import ALARM_RESIDUAL, alarm, plant_models
 from tripline.plans.sensors.sets import PLANT, TRAIN, SensorSets, labelled, read_readings
 from tripline.sources.store import Store
 from tripline.sources.tables import stream_table
-from tripline.streaming.sinks import drain
+from tripline.streaming.sinks import BatchTable, drain
+
+ALARM_SCHEMA = "reading_id long, plant_id long, ts timestamp_ntz, residual double, alarm int"
 
 
 def stream_pca_alarms(
@@ -26,12 +28,16 @@ def stream_pca_alarms(
     store = Store(spark, output_dir)
     if not store.has("frozen_models"):
         normal = read_readings(spark, data_dir).where("recording = 'normal'")
-        store.save("frozen_models", plant_models(SensorSets(normal.withColumn("split", F.lit(TRAIN)))))
-    copied = ["reading_id", "plant_id", "ts"]
-    readings = labelled(stream_table(spark, data_dir, "sensor_readings", files_per_batch))
-    watched = readings.where("recording = 'attack'").select(*copied, "signals")
-    scored = with_residuals(watched, "signals", store.load("frozen_models"), PLANT)
-    alarms = scored.select(*copied, "residual", alarm(threshold).alias("alarm"))
-    writer = alarms.writeStream.format("parquet").option("path", store.path("live_alarms"))
-    drain(writer, store, "live_alarms")
-    return store.load("live_alarms", alarms.schema)
+        sets = SensorSets(normal.withColumn("split", F.lit(TRAIN)))
+        store.save("frozen_models", plant_models(sets))
+    models = store.load("frozen_models", f"plant_id long, {MODEL_SCHEMA}")
+    alarms, copied = BatchTable(store, "live_alarms", ALARM_SCHEMA), ["reading_id", "plant_id", "ts"]
+
+    def score(readings: DataFrame, batch: int) -> None:
+        scored = with_residuals(readings, "signals", models, PLANT)
+        alarms.append(scored.select(*copied, "residual", alarm(threshold).alias("alarm")), batch)
+
+    stream = labelled(stream_table(spark, data_dir, "sensor_readings", files_per_batch))
+    watched = stream.where("recording = 'attack'").select(*copied, "signals")
+    drain(watched.writeStream.foreachBatch(score), store, "live_alarms")
+    return alarms.read()
