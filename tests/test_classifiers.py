@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import frame
-from tripline.models import boosting, forest
+from tripline.models import boosting, forest, tree_passes
 from tripline.models.boosting import GradientBoosting
 from tripline.models.ensembles import SparkEstimator
 from tripline.models.folds import Folds
@@ -38,10 +38,10 @@ def noisy_rule(rows=600, width=3):
 @pytest.fixture(params=["grid", "passes"])
 def both_ways_of_growing(request, monkeypatch):
     if request.param == "passes":
-        monkeypatch.setattr(boosting, "MAX_GRID_CELLS", 0)
+        monkeypatch.setattr(tree_passes, "MAX_GRID_CELLS", 0)
         monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
-        monkeypatch.setattr(forest, "MAX_GRID_CELLS", 0)
-        monkeypatch.setattr(forest, "NODES_PER_PASS", 2)
+        monkeypatch.setattr(forest, "SUBTREES_PER_WAVE", 4)
+        monkeypatch.setattr(forest, "NODES_PER_PASS", 1)
 
 
 @pytest.mark.parametrize("shape", ["cloud", "lattice", "far_from_zero", "mostly_equal"])

@@ -69,6 +69,11 @@ class Folds:
             sizes[:, label] += rows * (trains >> np.arange(self.count) & 1)
         return sizes
 
+    @property
+    def trained(self) -> list[int]:
+        """The folds that have any training rows."""
+        return np.flatnonzero(self.sizes.sum(axis=1)).tolist()
+
 
 def fold_bit(fold: Column) -> Column:
     """The `trains` value of a row that trains only the given fold."""

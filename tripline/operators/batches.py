@@ -50,6 +50,13 @@ def ragged(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def members_by_key(members: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
+    """The `members` that have each value of the parallel array `keys`, in their given order."""
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-np.inf))
+    return dict(zip(keys[order[starts]].tolist(), np.split(members[order], starts[1:])))
+
+
 def _to_array(values: Any, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()

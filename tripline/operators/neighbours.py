@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.draws import bucket
-from tripline.operators.batches import map_groups, matrix, numpy_udf, ragged, vector
+from tripline.operators.batches import map_groups, matrix, members_by_key, numpy_udf, ragged, vector
 from tripline.operators.cells import LEAF, Cells, split_space
 from tripline.operators.lookups import lookup_join
 from tripline.operators.sampling import collect_sample
@@ -187,10 +187,10 @@ def _search(
     if not len(queries.points) or not len(candidates.points):
         return nothing
     cells = split_space(candidates.points, SCAN_CANDIDATES)
-    residents = _members(np.arange(len(candidates.points)), cells.home(candidates.points))
+    residents = members_by_key(np.arange(len(candidates.points)), cells.home(candidates.points))
 
     def visit(rows, places):
-        for place, visitors in _members(rows, places).items():
+        for place, visitors in members_by_key(rows, places).items():
             runs = _runs(visitors, SCAN_QUERIES), _runs(residents[place], SCAN_CANDIDATES)
             yield from (_scan(queries, candidates, *pair, k) for pair in product(*runs))
 
@@ -203,12 +203,6 @@ def _search(
     return matches[matches["squared"] <= radius[matches["query"]]]
 
 
-def _members(rows: np.ndarray, places: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(places, kind="stable")
-    distinct, starts = np.unique(places[order], return_index=True)
-    return dict(zip(distinct, np.split(rows[order], starts[1:])))
-
-
 def _runs(rows: np.ndarray, length: int) -> Iterator[np.ndarray]:
     return (rows[start : start + length] for start in range(0, len(rows), length))
 
