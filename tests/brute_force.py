@@ -127,7 +127,6 @@ class Plant:
 def plants(data_dir: str, by_recording: bool = False) -> dict[int, Plant]:
     table = frame(query(data_dir, "SELECT * FROM sensor_readings"), "reading_id")
     table["attack"] = table.normal_attack.isin(["Attack", "A ttack"]).astype(int)
-    return {
-        plant: Plant(rows, rows.recording == "normal" if by_recording else rows.attack.cummax() == 0)
-        for plant, rows in table.groupby("plant_id")
-    }
+    attacked = table.groupby("plant_id").attack.cummax() == 1
+    training = table.recording == "normal" if by_recording else ~attacked
+    return {plant: Plant(rows, training[rows.index]) for plant, rows in table.groupby("plant_id")}

@@ -6,6 +6,8 @@ import pytest
 from tests import made_up
 from tripline.session import build_session
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 # Limits so low that small tables take the paths meant for huge ones.
 LARGE_DATA_LIMITS = {
     "runtime.FEW_ROWS": 0,
@@ -33,7 +35,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving time, on which no result may depend.

@@ -58,4 +58,5 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | pd.Data
 
 def text_lines(folder: Path) -> list[str]:
     """The lines of a text or CSV export, its files taken in name order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]

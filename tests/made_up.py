@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. Every payment, address and reading is made up for the tests."""
+"""Small tables full of odd rows. Every payment, address and broken line is made up for tests."""
 
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -68,7 +68,9 @@ def transactions() -> list[dict]:
             "cvcresponsecode": int(draws.integers(7)),
             "creationdate": SKIPPED_TIME + timedelta(hours=int(draws.integers(-300, 600))),
             "accountcode": pick("Shop", "Échoppe"),
-            "mail_id": pick(f"email{number}", "email1e+05", "email7.9") if number % 17 else "emailNA",
+            "mail_id": (
+                pick(f"email{number}", "email1e+05", "email7.9") if number % 17 else "emailNA"
+            ),
             "ip_id": f"ip{draws.integers(50)}" if number % 41 else "ip",
             "card_id": pick(f"card{draws.integers(90)}", "card1e+05", "card100000"),
         }
@@ -76,7 +78,9 @@ def transactions() -> list[dict]:
             row = (rows[0] if rows else row) | {"txid": row["txid"], "creationdate": SKIPPED_TIME}
             row["amount"], fraud = 1_000.0, number % 60 == 0
         outcome = "Refused" if number % 11 == 5 else "Settled"
-        rows.append(row | {"simple_journal": pick(*["Chargeback"] * 9, "Held") if fraud else outcome})
+        if fraud:
+            outcome = pick(*["Chargeback"] * 9, "Held")
+        rows.append(row | {"simple_journal": outcome})
     promised = ("txid", "amount", "creationdate", "simple_journal")
     _blank_some(rows[1:], [name for name in TRANSACTION_FIELDS if name not in promised], 19)
     return rows + rows[5:300:10] + [rows[2]] * 40
@@ -89,7 +93,8 @@ def _plant(plant: int, length: int, attack_from: int | None, still: bool = False
     causes[:, 0] += 3 * np.sin(steps * 2 * np.pi / 3600)
     values = np.ones((length, len(SIGNALS)))
     if not still:
-        values[:, :8] = 500 + causes @ draws.normal(size=(3, 8)) + draws.normal(size=(length, 8)) / 20
+        values[:, :8] = 500 + causes @ draws.normal(size=(3, 8))
+        values[:, :8] += draws.normal(size=(length, 8)) / 20
         values[:, 8] = steps // 700 % 2
         values[:, 9] = steps // 500 % 3
         values[:, 10] = np.where(steps % 97 == 0, np.nan, steps // 800 % 2)
@@ -103,13 +108,13 @@ def _plant(plant: int, length: int, attack_from: int | None, still: bool = False
         values[attack, 13] = steps[attack]
         values[attack_from:, 6] = 0.7
     return [
-        {name: None if np.isnan(value) else value for name, value in zip(SIGNALS, values[step].tolist())}
+        dict(zip(SIGNALS, np.where(np.isnan(values[step]), None, values[step])))
         | {
             "reading_id": 2**35 + 10 * step + plant,
             "plant_id": plant,
             "recording": "normal" if step < 0.6 * length else "attack",
             "ts": SKIPPED_TIME + timedelta(seconds=step) if step % 500 else None,
-            "normal_attack": (["Attack", "A ttack"] if attack[step] else ["Normal", None])[step % 2],
+            "normal_attack": ["Normal", None, "Attack", "A ttack"][2 * attack[step] + step % 2],
         }
         for step in range(length)
     ]
@@ -142,7 +147,9 @@ def flows() -> list[dict]:
                 "starttime": SKIPPED_TIME + timedelta(seconds=number // 2),
                 "dur": pick(0.0, -0.0, 0.5, float(draws.exponential(3))),
                 "proto": pick("tcp", "udp") if scenario != 2 else pick("tcp", "icmp"),
-                "srcaddr": pick(*["10.0.0.1"] * 9, "10.0.1.2") if bot else f"10.0.1.{draws.integers(9)}",
+                "srcaddr": (
+                    pick(*["10.0.0.1"] * 9, "10.0.1.2") if bot else f"10.0.1.{draws.integers(9)}"
+                ),
                 "sport": pick(str(draws.integers(1024, 1060)), "0x0303", "80", "0x0050", "www"),
                 "dir": pick("   ->", "  <->", "->"),
                 "dstaddr": f"192.0.2.{draws.integers(4 if bot else 60)}",
@@ -207,7 +214,7 @@ def payment_files() -> dict[str, list[str]]:
         *(("2024-03-10 02:30:00", text) for text in ("2024-02-30 10:00:00", "NA", "?")),
         *(("17,", text) for text in ("1x7,", "#ERR,", ",")),
     )
-    return {"payments/a.csv": [header, *lines, header], "payments/b.csv": ["", good], "c.csv": [good]}
+    return {"pay/a.csv": [header, *lines, header], "pay/b.csv": ["", good], "pay/c.csv": [good]}
 
 
 def recording_files() -> dict[str, list[str]]:
@@ -247,7 +254,7 @@ def capture_files() -> dict[str, list[str]]:
 
 def file_lines(files: dict[str, list[str]]) -> list[dict]:
     pairs = [(path, line) for path, lines in files.items() for line in lines]
-    return [{"line_id": 9 * n, "file_path": path, "line": line} for n, (path, line) in enumerate(pairs)]
+    return [dict(line_id=9 * n, file_path=path, line=line) for n, (path, line) in enumerate(pairs)]
 
 
 def all_tables() -> dict[str, list[dict]]:

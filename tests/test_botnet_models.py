@@ -81,9 +81,9 @@ def test_normal_flows_go_to_the_nearest_cluster_of_the_first_bot(spark, odd_dir,
         bot = points[(own.srcaddr == host) & (own.infected == 1)]
         assert set(clusters.host) == {host} and centres.tolist() == sorted(centres.tolist())
         assert kmeans_cost(bot, centres) <= 1.1 * best_kmeans_cost(bot, 6)
-        for column, members in {"host_flows": bot, "normal_flows": points[own.infected == 0]}.items():
+        for column, members in [("host_flows", bot), ("normal_flows", points[own.infected == 0])]:
             nearest = squared_distances(members, centres).argmin(axis=1)
-            assert clusters[column].tolist() == np.bincount(nearest, minlength=len(centres)).tolist()
+            assert np.array_equal(clusters[column], np.bincount(nearest, minlength=len(centres)))
 
 
 def test_fingerprints_match_bigram_frequencies(spark, odd_dir, tmp_path):

@@ -22,7 +22,7 @@ from tripline.operators.neighbours import nearest_neighbours
 
 def as_folds(spark, points, label, count=2, partitions=3) -> Folds:
     number = np.arange(len(points))
-    columns = {"id": number, "fold": (number % count).astype("int32"), "label": label.astype("int32")}
+    columns = {"id": number, "fold": np.int32(number % count), "label": np.int32(label)}
     rows = spark.createDataFrame(pa.table(columns | {"features": points.astype(float).tolist()}))
     return Folds.of(rows.repartition(partitions).checkpoint(), count)
 
@@ -114,7 +114,7 @@ def test_partitioning_does_not_change_the_model(spark, monkeypatch, classifier):
 def test_training_rows_of_one_label(spark, classifier, probability):
     points, _ = noisy_rule(rows=5, width=20)
     found = frame(classifier.predict(as_folds(spark, points, np.zeros(5))), "id")
-    assert len(found) == 5 and np.allclose(found.probability, probability, atol=1e-6, equal_nan=True)
+    assert np.allclose(found.probability, [probability] * 5, atol=1e-6, equal_nan=True)
 
 
 def test_oversampling_never_uses_the_tested_fold(spark):

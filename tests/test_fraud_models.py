@@ -24,11 +24,12 @@ def data_dir(request):
 
 def neighbour_shares(rows, points, k):
     label, fold = rows.label.to_numpy(), rows.fold.to_numpy()
-    return [label[brute_force.nearest(points, p, fold != f, k)].mean() for p, f in zip(points, fold)]
+    found = (brute_force.nearest(points, point, fold != own, k) for point, own in zip(points, fold))
+    return [label[neighbours].mean() for neighbours in found]
 
 
 def assert_out_of_fold(found, rows):
-    assert found[["txid", "fold", "label"]].values.tolist() == rows[["txid", "fold", "label"]].values.tolist()
+    assert np.array_equal(found[["txid", "fold", "label"]], rows[["txid", "fold", "label"]])
     assert found.probability.between(0, 1).all()
     assert (found.prediction == (found.probability > 0.5)).all()
     alike = found.groupby([rows.fold, rows.features.map(tuple)])

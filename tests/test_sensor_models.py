@@ -54,7 +54,7 @@ def test_detector_on_odd_plants(spark, odd_dir, plants, as_if_large, tmp_path):
     scores = frame(spark.read.parquet(str(tmp_path / "subspace_scores")), "plant_id")
     attacks = expected[expected.attack == 1]
     assert scores.plant_id.tolist() == [1, 5]
-    assert scores.recall.tolist() == (attacks.residual >= 7).groupby(attacks.plant_id).mean().tolist()
+    assert np.array_equal(scores.recall, (attacks.residual >= 7).groupby(attacks.plant_id).mean())
 
 
 def test_detector_can_score_a_random_part(spark, odd_dir, plants):
@@ -170,7 +170,8 @@ def test_fitted_models_follow_their_own_recursion(spark, odd_dir, plants, both_p
     found = frame(sensors.arma_fit_forecast(spark, odd_dir), "plant_id", "signal")
     assert list(zip(found.plant_id, found.signal)) == sorted(known)
     for model in found.itertuples():
-        values, horizon = known[model.plant_id, model.signal], -(-len(plants[model.plant_id].test) // 900)
+        values = known[model.plant_id, model.signal]
+        horizon = -(-len(plants[model.plant_id].test) // 900)
         errors, forecast = arma_path(values, model.mean, model.ar, model.ma, horizon)
         assert model.sigma2 == pytest.approx(np.mean(errors**2))
         assert model.aicc == pytest.approx(aicc(values, model.ar, model.ma))
@@ -191,20 +192,23 @@ def test_a_long_series_gives_back_its_coefficients(spark, monkeypatch):
     errors, forecast = arma_path(values + 10, model.mean, model.ar, model.ma, 40)
     assert np.corrcoef(errors, shocks)[0, 1] > 0.995
     assert model.sigma2 == pytest.approx(np.mean(errors**2), rel=1e-9)
-    assert np.allclose(frame(with_forecast(rows, models, ["name"]), "block").forecast[:40], forecast)
+    found = frame(with_forecast(rows, models, ["name"]), "block")
+    assert np.allclose(found.forecast[:40], forecast)
 
 
 def test_signals_vote_and_exported_blocks_give_the_same_alarms(spark, odd_dir, plants, tmp_path):
     alarms = sensors.arma_detector(spark, odd_dir)
     found = frame(alarms, "signal", "block")
     models = frame(sensors.arma_fit_forecast(spark, odd_dir).where("plant_id = 1"), "signal")
-    train, test = (block_means(rows[models.signal], 900) for rows in (plants[1].train, plants[1].test))
+    train = block_means(plants[1].train[models.signal], 900)
+    test = block_means(plants[1].test[models.signal], 900)
     assert np.allclose(found.forecast, np.concatenate(models.forecast))
     assert np.allclose(found.actual, test.T.to_numpy().ravel())
     assert np.allclose(found.threshold, 2 * train.std()[found.signal])
     assert (found.signal_alarm == ((found.forecast - found.actual).abs() > found.threshold)).all()
     margin = (2 * found.signal_alarm - 1).groupby(found.block).transform("sum")
-    assert (found.majority_alarm == (margin > 0)).all() and (found.lenient_alarm == (margin > -16)).all()
+    assert (found.majority_alarm == (margin > 0)).all()
+    assert (found.lenient_alarm == (margin > -16)).all()
 
     sensors.sensor_block_export(spark, odd_dir, str(tmp_path))
     assert_same_rows(sensors.arma_detector(spark, str(tmp_path), exported_blocks=True), alarms)

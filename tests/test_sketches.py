@@ -27,8 +27,8 @@ def test_shapes():
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_merged_summaries_keep_the_error_bound(spark, partitions):
-    keys = spark.createDataFrame([(key,) for key in ADDRESSES], "key string").repartition(partitions)
-    found = frame(frequent_keys(keys, [1, 5, 40]), "counters")
+    keys = spark.createDataFrame([(key,) for key in ADDRESSES], "key string")
+    found = frame(frequent_keys(keys.repartition(partitions), [1, 5, 40]), "counters")
     for counters in (1, 5, 40):
         summary = found[found.counters == counters].set_index("key").estimate
         assert len(summary) <= counters and (summary > 0).all()
@@ -40,7 +40,8 @@ def test_all_heavy_addresses_are_found_and_confirmed(spark, odd_dir, tmp_path):
     found = frame(honeypot.frequent_sources(spark, odd_dir, str(tmp_path)), "address")
     assert set(found.address[found.heavy]) == {k for k, n in RANKED if n > len(ADDRESSES) / 31}
     assert found.true_count.tolist() == [COUNTS[key] for key in found.address]
-    assert spark.read.parquet(str(tmp_path / "stream_size")).first() == (len(ADDRESSES), len(COUNTS))
+    size = spark.read.parquet(str(tmp_path / "stream_size")).first()
+    assert size == (len(ADDRESSES), len(COUNTS))
 
 
 def test_a_large_summary_ranks_exactly(spark, odd_dir):
@@ -52,7 +53,8 @@ def test_a_large_summary_ranks_exactly(spark, odd_dir):
 def test_bloom_filter_finds_exactly_the_returning_addresses(spark, odd_dir, both_paths, tmp_path):
     found = frame(honeypot.bloom_overlap(spark, odd_dir, str(tmp_path)), "address")
     assert found.address.tolist() == sorted(LATER)
-    assert set(found.address[found.seen]) == set(found.address[found.probably_seen]) == EARLIER & LATER
+    assert set(found.address[found.seen]) == EARLIER & LATER
+    assert found.probably_seen.equals(found.seen)
     report = spark.read.parquet(str(tmp_path / "overlap")).first()
     assert report.returning_keys == report.probably_returning_keys == len(EARLIER & LATER)
 

@@ -40,7 +40,8 @@ def interrupted(spark, tmp_path, monkeypatch, as_if_large):
 
     def run(job, name, rows):
         deliver(name, rows, range(2))
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        failure = pytest.raises(StreamingQueryException, match="made-up failure")
+        with monkeypatch.context() as patch, failure:
             patch.setattr(Store, "save", save_then_fail)
             job(spark, str(data_dir), output_dir, files_per_batch=1)
         deliver(name, rows, range(2, FILES))

@@ -31,7 +31,8 @@ def _parameter(text: str) -> tuple[str, Any]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+    summaries = {name: job.__doc__.splitlines()[0] for name, job in JOBS.items()}
+    listing = "\n".join(f"  {name}\n      {summary}" for name, summary in summaries.items())
     parser = argparse.ArgumentParser(
         prog="tripline",
         description="Run one job and show the first rows of its result.",

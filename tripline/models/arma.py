@@ -31,9 +31,13 @@ MAX_ORDER = 5
 # Lags kept per series. A model whose errors depend on values further back is not considered.
 MEMORY = 512
 
+_MODEL_SCHEMA = """
+    ar array<double>, ma array<double>, sigma2 double, aic double, aicc double, ahead array<double>
+"""
+
 
 def describe_series(series: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per series: `blocks`, `mean`, sample `deviation`, and whether it `varies` and is `complete`."""
+    """Per series: `blocks`, `mean`, sample `deviation`, and if it `varies` and is `complete`."""
     spread = F.max("value") - F.min("value")
     return series.groupBy(*by).agg(
         F.count("*").alias("blocks"),
@@ -131,8 +135,9 @@ def _estimates(blocks: int, products: np.ndarray, orders: list[tuple[int, int]])
 
 def _transition(ar: np.ndarray) -> np.ndarray:
     """The matrices that move the latest values, newest first, one step on."""
-    shift = np.broadcast_to(np.eye(MAX_ORDER - 1, MAX_ORDER), (*ar.shape[:-1], MAX_ORDER - 1, MAX_ORDER))
-    return np.concatenate([ar[..., None, :], shift], axis=-2)
+    matrices = np.tile(np.eye(MAX_ORDER, k=-1), (*ar.shape[:-1], 1, 1))
+    matrices[..., 0, :] = ar
+    return matrices
 
 
 def _errors(
@@ -192,9 +197,8 @@ def fit_arma(
             "ahead": [values],
         }
 
-    schema = "ar array<double>, ma array<double>, sigma2 double, aic double, aicc double"
     known = described.where(F.col("mean").isNotNull())
-    return _from_lagged_products(series, known, by, MEMORY, finish, f"{schema}, ahead array<double>")
+    return _from_lagged_products(series, known, by, MEMORY, finish, _MODEL_SCHEMA)
 
 
 def _forecasts(model: dict, steps: np.ndarray) -> np.ndarray:

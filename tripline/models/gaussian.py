@@ -1,4 +1,4 @@
-"""Models that need only the means and covariances of the labels, found in one pass for all folds."""
+"""Models that need only each label's mean and covariance, found in one pass for all folds."""
 
 import pickle
 from collections.abc import Callable
@@ -39,7 +39,8 @@ def fit_per_fold(folds: Folds, fit: Callable[[Moments, Moments], Scorer | None])
     parts = [(trains, label, pickle.loads(summary)) for trains, label, summary in sorted(rows)]
 
     def scorer(fold: int) -> Scorer | None:
-        found = [[m for trains, y, m in parts if y == label and trains >> fold & 1] for label in (0, 1)]
+        own = [(label, summary) for trains, label, summary in parts if trains >> fold & 1]
+        found = [[summary for label, summary in own if label == wanted] for wanted in (0, 1)]
         return fit(*(Moments(*reduce(merge_moments, m)) for m in found)) if all(found) else None
 
     return [scorer(fold) or _undefined for fold in range(folds.count)]

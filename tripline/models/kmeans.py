@@ -122,7 +122,8 @@ def _measure(points: DataFrame, models: DataFrame, by: Sequence[str], width: int
             parts.append([ks, centres, *_pulls(features, weight, centres)])
         return dict(zip(["k", "centre", "size", "pull", "cost"], map(np.concatenate, zip(*parts))))
 
-    candidates = models.groupBy(*by).agg(F.collect_list(F.struct("k", "centres")).alias("candidates"))
+    each_k = F.collect_list(F.struct("k", "centres"))
+    candidates = models.groupBy(*by).agg(each_k.alias("candidates"))
     schema = "k int, centre array<double>, size long, pull array<double>, cost double"
     size = F.greatest("size", F.lit(1))
     mean = F.zip_with("centre", "pull", lambda centre, pull: centre + pull / size)
@@ -170,7 +171,7 @@ def fit_kmeans(
 
 def centres_by_mean(entry: int) -> Column:
     """The centres of a fitted row, ordered by one entry of their clusters' means."""
-    keyed = F.transform("clusters", lambda c: F.struct(c["mean"][entry], c["centre"].alias("centre")))
+    keyed = F.expr(f"transform(clusters, cluster -> struct(cluster.mean[{entry}], cluster.centre))")
     return F.sort_array(keyed)["centre"]
 
 

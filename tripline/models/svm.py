@@ -76,8 +76,8 @@ def _kernel_features(points: np.ndarray, known: np.ndarray, gamma: float) -> np.
     landmarks = spread_out(known, np.ones(len(known)), LANDMARKS, np.random.default_rng(0))
 
     def kernel(rows: np.ndarray) -> np.ndarray:
-        squared = (rows**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * rows @ landmarks.T
-        return np.exp(-gamma * squared)
+        norms = (rows**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1)
+        return np.exp(-gamma * (norms - 2 * rows @ landmarks.T))
 
     values, vectors = np.linalg.eigh(kernel(landmarks))
     solid = values > 1e-8 * values[-1]

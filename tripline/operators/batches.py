@@ -101,9 +101,8 @@ def _split(
     groups = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
     enough = vector(pc.list_value_length(groups["_row_list"])) >= min_rows
     rest, groups = pc.list_flatten(groups["_row_list"].filter(~enough)), groups.filter(enough)
-    parts = (
-        batch if len(rows) == len(batch) else batch.take(rows.values) for rows in groups["_row_list"]
-    )
+    members = (rows.values for rows in groups["_row_list"])
+    parts = (batch if len(rows) == len(batch) else batch.take(rows) for rows in members)
     values = zip(*(groups[name].to_pylist() for name in keys))
     return dict(zip(values, parts)), batch.take(rest.combine_chunks())
 
@@ -145,7 +144,11 @@ def map_groups(
     A group is held in memory, so the keys must bound its size. The number of tasks is explicit
     because the work depends little on the bytes that Spark would otherwise go by.
     """
-    return _stream_groups(df, keys, lambda rows: function(pa.Table.from_batches(rows)), schema, tasks)
+
+    def gathered(batches):
+        return function(pa.Table.from_batches(batches))
+
+    return _stream_groups(df, keys, gathered, schema, tasks)
 
 
 def _stream_groups(
@@ -186,7 +189,7 @@ def reduce_batches(
     while tasks > MERGE_FAN_IN:
         tasks = math.ceil(tasks / MERGE_FAN_IN)
         partials = partials.repartition(tasks).mapInArrow(lambda b: packed(unpacked(b)), output)
-    summaries = [pickle.loads(row[0]) for row in partials.collect()]
+    summaries = list(unpacked(partials.toArrow().to_batches()))
     return reduce(merge, summaries) if summaries else None
 
 
@@ -283,8 +286,9 @@ def apply_models(
 
     def apply_shared(batches):
         for batch in batches:
-            parts = _split(batch, keys)[0].items()
-            yield from (applied(shared.value[key], part) for key, part in parts if key in shared.value)
+            for key, part in _split(batch, keys)[0].items():
+                if key in shared.value:
+                    yield applied(shared.value[key], part)
 
     if len(by_key) > INTERLEAVED_KEYS:
         rows = rows.sortWithinPartitions(*keys)

@@ -31,7 +31,7 @@ class Cells(NamedTuple):
         return node
 
     def within(self, points: np.ndarray, squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(point, cell) pairs, sorted by point, for all cells within each point's squared radius."""
+        """(point, cell) pairs, sorted by point, of the cells within each point's squared radius."""
         row = np.arange(len(points))
         node, spare = np.zeros_like(row), squared * (1 + 1e-9)
         reached = [np.empty((2, 0), dtype=np.int64)]

@@ -153,7 +153,8 @@ def threshold_sweep(
     threshold before any window runs.
     """
     grid = constant_array(sorted(thresholds), "double")
-    reached = df.groupBy(*by, F.size(F.filter(grid, lambda t: t <= F.col(score))).alias("step")).agg(
+    step = F.size(F.filter(grid, lambda threshold: threshold <= F.col(score)))
+    reached = df.groupBy(*by, step.alias("step")).agg(
         F.count_if(F.col(label) == 1).alias("positives"),
         F.count_if(F.col(label) == 0).alias("negatives"),
     )

@@ -170,7 +170,9 @@ def copy_runs(df: DataFrame, times: Column) -> DataFrame:
     )
 
 
-def top_k(df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+def top_k(
+    df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()
+) -> DataFrame:
     """The first `k` rows of each group, with their `rank` from 1.
 
     Every partition is cut to `k` rows per group before anything is shuffled.

@@ -50,7 +50,8 @@ def assign_folds(
 
     With the label among the `by` columns, every fold has the class balance of the whole.
     """
-    place, short, longer = F.col("position"), quotient(F.col("_size"), folds), F.col("_size") % folds
+    place, size = F.col("position"), F.col("_size")
+    short, longer = quotient(size, folds), size % folds
     fold = F.when(place < longer * (short + 1), quotient(place, short + 1)).otherwise(
         quotient(place - longer, short)
     )

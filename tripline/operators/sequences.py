@@ -17,6 +17,7 @@ from tripline.runtime import cores, materialize
 SEQUENCES_PER_BLOCK = 1_024
 GRAM_ROWS_PER_BLOCK = 500_000
 GRAMS_PER_PRODUCT = 4_096
+TILES_PER_TASK = 16
 
 
 def gram_columns(n: int) -> list[str]:
@@ -71,7 +72,7 @@ def match_profiles(counts: DataFrame, by: Sequence[str], is_model: Column, n: in
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1)))
 
     def side(entries: DataFrame, model: bool, row: Column, column: Column) -> DataFrame:
-        return entries.select("*", F.lit(model).alias("model"), row.alias("down"), column.alias("across"))
+        return entries.withColumns({"model": F.lit(model), "down": row, "across": column})
 
     tiles = side(counts.where(is_model), True, bucket(down, *by), every(across)).unionByName(
         side(counts, False, every(down), bucket(across, *by))
@@ -91,10 +92,10 @@ def match_profiles(counts: DataFrame, by: Sequence[str], is_model: Column, n: in
             columns |= {prefix + name: tile[name].take(profiles.first[members]) for name in by}
         yield columns
 
-    fields = [*(f"{name} {counts.schema[name].dataType.simpleString()}" for name in by), "length long"]
+    fields = [*map(" ".join, counts.select(*by).dtypes), "length long"]
     schema = ", ".join([*(f"model_{field}" for field in fields), *fields, "score double"])
-    scored = map_groups(tiles, ["down", "across"], score_tile, schema, max(slots, down * across // 4))
-    return scored.drop("down", "across")
+    tasks = max(slots, down * across // TILES_PER_TASK)
+    return map_groups(tiles, ["down", "across"], score_tile, schema, tasks).drop("down", "across")
 
 
 def _numbered(table: pa.Table, columns: Sequence[str]) -> np.ndarray:

@@ -62,7 +62,8 @@ def botnet_fingerprint(
 
     Writes `symbol_counts`, `matches`, and `match_confusion`, which compares matched with infected.
     """
-    symbols, store = cluster_symbols(read_flows(spark, data_dir, scenarios)), Store(spark, output_dir)
+    symbols = cluster_symbols(read_flows(spark, data_dir, scenarios))
+    store = Store(spark, output_dir)
     matches, _ = concurrently(
         lambda: _saved_matches(store, symbols, threshold, n),
         lambda: save_symbol_counts(store, symbols),

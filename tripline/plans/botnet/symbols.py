@@ -117,7 +117,8 @@ def flow_code(
         return bin_number(F.col(name), [F.col(f"{name}_cuts")[i] for i in range(bins - 1)]), bins
 
     cuts, ranked = concurrently(
-        cuts_per_scenario, lambda: rank_codes(flows, CODE_CATEGORIES, ["scenario"], with_levels=True)
+        cuts_per_scenario,
+        lambda: rank_codes(flows, CODE_CATEGORIES, ["scenario"], with_levels=True),
     )
     code = mixed_radix(map(digit, CODE_DIGITS)).alias("code")
     coded = cuts.attach(ranked, ["scenario"]).select(*copied, code)

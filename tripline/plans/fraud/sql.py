@@ -74,7 +74,8 @@ TRANSACTIONS_LOAD = f"""
 FRAUD_PROFILE = f"""
     SELECT *, row_number() OVER (
         PARTITION BY dimension
-        ORDER BY if(dimension IN ('country', 'card_type'), fraud_rate, try_cast(value AS INT)), value
+        ORDER BY if(dimension IN ('country', 'card_type'), fraud_rate, try_cast(value AS INT)),
+                 value
     )::INT AS "position"
     FROM (
         SELECT dimension, value, count(*) AS transactions,

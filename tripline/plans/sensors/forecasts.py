@@ -48,7 +48,7 @@ def _train_and_test(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _testable(train: DataFrame, test: DataFrame) -> DataFrame:
-    """The description of the training series that have a deviation, a test, and no gap in either."""
+    """Describes the training series that have a deviation, a test series, and no gap in either."""
     tested = describe_series(test, PLANT_SIGNAL).where("complete")
     described = describe_series(train, PLANT_SIGNAL).where("complete AND blocks >= 2")
     return materialize(described.join(tested, PLANT_SIGNAL, "left_semi"))
@@ -131,7 +131,8 @@ def detector_comparison(
 
     def by_subspace() -> DataFrame:
         voters = F.size(F.array_remove("kept", False)).alias("voters")
-        tested = blocks.where(F.col("split") == TEST).select(*PLANT_BLOCK, "attack", voters, "signals")
+        tested = blocks.where(F.col("split") == TEST)
+        tested = tested.select(*PLANT_BLOCK, "attack", voters, "signals")
         return with_residuals(tested, "signals", plant_models(sets), PLANT, own_scale=True)
 
     def by_forecast() -> DataFrame:

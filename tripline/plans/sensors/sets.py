@@ -51,7 +51,8 @@ def signal_name(index: str = "entry") -> Column:
 
 def kept_signals_only() -> Column:
     """`signals` with null in place of those that the plant does not keep."""
-    return F.expr(f"array({', '.join(f'if(kept[{i}], signals[{i}], NULL)' for i in range(len(SIGNALS)))})")
+    entries = (f"if(kept[{index}], signals[{index}], NULL)" for index in range(len(SIGNALS)))
+    return F.expr(f"array({', '.join(entries)})")
 
 
 def block_series(blocks: DataFrame) -> DataFrame:
@@ -95,9 +96,9 @@ class SplitExport:
 
 
 SET_EXPORT = SplitExport(
-    "set", {"reading_id": "bigint", "plant_id": "bigint", "position": "bigint", "ts": "timestamp_ntz"}
+    "set", {"reading_id": "long", "plant_id": "long", "position": "long", "ts": "timestamp_ntz"}
 )
-BLOCK_EXPORT = SplitExport("blocks", {"plant_id": "bigint", "block": "bigint", "readings": "bigint"})
+BLOCK_EXPORT = SplitExport("blocks", {"plant_id": "long", "block": "long", "readings": "long"})
 
 
 @dataclass(frozen=True)
@@ -135,8 +136,8 @@ class SensorSets:
         carried = [F.max(name).alias(name) for name in ("attack", "split_rows")]
 
         def means() -> DataFrame:
-            rows = self.positioned(split)
-            return materialize(block_means(rows, "signals", len(SIGNALS), length, PLANT_SPLIT, *carried))
+            rows, width = self.positioned(split), len(SIGNALS)
+            return materialize(block_means(rows, "signals", width, length, PLANT_SPLIT, *carried))
 
         blocks, kept = concurrently(means, lambda: self.kept)
         return kept.attach(blocks, PLANT).withColumn("signals", kept_signals_only())

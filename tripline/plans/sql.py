@@ -47,4 +47,5 @@ def typed_lines(lines: str, fields: dict[str, str], time_format: str, missing: s
         }.get(kind, f"CASE WHEN {text} NOT LIKE '%x%' THEN try_cast({text} AS {kind}) END")
         columns.append(f'{value} AS "{name}"')
         checks.append(f"({text} IS NULL OR {value} IS NOT NULL)")
-    return f"SELECT line_id, file_path, {', '.join(columns)} FROM ({lines}) WHERE {' AND '.join(checks)}"
+    readable = " AND ".join(checks)
+    return f"SELECT line_id, file_path, {', '.join(columns)} FROM ({lines}) WHERE {readable}"

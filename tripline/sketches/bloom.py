@@ -45,7 +45,8 @@ def _places(keys: DataFrame, shapes: Sequence[BloomShape]) -> DataFrame:
         keys.select("*", F.inline(listed))
         .withColumn("hash", F.explode(F.sequence(F.lit(1), "hashes")))
         .withColumn("place", F.pmod(F.xxhash64("bits", "hash", "key"), "bits"))
-        .withColumns({"word": F.expr("place div 64"), "bit": F.expr("shiftleft(1L, int(place % 64))")})
+        .withColumn("word", F.expr("place div 64"))
+        .withColumn("bit", F.expr("shiftleft(1L, int(place % 64))"))
     )
 
 

@@ -43,7 +43,8 @@ def _column(row: Column) -> Column:
 
 def _cells(keys: DataFrame, shapes: Sequence[SketchShape]) -> DataFrame:
     rows = F.explode(F.sequence(F.lit(0), F.col("depth") - 1))
-    return _per_shape(keys, shapes).withColumn("row", rows).withColumn("column", _column(F.col("row")))
+    cells = _per_shape(keys, shapes).withColumn("row", rows)
+    return cells.withColumn("column", _column(F.col("row")))
 
 
 def build_sketches(

@@ -19,7 +19,8 @@ SUMMARY_SCHEMA = "key string, estimate long, counters int"
 
 def _shrunk(parts: list[pa.Table], counters: int) -> pa.Table:
     """Add up counts, then lower all by the largest one that finds no room."""
-    sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("estimate", "sum")])
+    keys = pa.concat_tables(parts).group_by("key", use_threads=False)
+    sums = keys.aggregate([("estimate", "sum")])
     counts = sums["estimate_sum"].to_numpy()
     if len(counts) > counters:
         counts = counts - np.partition(counts, -counters - 1)[-counters - 1]

@@ -40,7 +40,11 @@ def stream_host_profiles(
     """
     store, host = Store(spark, output_dir), "infected int, srcaddr string"
     last_flows = BatchTable(
-        store, "last_flows", f"{host}, flow_id long, symbol string", HOST, latest("flow_id", "symbol")
+        store,
+        "last_flows",
+        f"{host}, flow_id long, symbol string",
+        HOST,
+        latest("flow_id", "symbol"),
     )
     bigrams = BatchTable(
         store,

@@ -70,7 +70,8 @@ def _frozen_filter(
     spark, shape_schema = store.spark, "bits long, hashes int"
     if not store.has("filter_shape"):
         keys = read_addresses(spark, data_dir).select("key").distinct().count()
-        store.save("filter_shape", small_table(spark, [BloomShape.for_rate(keys, rate)], shape_schema))
+        shapes = [BloomShape.for_rate(keys, rate)]
+        store.save("filter_shape", small_table(spark, shapes, shape_schema))
     shape = BloomShape(*store.load("filter_shape", shape_schema).first())
     if not store.has("filter"):
         addresses = as_addresses(stream_table(spark, data_dir, "source_ip_lines", files_per_batch))

@@ -31,7 +31,8 @@ def stream_pca_alarms(
         sets = SensorSets(normal.withColumn("split", F.lit(TRAIN)))
         store.save("frozen_models", plant_models(sets))
     models = store.load("frozen_models", f"plant_id long, {MODEL_SCHEMA}")
-    alarms, copied = BatchTable(store, "live_alarms", ALARM_SCHEMA), ["reading_id", "plant_id", "ts"]
+    alarms = BatchTable(store, "live_alarms", ALARM_SCHEMA)
+    copied = ["reading_id", "plant_id", "ts"]
 
     def score(readings: DataFrame, batch: int) -> None:
         scored = with_residuals(readings, "signals", models, PLANT)

@@ -59,7 +59,8 @@ class BatchTable:
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The content after all batches, or after those that precede batch `before`."""
-        return self._merged(self._parts(before) or {0: small_table(self.store.spark, [], self.schema)})
+        parts = self._parts(before)
+        return self._merged(parts) if parts else small_table(self.store.spark, [], self.schema)
 
     def _parts(self, before: float) -> dict[int, DataFrame]:
         parts = {}
