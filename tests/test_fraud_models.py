@@ -9,6 +9,7 @@ from tests import brute_force
 from tests.helpers import frame, query
 from tripline.models.gaussian import LinearDiscriminant, NaiveBayes
 from tripline.plans import fraud
+from tripline.plans.fraud.classification import cross_validate
 from tripline.plans.fraud.sql import FRAUD_FEATURE_EXPORT
 
 
@@ -104,6 +105,14 @@ def test_principal_components_are_uncorrelated_and_ordered(spark, data_dir):
     assert np.allclose(np.cov(found.T), np.diag(variances), atol=1e-12 * variances[0])
 
 
+def test_a_rotation_to_principal_axes_leaves_the_discriminant_as_it_is(spark, odd_dir):
+    plain, rotated = (
+        frame(cross_validate(spark, odd_dir, LinearDiscriminant(), encoding=encoding), "txid")
+        for encoding in ("one_hot", "components")
+    )
+    assert np.allclose(rotated.log_odds, plain.log_odds, atol=1e-4)
+
+
 def test_synthetic_rows_lie_between_near_minority_rows(spark, odd_dir, odd_payments, both_paths):
     rows, points = odd_payments
     found = frame(fraud.smote_oversample(spark, odd_dir), "synthetic_id")

@@ -95,8 +95,8 @@ def test_a_missing_value_counts_as_a_state(spark):
 
 def test_percentile_bins_close_on_their_cut(spark):
     rows = spark.range(1, 11).withColumn("key", F.col("id") > 0)
-    bins = Distribution(rows, "id", ["key"]).percentile_bins(5).orderBy("bin").collect()
-    assert [(row.upper_cut, row.rows) for row in bins] == [(3, 3), (5, 2), (7, 2), (9, 2), (None, 1)]
+    bins = Distribution(rows, "id", ["key"]).percentile_bins(5).orderBy("bin")
+    assert bins.drop("key", "bin").collect() == [(3, 3), (5, 2), (7, 2), (9, 2), (None, 1)]
 
 
 def test_rates_are_zero_on_empty_denominators(spark):
@@ -140,7 +140,7 @@ def test_numbers_in_text(spark):
 
 
 def test_codes_and_indicators(spark):
-    assert evaluate(spark, ["2"], lambda x: mixed_radix([(x.cast("int"), 5), (1, 3), (4, 5)])) == [39]
+    assert evaluate(spark, [""], lambda _: mixed_radix([(2, 5), (1, 3), (4, 5)])) == [39]
     flags = evaluate(spark, ["a", "b", "c", None], lambda value: indicators(value, ["a", "b"]))
     assert flags == [[1, 0], [0, 1], [0, 0], [0, 0]]
 

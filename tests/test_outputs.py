@@ -28,7 +28,7 @@ def parts(folder) -> set[str]:
     ("job", "files", "reasons"),
     [
         (fraud.transactions_load, made_up.payment_files(), {"unreadable bin", "unreadable txid"}),
-        (sensors.sensor_load, made_up.recording_files(), {"unexpected columns in the file's header"}),
+        (sensors.sensor_load, made_up.recording_files(), {"unexpected columns in the header"}),
         (botnet.netflow_load, made_up.capture_files(), {"16 fields instead of 15"}),
     ],
 )

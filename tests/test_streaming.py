@@ -34,7 +34,7 @@ def interrupted(spark, tmp_path, monkeypatch, as_if_large):
 
     def save_then_fail(store, name, df, save=Store.save):
         saved = save(store, name, df)
-        if "/000000000001-" in name:
+        if "=000000000001-" in name:
             raise ConnectionError("made-up failure before the batch is committed")
         return saved
 

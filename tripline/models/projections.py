@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripline.functions.numeric import NOISE
 from tripline.models.folds import TEST_COLUMNS, Folds, fold_bit
 from tripline.models.gaussian import Scorer, discriminant, fit_per_fold, linear_scorer
 from tripline.operators.batches import matrix, numpy_udf, reduce_batches
@@ -16,7 +17,7 @@ from tripline.runtime import concurrently, materialize
 def _fisher(negative: Moments, positive: Moments) -> Scorer | None:
     direction, covariance = discriminant(negative, positive)
     spread = direction @ covariance @ direction
-    if not spread > 0:
+    if spread < NOISE**2:
         return None
     centre = Moments(*merge_moments(negative, positive)).mean.ravel()
     return linear_scorer(direction / np.sqrt(spread), centre)
@@ -49,6 +50,13 @@ def on_discriminant(folds: Folds) -> Folds:
     return replace(folds, train=train, test=test)
 
 
+def on_principal_components(folds: Folds, count: int = 100) -> Folds:
+    """The folds with their features projected on leading principal axes, which use no labels."""
+    projected = principal_components(folds.train, "features", count)
+    train, test = (rows.withColumn("features", projected) for rows in (folds.train, folds.test))
+    return replace(folds, train=materialize(train), test=test)
+
+
 def principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Falling variances and their axes as columns, each with its largest entry positive."""
     variances, axes = np.linalg.eigh(covariance)

@@ -132,6 +132,16 @@ def map_batches(
     return df.mapInArrow(apply, output)
 
 
+def distinct_within_batches(df: DataFrame) -> DataFrame:
+    """Drop copies that share a batch, which thins out a much repeated row before a shuffle."""
+
+    def distinct(batch):
+        rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield columns_of(rows.aggregate([]))
+
+    return map_batches(df, distinct, df.schema.toDDL())
+
+
 def map_groups(
     df: DataFrame,
     keys: Sequence[str],

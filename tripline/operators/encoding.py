@@ -44,7 +44,8 @@ def rank_codes(
                 *by, "value AS _value", "position AS _code", f"levels AS `{name}_levels`"
             )
         )
-        found = entries.attach(rows.withColumn("_value", text(name)), [*by, "_value"], "left")
+        keyed, unjoined = (table.withColumn("_value", text(name)) for table in (rows, df))
+        found = entries.attach(keyed, [*by, "_value"], "left", same_keys=unjoined)
         return found.drop(name, "_value").withColumnRenamed("_code", name)
 
     coded = df

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tripline.runtime import materialize, materialize_measured
 
@@ -22,6 +22,8 @@ def _bytes(value: str, kind: DataType) -> str:
         return f"8L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
         return " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"16L + 8L * coalesce(array_size({value}), 0)"
     if isinstance(kind, ArrayType):
         element = _bytes("item", kind.elementType)
         return f"16L + coalesce(aggregate({value}, 0L, (size, item) -> size + {element}), 0)"
@@ -50,21 +52,34 @@ class Lookup:
         chosen = select(self.table)
         return Lookup(chosen, True) if self.small else Lookup.of(chosen)
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `rows` to the table; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
+    def attach(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        same_keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join `rows` to the table; `how` is `inner`, `left`, `left_semi` or `left_anti`.
+
+        A table too large to broadcast makes this count the keys of `rows` first. `same_keys`
+        names a table with those keys that is cheaper to read, such as the rows before other joins.
+        """
         if self.small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        spread, copies = self.salted(rows, keys)
+        spread, copies = self.salted(rows, keys, same_keys)
         return spread.join(copies.hint("merge"), [*keys, SALT], how).drop(SALT)
 
-    def salted(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    def salted(
+        self, rows: DataFrame, keys: Sequence[str], same_keys: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """`rows` with a SALT that splits each key by its weight, and the table for every salt.
 
         The salt follows the row's partition, so it parts identical rows and survives a retry.
         """
         key_hash = F.xxhash64(*keys)
         heavy = materialize(
-            rows.groupBy(key_hash.alias("_key"))
+            (rows if same_keys is None else same_keys)
+            .groupBy(key_hash.alias("_key"))
             .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
             .where(F.col("_salts") > 1)
             .orderBy(F.desc("_salts"))

@@ -12,6 +12,9 @@ from tripline.runtime import materialize_measured
 
 WHISKER_REACH = 1.5
 
+# Quartiles close enough to ask for more bins than this differ only by floating-point error.
+MAX_BINS = 1e14
+
 
 class Distribution:
     """The non-null values of one column per group, held as (`value`, `rows`) pairs."""
@@ -85,7 +88,7 @@ class Distribution:
         """
         low, span = F.col("minimum"), F.col("maximum") - F.col("minimum")
         spread = 2 * (F.col("q3") - F.col("q1")) / F.cbrt("size")
-        width = F.least(span / (F.log2("size") + 1), F.when(spread > 0, spread))
+        width = F.least(span / (F.log2("size") + 1), F.when(spread > span / MAX_BINS, spread))
         grids = self.quartiles().withColumn(
             "bins", F.greatest(F.ceil(F.try_divide(span, width)), F.lit(1))
         )

@@ -27,7 +27,7 @@ from tripline.plans.botnet.inputs import (
     read_flows,
 )
 from tripline.plans.botnet.loading import scenarios_in
-from tripline.runtime import materialize, materialize_measured
+from tripline.runtime import concurrently, materialize, materialize_measured
 from tripline.sources.store import Store
 
 FOLDS = 3
@@ -36,7 +36,7 @@ COUNT_FEATURES = ["nr_src", "nr_dst", "nr_sport", "nr_dport"]
 # The ports on which bots send spam and take orders.
 MAIL_PORT, CHAT_PORT = "25", "6697"
 
-SCORES = "scores"
+SCORES, RULE_SCORES = "scores", "rule_scores"
 SCORE_PARTITIONS = ["scenario", "level"]
 
 
@@ -52,7 +52,7 @@ def _count_tables(flows: DataFrame) -> DataFrame:
 
 
 def _count_features(flows: DataFrame, counts: DataFrame) -> DataFrame:
-    tables = Lookup.of(counts)
+    tables, known = Lookup.of(counts), labelled(flows, ENDPOINTS)
 
     def with_counts(rows: DataFrame, pairing: str, of_address: str, of_pair: str) -> DataFrame:
         address, port = PAIRINGS[pairing]
@@ -62,9 +62,9 @@ def _count_features(flows: DataFrame, counts: DataFrame) -> DataFrame:
             .drop("pairing")
             .withColumnsRenamed(names)
         )
-        return side.attach(rows, ["scenario", address, port])
+        return side.attach(rows, ["scenario", address, port], same_keys=known)
 
-    rows = with_counts(labelled(flows, ENDPOINTS), "src_dport", "nr_src", "nr_dport")
+    rows = with_counts(known, "src_dport", "nr_src", "nr_dport")
     rows = with_counts(rows, "dst_sport", "nr_dst", "nr_sport")
     return rows.select("flow_id", "scenario", "srcaddr", *COUNT_FEATURES, "infected")
 
@@ -98,17 +98,21 @@ def level_scores(verdicts: DataFrame, count_hosts: bool = False) -> DataFrame:
     At host level, a host is infected or flagged if any of its flows is. It counts once for each
     of its flows, or just once with `count_hosts`.
     """
-    weight = None if count_hosts else "flows"
-    by_flow = confusion_counts(verdicts, "infected", "prediction", ["scenario"])
-    by_host = confusion_counts(_hosts(verdicts), "infected", "flagged", ["scenario"], weight)
-    return with_rates(
-        by_flow.withColumn("level", F.lit("flow")).union(by_host.withColumn("level", F.lit("host")))
-    )
-
-
-def scenario_scores(spark: SparkSession, output_dir: str, scenario: int) -> DataFrame:
-    """The stored scores of one scenario at both levels; only its own folder is read."""
-    return in_scenarios(Store(spark, output_dir).load(SCORES), [scenario])
+    hosts = confusion_counts(verdicts, "infected", "prediction", ["scenario", "srcaddr"])
+    weight = "1L" if count_hosts else "tp + fp + fn + tn"
+    outcomes = f"""stack(
+        5, 'flow', 1, 1, tp, 'flow', 0, 1, fp, 'flow', 1, 0, fn, 'flow', 0, 0, tn,
+        'host', int(tp + fn > 0), int(tp + fp > 0), {weight}
+    ) AS (level, infected, flagged, weight)"""
+    weighted = hosts.selectExpr("scenario", outcomes)
+    return with_rates(confusion_counts(weighted, "infected", "flagged", SCORE_PARTITIONS, "weight"))
+
+
+def scenario_scores(
+    spark: SparkSession, output_dir: str, scenario: int, table: str = SCORES
+) -> DataFrame:
+    """One scenario's rows of SCORES or RULE_SCORES at both levels; only its own folder is read."""
+    return in_scenarios(Store(spark, output_dir).load(table), [scenario])
 
 
 def botnet_classifier(
@@ -183,7 +187,7 @@ def score_port_rule(store: Store, flows: DataFrame, ports: Sequence[str], run: i
     scores = level_scores(_port_rule(flows, ports)).select(
         "level", "scenario", F.lit(run).alias("run"), *COUNTS, *RATES
     )
-    return store.save_partitions(SCORES, scores, SCORE_PARTITIONS)
+    return store.save_partitions(RULE_SCORES, scores, SCORE_PARTITIONS)
 
 
 def scenario_results_refresh(
@@ -195,10 +199,13 @@ def scenario_results_refresh(
 ) -> DataFrame:
     """Score a port rule on all scenarios, then try a revised rule on the latest one only.
 
-    The second run replaces that scenario's rows in `scores` and leaves the others as they are.
+    The second run replaces that scenario's rows in `rule_scores` and leaves the others as they are.
     """
     flows, store = read_flows(spark, data_dir), Store(spark, output_dir)
-    scored = scenarios_in(score_port_rule(store, flows, ports, run=1))
+    _, scored = concurrently(
+        lambda: score_port_rule(store, flows, ports, run=1),
+        lambda: scenarios_in(labelled(flows, ENDPOINTS)),
+    )
     return score_port_rule(store, in_scenarios(flows, scored[-1:]), revised_ports, run=2)
 
 

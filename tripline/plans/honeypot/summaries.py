@@ -187,12 +187,13 @@ def count_min_error_sweep(
 def approx_distinct_sources(spark: SparkSession, data_dir: str, error: float = 0.01) -> DataFrame:
     """Estimate the number of different attacking addresses per day and overall, by HyperLogLog."""
     sessions = read_table(spark, data_dir, "honeypot_sessions").where("src_addr IS NOT NULL")
+    periods = sessions.selectExpr("explode(array(string(date(ts)), 'all')) AS period", "src_addr")
+    always = small_table(spark, [("all", None)], "period string, src_addr string")
     return (
-        sessions.select(F.col("ts").cast("date").cast("string").alias("period"), "src_addr")
-        .rollup("period")
+        periods.union(always)
+        .groupBy("period")
         .agg(
-            F.count("*").alias("sessions"),
+            F.count("src_addr").alias("sessions"),
             F.approx_count_distinct("src_addr", error).alias("sources"),
         )
-        .fillna("all", "period")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.labels import flag
 from tripline.functions.vectors import assemble, masked
+from tripline.operators.lookups import lookup_join
 from tripline.operators.ordering import with_position
 from tripline.operators.sampling import sample_n
 from tripline.operators.scaling import z_scores
@@ -21,6 +22,7 @@ from tripline.plans.sensors.sets import (
     SensorSets,
     block_series,
     kept_signals_only,
+    read_readings,
     signal_names,
 )
 from tripline.plans.sensors.statistics import split_extents
@@ -97,13 +99,11 @@ def sensor_sample(
     spark: SparkSession, data_dir: str, size: int = 50_000, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable uniform sample of each plant's training readings."""
-    sets = SensorSets.read(spark, data_dir)
-    rows, drawn = concurrently(
-        lambda: sets.positioned(TRAIN),
-        lambda: sample_n(sets.rows(TRAIN), size, "reading_id", PLANT, seed),
-    )
-    chosen = rows.join(drawn.select("reading_id"), "reading_id", "left_semi")
-    return chosen.select("reading_id", "plant_id", "position", "signals")
+    training = SensorSets.read(spark, data_dir).positioned(TRAIN)
+    places = materialize(training.select("reading_id", "plant_id", "position"))
+    drawn = sample_n(places, size, "reading_id", PLANT, seed)
+    values = read_readings(spark, data_dir).select("reading_id", "signals")
+    return lookup_join(values, drawn, ["reading_id"]).select(*drawn.columns, "signals")
 
 
 def sensor_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,7 @@ def signal_name(index: str = "entry") -> Column:
 
 def kept_signals_only() -> Column:
     """`signals` with null in place of those that the plant does not keep."""
-    entries = (f"if(kept[{index}], signals[{index}], NULL)" for index in range(len(SIGNALS)))
-    return F.expr(f"array({', '.join(entries)})")
+    return F.expr("zip_with(signals, kept, (value, keep) -> if(keep, value, NULL))")
 
 
 def block_series(blocks: DataFrame) -> DataFrame:

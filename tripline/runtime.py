@@ -63,8 +63,14 @@ def materialize_measured(df: DataFrame, size: Column | None = None) -> tuple[Dat
 
 
 def cores(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks the cluster runs at once.
+
+    With dynamic allocation few executors may be up yet, so the shuffle width counts as well.
+    """
+    context = spark.sparkContext
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def task_count(spark: SparkSession, rows: float, rows_per_task: int) -> int:

@@ -83,7 +83,7 @@ def parse_recordings(lines: DataFrame) -> DataFrame:
     )
     readings = lookup_join(body, files, ["file_path"]).where("line_id > header_id")
     unpadded = F.regexp_replace("line", "^ *([^,]*?) *,", "$1,")
-    problem = F.when(~F.col("known_header"), "unexpected columns in the file's header")
+    problem = F.when(~F.col("known_header"), "unexpected columns in the header")
     return _parse(readings, SENSOR_CSV, unpadded, problem).drop("header_id", "known_header")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.operators.batches import distinct_within_batches
 from tripline.plans.fraud.inputs import CHARGEBACK, outcome_is
 from tripline.sources.store import Store
 from tripline.sources.tables import stream_table
@@ -20,10 +21,13 @@ def stream_fraud_rates(
     A payment counts once however late and however often it comes, so the state keeps every id.
     """
     keys = ["day", "issuercountrycode"]
-    rates = (
+    payments = (
         stream_table(spark, data_dir, "card_transactions", files_per_batch)
         .where("bin IS NOT NULL AND issuercountrycode IS NOT NULL")
         .selectExpr("txid", "date(creationdate) AS day", "issuercountrycode", "simple_journal")
+    )
+    rates = (
+        distinct_within_batches(payments)
         .dropDuplicates(["txid"])
         .groupBy(*keys)
         .agg(

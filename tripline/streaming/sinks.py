@@ -1,8 +1,8 @@
 """Writing a stream's results so that a batch that is replayed after a stop counts only once."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tripline.sources.store import Store
 
 BATCHES_PER_COMPACTION = 16
 
+_VERSION = "version"
 _WHOLE, _CHANGES = "whole", "changes"
 
 
@@ -24,7 +25,7 @@ def drain(writer: DataStreamWriter, store: Store, name: str) -> None:
 
 def latest(*columns: str) -> list[Column]:
     """The `merge` of a `BatchTable` in which a key's newest values replace the older."""
-    return [F.max_by(name, "_batch").alias(name) for name in columns]
+    return [F.max_by(name, _VERSION).alias(name) for name in columns]
 
 
 @dataclass(frozen=True)
@@ -44,42 +45,51 @@ class BatchTable:
 
     def publish(self, table: DataFrame, batch: int) -> None:
         """Make `table` the whole content as of this batch."""
-        self.store.save(f"{self.name}/{batch:012d}-{_WHOLE}", table)
+        self.store.save(f"{self.name}/{_VERSION}={_version(batch, _WHOLE)}", table)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the batch's rows."""
-        self.store.save(f"{self.name}/{batch:012d}-{_CHANGES}", rows)
+        self.store.save(f"{self.name}/{_VERSION}={_version(batch, _CHANGES)}", rows)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Update known keys and insert new ones. Most batches write nothing but their changes."""
-        if batch % BATCHES_PER_COMPACTION:
+        if (batch + 1) % BATCHES_PER_COMPACTION:
             self.append(changes, batch)
         else:
-            self.publish(self._merged({**self._parts(batch), batch: changes}), batch)
+            newest = changes.withColumn(_VERSION, F.lit(_version(batch, _CHANGES)))
+            self.publish(self._merged(newest.unionByName(self._rows(self._folders(batch)))), batch)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The content after all batches, or after those that precede batch `before`."""
-        parts = self._parts(before)
-        return self._merged(parts) if parts else small_table(self.store.spark, [], self.schema)
+        folders = self._folders(before)
+        rows = self._rows(folders)
+        return self._merged(rows) if self.keys and len(folders) > 1 else rows.drop(_VERSION)
 
-    def _parts(self, before: float) -> dict[int, DataFrame]:
-        parts = {}
+    def _folders(self, before: float) -> list[str]:
+        needed = []
         for folder in sorted(self.store.complete(f"{self.name}/*"), reverse=True):
-            batch, kind = folder.split("-")
+            batch, kind = folder.removeprefix(f"{_VERSION}=").split("-")
             if int(batch) < before:
-                parts[int(batch)] = self.store.load(f"{self.name}/{folder}", self.schema)
+                needed.append(self.store.path(f"{self.name}/{folder}"))
                 if kind == _WHOLE:
                     break
-        return parts
+        return needed
 
-    def _merged(self, parts: dict[int, DataFrame]) -> DataFrame:
-        dated = (part.withColumn("_batch", F.lit(batch)) for batch, part in parts.items())
-        rows = reduce(DataFrame.unionByName, dated)
-        if len(parts) == 1 or not self.keys:
-            return rows.drop("_batch")
+    def _rows(self, folders: list[str]) -> DataFrame:
+        spark, schema = self.store.spark, f"{self.schema}, {_VERSION} string"
+        if not folders:
+            return small_table(spark, [], schema)
+        reader = spark.read.schema(schema).option("basePath", self.store.path(self.name))
+        return reader.parquet(*folders)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self.merge)
 
 
+def _version(batch: int, kind: str) -> str:
+    return f"{batch:012d}-{kind}"
+
+
 def keep_current(aggregate: DataFrame, keys: Sequence[str], store: Store, name: str) -> DataFrame:
     """Drain a streaming aggregate, upserting the groups that each batch changes; read it back."""
     values = [column for column in aggregate.columns if column not in keys]
