@@ -1,31 +1,13 @@
 import os
-from importlib import import_module
 
 import pytest
 
 from tests import made_up
+from tests.helpers import large_data_plans
 from tripline.session import build_session
 
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
-# Limits so low that small tables take the paths meant for huge ones.
-LARGE_DATA_LIMITS = {
-    "runtime.FEW_ROWS": 0,
-    "operators.ordering.FEW_ROWS": 0,
-    "operators.ordering.COPIES_PER_RUN": 3,
-    "operators.lookups.BROADCAST_BYTES": -1,
-    "operators.lookups.ROWS_PER_SALT": 200,
-    "operators.batches.MERGE_FAN_IN": 8,
-    "operators.batches.OPEN_SUMMARIES": 2,
-    "operators.neighbours.SHARD_ROWS": 12,
-    "operators.neighbours.SCAN_CANDIDATES": 8,
-    "operators.series.CHUNK_STEPS": 5,
-    "operators.sequences.GRAMS_PER_PRODUCT": 7,
-    "models.kmeans.SHARDS_PER_MERGE": 4,
-    "sketches.count_min.BROADCAST_COUNTERS": 0,
-    "streaming.sinks.BATCHES_PER_COMPACTION": 3,
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -56,11 +38,15 @@ def odd_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.all_tables())
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
-def as_if_large(monkeypatch):
-    for name, limit in LARGE_DATA_LIMITS.items():
-        module, constant = name.rsplit(".", 1)
-        monkeypatch.setattr(import_module(f"tripline.{module}"), constant, limit)
+def as_if_large():
+    with large_data_plans():
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

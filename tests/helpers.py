@@ -1,13 +1,44 @@
 """Reading results and comparing them."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+# Limits so low that small tables take the paths meant for huge ones.
+LARGE_DATA_LIMITS = {
+    "runtime.FEW_ROWS": 0,
+    "operators.ordering.FEW_ROWS": 0,
+    "operators.ordering.COPIES_PER_RUN": 3,
+    "operators.lookups.BROADCAST_BYTES": -1,
+    "operators.lookups.ROWS_PER_SALT": 200,
+    "operators.batches.MERGE_FAN_IN": 8,
+    "operators.batches.OPEN_SUMMARIES": 2,
+    "operators.neighbours.SHARD_ROWS": 12,
+    "operators.cells.COARSE_CELLS": 4,
+    "operators.cell_search.SCAN_CANDIDATES": 8,
+    "operators.series.CHUNK_STEPS": 5,
+    "operators.sequences.GRAMS_PER_PRODUCT": 7,
+    "models.kmeans.SHARDS_PER_MERGE": 4,
+    "sketches.count_min.BROADCAST_COUNTERS": 0,
+    "streaming.sinks.BATCHES_PER_COMPACTION": 3,
+}
+
+
+@contextmanager
+def large_data_plans() -> Iterator[None]:
+    """Lower the library's size limits for a while."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name, limit in LARGE_DATA_LIMITS.items():
+            patch.setattr(f"tripline.{name}", limit)
+        yield
+
 
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""

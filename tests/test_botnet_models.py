@@ -116,11 +116,13 @@ def test_fingerprints_match_bigram_frequencies(spark, odd_dir, tmp_path):
 
     bins = frame(botnet.fingerprint_score_histograms(spark, odd_dir), "infected", "bin")
     assert bins.groupby("infected").pairs.sum().equals(expected.groupby("infected").size())
+    best = frame(botnet.fingerprint_best_matches(spark, odd_dir), "host", "infected")
+    assert np.allclose(best.score, expected.groupby(["host", "infected"]).score.max())
 
 
-def test_approximate_cuts_are_close_in_rank(spark, sample_dir):
-    flows = frame(query(sample_dir, "SELECT * FROM netflows"), "flow_id")
-    found = frame(botnet.approx_flow_cuts(spark, sample_dir), "scenario", "feature", "percent")
+def test_approximate_cuts_are_close_in_rank(spark, data_dir):
+    flows = frame(query(data_dir, "SELECT * FROM netflows"), "flow_id")
+    found = frame(botnet.approx_flow_cuts(spark, data_dir), "scenario", "feature", "percent")
     assert len(found) == flows.scenario.nunique() * 16
     for row in found.itertuples():
         values = flows[flows.scenario == row.scenario][row.feature].dropna()

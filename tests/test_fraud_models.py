@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import frame, query
+from tripline.models.boosting import GradientBoosting
 from tripline.models.gaussian import LinearDiscriminant, NaiveBayes
 from tripline.plans import fraud
 from tripline.plans.fraud.classification import cross_validate
@@ -18,11 +19,6 @@ def odd_payments(odd_dir):
     return brute_force.payments(odd_dir)
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def neighbour_shares(rows, points, k):
     label, fold = rows.label.to_numpy(), rows.fold.to_numpy()
     found = (brute_force.nearest(points, point, fold != own, k) for point, own in zip(points, fold))
@@ -155,13 +151,26 @@ def test_held_out_accuracy(spark, sample_dir, job, least_area):
     assert brute_force.roc_auc(found.label, found.probability) > least_area
 
 
-@pytest.mark.parametrize("job", [fraud.tree_cross_validate, fraud.forest_cross_validate])
-def test_trees_find_the_planted_rule_among_odd_rows(spark, odd_dir, odd_payments, job):
+@pytest.mark.parametrize(
+    "job", [fraud.tree_cross_validate, fraud.forest_cross_validate, fraud.smote_cross_validate]
+)
+def test_models_find_the_planted_rule_among_odd_rows(spark, odd_dir, odd_payments, job):
     found = frame(job(spark, odd_dir), "txid")
     assert_out_of_fold(found, odd_payments[0])
     assert brute_force.roc_auc(found.label, found.probability) > 0.75
 
 
+def test_label_codes_need_every_column_but_the_booking_date(spark, odd_dir):
+    complete = """
+        SELECT DISTINCT txid FROM card_transactions
+        WHERE simple_journal <> 'Refused' AND COLUMNS(* EXCLUDE (bookingdate)) IS NOT NULL
+    """
+    model = GradientBoosting(trees=10)
+    found = frame(fraud.fraud_model(spark, odd_dir, None, "label_codes", model), "txid")
+    assert found.txid.equals(frame(query(odd_dir, complete), "txid").txid)
+    assert brute_force.roc_auc(found.label, found.probability) > 0.75
+
+
 def test_main_job_reports_and_keeps_earlier_runs(spark, odd_dir, odd_payments, tmp_path):
     members = {"bayes": NaiveBayes(), "lda": LinearDiscriminant()}
     vote = frame(fraud.soft_vote_cross_validate(spark, odd_dir, str(tmp_path), members), "txid")

@@ -1,8 +1,10 @@
 """Every job that SQL can state must agree with DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import assert_same_rows, query
+from tests.helpers import assert_same_rows, large_data_plans, query
 from tripline.cli import JOBS
 from tripline.plans.botnet import sql as botnet_sql
 from tripline.plans.fraud import sql as fraud_sql
@@ -17,13 +19,34 @@ STATEMENTS = {
 }
 
 
+def compare_all(spark, data_dir: str) -> dict[str, Future]:
+    """Run the comparisons a few at a time, since one small job leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        expected = query(data_dir, STATEMENTS[name])
+        assert len(expected) > 0
+        assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in STATEMENTS}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, sample_dir):
+    return compare_all(spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_dir):
+    with large_data_plans():
+        return compare_all(spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), query(sample_dir, STATEMENTS[name]))
+def test_on_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_dir, as_if_large, name):
-    expected = query(odd_dir, STATEMENTS[name])
-    assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, odd_dir), expected)
+def test_on_odd_rows_with_the_plans_for_large_data(on_odd_rows, name):
+    on_odd_rows[name].result()

@@ -149,7 +149,7 @@ def yule_walker(values, order):
 def aicc(values, ar=(), ma=()):
     n, k = len(values), len(ar) + len(ma) + 2
     errors, _ = arma_path(values, values.mean(), ar, ma, 0)
-    return n * np.log(np.mean(errors**2)) + 2 * k * n / (n - k - 1)
+    return n * np.log(np.mean(errors**2)) + (2 * k * n / (n - k - 1) if k < n - 1 else np.inf)
 
 
 def test_order_sweep(spark, odd_dir, plants, as_if_large):

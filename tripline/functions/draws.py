@@ -12,3 +12,8 @@ def uniform(*keys: Column | str, seed: int | str = 0) -> Column:
 def bucket(count: Column | int, *keys: Column | str) -> Column:
     """One of `count` equally likely buckets, numbered from 0, fixed by the keys."""
     return F.pmod(F.xxhash64(*keys), F.lit(count).cast("long"))
+
+
+def every_bucket(count: Column | int) -> Column:
+    """A copy of the row for each of `count` buckets, to meet the rows that `bucket` dealt out."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count) - 1))

@@ -7,7 +7,8 @@ A series is rows of (`by` columns, `block`, `value`), with blocks counting from
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -173,32 +174,40 @@ def fit_arma(
     """
     if criterion not in ("aic", "aicc"):
         raise ValueError(f"the criterion is 'aic' or 'aicc', not {criterion!r}")
-
-    def finish(blocks, products, last):
-        every_order = product(range(MAX_ORDER + 1), repeat=2)
-        orders = [(p, q) for p, q in every_order if p + q + 2 < blocks - 1] or [(0, 0)]
-        ar, ma = _estimates(blocks, products, orders).transpose(1, 0, 2)
-        squares, errors = _errors(ar, ma, products, last)
-        size = np.sum(orders, axis=1) + 2
-        misfit = blocks * np.log(squares / blocks)
-        spare = np.where(size < blocks - 1, blocks - size - 1, np.nan)
-        scores = {"aic": misfit + 2 * size, "aicc": misfit + 2 * size * blocks / spare}
-        best = np.nan_to_num(scores[criterion], nan=np.inf).argmin()
-
-        values, shocks = last[-MAX_ORDER:], errors[best]
-        for _ in range(MAX_ORDER):
-            values = np.append(values[1:], ar[best] @ values[::-1] + ma[best] @ shocks[::-1])
-            shocks = np.append(shocks[1:], 0.0)
-        p, q = orders[best]
-        yield {name: score[[best]] for name, score in scores.items()} | {
-            "ar": [ar[best, :p]],
-            "ma": [ma[best, :q]],
-            "sigma2": np.nan_to_num(squares[[best]]) / blocks,
-            "ahead": [values],
-        }
-
     known = described.where(F.col("mean").isNotNull())
-    return _from_lagged_products(series, known, by, MEMORY, finish, _MODEL_SCHEMA)
+    choose = partial(_best_model, criterion=criterion)
+    return _from_lagged_products(series, known, by, MEMORY, choose, _MODEL_SCHEMA)
+
+
+def _best_model(
+    blocks: int, products: np.ndarray, last: np.ndarray, criterion: str
+) -> Iterator[Columns]:
+    every_order = product(range(MAX_ORDER + 1), repeat=2)
+    orders = [(p, q) for p, q in every_order if p + q + 2 < blocks - 1] or [(0, 0)]
+    ar, ma = _estimates(blocks, products, orders).transpose(1, 0, 2)
+    squares, errors = _errors(ar, ma, products, last)
+    parameters = np.sum(orders, axis=1) + 2
+    misfit = blocks * np.log(squares / blocks)
+    spare = np.where(parameters < blocks - 1, blocks - parameters - 1, np.nan)
+    scores = {"aic": misfit + 2 * parameters, "aicc": misfit + 2 * parameters * blocks / spare}
+    best = np.nan_to_num(scores[criterion], nan=np.inf).argmin()
+    p, q = orders[best]
+    yield {name: score[[best]] for name, score in scores.items()} | {
+        "ar": [ar[best, :p]],
+        "ma": [ma[best, :q]],
+        "sigma2": np.nan_to_num(squares[[best]]) / blocks,
+        "ahead": [_first_forecasts(ar[best], ma[best], last[-MAX_ORDER:], errors[best])],
+    }
+
+
+def _first_forecasts(
+    ar: np.ndarray, ma: np.ndarray, values: np.ndarray, errors: np.ndarray
+) -> np.ndarray:
+    """The next MAX_ORDER values. Past errors reach no further, so later ones follow from these."""
+    for _ in range(MAX_ORDER):
+        values = np.append(values[1:], ar @ values[::-1] + ma @ errors[::-1])
+        errors = np.append(errors[1:], 0.0)
+    return values
 
 
 def _forecasts(model: dict, steps: np.ndarray) -> np.ndarray:

@@ -55,25 +55,30 @@ def linear_scorer(weights: np.ndarray, origin: np.ndarray, offset: float = 0.0)
     return lambda features: ((features - origin) * weights).sum(axis=1) + offset
 
 
-def discriminant(negative: Moments, positive: Moments) -> tuple[np.ndarray, np.ndarray]:
-    """The pooled covariance's pseudo-inverse applied to the mean difference, and that covariance.
+def unit_free_spectrum(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The variances, exactly 0 where there is none, of uncorrelated directions (columns).
 
-    Indicators make the matrix singular, and amounts next to indicators make its eigenvalues span
-    too many digits to tell which are zero. The rank is therefore read from the correlations.
+    Indicators make a covariance matrix singular, and amounts next to indicators make its
+    eigenvalues span too many digits to tell which are zero. Those of the correlations do not.
     """
-    freedom = max(negative.size.item() + positive.size.item() - 2, 1)
-    covariance = (negative.products + positive.products) / freedom
     scale = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1.0))
     values, vectors = np.linalg.eigh(covariance / np.outer(scale, scale))
-    regular = values > SINGULAR * max(values[-1], 1.0)
-    axes = vectors / scale[:, None]
+    return np.where(values > SINGULAR * max(values[-1], 1.0), values, 0.0), vectors / scale[:, None]
+
+
+def discriminant(negative: Moments, positive: Moments) -> tuple[np.ndarray, np.ndarray]:
+    """The pooled covariance's pseudo-inverse times the mean difference, and that covariance."""
+    freedom = max(negative.size.item() + positive.size.item() - 2, 1)
+    covariance = (negative.products + positive.products) / freedom
+    variances, axes = unit_free_spectrum(covariance)
+    regular = variances > 0
     null = np.linalg.qr(axes[:, ~regular]).Q
 
     def in_range(vector: np.ndarray) -> np.ndarray:
         return vector - null @ (null.T @ vector)
 
     difference = in_range((positive.mean - negative.mean).ravel())
-    along = axes[:, regular].T @ difference / values[regular]
+    along = axes[:, regular].T @ difference / variances[regular]
     return in_range(axes[:, regular] @ along), covariance
 
 

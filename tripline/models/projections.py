@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tripline.functions.numeric import NOISE
 from tripline.models.folds import TEST_COLUMNS, Folds, fold_bit
-from tripline.models.gaussian import Scorer, discriminant, fit_per_fold, linear_scorer
+from tripline.models.gaussian import (
+    Scorer,
+    discriminant,
+    fit_per_fold,
+    linear_scorer,
+    unit_free_spectrum,
+)
 from tripline.operators.batches import matrix, numpy_udf, reduce_batches
 from tripline.operators.moments import Moments, merge_moments, moments_of
 from tripline.runtime import concurrently, materialize
@@ -73,4 +79,6 @@ def principal_components(df: DataFrame, column: str, count: int) -> Column:
         return F.col(column)
     moments = Moments(*summary)
     centre, axes = moments.mean.ravel(), principal_axes(moments.products)[1][:, :count]
+    # Coordinates beyond the rank would be rounding noise, which a later model might learn from.
+    axes[:, np.count_nonzero(unit_free_spectrum(moments.products)[0]) :] = 0.0
     return numpy_udf(lambda vectors: (vectors - centre) @ axes, "array<double>")(column)

@@ -3,14 +3,14 @@
 The method is that of Lakhina, Crovella and Diot (2004), with one model for each group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tripline.functions.numeric import NOISE
 from tripline.models.projections import principal_axes
-from tripline.operators.batches import apply_models, matrix, reduce_groups, vector
+from tripline.operators.batches import Columns, apply_models, matrix, reduce_groups, vector
 from tripline.operators.lookups import Lookup
 from tripline.operators.moments import Moments, merge_moments, moments_of
 from tripline.operators.scaling import fit_scales, standardised
@@ -40,50 +40,51 @@ def fit_subspaces(
     """
 
     def summarise(batch):
-        values = matrix(batch[column])
-        return moments_of(values), moments_of(values[~vector(batch["warm_up"])])
-
-    def finish(summary):
-        everything, steady = Moments(*summary[0]), Moments(*summary[1])
-        kept = everything.diagonal()[0][1:] > 0
-        mean, deviation = everything.scale()
-        centre, covariance = _standardised_covariance(steady, mean, deviation)
-        covariance = covariance[1:, 1:][np.ix_(kept, kept)]
-        if covariance.trace() < NOISE:
-            return
-        variances, axes = principal_axes(covariance)
-        variances[variances < NOISE] = 0.0
-        basis = axes[:, : components_needed(variances, explained)]
-        projector = basis @ basis.T
-        yield {
-            "kept": [kept],
-            "mean": [mean[1:]],
-            "deviation": [deviation[1:]],
-            "centre": [centre[1:][kept]],
-            "variances": [variances],
-            "components": basis.shape[1],
-            "normal_projector": [projector.tolist()],
-            "residual_projector": [(np.eye(len(projector)) - projector).tolist()],
-        }
+        values, steady = matrix(batch[column]), ~vector(batch["warm_up"])
+        return moments_of(values), moments_of(values[steady]), steady.sum()
 
     def merge(first, second):
-        return tuple(map(merge_moments, first, second))
-
-    # A leading constant entry makes the moments count the rows, whichever others are null.
-    counted = df.selectExpr(*by, "warm_up", f"array_prepend(`{column}`, 0d) AS `{column}`")
-    return reduce_groups(counted, by, summarise, merge, finish, MODEL_SCHEMA)
+        return *map(merge_moments, first[:2], second[:2]), first[2] + second[2]
 
-
-def _standardised_covariance(
-    moments: Moments, mean: np.ndarray, deviation: np.ndarray
+    def finish(summary):
+        everything, steady, steady_rows = summary
+        return _model(Moments(*everything), Moments(*steady), steady_rows, explained)
+
+    rows = df.select(*by, "warm_up", column)
+    return reduce_groups(rows, by, summarise, merge, finish, MODEL_SCHEMA)
+
+
+def _model(everything: Moments, steady: Moments, rows: int, explained: float) -> Iterator[Columns]:
+    kept = everything.diagonal()[0] > 0
+    mean, deviation = everything.scale()
+    centre, covariance = _standardised_moments(steady, rows, mean, deviation)
+    if covariance.trace() < NOISE:
+        return
+    variances, axes = principal_axes(covariance[np.ix_(kept, kept)])
+    variances[variances < NOISE] = 0.0
+    basis = axes[:, : components_needed(variances, explained)]
+    projector = basis @ basis.T
+    yield {
+        "kept": [kept],
+        "mean": [mean],
+        "deviation": [deviation],
+        "centre": [centre[kept]],
+        "variances": [variances],
+        "components": basis.shape[1],
+        "normal_projector": [projector.tolist()],
+        "residual_projector": [(np.eye(len(projector)) - projector).tolist()],
+    }
+
+
+def _standardised_moments(
+    moments: Moments, rows: int, mean: np.ndarray, deviation: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mean and sample covariance that the rows have once standardised, with nulls as 0."""
     scale = np.where(deviation > 0, deviation, np.inf)
     offset = moments.mean - mean[:, None]
     products = (moments.products + moments.size * offset * offset.T) / np.outer(scale, scale)
-    sizes, own_mean, _ = moments.diagonal()
-    rows = sizes[0]
-    centre = sizes * (own_mean - mean) / scale / max(rows, 1)
+    present, own_mean, _ = moments.diagonal()
+    centre = present * (own_mean - mean) / scale / max(rows, 1)
     return centre, (products - rows * np.outer(centre, centre)) / max(rows - 1, 1)
 
 

@@ -3,9 +3,9 @@
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import fields
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -20,17 +20,22 @@ from tripline.sources.store import Store
 RUN_LOG = "run_log"
 
 
-@dataclass(frozen=True)
-class Run:
-    """A classifier's predictions for all folds, and the setting in which they were made."""
+class Setting(NamedTuple):
+    """How the rows were prepared for a run: their encoding, folds, and whether with SMOTE."""
 
-    classifier: Classifier
-    predictions: DataFrame
     encoding: str
     folds: int
     oversampled: bool = False
 
 
+class Run(NamedTuple):
+    """A classifier's predictions for all folds."""
+
+    classifier: Classifier
+    predictions: DataFrame
+    setting: Setting
+
+
 def score_column(predictions: DataFrame) -> str:
     """The column to rank by: log odds if present, since probabilities saturate at 0 and 1."""
     return "log_odds" if "log_odds" in predictions.columns else "probability"
@@ -56,15 +61,13 @@ def _tagged(run: Run) -> DataFrame:
     )
     # An unlabelled row counts for nothing, and gets a run without predictions into the log.
     blank = scored.sparkSession.range(1, numPartitions=1).select()
-    return scored.unionByName(blank, allowMissingColumns=True).withColumns(
-        {
-            "classifier": F.lit(run.classifier.name),
-            "parameters": F.lit(json.dumps(run.classifier, default=_parameters)),
-            "encoding": F.lit(run.encoding),
-            "folds": F.lit(run.folds),
-            "oversampled": F.lit(run.oversampled),
-        }
-    )
+    tags = {
+        "classifier": run.classifier.name,
+        "parameters": json.dumps(run.classifier, default=_parameters),
+        **run.setting._asdict(),
+    }
+    rows = scored.unionByName(blank, allowMissingColumns=True)
+    return rows.withColumns({name: F.lit(value) for name, value in tags.items()})
 
 
 def log_runs(store: Store, runs: Sequence[Run]) -> DataFrame:
@@ -74,8 +77,8 @@ def log_runs(store: Store, runs: Sequence[Run]) -> DataFrame:
     is steadier than averaging the folds' scores.
     """
     pooled = reduce(DataFrame.unionByName, map(_tagged, runs))
-    setting = ["classifier", "parameters", "encoding", "folds", "oversampled"]
-    scores = materialize(evaluate(pooled, "label", "score", "prediction", setting))
+    tags = ["classifier", "parameters", *Setting._fields]
+    scores = materialize(evaluate(pooled, "label", "score", "prediction", tags))
     stamp = {"job_id": F.lit(uuid.uuid4().hex), "logged_at": F.current_timestamp()}
     store.append(RUN_LOG, scores.withColumns(stamp), by="classifier")
     return scores

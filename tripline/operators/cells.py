@@ -1,11 +1,23 @@
 """A division of feature space into boxes of similar population, used as a shuffle key."""
 
+import pickle
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from tripline.functions.draws import uniform
+from tripline.operators.batches import map_groups, matrix, numpy_udf
+from tripline.operators.sampling import collect_sample
+from tripline.runtime import cores
+
+SAMPLES_PER_CELL = 16
+COARSE_CELLS = 1_024
 LEAF = -1
 
+Box = dict[int, tuple[float, float]]
+
 
 class Cells(NamedTuple):
     """A k-d tree in arrays indexed by node; its leaves are the cells.
@@ -21,6 +33,11 @@ class Cells(NamedTuple):
     high: np.ndarray
     size: np.ndarray
 
+    @property
+    def crowded(self) -> bool:
+        """Whether some sampled vector is so frequent that its cell is far too full."""
+        return self.size[self.child == LEAF].max() > 2 * SAMPLES_PER_CELL
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
         node = np.zeros(len(points), dtype=np.int64)
@@ -30,6 +47,15 @@ class Cells(NamedTuple):
             node[moving] = self.child[at] + (points[moving, self.axis[at]] > self.cut[at])
         return node
 
+    def box(self, point: np.ndarray) -> Box:
+        """The limits of a point's cell along the axes on which it has any."""
+        node, limits = 0, {}
+        while self.child[node] != LEAF:
+            axis, cut = self.axis[node], self.cut[node]
+            limits[axis] = (cut, self.high[node]) if point[axis] > cut else (self.low[node], cut)
+            node = self.child[node] + (point[axis] > cut)
+        return limits
+
     def within(self, points: np.ndarray, squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(point, cell) pairs, sorted by point, of the cells within each point's squared radius."""
         row = np.arange(len(points))
@@ -52,12 +78,25 @@ class Cells(NamedTuple):
         order = np.argsort(row, kind="stable")
         return row[order], cell[order]
 
+    def grafted(self, finer: dict[int, "Cells"]) -> "Cells":
+        """This division with some of its cells divided further."""
+        parts = [Cells(*(array.copy() for array in self))]
+        nodes = len(self.child)
+        for cell, division in finer.items():
+            child = np.where(division.child == LEAF, LEAF, division.child + nodes - 1)
+            division = division._replace(child=child)
+            for ours, theirs in zip(parts[0], division):
+                ours[cell] = theirs[0]
+            parts.append(Cells(*(array[1:] for array in division)))
+            nodes += len(child) - 1
+        return Cells(*map(np.concatenate, zip(*parts)))
+
 
-def split_space(points: np.ndarray, capacity: int) -> Cells:
-    """Halve along the widest axis until cells hold `capacity` points, or only equal ones."""
-    boxes = [(np.arange(len(points)), {})]
+def split_space(points: np.ndarray, capacity: int, box: Box | None = None) -> Cells:
+    """Halve `box` along the widest axis until cells hold `capacity` points, or only equal ones."""
+    pending = [(np.arange(len(points)), box or {})]
     nodes = []
-    for members, bounds in boxes:
+    for members, limits in pending:
         spread = np.zeros(1)
         if len(members) > capacity:
             spread = (points[members] - points[members[0]]).var(axis=0)
@@ -68,8 +107,32 @@ def split_space(points: np.ndarray, capacity: int) -> Cells:
         values = points[members, axis]
         distinct, counts = np.unique(values, return_counts=True)
         cut = distinct[np.abs(counts.cumsum()[:-1] - len(members) / 2).argmin()]
-        low, high = bounds.get(axis, (-np.inf, np.inf))
-        nodes.append((len(boxes), axis, cut, low, high, len(members)))
-        boxes.append((members[values <= cut], bounds | {axis: (low, cut)}))
-        boxes.append((members[values > cut], bounds | {axis: (cut, high)}))
+        low, high = limits.get(axis, (-np.inf, np.inf))
+        nodes.append((len(pending), axis, cut, low, high, len(members)))
+        pending.append((members[values <= cut], limits | {axis: (low, cut)}))
+        pending.append((members[values > cut], limits | {axis: (cut, high)}))
     return Cells(*map(np.array, zip(*nodes)))
+
+
+def fit_cells(df: DataFrame, keys: Sequence[str], rows: int, wanted: int) -> Cells:
+    """About `wanted` equally full cells for the `features` of `rows` rows with distinct `keys`.
+
+    A small sample gives coarse cells. If more are wanted, and the coarse ones are not already
+    `crowded`, a task divides each of them by its part of a larger sample.
+    """
+    chance_per_cell = SAMPLES_PER_CELL / max(rows, 1)
+    sample = collect_sample(df, min(wanted, COARSE_CELLS) * chance_per_cell, keys)
+    coarse = split_space(matrix(sample["features"]), SAMPLES_PER_CELL)
+    if wanted <= COARSE_CELLS or coarse.crowded:
+        return coarse
+
+    def divide(group):
+        points = matrix(group["features"])
+        division = split_space(points, SAMPLES_PER_CELL, coarse.box(points[0]))
+        yield {"division": pickle.dumps(tuple(division))}
+
+    drawn = df.where(uniform(*keys, seed="finer") < wanted * chance_per_cell).select(
+        "features", numpy_udf(coarse.home, "long")("features").alias("cell")
+    )
+    finer = map_groups(drawn, ["cell"], divide, "division binary", cores(df.sparkSession))
+    return coarse.grafted({cell: Cells(*pickle.loads(found)) for cell, found in finer.collect()})

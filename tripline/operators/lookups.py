@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from tripline.functions.draws import every_bucket
 from tripline.runtime import materialize, materialize_measured
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -91,8 +92,8 @@ class Lookup:
             marked = df.join(F.broadcast(heavy), key_hash == F.col("_key"), "left")
             return marked.withColumn(SALT, salt).drop("_key", "_salts")
 
-        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
-        return with_salt(rows, F.spark_partition_id() % salts), with_salt(self.table, every_salt)
+        spread = with_salt(rows, F.spark_partition_id() % salts)
+        return spread, with_salt(self.table, every_bucket(salts))
 
 
 def lookup_join(

@@ -7,7 +7,6 @@ bound, which for most queries are none, and the lists are merged.
 
 import math
 from collections.abc import Iterator
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,30 +15,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.functions.draws import bucket
-from tripline.operators.batches import map_groups, matrix, members_by_key, numpy_udf, ragged, vector
-from tripline.operators.cells import LEAF, Cells, split_space
+from tripline.functions.draws import bucket, every_bucket
+from tripline.operators.batches import Columns, map_groups, matrix, numpy_udf, ragged, vector
+from tripline.operators.cell_search import Side, kth_squared, search
+from tripline.operators.cells import Cells, fit_cells
 from tripline.operators.lookups import lookup_join
 from tripline.operators.sampling import collect_sample
-from tripline.runtime import materialize, task_count
+from tripline.runtime import concurrently, materialize, task_count
 
-CELL_ROWS = 50_000
-SHARD_ROWS = 200_000
-MAX_CELLS = 8_192
+ROWS_PER_TASK = 200_000
 CELLS_PER_TASK = 4
-SAMPLES_PER_CELL = 16
-MAX_ANCHORS = 512
-SCAN_QUERIES, SCAN_CANDIDATES = 256, 512
+MAX_CELLS = 500_000
+SHARD_ROWS = 400_000
+ANCHORS = 512
 
+_QUERY = ["id", "fold", "label"]
 _FOUND = "id long, fold int, label int, neighbours array<struct<squared:double,id:long,label:int>>"
-_MATCH = np.dtype([("query", np.int64), ("candidate", np.int64), ("squared", np.float64)])
-
-
-class _Side(NamedTuple):
-    """The queries or candidates of one task. A pair is allowed if their `bits` intersect."""
-
-    points: np.ndarray
-    bits: np.ndarray
 
 
 def nearest_neighbours(
@@ -52,34 +43,20 @@ def nearest_neighbours(
     distance, `id` and `label`. With `reach` below 1, other cells are visited only within that
     share of the bound, and a reported distance is at most 1 / `reach` times the true one.
     """
-    points = _together(queries, candidates)
-    total = points.count()
-    tasks = task_count(queries.sparkSession, total, CELL_ROWS * CELLS_PER_TASK)
-    wanted = min(tasks * CELLS_PER_TASK, MAX_CELLS)
-    chance = wanted * SAMPLES_PER_CELL / max(total, 1)
-    sample = collect_sample(points, chance, ["id", "fold", "trains"])
-    cells = split_space(matrix(sample["features"]), SAMPLES_PER_CELL)
-    shards = math.ceil(max(total, 1) / wanted / SHARD_ROWS)
-    anchors = sample.filter(pc.is_valid(sample["trains"]))
-    anchors = _candidate_side(anchors[:: len(anchors) // MAX_ANCHORS + 1])
-
-    def join(these: DataFrame, those: DataFrame) -> DataFrame:
-        return _join_by_cell(these, those, cells, anchors, k, reach, shards, tasks)
+    layout = _lay_out(queries, candidates, k, reach)
+    if not layout.cells.crowded:
+        return _join(queries, candidates, layout)
 
-    if cells.size[cells.child == LEAF].max() <= 2 * SAMPLES_PER_CELL:
-        return join(queries, candidates)
-    # No cut can part equal vectors. Only k of them can be neighbours, and one can ask for all.
+    # No cut can part equal vectors. But only k of them can be neighbours, and one can ask for all.
     twins = Window.partitionBy(F.xxhash64("features"), "features", "trains").orderBy("id")
-    needed = candidates.withColumn("twin", F.row_number().over(twins)).where(F.col("twin") <= k)
-    asking = queries.groupBy("fold", "features").agg(
+    first_twins = candidates.withColumn("twin", F.row_number().over(twins)).where(f"twin <= {k}")
+    one_each = queries.groupBy("fold", "features").agg(
         F.min("id").alias("id"), F.min("label").alias("label")
     )
-    asking = materialize(asking)
-    answers = join(asking, materialize(needed)).join(asking, ["id", "fold"])
-    shared = answers.select("fold", "features", "neighbours")
-    return lookup_join(queries, shared, ["fold", "features"]).select(
-        "id", "fold", "label", "neighbours"
-    )
+    asking, offered = concurrently(lambda: materialize(one_each), lambda: materialize(first_twins))
+    answers = _join(asking, offered, _lay_out(asking, offered, k, reach))
+    by_vector = answers.join(asking, ["id", "fold"]).select("fold", "features", "neighbours")
+    return lookup_join(queries, by_vector, ["fold", "features"]).select(*_QUERY, "neighbours")
 
 
 def nearest_others(
@@ -91,154 +68,109 @@ def nearest_others(
     return found.withColumn("neighbours", F.slice(others, 1, k))
 
 
-def _together(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    return queries.select("id", "fold", "label", "features").unionByName(
-        candidates.select("id", "trains", "label", "features"), allowMissingColumns=True
-    )
+class _Layout(NamedTuple):
+    """How a join is divided, and what its tasks do.
 
+    A task works on a block, which is a cell or, once even MAX_CELLS cells are too large, one of
+    its `shards` random parts. `anchors` are a few candidates from anywhere. They bound the search
+    of a query whose own block has fewer than `k` candidates for it.
+    """
 
-def _join_by_cell(
-    queries: DataFrame,
-    candidates: DataFrame,
-    cells: Cells,
-    anchors: _Side,
-    k: int,
-    reach: float,
-    shards: int,
-    tasks: int,
-) -> DataFrame:
-    """Both searches. A cell too large for one task is cut at random into `shards` blocks."""
-
-    def search_home(group):
-        asking, offered = _sides(group)
-        side = _query_side(asking)
-        matches = _search(side, _candidate_side(offered), k)
-        bound = _kth_squared(matches, len(asking), k)
-        if (short := np.isinf(bound)).any():
-            lacking = _Side(side.points[short], side.bits[short])
-            bound[short] = _kth_squared(_search(lacking, anchors, k), short.sum(), k)
-        row, cell = cells.within(side.points, np.where(short, bound, bound * reach**2))
-        block = (cell[:, None] * shards + np.arange(shards)).ravel()
-        away = block != group["block"][0].as_py()
-        visits = np.bincount(np.repeat(row, shards)[away], minlength=len(asking))
+    cells: Cells
+    anchors: Side
+    shards: int
+    tasks: int
+    k: int
+    reach: float
+
+    def search_home(self, block: pa.Table) -> Iterator[Columns]:
+        asking, offered = _sides(block)
+        queries, k = _query_side(asking), self.k
+        matches = search(queries, _candidate_side(offered), k)
+        bound = kth_squared(matches, len(asking), k)
+        short = np.isinf(bound)
+        lacking = Side(queries.points[short], queries.bits[short])
+        bound[short] = kth_squared(search(lacking, self.anchors, k), short.sum(), k)
+
+        row, cell = self.cells.within(queries.points, np.where(short, bound, bound * self.reach**2))
+        blocks = (cell[:, None] * self.shards + np.arange(self.shards)).ravel()
+        away = blocks != block["block"][0].as_py()
+        visits = np.bincount(np.repeat(row, self.shards)[away], minlength=len(asking))
         yield _found(asking, offered, matches) | {
             "bound": bound,
-            "visits": ragged(visits, block[away]),
+            "visits": ragged(visits, blocks[away]),
             "features": pc.if_else(visits > 0, asking["features"], None),
         }
 
-    def search_away(group):
-        asking, offered = _sides(group)
+    def search_away(self, block: pa.Table) -> Iterator[Columns]:
+        asking, offered = _sides(block)
         bound = vector(asking["bound"])
-        matches = _search(_query_side(asking), _candidate_side(offered), k, bound)
+        matches = search(_query_side(asking), _candidate_side(offered), self.k, bound)
         yield _found(asking, offered, matches)
 
-    own_block = numpy_udf(cells.home, "long")("features") * shards + bucket(shards, "id")
-    routed = _together(queries, candidates).withColumn("block", own_block)
-    schema = f"{_FOUND}, bound double, visits array<long>, features array<double>"
-    home = materialize(map_groups(routed, ["block"], search_home, schema, tasks))
 
-    visitors = home.withColumn("block", F.explode("visits")).drop("visits", "neighbours")
-    lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1)))
-    meetings = visitors.withColumn("lane", bucket(shards, "id")).unionByName(
-        candidates.withColumn("block", own_block).withColumn("lane", lanes),
-        allowMissingColumns=True,
+def _lay_out(queries: DataFrame, candidates: DataFrame, k: int, reach: float) -> _Layout:
+    points = _together(queries, candidates)
+    total, offered = points.agg(F.count("*"), F.count("trains")).first()
+    tasks = task_count(points.sparkSession, total, ROWS_PER_TASK)
+    wanted = min(tasks * CELLS_PER_TASK, MAX_CELLS)
+    cells, anchors = concurrently(
+        lambda: fit_cells(points, ["id", "fold", "trains"], total, wanted),
+        lambda: collect_sample(candidates, ANCHORS / max(offered, 1), ["id", "trains"]),
     )
-    away = map_groups(meetings, ["block", "lane"], search_away, _FOUND, tasks * shards)
+    shards = math.ceil(max(total, 1) / wanted / SHARD_ROWS)
+    return _Layout(cells, _candidate_side(anchors), shards, tasks, k, reach)
+
 
-    columns = ["id", "fold", "label", "neighbours"]
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
+def _join(queries: DataFrame, candidates: DataFrame, layout: _Layout) -> DataFrame:
+    shard = bucket(layout.shards, "id")
+    own_block = numpy_udf(layout.cells.home, "long")("features") * layout.shards + shard
+    routed = _together(queries, candidates).withColumn("block", own_block)
+    schema = f"{_FOUND}, bound double, visits array<long>, features array<double>"
+    home = materialize(map_groups(routed, ["block"], layout.search_home, schema, layout.tasks))
+
+    # A block's visitors are split into as many lanes as there are shards, to bound each group.
+    every_lane = every_bucket(layout.shards)
+    visitors = home.withColumns({"block": F.explode("visits"), "lane": shard})
+    hosts = candidates.withColumn("block", own_block).withColumn("lane", every_lane)
+    meetings = visitors.drop("visits", "neighbours").unionByName(hosts, allowMissingColumns=True)
+    tasks = layout.tasks * layout.shards
+    away = map_groups(meetings, ["block", "lane"], layout.search_away, _FOUND, tasks)
+
+    columns = [*_QUERY, "neighbours"]
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, layout.k)
     merged = (
         home.where(F.size("visits") > 0)
         .select(columns)
         .unionByName(away.where(F.size("neighbours") > 0).select(columns))
-        .groupBy("id", "fold", "label")
+        .groupBy(*_QUERY)
         .agg(nearest.alias("neighbours"))
     )
     return home.where(F.size("visits") == 0).select(columns).unionByName(merged)
 
 
-def _sides(group: pa.Table) -> tuple[pa.Table, pa.Table]:
+def _together(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    return queries.select(*_QUERY, "features").unionByName(
+        candidates.select("id", "trains", "label", "features"), allowMissingColumns=True
+    )
+
+
+def _sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The queries, and the candidates in id order so that a lower index wins ties."""
-    asks = pc.is_valid(group["fold"])
-    return group.filter(asks), group.filter(pc.invert(asks)).sort_by("id")
+    asks = pc.is_valid(block["fold"])
+    return block.filter(asks), block.filter(pc.invert(asks)).sort_by("id")
 
 
-def _query_side(rows: pa.Table) -> _Side:
-    return _Side(matrix(rows["features"]), 1 << vector(rows["fold"]).astype(np.int64))
+def _query_side(rows: pa.Table) -> Side:
+    return Side(matrix(rows["features"]), 1 << vector(rows["fold"]).astype(np.int64))
 
 
-def _candidate_side(rows: pa.Table) -> _Side:
-    return _Side(matrix(rows["features"]), vector(rows["trains"]))
+def _candidate_side(rows: pa.Table) -> Side:
+    return Side(matrix(rows["features"]), vector(rows["trains"]))
 
 
-def _found(asking: pa.Table, offered: pa.Table, matches: np.ndarray) -> dict:
+def _found(asking: pa.Table, offered: pa.Table, matches: np.ndarray) -> Columns:
     chosen = [vector(offered[name])[matches["candidate"]] for name in ("id", "label")]
     entries = pa.StructArray.from_arrays([matches["squared"], *chosen], ["squared", "id", "label"])
     neighbours = ragged(np.bincount(matches["query"], minlength=len(asking)), entries)
-    return {name: asking[name] for name in ("id", "fold", "label")} | {"neighbours": neighbours}
-
-
-def _search(
-    queries: _Side, candidates: _Side, k: int, bound: np.ndarray | float = np.inf
-) -> np.ndarray:
-    """The k best matches per query inside one task, by the same two steps on smaller cells."""
-    nothing = np.empty(0, _MATCH)
-    if not len(queries.points) or not len(candidates.points):
-        return nothing
-    cells = split_space(candidates.points, SCAN_CANDIDATES)
-    residents = members_by_key(np.arange(len(candidates.points)), cells.home(candidates.points))
-
-    def visit(rows, places):
-        for place, visitors in members_by_key(rows, places).items():
-            runs = _runs(visitors, SCAN_QUERIES), _runs(residents[place], SCAN_CANDIDATES)
-            yield from (_scan(queries, candidates, *pair, k) for pair in product(*runs))
-
-    home = cells.home(queries.points)
-    matches = _best(np.concatenate([*visit(np.arange(len(home)), home)]), k)
-    radius = np.minimum(bound, _kth_squared(matches, len(home), k))
-    rows, places = cells.within(queries.points, radius)
-    away = places != home[rows]
-    matches = _best(np.concatenate([matches, *visit(rows[away], places[away])]), k)
-    return matches[matches["squared"] <= radius[matches["query"]]]
-
-
-def _runs(rows: np.ndarray, length: int) -> Iterator[np.ndarray]:
-    return (rows[start : start + length] for start in range(0, len(rows), length))
-
-
-def _scan(
-    queries: _Side, candidates: _Side, asking: np.ndarray, offered: np.ndarray, k: int
-) -> np.ndarray:
-    """Shortlist by a matrix product, allowing for its error, then measure the shortlist exactly."""
-    these, those = queries.points[asking], candidates.points[offered]
-    left, right = these - those[0], those - those[0]
-    norms = np.einsum("ij,ij->i", right, right)
-    allowed = (queries.bits[asking, None] & candidates.bits[offered]) != 0
-    rough = np.where(allowed, norms - (2 * left) @ right.T, np.inf)
-    last = min(k, len(offered)) - 1
-    error = 1e-12 * (np.einsum("ij,ij->i", left, left) + norms.max())
-    limit = np.partition(rough, last, axis=1)[:, last] + error
-    row, column = np.nonzero(allowed & (rough <= limit[:, None]))
-    matches = np.empty(len(row), _MATCH)
-    matches["query"], matches["candidate"] = asking[row], offered[column]
-    matches["squared"] = ((these[row] - those[column]) ** 2).sum(axis=1)
-    return _best(matches, k) if len(row) > 2 * k * len(asking) else matches
-
-
-def _best(matches: np.ndarray, k: int) -> np.ndarray:
-    ranked = matches[np.lexsort([matches[name] for name in ("candidate", "squared", "query")])]
-    return ranked[_ranks(ranked) < k]
-
-
-def _ranks(ranked: np.ndarray) -> np.ndarray:
-    counts = np.bincount(ranked["query"])
-    return np.arange(len(ranked)) - np.repeat(counts.cumsum() - counts, counts)
-
-
-def _kth_squared(ranked: np.ndarray, queries: int, k: int) -> np.ndarray:
-    """Each query's k-th squared distance, or infinity if it has fewer matches."""
-    last = ranked[_ranks(ranked) == k - 1]
-    squared = np.full(queries, np.inf)
-    squared[last["query"]] = last["squared"]
-    return squared
+    return {name: asking[name] for name in _QUERY} | {"neighbours": neighbours}

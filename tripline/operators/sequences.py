@@ -1,15 +1,16 @@
 """N-gram profiles of symbol sequences, and how well the profiles match each other."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.draws import bucket
-from tripline.operators.batches import map_groups, vector
+from tripline.functions.draws import bucket, every_bucket
+from tripline.operators.batches import Columns, map_groups, vector
 from tripline.operators.lookups import lookup_join
 from tripline.operators.ordering import Ordered
 from tripline.runtime import cores, materialize
@@ -55,8 +56,20 @@ def match_profiles(counts: DataFrame, by: Sequence[str], is_model: Column, n: in
     All scores are one matrix product, done in tiles of bounded size. Joining the profiles on the
     n-gram instead would shuffle a row per pair and shared n-gram, with common n-grams as hot keys.
     """
-    gram, counts = gram_columns(n), materialize(counts)
-    slots = cores(counts.sparkSession)
+    tiles, count = _tiled(materialize(counts), by, is_model)
+    fields = [*map(" ".join, counts.select(*by).dtypes), "length long"]
+    schema = ", ".join([*(f"model_{field}" for field in fields), *fields, "score double"])
+    tasks = max(cores(counts.sparkSession), count // TILES_PER_TASK)
+    score = partial(_score_tile, by=by, gram=gram_columns(n))
+    return map_groups(tiles, ["down", "across"], score, schema, tasks).drop("down", "across")
+
+
+def _tiled(counts: DataFrame, by: Sequence[str], is_model: Column) -> tuple[DataFrame, int]:
+    """The counts that each tile needs, and the number of tiles.
+
+    Models are hashed into blocks `down` the grid and all sequences into blocks `across` it.
+    `model` tells on which side of its tile a row stands.
+    """
     sizes = counts.groupBy(*by).count().withColumn("model_count", F.when(is_model, F.col("count")))
     models, model_rows, sequences, rows = sizes.agg(
         F.count("model_count"), F.sum("model_count"), F.count("count"), F.sum("count")
@@ -64,38 +77,33 @@ def match_profiles(counts: DataFrame, by: Sequence[str], is_model: Column, n: in
 
     def blocks(members: int, entries: int | None) -> int:
         needed = max(members / SEQUENCES_PER_BLOCK, (entries or 0) / GRAM_ROWS_PER_BLOCK)
-        return math.ceil(max(needed, math.sqrt(slots)))
+        return math.ceil(max(needed, math.sqrt(cores(counts.sparkSession))))
 
     down, across = blocks(models, model_rows), blocks(sequences, rows)
+    model_side = counts.where(is_model).withColumns(
+        {"model": F.lit(True), "down": bucket(down, *by), "across": every_bucket(across)}
+    )
+    other_side = counts.withColumns(
+        {"model": F.lit(False), "down": every_bucket(down), "across": bucket(across, *by)}
+    )
+    return model_side.unionByName(other_side), down * across
 
-    def every(number: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1)))
-
-    def side(entries: DataFrame, model: bool, row: Column, column: Column) -> DataFrame:
-        return entries.withColumns({"model": F.lit(model), "down": row, "across": column})
 
-    tiles = side(counts.where(is_model), True, bucket(down, *by), every(across)).unionByName(
-        side(counts, False, every(down), bucket(across, *by))
-    )
+def _score_tile(tile: pa.Table, by: Sequence[str], gram: Sequence[str]) -> Iterator[Columns]:
+    is_model, occurrences = vector(tile["model"]), vector(tile["occurrences"])
+    sequence, kind = _numbered(tile, by), _numbered(tile, gram)
+    whole = occurrences * vector(tile[gram[-1]].is_valid())
+    models = _Profiles(np.flatnonzero(is_model), sequence, kind, whole)
+    others = _Profiles(np.flatnonzero(~is_model), sequence, kind, whole)
+    row, column = np.nonzero(models.sequences[:, None] != others.sequences)
 
-    def score_tile(tile):
-        model, occurrences = vector(tile["model"]), vector(tile["occurrences"])
-        sequence, kind = _numbered(tile, by), _numbered(tile, gram)
-        whole = occurrences * vector(tile[gram[-1]].is_valid())
-        sides = [_Profiles(np.flatnonzero(m), sequence, kind, whole) for m in (model, ~model)]
-        scores = _dot_products(*sides)
-        pairs = np.nonzero(sides[0].sequences[:, None] != sides[1].sequences)
-        columns = {"score": scores[pairs]}
-        for prefix, profiles, members in zip(("model_", ""), sides, pairs):
-            lengths = np.bincount(profiles.member, occurrences[profiles.rows])
-            columns[f"{prefix}length"] = lengths[members]
-            columns |= {prefix + name: tile[name].take(profiles.first[members]) for name in by}
-        yield columns
+    def described(side: _Profiles, members: np.ndarray, prefix: str) -> Columns:
+        lengths = np.bincount(side.member, occurrences[side.rows])
+        names = {prefix + name: tile[name].take(side.first[members]) for name in by}
+        return names | {f"{prefix}length": lengths[members]}
 
-    fields = [*map(" ".join, counts.select(*by).dtypes), "length long"]
-    schema = ", ".join([*(f"model_{field}" for field in fields), *fields, "score double"])
-    tasks = max(slots, down * across // TILES_PER_TASK)
-    return map_groups(tiles, ["down", "across"], score_tile, schema, tasks).drop("down", "across")
+    scores = {"score": _dot_products(models, others)[row, column]}
+    yield described(models, row, "model_") | described(others, column, "") | scores
 
 
 def _numbered(table: pa.Table, columns: Sequence[str]) -> np.ndarray:

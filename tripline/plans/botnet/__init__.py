@@ -11,6 +11,7 @@ from tripline.plans.botnet.classification import (
 )
 from tripline.plans.botnet.fingerprints import (
     botnet_fingerprint,
+    fingerprint_best_matches,
     fingerprint_score_histograms,
     flow_code_pair_scores,
     host_bigram_profiles,
@@ -33,6 +34,7 @@ __all__ = [
     "botnet_fingerprint",
     "curve_areas",
     "elbow_curve",
+    "fingerprint_best_matches",
     "fingerprint_score_histograms",
     "flow_code",
     "flow_code_pair_scores",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.labels import INFECTED, threshold_flag
 from tripline.operators.metrics import confusion_counts, with_rates
-from tripline.operators.ordering import Ordered
+from tripline.operators.ordering import Ordered, top_k
 from tripline.operators.quantiles import Distribution
 from tripline.operators.sequences import count_grams, gram_profiles, match_profiles
 from tripline.plans.botnet.inputs import HOST, read_flows, state_symbols
@@ -15,6 +15,7 @@ from tripline.plans.botnet.symbols import cluster_symbols, percentile_symbols, s
 from tripline.runtime import concurrently, materialize
 from tripline.sources.store import Store
 
+# The score above which a host matches a fingerprint.
 MATCH_THRESHOLD = 0.99
 
 
@@ -95,3 +96,12 @@ def fingerprint_score_histograms(
     scores = _pair_scores(cluster_symbols(read_flows(spark, data_dir, scenarios)), n)
     bins = Distribution(scores, "score", ["infected"]).histogram()
     return bins.withColumnRenamed("rows", "pairs")
+
+
+def fingerprint_best_matches(
+    spark: SparkSession, data_dir: str, scenarios: Sequence[int] | None = None, n: int = 2
+) -> DataFrame:
+    """Name, for every host, the other infected host whose fingerprint it matches best."""
+    scores = _pair_scores(cluster_symbols(read_flows(spark, data_dir, scenarios)), n)
+    best = top_k(scores, 1, [F.desc("score"), "model_host"], ["infected", "host"])
+    return best.select("host", "infected", "host_flows", "model_host", "score")

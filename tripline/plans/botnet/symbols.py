@@ -18,6 +18,7 @@ from tripline.plans.botnet.inputs import ENDPOINTS, HOST, VOLUMES, labelled, rea
 from tripline.runtime import concurrently, materialize
 from tripline.sources.store import Store
 
+# Percentile bins per numeric feature, and the number of clusters.
 BINS = 5
 SYMBOLS = 6
 

@@ -28,6 +28,7 @@ from tripline.plans.sensors.sets import (
 from tripline.runtime import concurrently, materialize
 from tripline.sources.store import Store
 
+# Readings per block, blocks per cycle of the plant, and the miss that alarms, in deviations.
 BLOCK_ROWS = 900
 BLOCKS_PER_HOUR = 4
 ALARM_DEVIATIONS = 2

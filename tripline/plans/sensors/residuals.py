@@ -13,6 +13,7 @@ from tripline.operators.sampling import random_split
 from tripline.plans.sensors.sets import PLANT, TEST, TRAIN, SensorSets, signal_names
 from tripline.sources.store import Store
 
+# Readings per training block, the blocks a plant takes to settle, and the residual that alarms.
 BLOCK_ROWS = 120
 WARM_UP_BLOCKS = 35
 ALARM_RESIDUAL = 7.0

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Up to this many rows are not worth splitting for the sake of memory or balance.
-FEW_ROWS = 65_536
+FEW_ROWS = 8_192
 
 _folder_lock = threading.Lock()
 
