@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 # Limits so low that small tables take the paths meant for huge ones.
 LARGE_DATA_LIMITS = {
-    "runtime.FEW_ROWS": 0,
     "operators.ordering.FEW_ROWS": 0,
     "operators.ordering.COPIES_PER_RUN": 3,
     "operators.lookups.BROADCAST_BYTES": -1,

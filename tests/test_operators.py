@@ -52,6 +52,17 @@ def test_ordered_operators_match_plain_windows(skewed, both_paths):
     assert_same_rows(found, skewed.withColumns(expected))
 
 
+def test_successors_cross_cuts_in_times_and_fractions(spark, as_if_large):
+    rows = spark.range(500).selectExpr(
+        "id",
+        "timestamp_micros(id) AS instant",
+        "timestampadd(MICROSECOND, id, TIMESTAMP_NTZ '2024-03-10 02:30:00') AS clock",
+        "id / 7 AS fraction",
+    )
+    ordered = Ordered.of(rows, ["instant", "clock", "fraction"]).successor("id", "next")
+    assert [row.next for row in ordered.result().orderBy("id").collect()] == [*range(1, 500), None]
+
+
 def test_a_hot_group_is_ordered_by_several_tasks(skewed, as_if_large):
     placed = Ordered.of(skewed, ["id"], ["key"]).position().result()
     tasks = frame(placed.withColumn("task", F.spark_partition_id()), "id")

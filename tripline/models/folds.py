@@ -1,8 +1,11 @@
 """Training and test rows of all folds, in the form that every classifier takes."""
 
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
-from typing import ClassVar, Protocol, Self
+from functools import wraps
+from typing import ClassVar, Protocol, Self, TypeVar
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -13,8 +16,10 @@ from tripline.runtime import collect_bounded
 MAX_FOLDS = 62
 TEST_COLUMNS = ["id", "fold", "label"]
 
+T = TypeVar("T")
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class Folds:
     """What each of `count` models learns from and is tested on.
 
@@ -51,21 +56,16 @@ class Folds:
         repeated = (self.train if rows is None else rows).withColumn("fold", every_fold)
         return repeated.where(F.bit_get("trains", "fold") == 1).drop("trains")
 
-    @cached_property
-    def _census(self) -> list[Row]:
-        kinds = self.train.groupBy("trains", "label").count()
-        return collect_bounded(kinds, 4 * MAX_FOLDS, "combinations of fold set and label")
-
     @property
     def label_rows(self) -> list[int]:
         """The number of training rows of each label."""
-        return [sum(row["count"] for row in self._census if row.label == y) for y in (0, 1)]
+        return [sum(row["count"] for row in _census(self) if row.label == y) for y in (0, 1)]
 
     @property
     def sizes(self) -> np.ndarray:
         """The number of rows that train each fold, by fold and label."""
         sizes = np.zeros((self.count, 2), dtype=np.int64)
-        for trains, label, rows in self._census:
+        for trains, label, rows in _census(self):
             sizes[:, label] += rows * (trains >> np.arange(self.count) & 1)
         return sizes
 
@@ -75,6 +75,26 @@ class Folds:
         return np.flatnonzero(self.sizes.sum(axis=1)).tolist()
 
 
+def once_per_folds(compute: Callable[[Folds], T]) -> Callable[[Folds], T]:
+    """Share a costly result among all classifiers that train on the same folds, also at once."""
+    locks, results = WeakKeyDictionary(), WeakKeyDictionary()
+
+    @wraps(compute)
+    def shared(folds: Folds) -> T:
+        with locks.setdefault(folds, threading.Lock()):
+            if folds not in results:
+                results[folds] = compute(folds)
+            return results[folds]
+
+    return shared
+
+
+@once_per_folds
+def _census(folds: Folds) -> list[Row]:
+    kinds = folds.train.groupBy("trains", "label").count()
+    return collect_bounded(kinds, 4 * MAX_FOLDS, "combinations of fold set and label")
+
+
 def fold_bit(fold: Column) -> Column:
     """The `trains` value of a row that trains only the given fold."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), fold)

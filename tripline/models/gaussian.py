@@ -3,18 +3,19 @@
 import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import ClassVar
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.numeric import sigmoid
-from tripline.models.folds import MAX_FOLDS, TEST_COLUMNS, Folds
-from tripline.operators.batches import matrix, numpy_udf, reduce_groups
+from tripline.models.folds import TEST_COLUMNS, Folds, once_per_folds
+from tripline.operators.batches import map_groups, matrix, numpy_udf, reduce_groups
 from tripline.operators.moments import Moments, merge_moments, moments_of
-from tripline.runtime import collect_bounded
+from tripline.runtime import materialize
 
 # Eigenvalues of a correlation matrix below this share of the largest count as zero.
 SINGULAR = 1e-11
@@ -22,28 +23,38 @@ SINGULAR = 1e-11
 Scorer = Callable[[np.ndarray], np.ndarray]
 
 
-def fit_per_fold(folds: Folds, fit: Callable[[Moments, Moments], Scorer | None]) -> list[Scorer]:
-    """`fit(moments of label 0, moments of label 1)` for every fold.
-
-    Where a label is missing or `fit` returns None, the fold's scorer gives NaN.
-    """
+@once_per_folds
+def _label_moments(folds: Folds) -> DataFrame:
+    """The pickled `moments` of the training rows of each label and set of folds."""
     summaries = reduce_groups(
         folds.train.drop("id"),
         ["trains", "label"],
         lambda batch: moments_of(matrix(batch["features"])),
         merge_moments,
-        lambda summary: [{"summary": pickle.dumps(summary)}],
-        "summary binary",
+        lambda summary: [{"moments": pickle.dumps(summary)}],
+        "moments binary",
     )
-    rows = collect_bounded(summaries, 4 * MAX_FOLDS, "combinations of fold set and label")
-    parts = [(trains, label, pickle.loads(summary)) for trains, label, summary in sorted(rows)]
+    return materialize(summaries)
+
+
+def fit_per_fold(folds: Folds, fit: Callable[[Moments, Moments], Scorer | None]) -> list[Scorer]:
+    """`fit(moments of label 0, moments of label 1)` for every fold, each in a task.
+
+    Where a label is missing or `fit` returns None, the fold's scorer gives NaN.
+    """
 
-    def scorer(fold: int) -> Scorer | None:
-        own = [(label, summary) for trains, label, summary in parts if trains >> fold & 1]
-        found = [[summary for label, summary in own if label == wanted] for wanted in (0, 1)]
-        return fit(*(Moments(*reduce(merge_moments, m)) for m in found)) if all(found) else None
+    def fit_fold(group):
+        parts = {0: [], 1: []}
+        for row in group.sort_by("moments").to_pylist():
+            parts[row["label"]].append(pickle.loads(row["moments"]))
+        if all(parts.values()):
+            scorer = fit(*(Moments(*reduce(merge_moments, own)) for own in parts.values()))
+            yield {"scorer": cloudpickle.dumps(scorer)}
 
-    return [scorer(fold) or _undefined for fold in range(folds.count)]
+    by_fold = folds.train_by_fold(_label_moments(folds))
+    fitted = map_groups(by_fold, ["fold"], fit_fold, "scorer binary", folds.count).collect()
+    scorers = {fold: pickle.loads(scorer) for fold, scorer in fitted}
+    return [scorers.get(fold) or _undefined for fold in range(folds.count)]
 
 
 def _undefined(features: np.ndarray) -> np.ndarray:
@@ -94,6 +105,29 @@ def _predict(folds: Folds, scorers: list[Scorer]) -> DataFrame:
     return scored.withColumn("probability", sigmoid(F.col("log_odds")))
 
 
+def _shared_covariance_odds(negative: Moments, positive: Moments) -> Scorer | None:
+    if negative.size + positive.size < 3:
+        return None
+    midpoint = (negative.mean + positive.mean).ravel() / 2
+    prior = np.log(positive.size / negative.size).item()
+    return linear_scorer(discriminant(negative, positive)[0], midpoint, prior)
+
+
+def _independent_odds(negative: Moments, positive: Moments, smoothing: float) -> Scorer | None:
+    both = Moments(*merge_moments(negative, positive))
+    floor = smoothing * (both.squares / both.size).max()
+    if floor == 0:
+        return None
+
+    def log_joint(label: Moments) -> Scorer:
+        mean, variance = label.mean.ravel(), (label.squares / label.size).ravel() + floor
+        peak = np.log(label.size.item()) - np.log(variance).sum() / 2
+        return lambda features: peak - ((features - mean) ** 2 / variance).sum(axis=1) / 2
+
+    against, in_favour = log_joint(negative), log_joint(positive)
+    return lambda features: in_favour(features) - against(features)
+
+
 @dataclass(frozen=True)
 class LinearDiscriminant:
     """Gaussian labels with one shared covariance. Predictions also carry the `log_odds`."""
@@ -101,15 +135,7 @@ class LinearDiscriminant:
     name: ClassVar[str] = "lda"
 
     def predict(self, folds: Folds) -> DataFrame:
-        return _predict(folds, fit_per_fold(folds, self._fit))
-
-    @staticmethod
-    def _fit(negative: Moments, positive: Moments) -> Scorer | None:
-        if negative.size + positive.size < 3:
-            return None
-        midpoint = (negative.mean + positive.mean).ravel() / 2
-        prior = np.log(positive.size / negative.size).item()
-        return linear_scorer(discriminant(negative, positive)[0], midpoint, prior)
+        return _predict(folds, fit_per_fold(folds, _shared_covariance_odds))
 
 
 @dataclass(frozen=True)
@@ -123,18 +149,5 @@ class NaiveBayes:
     name: ClassVar[str] = "bayes"
 
     def predict(self, folds: Folds) -> DataFrame:
-        return _predict(folds, fit_per_fold(folds, self._fit))
-
-    def _fit(self, negative: Moments, positive: Moments) -> Scorer | None:
-        both = Moments(*merge_moments(negative, positive))
-        floor = self.smoothing * (both.squares / both.size).max()
-        if floor == 0:
-            return None
-
-        def log_joint(label: Moments) -> Scorer:
-            mean, variance = label.mean.ravel(), (label.squares / label.size).ravel() + floor
-            peak = np.log(label.size.item()) - np.log(variance).sum() / 2
-            return lambda features: peak - ((features - mean) ** 2 / variance).sum(axis=1) / 2
-
-        against, in_favour = log_joint(negative), log_joint(positive)
-        return lambda features: in_favour(features) - against(features)
+        fit = partial(_independent_odds, smoothing=self.smoothing)
+        return _predict(folds, fit_per_fold(folds, fit))

@@ -8,41 +8,69 @@ pieces, so that table has at most two rows per cut, whatever the size of the inp
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tripline.functions.draws import uniform
-from tripline.runtime import FEW_ROWS, task_count
+from tripline.functions.labels import flag
+from tripline.runtime import task_count
 
+FEW_ROWS = 8_192
 ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 65_536
+MAX_RANGES = 32_768
 DRAWS_PER_RANGE = 32
 MAX_DRAWS = 262_144
 COPIES_PER_RUN = 10_000
 
 _RANGE = "_range"
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _with_range(df: DataFrame, keys: list[str], rows: int, ranges: int) -> DataFrame:
-    """Add the number of cuts at or below a row's keys, by a binary search in generated code."""
-    key = F.struct(*keys)
+class _Ranges(NamedTuple):
+    """All `rows` with their range number, and likewise the `cuts`, the rows that start a range."""
+
+    rows: DataFrame
+    cuts: DataFrame
+
+
+def _sort_key(row: dict) -> list[tuple]:
+    """Spark's ascending order of a row's values: nulls first and NaN last."""
+    return [
+        (0,) if value is None else (2,) if value != value else (1, value) for value in row.values()
+    ]
+
+
+def _cut_into_ranges(df: DataFrame, keys: list[str], rows: int, ranges: int) -> _Ranges:
+    key, key_list = F.struct(*keys), ArrayType(df.select(*keys).schema.toNullable())
     chance = min(ranges * DRAWS_PER_RANGE, MAX_DRAWS) / max(rows, 1)
-    drawn = df.where(uniform(*keys, seed="cuts") < chance).select(*keys, F.to_json(key)).collect()
-    drawn.sort(key=lambda row: [(value is not None, value) for value in row])
-    chosen = [drawn[len(drawn) * cut // ranges][-1] for cut in range(1, ranges) if drawn]
-    listed = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(df.select(*keys).schema))
-    cuts, low = F.sort_array(listed), F.lit(0)
-    for bit in reversed(range(max(len(chosen), 1).bit_length())):
-        higher = low + (1 << bit)
-        df = df.withColumn(_RANGE, F.when(key >= F.get(cuts, higher - 1), higher).otherwise(low))
-        low = F.col(_RANGE)
-    return df
+    sample = df.where(uniform(*keys, seed="cuts") < chance)
+    written = sample.select(*keys, F.to_json(key, _EXACT_TIMES).alias("_json")).toArrow()
+    drawn = [row["_json"] for row in sorted(written.to_pylist(), key=_sort_key)]
+    places = {len(drawn) * cut // ranges for cut in range(1, ranges) if drawn}
+    cuts = [drawn[place] for place in sorted(places)]
+
+    def constant(chosen: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(chosen)}]"), key_list, _EXACT_TIMES)
+
+    def numbered(table: DataFrame) -> DataFrame:
+        """A binary search with one projection per bit, which keeps it in generated code."""
+        number = F.lit(0)
+        for bit in reversed(range(max(len(cuts), 1).bit_length())):
+            middle = F.get(constant(cuts[2**bit - 1 :: 2 ** (bit + 1)]), number)
+            table = table.withColumn(_RANGE, 2 * number + flag(key >= middle))
+            number = F.col(_RANGE)
+        return table
+
+    return _Ranges(numbered(df), numbered(sample.where(F.array_contains(constant(cuts), key))))
 
 
 @dataclass(frozen=True)
@@ -55,7 +83,7 @@ class Ordered:
     _rows: DataFrame
     _order_by: list[str]
     _by: list[str]
-    _ranged: DataFrame | None = None
+    _ranges: _Ranges | None = None
 
     @classmethod
     def of(
@@ -70,9 +98,9 @@ class Ordered:
         rows = df.count() if rows is None else rows
         if by and rows <= FEW_ROWS:
             return cls(df, list(order_by), list(by))
-        ranges = min(task_count(df.sparkSession, rows, ROWS_PER_RANGE), MAX_RANGES)
-        ranged = _with_range(df, [*by, *order_by], rows, ranges)
-        return cls(ranged.repartitionById(ranges, _RANGE), list(order_by), list(by), ranged)
+        count = min(task_count(df.sparkSession, rows, ROWS_PER_RANGE), MAX_RANGES)
+        ranges = _cut_into_ranges(df, [*by, *order_by], rows, count)
+        return cls(ranges.rows.repartitionById(count, _RANGE), list(order_by), list(by), ranges)
 
     def position(self, name: str = "position", size: str | None = None) -> Self:
         """Add each row's zero-based place in its group and, if named, the group's size."""
@@ -84,7 +112,7 @@ class Ordered:
         added = {name: self._carried("before", F.lit(0)) + place}
         if size:
             added[size] = self._carried("size", F.count("*").over(self._within.rowsBetween(*_ALL)))
-        return self._extend([F.count("*").alias("_length")], carried, added)
+        return self._extend(added, self._carry([F.count("*").alias("_length")], carried))
 
     def running_totals(self, *columns: str) -> Self:
         """For each column `x`, add `running_x` (this row included) and the group's `total_x`."""
@@ -96,16 +124,21 @@ class Ordered:
             so_far, whole = (total.over(self._within.rowsBetween(*r)) for r in (_SO_FAR, _ALL))
             added[f"running_{name}"] = self._carried(f"before_{name}", F.lit(0)) + so_far
             added[f"total_{name}"] = self._carried(f"total_{name}", whole)
-        return self._extend([F.sum(name).alias(name) for name in columns], carried, added)
+        return self._extend(added, self._carry([F.sum(x).alias(x) for x in columns], carried))
 
     def successor(self, column: str, name: str) -> Self:
         """Add the next row's `column`, which is null on a group's last row."""
-        head = F.min_by(column, F.struct(*self._order_by)).alias("_head")
         next_row = F.lead(F.struct(column)).over(self._within)
         following = F.when(next_row.isNotNull(), next_row[column]).otherwise(
             self._carried("next", F.lit(None))
         )
-        return self._extend([head], {"next": F.lead("_head").over(self._across)}, {name: following})
+        if self._ranges is None:
+            return self._extend({name: following}, None)
+        carry = self._ranges.cuts.select(
+            F.struct((F.col(_RANGE) - 1).alias(_RANGE), *self._by).alias("_piece"),
+            F.struct(F.col(column).alias("next")).alias("_carry"),
+        )
+        return self._extend({name: following}, carry)
 
     def result(self) -> DataFrame:
         """The input's columns and the added ones."""
@@ -113,7 +146,7 @@ class Ordered:
 
     @property
     def _within(self) -> WindowSpec:
-        piece = self._by if self._ranged is None else [_RANGE, *self._by]
+        piece = self._by if self._ranges is None else [_RANGE, *self._by]
         return Window.partitionBy(*piece).orderBy(*self._order_by)
 
     @property
@@ -123,26 +156,30 @@ class Ordered:
         return Window.partitionBy(*self._by or [whole_table]).orderBy(_RANGE)
 
     def _carried(self, name: str, otherwise: Column) -> Column:
-        return otherwise if self._ranged is None else F.coalesce(f"_carry.{name}", otherwise)
-
-    def _extend(
-        self, per_piece: list[Column], carried: dict[str, Column], added: dict[str, Column]
-    ) -> Self:
-        if self._ranged is None:
-            return replace(self, _rows=self._rows.withColumns(added))
-        piece = F.struct(_RANGE, *self._by)
-        carry = (
-            self._ranged.groupBy(_RANGE, *self._by)
+        return otherwise if self._ranges is None else F.coalesce(f"_carry.{name}", otherwise)
+
+    def _carry(self, per_piece: list[Column], carried: dict[str, Column]) -> DataFrame | None:
+        """The `carried` windows over `per_piece` aggregates, for the groups with several pieces."""
+        if self._ranges is None:
+            return None
+        return (
+            self._ranges.rows.groupBy(_RANGE, *self._by)
             .agg(*per_piece)
             .select(
-                piece.alias("_piece"),
+                F.struct(_RANGE, *self._by).alias("_piece"),
                 F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carry"),
                 F.count("*").over(self._across.rowsBetween(*_ALL)).alias("_pieces"),
             )
             .where(F.col("_pieces") > 1)
+            .drop("_pieces")
         )
-        joined = self._rows.join(F.broadcast(carry), piece == F.col("_piece"), "left")
-        return replace(self, _rows=joined.withColumns(added).drop("_piece", "_carry", "_pieces"))
+
+    def _extend(self, added: dict[str, Column], carry: DataFrame | None) -> Self:
+        rows = self._rows
+        if carry is not None:
+            own_piece = F.struct(_RANGE, *self._by) == F.col("_piece")
+            rows = rows.join(F.broadcast(carry), own_piece, "left")
+        return replace(self, _rows=rows.withColumns(added).drop("_piece", "_carry"))
 
 
 def with_position(

@@ -58,7 +58,8 @@ def percentile_symbols(flows: DataFrame, bins: int = BINS) -> DataFrame:
     per_feature = Distribution(_numbers(rows, VOLUMES), "value", ["feature"]).cuts(bins)
     cuts = {row.feature: row.cuts for row in per_feature.collect()}
     code = mixed_radix((bin_number(F.col(name), cuts.get(name, [])), bins) for name in VOLUMES)
-    symbol = F.to_json(F.array(*CODE_CATEGORIES, code.cast("string")))
+    # The lengths keep symbols apart whatever characters the categories hold.
+    symbol = F.concat_ws(":", code, *map(F.length, CODE_CATEGORIES), *CODE_CATEGORIES)
     return rows.select("flow_id", *HOST, symbol.alias("symbol"))
 
 

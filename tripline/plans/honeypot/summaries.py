@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.numeric import ratio_or_zero
@@ -18,7 +18,7 @@ from tripline.plans.honeypot.addresses import (
     overlap_of,
     read_addresses,
 )
-from tripline.runtime import concurrently, materialize, small_table
+from tripline.runtime import concurrently, materialize, small_table, task_count
 from tripline.sketches.bloom import BloomShape, build_filters, probe
 from tripline.sketches.count_min import SketchShape, build_sketches, estimates
 from tripline.sketches.frequent import frequent_keys
@@ -27,6 +27,7 @@ from tripline.sources.tables import read_table
 
 FALSE_POSITIVE_RATE = 1e-6
 SKETCH_ERROR = 1e-3
+KEYS_PER_TASK = 200_000
 
 # The sizes that the sweeps compare.
 COUNTER_SIZES = (10, 100, 1_000, 1_000_000)
@@ -81,6 +82,14 @@ def frequent_top_comparison(
     return truth.join(found, ["counters", "rank"], "left")
 
 
+def _halves(addresses: DataFrame) -> tuple[DataFrame, Row]:
+    """`counts_by_half`, in partitions small enough for many hashes per key, and its totals."""
+    halves = materialize(counts_by_half(addresses))
+    exact = overlap_of(halves).first()
+    tasks = task_count(halves.sparkSession, exact.train_keys + exact.new_keys, KEYS_PER_TASK)
+    return halves.repartition(tasks, "key"), exact
+
+
 def bloom_overlap(
     spark: SparkSession,
     data_dir: str,
@@ -93,8 +102,7 @@ def bloom_overlap(
     Writes `overlap`: the sizes of both halves, and the returning addresses as counted exactly
     and by the filter.
     """
-    halves = materialize(counts_by_half(read_addresses(spark, data_dir, text_files)))
-    exact = overlap_of(halves).first()
+    halves, exact = _halves(read_addresses(spark, data_dir, text_files))
     shapes = [BloomShape.for_rate(exact.train_keys, rate)]
     words = Lookup.of(build_filters(halves.where("earlier > 0"), shapes))
     later = halves.where("later > 0").selectExpr("key", "earlier > 0 AS seen")
@@ -111,8 +119,7 @@ def bloom_error_sweep(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = FILTER_BITS, text_files: bool = False
 ) -> DataFrame:
     """Measure the false-positive rates of Bloom filters of several sizes, beside the theory."""
-    halves = materialize(counts_by_half(read_addresses(spark, data_dir, text_files)))
-    exact = overlap_of(halves).first()
+    halves, exact = _halves(read_addresses(spark, data_dir, text_files))
     keys = exact.train_keys
     shapes = [BloomShape.for_bits(keys, bits, MAX_HASHES) for bits in sizes if keys]
     words = Lookup.of(build_filters(halves.where("earlier > 0"), shapes))

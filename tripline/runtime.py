@@ -18,9 +18,6 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Up to this many rows are not worth splitting for the sake of memory or balance.
-FEW_ROWS = 8_192
-
 _folder_lock = threading.Lock()
 
 
@@ -78,14 +75,6 @@ def task_count(spark: SparkSession, rows: float, rows_per_task: int) -> int:
     return max(cores(spark), math.ceil(rows / rows_per_task))
 
 
-def spread(df: DataFrame, rows: int, key: str) -> DataFrame:
-    """Deal a table of few `rows` out over all cores before costly work on each row.
-
-    Spark sizes partitions by their bytes, and would leave such a table in one or two.
-    """
-    return df.repartition(cores(df.sparkSession), key) if rows <= FEW_ROWS else df
-
-
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table of parameters, failing rather than cutting it if it exceeds `limit`."""
     rows = df.limit(limit + 1).toArrow()
