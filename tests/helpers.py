@@ -17,7 +17,7 @@ LARGE_DATA_LIMITS = {
     "operators.ordering.COPIES_PER_RUN": 3,
     "operators.lookups.BROADCAST_BYTES": -1,
     "operators.lookups.ROWS_PER_SALT": 200,
-    "operators.batches.MERGE_FAN_IN": 8,
+    "operators.batches.MERGE_FAN_IN": 3,
     "operators.batches.OPEN_SUMMARIES": 2,
     "operators.neighbours.SHARD_ROWS": 12,
     "operators.cells.COARSE_CELLS": 4,

@@ -93,7 +93,7 @@ def test_discriminant_projection(spark, data_dir):
     assert np.allclose(found.score, (points - points.mean(axis=0)) @ unit, atol=1e-7)
 
 
-def test_principal_components_are_uncorrelated_and_ordered(spark, data_dir):
+def test_principal_components_are_uncorrelated_and_ordered(spark, data_dir, as_if_large):
     _, points = brute_force.payments(data_dir)
     found = np.stack(frame(fraud.pca_project(spark, data_dir), "txid").components)
     variances = np.linalg.eigvalsh(np.cov(points.T))[::-1][:100]

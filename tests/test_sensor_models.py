@@ -9,8 +9,11 @@ from tests import brute_force
 from tests.brute_force import arma_path, block_means
 from tests.helpers import assert_same_rows, frame
 from tripline.models.arma import describe_series, fit_arma, with_forecast
+from tripline.models.subspace import fit_subspaces, with_residuals
 from tripline.operators import series
 from tripline.plans import sensors
+from tripline.plans.sensors.residuals import training_blocks
+from tripline.plans.sensors.sets import SensorSets
 from tripline.sources.schemas import SIGNALS
 
 
@@ -125,6 +128,15 @@ def test_threshold_sweep(spark, odd_dir, plants):
     assert found[found.plant_id == 5].fpr.isna().all() and np.allclose(found.tpr + found.fnr, 1)
 
 
+def test_centred_training_residuals_hold_the_unexplained_variance(spark, odd_dir, plants):
+    blocks = training_blocks(SensorSets.read(spark, odd_dir)).where("plant_id = 1")
+    models = fit_subspaces(blocks, "signals", ["plant_id"])
+    scored = with_residuals(blocks, "signals", models, ["plant_id"], centred=True)
+    steady = frame(scored.where("NOT warm_up"), "block").residual
+    unexplained = plants[1].variances[plants[1].components :].sum()
+    assert steady.sum() / (len(steady) - 1) == pytest.approx(unexplained)
+
+
 def test_sample_is_even_and_repeatable(spark, odd_dir, plants):
     found = frame(sensors.sensor_sample(spark, odd_dir, size=5_000), "reading_id")
     for number, drawn in found.groupby("plant_id"):

@@ -13,7 +13,7 @@ from tripline.models.projections import principal_axes
 from tripline.operators.batches import Columns, apply_models, matrix, reduce_groups, vector
 from tripline.operators.lookups import Lookup
 from tripline.operators.moments import Moments, merge_moments, moments_of
-from tripline.operators.scaling import fit_scales, standardised
+from tripline.operators.scaling import standardised
 
 MODEL_SCHEMA = """
     kept array<boolean>, mean array<double>, deviation array<double>, centre array<double>,
@@ -93,17 +93,17 @@ def with_residuals(
     column: str,
     models: DataFrame,
     by: Sequence[str],
-    own_scale: bool = False,
+    scales: DataFrame | None = None,
     centred: bool = False,
 ) -> DataFrame:
     """Replace the vector column by `residual`, its squared distance from the group's subspace.
 
-    Vectors are standardised as in training or, with `own_scale`, by the statistics of `df`. The
+    Vectors are standardised as in training, or by the `fit_scales` result given as `scales`. The
     subspace passes through the origin or, if `centred`, through the training rows' centre. Rows
     of groups without a model are left out.
     """
-    if own_scale:
-        models = models.drop("mean", "deviation").join(fit_scales(df, column, by), list(by))
+    if scales is not None:
+        models = models.drop("mean", "deviation").join(scales, list(by))
 
     def score(model, batch):
         scores = np.nan_to_num(standardised(matrix(batch[column]), model))[:, model["kept"]]

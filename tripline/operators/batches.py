@@ -180,6 +180,12 @@ def _stream_groups(
     return df.repartition(tasks, *keys).groupBy(*keys).applyInArrow(apply, output)
 
 
+def _summary_tasks(slots: int) -> int:
+    """A few tasks per core, or just as many as can be merged in one step if that fills them."""
+    tasks = TASKS_PER_CORE * slots
+    return min(tasks, MERGE_FAN_IN) if slots <= MERGE_FAN_IN else tasks
+
+
 def reduce_batches(
     df: DataFrame, summarise: Callable[[Batch], Any], merge: Callable[[Any, Any], Any]
 ) -> Any:
@@ -194,7 +200,7 @@ def reduce_batches(
     def unpacked(batches):
         return (pickle.loads(item.as_buffer()) for batch in batches for item in batch[0])
 
-    tasks = TASKS_PER_CORE * cores(df.sparkSession)
+    tasks = _summary_tasks(cores(df.sparkSession))
     partials = df.coalesce(tasks).mapInArrow(lambda rows: packed(map(summarise, rows)), output)
     while tasks > MERGE_FAN_IN:
         tasks = math.ceil(tasks / MERGE_FAN_IN)
@@ -253,7 +259,7 @@ def reduce_groups(
         return finish(reduce(merge, summaries(batches)))
 
     slots = cores(df.sparkSession)
-    tasks = TASKS_PER_CORE * slots
+    tasks = _summary_tasks(slots)
     partials = df.coalesce(tasks).mapInArrow(summarise_partition, partial_schema)
     if tasks > MERGE_FAN_IN:
         lanes = partials.withColumn("_lane", F.spark_partition_id() % math.isqrt(tasks))

@@ -152,12 +152,10 @@ def infected_host_clusters(spark: SparkSession, data_dir: str, k: int = SYMBOLS)
     """
     flows, width = _with_features(labelled(read_flows(spark, data_dir), [*ENDPOINTS, *VOLUMES]))
     infected, scenario = F.col("infected") == INFECTED, ["scenario"]
-    scenarios = Lookup.of(
-        flows.groupBy("scenario").agg(
-            F.min(F.when(infected, F.col("srcaddr"))).alias("srcaddr"),
-            elementwise("max", "features", width).alias("highest"),
-        )
-    )
+    senders = flows.where(infected).select("scenario", "srcaddr").distinct()
+    first_bots = senders.groupBy("scenario").agg(F.min("srcaddr").alias("srcaddr"))
+    highest = flows.groupBy("scenario").agg(elementwise("max", "features", width).alias("highest"))
+    scenarios = Lookup.of(first_bots.join(highest, "scenario"))
     host_flows = scenarios.attach(flows.where(infected), ["scenario", "srcaddr"], "left_semi")
     models = fit_kmeans(host_flows, width, [k], scenario)
     models = models.withColumn("centres", F.col("clusters.centre"))

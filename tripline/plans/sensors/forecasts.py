@@ -11,11 +11,10 @@ from tripline.models.arma import (
     with_forecast,
     with_forecast_list,
 )
-from tripline.models.subspace import with_residuals
 from tripline.operators.lookups import lookup_join
 from tripline.operators.metrics import confusion_counts, with_diagnostics, with_rates
 from tripline.operators.series import decompose
-from tripline.plans.sensors.residuals import alarm, plant_models
+from tripline.plans.sensors.residuals import alarm, self_scaled_residuals
 from tripline.plans.sensors.sets import (
     BLOCK_EXPORT,
     PLANT,
@@ -133,8 +132,7 @@ def detector_comparison(
     def by_subspace() -> DataFrame:
         voters = F.size(F.array_remove("kept", False)).alias("voters")
         tested = blocks.where(F.col("split") == TEST)
-        tested = tested.select(*PLANT_BLOCK, "attack", voters, "signals")
-        return with_residuals(tested, "signals", plant_models(sets), PLANT, own_scale=True)
+        return self_scaled_residuals(sets, tested.select(*PLANT_BLOCK, "attack", voters, "signals"))
 
     def by_forecast() -> DataFrame:
         train, test = _train_and_test(blocks)

@@ -10,7 +10,9 @@ from tripline.models.subspace import fit_subspaces, with_residuals
 from tripline.operators.metrics import confusion_counts, threshold_sweep, with_pr_area, with_rates
 from tripline.operators.quantiles import Distribution
 from tripline.operators.sampling import random_split
+from tripline.operators.scaling import fit_scales
 from tripline.plans.sensors.sets import PLANT, TEST, TRAIN, SensorSets, signal_names
+from tripline.runtime import concurrently, materialize
 from tripline.sources.store import Store
 
 # Readings per training block, the blocks a plant takes to settle, and the residual that alarms.
@@ -37,11 +39,19 @@ def alarm(threshold: float = ALARM_RESIDUAL) -> Column:
     return threshold_flag(F.col("residual"), threshold, inclusive=True)
 
 
+def self_scaled_residuals(sets: SensorSets, tested: DataFrame) -> DataFrame:
+    """The `residual` of test rows or blocks, standardised by their own plant's test statistics."""
+    models, scales = concurrently(
+        lambda: plant_models(sets), lambda: materialize(fit_scales(tested, "signals", PLANT))
+    )
+    return with_residuals(tested, "signals", models, PLANT, scales)
+
+
 def _test_residuals(sets: SensorSets, test_share: float = 1.0) -> DataFrame:
     tested = sets.rows(TEST).select("reading_id", "plant_id", "attack", "signals")
     if test_share < 1:
         tested = random_split(tested, test_share, "reading_id", PLANT).where("held_out")
-    scored = with_residuals(tested, "signals", plant_models(sets), PLANT, own_scale=True)
+    scored = self_scaled_residuals(sets, tested)
     return scored.select("reading_id", "plant_id", "attack", "residual")
 
 

@@ -1,7 +1,7 @@
 """Each plant's training and test readings, and the block means that the detectors learn from."""
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tripline.operators.lookups import Lookup
 from tripline.operators.ordering import with_position
 from tripline.operators.scaling import varying_entries
 from tripline.operators.series import block_means, split_at_first_event
-from tripline.runtime import concurrently, materialize
+from tripline.runtime import concurrently, materialize, materialize_measured
 from tripline.sources.schemas import SIGNALS, ddl
 from tripline.sources.store import Store
 from tripline.sources.tables import read_table
@@ -102,17 +102,22 @@ BLOCK_EXPORT = SplitExport("blocks", {"plant_id": "long", "block": "long", "read
 
 @dataclass(frozen=True)
 class SensorSets:
-    """`labelled` readings with a `split`. Within a plant, `reading_id` gives their order."""
+    """`labelled` readings with a `split`. Within a plant, `reading_id` gives their order.
+
+    `size`, if known, is their number.
+    """
 
     readings: DataFrame
+    size: int | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, store: Store | None = None) -> Self:
         """Training ends at each plant's first attack. Sets that `store` holds are reused."""
         if store and not SET_EXPORT.missing(store):
-            return cls(materialize(SET_EXPORT.load(store)))
+            return cls(*materialize_measured(SET_EXPORT.load(store)))
         readings = read_readings(spark, data_dir)
-        return cls(split_at_first_event(readings, F.col("attack") == 1, "reading_id", PLANT))
+        split = partial(split_at_first_event, readings, F.col("attack") == 1, "reading_id", PLANT)
+        return cls(*concurrently(split, readings.count))
 
     @cached_property
     def kept(self) -> Lookup:
@@ -125,7 +130,7 @@ class SensorSets:
 
     def positioned(self, split: str | None = None) -> DataFrame:
         """`rows` with their `position` in the plant's split and its size, `split_rows`."""
-        return with_position(self.rows(split), ["reading_id"], PLANT_SPLIT, "split_rows")
+        return with_position(self.rows(split), ["reading_id"], PLANT_SPLIT, "split_rows", self.size)
 
     def blocks(self, length: int, split: str | None = None) -> DataFrame:
         """The means of the `kept` signals over runs of `length` readings; other signals are null.
