@@ -1,7 +1,9 @@
 """Streams give the batch answer over many micro-batches, a restart and a replayed batch."""
 
 import os
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -55,6 +57,19 @@ def test_fraud_rates_count_late_copies_once(interrupted, odd_dir):
     assert_same_rows(found, query(odd_dir, DAILY_FRAUD_RATES))
 
 
+def test_a_polling_job_runs_until_its_query_is_stopped(spark, odd_dir):
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streaming.stream_fraud_rates, spark, odd_dir, poll_seconds=0.2)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (running,) = spark.streams.active
+        running.processAllAvailable()
+        still_watching = not job.done()
+        running.stop()
+    assert still_watching
+    assert_same_rows(job.result(), query(odd_dir, DAILY_FRAUD_RATES))
+
+
 def test_flow_counts(interrupted, odd_dir):
     found = interrupted(streaming.stream_flow_counts, "netflows", made_up.flows()[::-1])
     assert_same_rows(found, query(odd_dir, NESTED_COUNTS))

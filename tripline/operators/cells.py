@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripline.functions.draws import uniform
 from tripline.operators.batches import map_groups, matrix, numpy_udf
@@ -114,6 +115,13 @@ def split_space(points: np.ndarray, capacity: int, box: Box | None = None) -> Ce
     return Cells(*map(np.array, zip(*nodes)))
 
 
+def cell_of(features: str, cells: Cells) -> Column:
+    """The cell of a vector column. Only the entries that some cut tests are sent to Python."""
+    axes, renumbered = np.unique(cells.axis, return_inverse=True)
+    tested = F.expr(f"array({', '.join(f'`{features}`[{axis}]' for axis in axes)})")
+    return numpy_udf(cells._replace(axis=renumbered).home, "long")(tested)
+
+
 def fit_cells(df: DataFrame, keys: Sequence[str], rows: int, wanted: int) -> Cells:
     """About `wanted` equally full cells for the `features` of `rows` rows with distinct `keys`.
 
@@ -132,7 +140,7 @@ def fit_cells(df: DataFrame, keys: Sequence[str], rows: int, wanted: int) -> Cel
         yield {"division": pickle.dumps(tuple(division))}
 
     drawn = df.where(uniform(*keys, seed="finer") < wanted * chance_per_cell).select(
-        "features", numpy_udf(coarse.home, "long")("features").alias("cell")
+        "features", cell_of("features", coarse).alias("cell")
     )
     finer = map_groups(drawn, ["cell"], divide, "division binary", cores(df.sparkSession))
     return coarse.grafted({cell: Cells(*pickle.loads(found)) for cell, found in finer.collect()})

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.draws import bucket, every_bucket
-from tripline.operators.batches import Columns, map_groups, matrix, numpy_udf, ragged, vector
+from tripline.operators.batches import Columns, map_groups, matrix, ragged, vector
 from tripline.operators.cell_search import Side, kth_squared, search
-from tripline.operators.cells import Cells, fit_cells
+from tripline.operators.cells import Cells, cell_of, fit_cells
 from tripline.operators.lookups import lookup_join
 from tripline.operators.sampling import collect_sample
 from tripline.runtime import concurrently, materialize, task_count
@@ -124,7 +124,7 @@ def _lay_out(queries: DataFrame, candidates: DataFrame, k: int, reach: float) ->
 
 def _join(queries: DataFrame, candidates: DataFrame, layout: _Layout) -> DataFrame:
     shard = bucket(layout.shards, "id")
-    own_block = numpy_udf(layout.cells.home, "long")("features") * layout.shards + shard
+    own_block = cell_of("features", layout.cells) * layout.shards + shard
     routed = _together(queries, candidates).withColumn("block", own_block)
     schema = f"{_FOUND}, bound double, visits array<long>, features array<double>"
     home = materialize(map_groups(routed, ["block"], layout.search_home, schema, layout.tasks))

@@ -100,8 +100,13 @@ def level_scores(verdicts: DataFrame, count_hosts: bool = False) -> DataFrame:
     """
     hosts = confusion_counts(verdicts, "infected", "prediction", ["scenario", "srcaddr"])
     weight = "1L" if count_hosts else "tp + fp + fn + tn"
+    # Both levels follow from each host's four counts, so the flows are read only once.
     outcomes = f"""stack(
-        5, 'flow', 1, 1, tp, 'flow', 0, 1, fp, 'flow', 1, 0, fn, 'flow', 0, 0, tn,
+        5,
+        'flow', 1, 1, tp,
+        'flow', 0, 1, fp,
+        'flow', 1, 0, fn,
+        'flow', 0, 0, tn,
         'host', int(tp + fn > 0), int(tp + fp > 0), {weight}
     ) AS (level, infected, flagged, weight)"""
     weighted = hosts.selectExpr("scenario", outcomes)

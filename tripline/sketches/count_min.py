@@ -11,7 +11,6 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.numeric import mixed_radix
 from tripline.functions.vectors import constant_array
 from tripline.runtime import materialize
 
@@ -61,22 +60,29 @@ def estimates(keys: DataFrame, sketches: DataFrame, shapes: Sequence[SketchShape
 
     The shapes fix the size of the sketches. If it allows a broadcast, the keys are not shuffled.
     """
-    if sum(shape.width * shape.depth for shape in shapes) > BROADCAST_COUNTERS:
-        return (
-            _cells(keys, shapes)
-            .join(sketches, CELL, "left")
-            .groupBy(*keys.columns, "width", "depth")
-            .agg(F.min(F.coalesce("counter", F.lit(0))).alias("estimate"))
-        )
+    if sum(shape.width * shape.depth for shape in shapes) <= BROADCAST_COUNTERS:
+        return _broadcast_estimates(keys, sketches, shapes)
+    return (
+        _cells(keys, shapes)
+        .join(sketches, CELL, "left")
+        .groupBy(*keys.columns, "width", "depth")
+        .agg(F.min(F.coalesce("counter", F.lit(0))).alias("estimate"))
+    )
+
+
+def _broadcast_estimates(
+    keys: DataFrame, sketches: DataFrame, shapes: Sequence[SketchShape]
+) -> DataFrame:
+    """One lookup per sketch row in a single broadcast, keeping the lowest counter so far."""
+    widest, deepest = map(max, zip(*shapes))
 
     def address(row: Column, column: Column) -> Column:
-        return mixed_radix([(F.col("width"), 1), (row, depth), (column, max(shapes).width)])
+        return (F.col("width").cast("long") * deepest + row) * widest + column
 
-    depth = max(shape.depth for shape in shapes)
     counters = sketches.select(address(F.col("row"), F.col("column")).alias("address"), "counter")
     counters = F.broadcast(materialize(counters))
     found = _per_shape(keys, shapes).withColumn("estimate", F.lit(None).cast("long"))
-    for row in map(F.lit, range(depth)):
+    for row in map(F.lit, range(deepest)):
         counter = F.when(row < F.col("depth"), F.coalesce("counter", F.lit(0)))
         found = found.join(counters, address(row, _column(row)) == F.col("address"), "left").select(
             *keys.columns, "width", "depth", F.least("estimate", counter).alias("estimate")

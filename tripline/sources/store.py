@@ -73,15 +73,15 @@ class Store:
         `rerun` lists values of the first `by` column whose old rows must go even if `df` has no
         new ones for them.
         """
-        stale = {f"{by[0]}={value}" for value in rerun}
-        stored = self._matches("/".join([name, *(f"{column}=*" for column in by)]))
-        before = {tuple(leaf.toString().split("/")[-len(by) :]) for leaf in stored}
+        rerun_folders = {f"{by[0]}={value}" for value in rerun}
+        outdated = {old for old in self._partitions(name, by) if old[0] in rerun_folders}
         writer = self._replacing(df).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*by).parquet(self.path(name))
-        if outdated := {leaf for leaf in before if leaf[0] in stale}:
+        if outdated:
             written = collect_bounded(df.select(*by).distinct(), MAX_PARTITIONS, "partitions")
-            for leaf in outdated - {tuple(map("{}={}".format, by, row)) for row in written}:
-                self._replacing(df.drop(*by).limit(0)).parquet(self.path("/".join([name, *leaf])))
+            outdated -= {tuple(map("{}={}".format, by, values)) for values in written}
+        for folders in outdated:
+            self._replacing(df.drop(*by).limit(0)).parquet(self.path("/".join([name, *folders])))
         return self._read_back(name, df)
 
     def resume_partitions(
@@ -105,6 +105,11 @@ class Store:
     def _read_back(self, name: str, df: DataFrame) -> DataFrame:
         return self.load(name, df.schema).select(df.columns)
 
+    def _partitions(self, name: str, by: Sequence[str]) -> list[tuple[str, ...]]:
+        """The stored partitions of a table, each as its folder names."""
+        found = self._matches("/".join([name, *(f"{column}=*" for column in by)]))
+        return [tuple(path.toString().split("/")[-len(by) :]) for path in found]
+
     def _hadoop_path(self, name: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
 

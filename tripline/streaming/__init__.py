@@ -2,7 +2,8 @@
 
 Each processes the files that have arrived in its input table, updates its tables in `output_dir`
 and returns the current result. Running it again with the same `output_dir` goes on from there,
-also after a failure. `files_per_batch` bounds the size of a micro-batch.
+also after a failure. `files_per_batch` bounds the size of a micro-batch. With `poll_seconds`, a job
+keeps looking for new files at that interval until its query is stopped.
 """
 
 from tripline.streaming.botnet import stream_flow_counts, stream_host_profiles

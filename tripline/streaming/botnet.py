@@ -8,8 +8,8 @@ from tripline.plans.botnet.classification import with_address_totals
 from tripline.plans.botnet.inputs import HOST, PAIR, pair_counts, state_symbols
 from tripline.runtime import materialize
 from tripline.sources.store import Store
-from tripline.sources.tables import stream_table
-from tripline.streaming.sinks import BatchTable, drain, keep_current, latest
+from tripline.streaming.runs import StreamRun
+from tripline.streaming.sinks import BatchTable, latest
 
 
 def stream_flow_counts(
@@ -17,13 +17,15 @@ def stream_flow_counts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep the flow counts per address and port current in `live_pair_counts`.
 
     There is no watermark, so a flow counts however late it comes.
     """
-    counts = pair_counts(stream_table(spark, data_dir, "netflows", files_per_batch))
-    stored = keep_current(counts, PAIR, Store(spark, output_dir), "live_pair_counts")
+    run = StreamRun(Store(spark, output_dir), data_dir, files_per_batch, poll_seconds)
+    counts = pair_counts(run.source("netflows"))
+    stored = run.keep_current(counts, PAIR, "live_pair_counts")
     return with_address_totals(stored)
 
 
@@ -32,22 +34,24 @@ def stream_host_profiles(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep every host's bigram profile current; batches must arrive in `flow_id` order.
 
     Writes `bigram_counts` and `last_flows`. A host's last flow is put in front of its next batch,
     so the bigram that spans the two counts once.
     """
-    store, host = Store(spark, output_dir), "infected int, srcaddr string"
+    run = StreamRun(Store(spark, output_dir), data_dir, files_per_batch, poll_seconds)
+    host = "infected int, srcaddr string"
     last_flows = BatchTable(
-        store,
+        run.store,
         "last_flows",
         f"{host}, flow_id long, symbol string",
         HOST,
         latest("flow_id", "symbol"),
     )
     bigrams = BatchTable(
-        store,
+        run.store,
         "bigram_counts",
         f"{host}, symbol string, next_symbol string, occurrences long",
         [*HOST, *gram_columns(2)],
@@ -65,6 +69,6 @@ def stream_host_profiles(
         bigrams.upsert(counts.dropna(), batch)
         last_flows.upsert(ends, batch)
 
-    stream = state_symbols(stream_table(spark, data_dir, "netflows", files_per_batch))
-    drain(stream.writeStream.foreachBatch(update), store, "host_profiles")
+    stream = state_symbols(run.source("netflows"))
+    run.process(stream.writeStream.foreachBatch(update), "host_profiles")
     return gram_profiles(bigrams.read(), HOST)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tripline.operators.batches import distinct_within_batches
 from tripline.plans.fraud.inputs import CHARGEBACK, outcome_is
 from tripline.sources.store import Store
-from tripline.sources.tables import stream_table
-from tripline.streaming.sinks import keep_current
+from tripline.streaming.runs import StreamRun
 
 
 def stream_fraud_rates(
@@ -15,14 +14,16 @@ def stream_fraud_rates(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep volume and chargeback rate per day and issuer country current in `daily_rates`.
 
     A payment counts once however late and however often it comes, so the state keeps every id.
     """
+    run = StreamRun(Store(spark, output_dir), data_dir, files_per_batch, poll_seconds)
     keys = ["day", "issuercountrycode"]
     payments = (
-        stream_table(spark, data_dir, "card_transactions", files_per_batch)
+        run.source("card_transactions")
         .where("bin IS NOT NULL AND issuercountrycode IS NOT NULL")
         .selectExpr("txid", "date(creationdate) AS day", "issuercountrycode", "simple_journal")
     )
@@ -36,4 +37,4 @@ def stream_fraud_rates(
         )
         .withColumn("fraud_rate", F.col("chargebacks") / F.col("transactions"))
     )
-    return keep_current(rates, keys, Store(spark, output_dir), "daily_rates")
+    return run.keep_current(rates, keys, "daily_rates")

@@ -1,5 +1,7 @@
 """Sketches of the honeypot's visitors, kept current as sessions arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,12 @@ from tripline.sketches.count_min import SKETCH_SCHEMA, SketchShape, build_sketch
 from tripline.sketches.frequent import SUMMARY_SCHEMA, merge_summaries, partition_summaries
 from tripline.sources.schemas import SESSION_FIELDS, ddl
 from tripline.sources.store import Store
-from tripline.sources.tables import read_table, stream_table
-from tripline.streaming.sinks import BatchTable, drain, keep_current
+from tripline.sources.tables import read_table
+from tripline.streaming.runs import StreamRun
+from tripline.streaming.sinks import BatchTable
 
 SESSIONS = "honeypot_sessions"
+FLAGGED_SCHEMA = ddl(SESSION_FIELDS | {"probably_seen": "boolean"})
 
 
 def _keyed(sessions: DataFrame) -> DataFrame:
@@ -27,21 +31,22 @@ def stream_frequent_sources(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
     counters: int = 100,
 ) -> DataFrame:
     """Keep the heavy source addresses current in a fixed number of counters.
 
     Each batch is merged into the `summary` that the batch before it published.
     """
-    store = Store(spark, output_dir)
-    summary = BatchTable(store, "summary", SUMMARY_SCHEMA)
+    run = StreamRun(Store(spark, output_dir), data_dir, files_per_batch, poll_seconds)
+    summary = BatchTable(run.store, "summary", SUMMARY_SCHEMA)
 
     def update(sessions: DataFrame, batch: int) -> None:
         parts = partition_summaries(sessions, [counters]).unionByName(summary.read(before=batch))
         summary.publish(merge_summaries(parts), batch)
 
-    stream = _keyed(stream_table(spark, data_dir, SESSIONS, files_per_batch)).select("key")
-    drain(stream.writeStream.foreachBatch(update), store, "summary")
+    stream = _keyed(run.source(SESSIONS)).select("key")
+    run.process(stream.writeStream.foreachBatch(update), "summary")
     return summary.read().selectExpr("key AS src_addr", "estimate")
 
 
@@ -50,32 +55,32 @@ def stream_count_min(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
     epsilon: float = SKETCH_ERROR,
     delta: float = SKETCH_ERROR,
 ) -> DataFrame:
     """Keep a Count-Min `sketch` of the source addresses current, and look them all up in it."""
-    store, shapes = Store(spark, output_dir), [SketchShape.for_error(epsilon, delta)]
-    sketch = BatchTable(store, "sketch", SKETCH_SCHEMA)
-    stream = _keyed(stream_table(spark, data_dir, SESSIONS, files_per_batch))
+    run = StreamRun(Store(spark, output_dir), data_dir, files_per_batch, poll_seconds)
+    shapes = [SketchShape.for_error(epsilon, delta)]
+    sketch = BatchTable(run.store, "sketch", SKETCH_SCHEMA)
+    stream = _keyed(run.source(SESSIONS))
     writer = build_sketches(stream, shapes).writeStream.outputMode("complete")
-    drain(writer.foreachBatch(sketch.publish), store, "sketch")
+    run.process(writer.foreachBatch(sketch.publish), "sketch")
     addresses = _keyed(read_table(spark, data_dir, SESSIONS)).select("key").distinct()
     return estimates(addresses, sketch.read(), shapes).selectExpr("key AS src_addr", "estimate")
 
 
-def _frozen_filter(
-    store: Store, data_dir: str, files_per_batch: int | None, rate: float
-) -> tuple[Lookup, BloomShape]:
+def _frozen_filter(run: StreamRun, rate: float) -> tuple[Lookup, BloomShape]:
     """The stored filter of the address lines, sized and built by the first run to get that far."""
-    spark, shape_schema = store.spark, "bits long, hashes int"
+    store, spark, shape_schema = run.store, run.store.spark, "bits long, hashes int"
     if not store.has("filter_shape"):
-        keys = read_addresses(spark, data_dir).select("key").distinct().count()
+        keys = read_addresses(spark, run.data_dir).select("key").distinct().count()
         shapes = [BloomShape.for_rate(keys, rate)]
         store.save("filter_shape", small_table(spark, shapes, shape_schema))
     shape = BloomShape(*store.load("filter_shape", shape_schema).first())
     if not store.has("filter"):
-        addresses = as_addresses(stream_table(spark, data_dir, "source_ip_lines", files_per_batch))
-        words = keep_current(build_filters(addresses, [shape]), WORD, store, "filter_words")
+        addresses = as_addresses(run.source("source_ip_lines"))
+        words = run.keep_current(build_filters(addresses, [shape]), WORD, "filter_words")
         store.save("filter", words)
     return Lookup.of(store.load("filter", FILTER_SCHEMA)), shape
 
@@ -85,23 +90,24 @@ def stream_bloom(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
     rate: float = FALSE_POSITIVE_RATE,
 ) -> DataFrame:
     """Build a Bloom filter from the stream of earlier addresses, then flag returning attackers.
 
     Writes the frozen `filter` and `flagged_sessions`, and returns a row per session address.
     """
-    store = Store(spark, output_dir)
-    words, shape = _frozen_filter(store, data_dir, files_per_batch, rate)
-    flagged = BatchTable(store, "flagged_sessions", f"{ddl(SESSION_FIELDS)}, probably_seen boolean")
+    run = StreamRun(Store(spark, output_dir), data_dir, files_per_batch, poll_seconds)
+    words, shape = _frozen_filter(replace(run, poll_seconds=None), rate)
+    flagged = BatchTable(run.store, "flagged_sessions", FLAGGED_SCHEMA)
 
     def flag(sessions: DataFrame, batch: int) -> None:
         answers = probe(sessions.select("key").distinct(), words, [shape])
         rows = lookup_join(sessions, answers.select("key", "probably_seen"), ["key"])
         flagged.append(rows.drop("key"), batch)
 
-    stream = _keyed(stream_table(spark, data_dir, SESSIONS, files_per_batch))
-    drain(stream.writeStream.foreachBatch(flag), store, "flagged_sessions")
+    stream = _keyed(run.source(SESSIONS))
+    run.process(stream.writeStream.foreachBatch(flag), "flagged_sessions")
     return (
         flagged.read()
         .groupBy("src_addr")

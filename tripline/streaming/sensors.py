@@ -7,8 +7,8 @@ from tripline.models.subspace import MODEL_SCHEMA, with_residuals
 from tripline.plans.sensors.residuals import ALARM_RESIDUAL, alarm, plant_models
 from tripline.plans.sensors.sets import PLANT, TRAIN, SensorSets, labelled, read_readings
 from tripline.sources.store import Store
-from tripline.sources.tables import stream_table
-from tripline.streaming.sinks import BatchTable, drain
+from tripline.streaming.runs import StreamRun
+from tripline.streaming.sinks import BatchTable
 
 ALARM_SCHEMA = "reading_id long, plant_id long, ts timestamp_ntz, residual double, alarm int"
 
@@ -18,6 +18,7 @@ def stream_pca_alarms(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
     threshold: float = ALARM_RESIDUAL,
 ) -> DataFrame:
     """Score each arriving reading of the attack recording against a frozen subspace model.
@@ -25,20 +26,20 @@ def stream_pca_alarms(
     The first run fits `frozen_models` on the normal recording. Readings are standardised as in
     training, so no score depends on another reading. Each is appended to `live_alarms` once.
     """
-    store = Store(spark, output_dir)
-    if not store.has("frozen_models"):
+    run = StreamRun(Store(spark, output_dir), data_dir, files_per_batch, poll_seconds)
+    if not run.store.has("frozen_models"):
         normal = read_readings(spark, data_dir).where("recording = 'normal'")
         sets = SensorSets(normal.withColumn("split", F.lit(TRAIN)))
-        store.save("frozen_models", plant_models(sets))
-    models = store.load("frozen_models", f"plant_id long, {MODEL_SCHEMA}")
-    alarms = BatchTable(store, "live_alarms", ALARM_SCHEMA)
+        run.store.save("frozen_models", plant_models(sets))
+    models = run.store.load("frozen_models", f"plant_id long, {MODEL_SCHEMA}")
+    alarms = BatchTable(run.store, "live_alarms", ALARM_SCHEMA)
     copied = ["reading_id", "plant_id", "ts"]
 
     def score(readings: DataFrame, batch: int) -> None:
         scored = with_residuals(readings, "signals", models, PLANT)
         alarms.append(scored.select(*copied, "residual", alarm(threshold).alias("alarm")), batch)
 
-    stream = labelled(stream_table(spark, data_dir, "sensor_readings", files_per_batch))
+    stream = labelled(run.source("sensor_readings"))
     watched = stream.where("recording = 'attack'").select(*copied, "signals")
-    drain(watched.writeStream.foreachBatch(score), store, "live_alarms")
+    run.process(watched.writeStream.foreachBatch(score), "live_alarms")
     return alarms.read()

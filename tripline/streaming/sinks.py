@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tripline.runtime import small_table
 from tripline.sources.store import Store
@@ -17,12 +16,6 @@ _VERSION = "version"
 _WHOLE, _CHANGES = "whole", "changes"
 
 
-def drain(writer: DataStreamWriter, store: Store, name: str) -> None:
-    """Process all input that has arrived since the last run with this store and name."""
-    writer = writer.option("checkpointLocation", store.path(f"progress/{name}"))
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
 def latest(*columns: str) -> list[Column]:
     """The `merge` of a `BatchTable` in which a key's newest values replace the older."""
     return [F.max_by(name, _VERSION).alias(name) for name in columns]
@@ -88,11 +81,3 @@ class BatchTable:
 
 def _version(batch: int, kind: str) -> str:
     return f"{batch:012d}-{kind}"
-
-
-def keep_current(aggregate: DataFrame, keys: Sequence[str], store: Store, name: str) -> DataFrame:
-    """Drain a streaming aggregate, upserting the groups that each batch changes; read it back."""
-    values = [column for column in aggregate.columns if column not in keys]
-    table = BatchTable(store, name, aggregate.schema.toDDL(), keys, latest(*values))
-    drain(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), store, name)
-    return table.read()
