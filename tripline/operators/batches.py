@@ -161,6 +161,27 @@ def map_groups(
     return _stream_groups(df, keys, gathered, schema, tasks)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
+    tasks: int,
+) -> DataFrame:
+    """`map_groups` over two tables; a key that only one has meets an empty table."""
+    output = _output_schema(left, keys, schema)
+    layout = to_arrow_schema(output)
+
+    def apply(key: tuple[pa.Scalar, ...], first: pa.Table, second: pa.Table) -> pa.Table:
+        copied = {name: value.as_py() for name, value in zip(keys, key)}
+        parts = [_to_batch(copied | columns, layout) for columns in function(first, second)]
+        return pa.Table.from_batches(parts, layout)
+
+    first, second = (side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
+    return first.cogroup(second).applyInArrow(apply, output)
+
+
 def _stream_groups(
     df: DataFrame,
     keys: Sequence[str],
