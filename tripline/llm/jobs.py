@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm.documents import read_documents, read_tokenizer, spread
+from tripline.llm.documents import in_fold, read_documents, read_labels, read_tokenizer, spread
 from tripline.llm.exact_dedup import find_copies
+from tripline.llm.jaccard import jaccard_join
+from tripline.llm.katz import KatzModel
+from tripline.llm.language_id import LanguageIdentifier
 from tripline.llm.mixing import Mix, cyclic_weights
 from tripline.llm.packing import pack_examples
+from tripline.llm.quality_classifier import QualityClassifier
 from tripline.llm.quality_rules import check_quality
 from tripline.llm.secret_scan import CANDIDATES, PATTERNS, scan_secrets
 from tripline.llm.token_counts import count_tokens
@@ -43,6 +47,33 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_quality(spread(read_documents(spark, data_dir)))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality; a third of them is held out, to measure the classifier."""
+    docs, held_out = spread(read_documents(spark, data_dir)), in_fold(1, 3)
+    classifier = QualityClassifier.fit(docs, read_labels(spark, data_dir).where(~held_out))
+    scored = classifier.transform(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's nearest language; a fifth of them is held out, to measure the model.
+
+    `score` is the cosine to that language, and `rejected` marks documents too far from it to trust.
+    """
+    docs, held_out = spread(read_documents(spark, data_dir)), in_fold(0, 5)
+    return (
+        LanguageIdentifier.fit(docs.where(~held_out))
+        .transform(docs)
+        .select(
+            "doc_id",
+            held_out.alias("held_out"),
+            F.col("nearest").alias("lang_pred"),
+            F.col("similarity").alias("score"),
+            "rejected",
+        )
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, and name the one that stays."""
     return find_copies(read_documents(spark, data_dir))
@@ -72,6 +103,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Give every document its log10 probability under a Katz model of four fifths of them."""
+    docs = spread(read_documents(spark, data_dir))
+    return KatzModel.fit_and_score(docs, in_fold(1, 5), order)[1]
+
+
 def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -84,6 +121,11 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_documents(spark, data_dir)).decisions()
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a similarity of 0.75 in five-word shingles links, and count links."""
+    return jaccard_join(spread(read_documents(spark, data_dir)))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's bytes and tokens, and flag those over 2,048 tokens."""
     tokenizer = read_tokenizer(COUNTING_TOKENIZER, tokenizer_dir)
