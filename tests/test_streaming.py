@@ -15,6 +15,7 @@ from tests.helpers import assert_same_rows, frame, query
 from tripline import streaming
 from tripline.plans.botnet.sql import HOST_BIGRAM_PROFILES, NESTED_COUNTS
 from tripline.sources.store import Store
+from tripline.streaming.botnet import current_host_profiles
 from tripline.streaming.sql import DAILY_FRAUD_RATES
 
 FILES = 5
@@ -65,8 +66,11 @@ def test_a_polling_job_runs_until_its_query_is_stopped(spark, odd_dir):
         (running,) = spark.streams.active
         running.processAllAvailable()
         still_watching = not job.done()
+        state = running.recentProgress[0]["stateOperators"]
         running.stop()
     assert still_watching
+    assert all("rocksdbPutCount" in operator["customMetrics"] for operator in state)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert_same_rows(job.result(), query(odd_dir, DAILY_FRAUD_RATES))
 
 
@@ -75,9 +79,10 @@ def test_flow_counts(interrupted, odd_dir):
     assert_same_rows(found, query(odd_dir, NESTED_COUNTS))
 
 
-def test_bigrams_across_batches_count_once(interrupted, odd_dir):
+def test_bigrams_across_batches_count_once(spark, interrupted, odd_dir, tmp_path):
     found = interrupted(streaming.stream_host_profiles, "netflows", made_up.flows())
     assert_same_rows(found, query(odd_dir, HOST_BIGRAM_PROFILES))
+    assert_same_rows(current_host_profiles(spark, str(tmp_path / "output")), found)
 
 
 def test_frequent_sources_keep_the_error_bound(interrupted):

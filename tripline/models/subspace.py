@@ -88,22 +88,26 @@ def _standardised_moments(
     return centre, (products - rows * np.outer(centre, centre)) / max(rows - 1, 1)
 
 
+def residual_models(
+    models: DataFrame, by: Sequence[str], scales: DataFrame | None = None
+) -> Lookup:
+    """What `with_residuals` needs of the models, computed once however often it is used.
+
+    They standardise vectors as in training, or by the `fit_scales` result given as `scales`.
+    """
+    if scales is not None:
+        models = models.drop("mean", "deviation").join(scales, list(by))
+    return Lookup.of(models.drop("variances", "components", "normal_projector"))
+
+
 def with_residuals(
-    df: DataFrame,
-    column: str,
-    models: DataFrame,
-    by: Sequence[str],
-    scales: DataFrame | None = None,
-    centred: bool = False,
+    df: DataFrame, column: str, models: Lookup, by: Sequence[str], centred: bool = False
 ) -> DataFrame:
     """Replace the vector column by `residual`, its squared distance from the group's subspace.
 
-    Vectors are standardised as in training, or by the `fit_scales` result given as `scales`. The
-    subspace passes through the origin or, if `centred`, through the training rows' centre. Rows
+    The subspace passes through the origin or, if `centred`, through the training rows' centre. Rows
     of groups without a model are left out.
     """
-    if scales is not None:
-        models = models.drop("mean", "deviation").join(scales, list(by))
 
     def score(model, batch):
         scores = np.nan_to_num(standardised(matrix(batch[column]), model))[:, model["kept"]]
@@ -112,6 +116,5 @@ def with_residuals(
         residual = ((scores @ np.array(model["residual_projector"])) ** 2).sum(axis=1)
         return {"residual": np.where(residual < NOISE, 0.0, residual)}
 
-    needed = Lookup.of(models.drop("variances", "components", "normal_projector"))
     others = [name for name in df.columns if name not in (column, *by)]
-    return apply_models(df, needed, by, score, "residual double", others)
+    return apply_models(df, models, by, score, "residual double", others)

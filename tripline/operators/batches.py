@@ -25,7 +25,6 @@ from tripline.runtime import cores
 Batch = pa.RecordBatch | pa.Table
 Columns = dict[str, Any]
 
-TASKS_PER_CORE = 4
 MERGE_FAN_IN = 64
 OPEN_SUMMARIES = 256
 
@@ -132,16 +131,6 @@ def map_batches(
     return df.mapInArrow(apply, output)
 
 
-def distinct_within_batches(df: DataFrame) -> DataFrame:
-    """Drop copies that share a batch, which thins out a much repeated row before a shuffle."""
-
-    def distinct(batch):
-        rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        yield columns_of(rows.aggregate([]))
-
-    return map_batches(df, distinct, df.schema.toDDL())
-
-
 def map_groups(
     df: DataFrame,
     keys: Sequence[str],
@@ -201,12 +190,6 @@ def _stream_groups(
     return df.repartition(tasks, *keys).groupBy(*keys).applyInArrow(apply, output)
 
 
-def _summary_tasks(slots: int) -> int:
-    """A few tasks per core, or just as many as can be merged in one step if that fills them."""
-    tasks = TASKS_PER_CORE * slots
-    return min(tasks, MERGE_FAN_IN) if slots <= MERGE_FAN_IN else tasks
-
-
 def reduce_batches(
     df: DataFrame, summarise: Callable[[Batch], Any], merge: Callable[[Any, Any], Any]
 ) -> Any:
@@ -221,8 +204,8 @@ def reduce_batches(
     def unpacked(batches):
         return (pickle.loads(item.as_buffer()) for batch in batches for item in batch[0])
 
-    tasks = _summary_tasks(cores(df.sparkSession))
-    partials = df.coalesce(tasks).mapInArrow(lambda rows: packed(map(summarise, rows)), output)
+    partials = df.mapInArrow(lambda rows: packed(map(summarise, rows)), output)
+    tasks = partials.rdd.getNumPartitions()
     while tasks > MERGE_FAN_IN:
         tasks = math.ceil(tasks / MERGE_FAN_IN)
         partials = partials.repartition(tasks).mapInArrow(lambda b: packed(unpacked(b)), output)
@@ -280,11 +263,10 @@ def reduce_groups(
         return finish(reduce(merge, summaries(batches)))
 
     slots = cores(df.sparkSession)
-    tasks = _summary_tasks(slots)
-    partials = df.coalesce(tasks).mapInArrow(summarise_partition, partial_schema)
-    if tasks > MERGE_FAN_IN:
-        lanes = partials.withColumn("_lane", F.spark_partition_id() % math.isqrt(tasks))
-        partials = _stream_groups(lanes, [*keys, "_lane"], repacked, "_packed binary", tasks)
+    partials = df.mapInArrow(summarise_partition, partial_schema)
+    if slots > MERGE_FAN_IN:
+        lanes = partials.withColumn("_lane", F.spark_partition_id() % slots)
+        partials = _stream_groups(lanes, [*keys, "_lane"], repacked, "_packed binary", slots)
     return _stream_groups(partials, keys, finished, schema, slots)
 
 
@@ -295,12 +277,13 @@ def apply_models(
     function: Callable[[dict, Batch], Columns],
     schema: str,
     keep: Sequence[str] = (),
+    unmatched: bool = False,
 ) -> DataFrame:
     """Call `function(model, batch)` on the rows of each key, with that key's row of `models`.
 
-    The result has the keys, the `keep` columns and those of `schema`; rows without a model are
-    left out. Models that fit a broadcast go to the rows. Otherwise both sides are shuffled, with
-    heavy keys salted into groups of bounded size.
+    The result has the keys, the `keep` columns and those of `schema`. Rows without a model are
+    left out or, if `unmatched`, get one of just their keys. Models that fit a broadcast go to the
+    rows. Otherwise both sides are shuffled, with heavy keys salted into groups of bounded size.
     """
     output = _output_schema(rows, [*keys, *keep], schema)
     layout = to_arrow_schema(output)
@@ -309,24 +292,27 @@ def apply_models(
         copied = {name: model[name] for name in keys} | {name: batch[name] for name in keep}
         return _to_batch(copied | function(model, batch), layout)
 
-    def apply_paired(group, found):
-        parts = [applied(model, group) for model in found.to_pylist() if len(group)]
+    def fallback(key):
+        return [dict(zip(keys, key))] if unmatched else []
+
+    def apply_paired(key, group, found):
+        own = found.to_pylist() or fallback(value.as_py() for value in key)
+        batches = [batch for batch in group.to_batches() if len(batch)]
+        parts = [applied(model, batch) for model in own for batch in batches]
         return pa.Table.from_batches(parts, layout)
 
     if keys and not models.small:
         spread, copies = (side.groupBy(*keys, SALT) for side in models.salted(rows, keys))
         return spread.cogroup(copies).applyInArrow(apply_paired, output)
 
-    listed = (row.asDict(recursive=True) for row in models.table.collect())
-    by_key = {tuple(model[name] for name in keys): model for model in listed}
-    shared = rows.sparkSession.sparkContext.broadcast(by_key)
+    shared = models.shared_rows
 
     def apply_shared(batches):
+        by_key = {tuple(model[name] for name in keys): [model] for model in shared.value}
         for batch in batches:
             for key, part in _split(batch, keys)[0].items():
-                if key in shared.value:
-                    yield applied(shared.value[key], part)
+                yield from (applied(model, part) for model in by_key.get(key) or fallback(key))
 
-    if len(by_key) > INTERLEAVED_KEYS:
+    if len(shared.value) > INTERLEAVED_KEYS:
         rows = rows.sortWithinPartitions(*keys)
     return rows.mapInArrow(apply_shared, output)

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
@@ -48,6 +50,12 @@ class Lookup:
         table, size = materialize_measured(df, _row_bytes(df))
         return cls(table, size <= BROADCAST_BYTES)
 
+    @cached_property
+    def shared_rows(self) -> Broadcast:
+        """A `small` table as a list of dicts for Python tasks, collected and broadcast once."""
+        rows = [row.asDict(recursive=True) for row in self.table.collect()]
+        return self.table.sparkSession.sparkContext.broadcast(rows)
+
     def part(self, select: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """Some rows or columns of the table, measured anew only if the whole is too large."""
         chosen = select(self.table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripline.functions.numeric import NOISE
 from tripline.operators.batches import apply_models, matrix, reduce_groups
 from tripline.operators.lookups import Lookup
-from tripline.operators.moments import Moments, merge_moments, moments_of
+from tripline.operators.moments import CONSTANT
 
 
 def to_unit_range(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -24,18 +24,15 @@ def to_unit_range(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fit_scales(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group, the `mean` and population `deviation` of each entry of a vector column."""
-
-    def finish(summary):
-        mean, deviation = Moments(*summary).scale()
-        yield {"mean": [mean], "deviation": [deviation]}
-
-    return reduce_groups(
-        df.select(*by, column),
-        by,
-        lambda batch: moments_of(matrix(batch[column])),
-        merge_moments,
-        finish,
-        "mean array<double>, deviation array<double>",
+    mean, spread = F.coalesce(F.avg("_value"), F.lit(0.0)), F.stddev_pop("_value")
+    deviation = F.when(spread > CONSTANT * F.abs(mean), spread).otherwise(0.0)
+    entries = F.sort_array(F.collect_list(F.struct("_entry", "mean", "deviation")))
+    return (
+        df.select(*by, F.posexplode(column).alias("_entry", "_value"))
+        .groupBy(*by, "_entry")
+        .agg(mean.alias("mean"), deviation.alias("deviation"))
+        .groupBy(*by)
+        .agg(entries["mean"].alias("mean"), entries["deviation"].alias("deviation"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripline.functions.labels import threshold_flag
 from tripline.functions.numeric import quotient, snap_to_zero
 from tripline.functions.vectors import masked
-from tripline.models.subspace import fit_subspaces, with_residuals
+from tripline.models.subspace import fit_subspaces, residual_models, with_residuals
 from tripline.operators.metrics import confusion_counts, threshold_sweep, with_pr_area, with_rates
 from tripline.operators.quantiles import Distribution
 from tripline.operators.sampling import random_split
@@ -44,7 +44,7 @@ def self_scaled_residuals(sets: SensorSets, tested: DataFrame) -> DataFrame:
     models, scales = concurrently(
         lambda: plant_models(sets), lambda: materialize(fit_scales(tested, "signals", PLANT))
     )
-    return with_residuals(tested, "signals", models, PLANT, scales)
+    return with_residuals(tested, "signals", residual_models(models, PLANT, scales), PLANT)
 
 
 def _test_residuals(sets: SensorSets, test_share: float = 1.0) -> DataFrame:
@@ -119,7 +119,8 @@ def pca_projectors(spark: SparkSession, data_dir: str, output_dir: str | None =
 def pca_training_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the training blocks themselves, which shows how long a plant takes to warm up."""
     blocks = training_blocks(SensorSets.read(spark, data_dir))
-    return with_residuals(blocks, "signals", fit_subspaces(blocks, "signals", PLANT), PLANT)
+    models = residual_models(fit_subspaces(blocks, "signals", PLANT), PLANT)
+    return with_residuals(blocks, "signals", models, PLANT)
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from tripline.sources.store import Store
 from tripline.streaming.runs import StreamRun
 from tripline.streaming.sinks import BatchTable, latest
 
+HOST_SCHEMA = "infected int, srcaddr string"
+
 
 def stream_flow_counts(
     spark: SparkSession,
@@ -29,6 +31,21 @@ def stream_flow_counts(
     return with_address_totals(stored)
 
 
+def _bigram_counts(store: Store) -> BatchTable:
+    return BatchTable(
+        store,
+        "bigram_counts",
+        f"{HOST_SCHEMA}, symbol string, next_symbol string, occurrences long",
+        [*HOST, *gram_columns(2)],
+        [F.sum("occurrences").alias("occurrences")],
+    )
+
+
+def current_host_profiles(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The profiles as of the last batch of `stream_host_profiles`, which may still be running."""
+    return gram_profiles(_bigram_counts(Store(spark, output_dir)).read(), HOST)
+
+
 def stream_host_profiles(
     spark: SparkSession,
     data_dir: str,
@@ -39,24 +56,12 @@ def stream_host_profiles(
     """Keep every host's bigram profile current; batches must arrive in `flow_id` order.
 
     Writes `bigram_counts` and `last_flows`. A host's last flow is put in front of its next batch,
-    so the bigram that spans the two counts once.
+    so the bigram that spans the two counts once. `current_host_profiles` reads them at any time.
     """
     run = StreamRun(Store(spark, output_dir), data_dir, files_per_batch, poll_seconds)
-    host = "infected int, srcaddr string"
-    last_flows = BatchTable(
-        run.store,
-        "last_flows",
-        f"{host}, flow_id long, symbol string",
-        HOST,
-        latest("flow_id", "symbol"),
-    )
-    bigrams = BatchTable(
-        run.store,
-        "bigram_counts",
-        f"{host}, symbol string, next_symbol string, occurrences long",
-        [*HOST, *gram_columns(2)],
-        [F.sum("occurrences").alias("occurrences")],
-    )
+    flow_schema = f"{HOST_SCHEMA}, flow_id long, symbol string"
+    last_flows = BatchTable(run.store, "last_flows", flow_schema, HOST, latest("flow_id", "symbol"))
+    bigrams = _bigram_counts(run.store)
 
     def update(flows: DataFrame, batch: int) -> None:
         ends = materialize(
@@ -71,4 +76,4 @@ def stream_host_profiles(
 
     stream = state_symbols(run.source("netflows"))
     run.process(stream.writeStream.foreachBatch(update), "host_profiles")
-    return gram_profiles(bigrams.read(), HOST)
+    return current_host_profiles(spark, run.store.folder)

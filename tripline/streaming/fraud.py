@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.operators.batches import distinct_within_batches
 from tripline.plans.fraud.inputs import CHARGEBACK, outcome_is
 from tripline.sources.store import Store
 from tripline.streaming.runs import StreamRun
@@ -28,8 +27,7 @@ def stream_fraud_rates(
         .selectExpr("txid", "date(creationdate) AS day", "issuercountrycode", "simple_journal")
     )
     rates = (
-        distinct_within_batches(payments)
-        .dropDuplicates(["txid"])
+        payments.dropDuplicates(["txid"])
         .groupBy(*keys)
         .agg(
             F.count("*").alias("transactions"),

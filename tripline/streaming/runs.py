@@ -1,15 +1,44 @@
 """Starting streaming queries so that they can be stopped and resumed."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripline.sources.store import Store
 from tripline.sources.tables import stream_table
 from tripline.streaming.sinks import BatchTable, latest
 
+# State that grows with the stream is kept on the executors' disks, not on their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change the session just while a query starts, which copies its settings."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -24,7 +53,7 @@ class StreamRun:
         """An input table as a stream with its declared schema."""
         return stream_table(self.store.spark, self.data_dir, table, self.files_per_batch)
 
-    def process(self, writer: DataStreamWriter, name: str) -> None:
+    def process(self, writer: DataStreamWriter, name: str, growing_state: bool = False) -> None:
         """Go on from where the query of that name last stopped.
 
         This returns when all input is processed or, if polling, when the query is stopped.
@@ -33,11 +62,14 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        writer.start(checkpointLocation=self.store.path(f"progress/{name}")).awaitTermination()
+        with _settings(self.store.spark, STATE_ON_DISK if growing_state else {}):
+            query = writer.start(checkpointLocation=self.store.path(f"progress/{name}"))
+        query.awaitTermination()
 
     def keep_current(self, aggregate: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Process a streaming aggregate, upserting the groups each batch changes; read it back."""
         values = [column for column in aggregate.columns if column not in keys]
         table = BatchTable(self.store, name, aggregate.schema.toDDL(), keys, latest(*values))
-        self.process(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), name)
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
+        self.process(writer, name, growing_state=True)
         return table.read()

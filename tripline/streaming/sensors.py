@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.models.subspace import MODEL_SCHEMA, with_residuals
+from tripline.models.subspace import MODEL_SCHEMA, residual_models, with_residuals
 from tripline.plans.sensors.residuals import ALARM_RESIDUAL, alarm, plant_models
 from tripline.plans.sensors.sets import PLANT, TRAIN, SensorSets, labelled, read_readings
 from tripline.sources.store import Store
@@ -31,7 +31,8 @@ def stream_pca_alarms(
         normal = read_readings(spark, data_dir).where("recording = 'normal'")
         sets = SensorSets(normal.withColumn("split", F.lit(TRAIN)))
         run.store.save("frozen_models", plant_models(sets))
-    models = run.store.load("frozen_models", f"plant_id long, {MODEL_SCHEMA}")
+    frozen = run.store.load("frozen_models", f"plant_id long, {MODEL_SCHEMA}")
+    models = residual_models(frozen, PLANT)
     alarms = BatchTable(run.store, "live_alarms", ALARM_SCHEMA)
     copied = ["reading_id", "plant_id", "ts"]
 
