@@ -34,10 +34,10 @@ def discriminant(points: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...
     return inverse @ (inverse.T @ (means[1] - means[0])), centred.T @ centred, *means
 
 
-def tree_shares(points, label, weight, tested, depth) -> np.ndarray:
+def tree_shares(points, label, weight, tested, depth, min_rows=2) -> np.ndarray:
     """The weighted share of label 1 in each tested point's leaf of a greedy Gini tree."""
     shares = np.full(len(tested), weight[label == 1].sum() / weight.sum())
-    if depth == 0 or len(set(label)) == 1:
+    if depth == 0 or len(set(label)) == 1 or len(label) < min_rows:
         return shares
 
     def impurity(split):
@@ -51,16 +51,21 @@ def tree_shares(points, label, weight, tested, depth) -> np.ndarray:
         for goes in (np.greater, np.less_equal):
             ours, theirs = goes(points[:, feature], cut), goes(tested[:, feature], cut)
             rows = points[ours], label[ours], weight[ours]
-            shares[theirs] = tree_shares(*rows, tested[theirs], depth - 1)
+            shares[theirs] = tree_shares(*rows, tested[theirs], depth - 1, min_rows)
     return shares
 
 
-def boosted(points, label, tested, trees: int, depth: int, rate: float) -> np.ndarray:
+def boosted(
+    points, label, tested, trees, depth, rate, loss="exponential", min_samples_split=2
+) -> np.ndarray:
     both = np.vstack([points, tested])
     margin = np.full(len(both), np.log(label.sum() / (1 - label).sum()) / 2)
     for _ in range(trees):
-        weight = np.exp(-(2 * label - 1) * margin[: len(points)])
-        margin += rate * (2 * tree_shares(points, label, weight, both, depth) - 1)
+        weight, step = np.exp(-(2 * label - 1) * margin[: len(points)]), rate
+        if loss == "logistic":
+            weight, step = weight**2 / (1 + weight**2), rate / 2
+        shares = tree_shares(points, label, weight, both, depth, min_samples_split)
+        margin += step * (2 * shares - 1)
     return 1 / (1 + np.exp(-2 * margin[len(points) :]))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import frame
-from tripline.models import boosting, forest, tree_passes
+from tripline.models import boosting, forest
 from tripline.models.boosting import GradientBoosting
 from tripline.models.ensembles import SparkEstimator
 from tripline.models.folds import Folds
@@ -17,6 +17,7 @@ from tripline.models.gaussian import LinearDiscriminant, NaiveBayes
 from tripline.models.knn import NearestNeighbours
 from tripline.models.projections import on_discriminant
 from tripline.models.smote import balanced, synthetic_rows
+from tripline.models.tree_passes import tiles_in
 from tripline.operators.neighbours import nearest_neighbours
 
 
@@ -38,9 +39,12 @@ def noisy_rule(rows=600, width=3):
 @pytest.fixture(params=["grid", "passes"])
 def both_ways_of_growing(request, monkeypatch):
     if request.param == "passes":
-        monkeypatch.setattr(tree_passes, "MAX_GRID_CELLS", 0)
+        monkeypatch.setattr(boosting, "MAX_GRID_CELLS", 0)
         monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
-        monkeypatch.setattr(forest, "SUBTREES_PER_WAVE", 4)
+        monkeypatch.setattr(forest, "TOP_SHARE", 0.6)
+        monkeypatch.setattr(forest, "ROWS_PER_WAVE", 400)
+        monkeypatch.setattr(forest, "TILE_ROWS", 50)
+        monkeypatch.setattr(forest, "WAVES_PER_SUM", 2)
         monkeypatch.setattr(forest, "NODES_PER_PASS", 1)
 
 
@@ -75,20 +79,52 @@ def test_tree_matches_exhaustive_search(spark, both_ways_of_growing):
     assert np.allclose(found.probability[::2], expected)
 
 
-def test_boosting_matches_exhaustive_search(spark, both_ways_of_growing):
-    points, label = noisy_rule()
-    model = GradientBoosting(trees=5, depth=2, rate=0.3, overlap=False)
-    found = frame(model.predict(as_folds(spark, points, label)), "id")
-    expected = brute_force.boosted(points[1::2], label[1::2], points[::2], 5, 2, 0.3)
-    assert np.allclose(found.probability[::2], expected, atol=1e-6)
+def test_small_nodes_split_between_values_that_share_a_bin(spark):
+    issuer = np.random.default_rng(0).integers(900, size=40_000)
+    folds = as_folds(spark, np.column_stack([issuer, issuer % 2]), issuer % 9 == 0)
+    found = frame(DecisionTree(bins=16).predict(folds), "id")
+    assert (found.probability == found.label).all()
+
+
+def test_tree_on_continuous_values_matches_exhaustive_search(spark, monkeypatch):
+    monkeypatch.setattr(forest, "SUBTREE_SHARE", 1)
+    points, label = noisy_rule(rows=200)
+    points = points + np.random.default_rng(0).normal(-2, 0.2, points.shape)
+    found = frame(DecisionTree(bins=4).predict(as_folds(spark, points, label)), "id")
+    expected = brute_force.tree_shares(points[1::2], label[1::2], np.ones(100), points[::2], np.inf)
+    assert np.allclose(found.probability[::2], expected)
+
 
+def test_forest_passes_read_rows_in_proportion_to_the_input(spark, monkeypatch):
+    read, histograms = [], forest._histograms
 
-def test_overlapping_passes_lose_no_accuracy(spark):
+    def counted(tiles, bins, wanted):
+        for tile in tiles_in(tiles.toArrow()):
+            read.append(np.count_nonzero(tile["weight" if "weight" in tile else "trains"]))
+        return histograms(tiles, bins, wanted)
+
+    def rows_read(rows):
+        read.clear()
+        number = np.arange(rows) // 2
+        bits = number[:, None] >> np.arange(12) & 1
+        # Every split of a parity is as good as any other, and halves its node.
+        DecisionTree().predict(as_folds(spark, bits, bits.sum(axis=1) % 2))
+        return sum(read)
+
+    limits = {"SUBTREE_ROWS": 128, "NODES_PER_PASS": 1, "TOP_SHARE": 0.25, "_histograms": counted}
+    for name, value in limits.items():
+        monkeypatch.setattr(forest, name, value)
+    # Eight times the rows take three more levels, and no more passes for each.
+    assert rows_read(8_192) <= 8 * 2.5 * rows_read(1_024)
+
+
+@pytest.mark.parametrize("settings", [{}, {"loss": "logistic", "min_samples_split": 80}])
+def test_boosting_matches_exhaustive_search(spark, both_ways_of_growing, settings):
     points, label = noisy_rule(width=8)
-    found = frame(GradientBoosting(trees=20).predict(as_folds(spark, points, label)), "id")
-    stepwise = brute_force.boosted(points[1::2], label[1::2], points[::2], 20, 3, 0.1)
-    area = brute_force.roc_auc(label[::2], found.probability[::2])
-    assert area > brute_force.roc_auc(label[::2], stepwise) - 0.02
+    model = GradientBoosting(trees=5, **settings)
+    found = frame(model.predict(as_folds(spark, points, label)), "id")
+    expected = brute_force.boosted(points[1::2], label[1::2], points[::2], 5, 3, 0.1, **settings)
+    assert np.allclose(found.probability[::2], expected, atol=1e-6)
 
 
 @pytest.mark.parametrize("classifier", [RandomForest(trees=3), GradientBoosting(trees=4)])

@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import wraps
 from typing import ClassVar, Protocol, Self, TypeVar
 from weakref import WeakKeyDictionary
@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripline.runtime import collect_bounded
+from tripline.runtime import collect_bounded, materialize
 
 MAX_FOLDS = 62
 TEST_COLUMNS = ["id", "fold", "label"]
@@ -25,12 +25,13 @@ class Folds:
 
     `train` has `id`, a 0/1 `label`, `features` and `trains`, whose bit f is set if the model of
     fold f may learn from the row. A row is thus stored and read once, however many models use
-    it. `test` has `id`, `fold`, `label` and `features`.
+    it. `test` has `id`, `fold`, `label` and `features`. If `crossed`, both have the same rows.
     """
 
     train: DataFrame
     test: DataFrame
     count: int
+    crossed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, count: int) -> Self:
@@ -39,7 +40,7 @@ class Folds:
             raise ValueError(f"cross-validation takes 2 to {MAX_FOLDS} folds, not {count}")
         others = F.lit((1 << count) - 1).cast("long").bitwiseXOR(fold_bit(F.col("fold")))
         train = rows.select("id", "label", others.alias("trains"), "features")
-        return cls(train, rows.select(*TEST_COLUMNS, "features"), count)
+        return cls(train, rows.select(*TEST_COLUMNS, "features"), count, crossed=True)
 
     @classmethod
     def holdout(cls, train: DataFrame, test: DataFrame) -> Self:
@@ -50,6 +51,13 @@ class Folds:
             1,
         )
 
+    def with_features(self, features: Column) -> Self:
+        """The folds with other `features`, which are computed once for each row."""
+        if self.crossed:
+            return self.of(materialize(self.test.withColumn("features", features)), self.count)
+        train, test = (rows.withColumn("features", features) for rows in (self.train, self.test))
+        return replace(self, train=materialize(train), test=test)
+
     def train_by_fold(self, rows: DataFrame | None = None) -> DataFrame:
         """The training rows (or `rows` derived from them), once for each `fold` they train."""
         every_fold = F.explode(F.sequence(F.lit(0), F.lit(self.count - 1)))
@@ -75,16 +83,17 @@ class Folds:
         return np.flatnonzero(self.sizes.sum(axis=1)).tolist()
 
 
-def once_per_folds(compute: Callable[[Folds], T]) -> Callable[[Folds], T]:
+def once_per_folds(compute: Callable[..., T]) -> Callable[..., T]:
     """Share a costly result among all classifiers that train on the same folds, also at once."""
     locks, results = WeakKeyDictionary(), WeakKeyDictionary()
 
     @wraps(compute)
-    def shared(folds: Folds) -> T:
+    def shared(folds: Folds, *settings) -> T:
         with locks.setdefault(folds, threading.Lock()):
-            if folds not in results:
-                results[folds] = compute(folds)
-            return results[folds]
+            known = results.setdefault(folds, {})
+            if settings not in known:
+                known[settings] = compute(folds, *settings)
+            return known[settings]
 
     return shared
 

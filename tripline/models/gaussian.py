@@ -7,40 +7,35 @@ from functools import partial, reduce
 from typing import ClassVar
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripline.functions.numeric import sigmoid
-from tripline.models.folds import TEST_COLUMNS, Folds, once_per_folds
-from tripline.operators.batches import map_groups, matrix, numpy_udf, reduce_groups
+from tripline.models.folds import Folds
+from tripline.models.scorers import IndependentGaussians, Linear, score_folds
+from tripline.operators.batches import map_groups, matrix, reduce_groups
 from tripline.operators.moments import Moments, merge_moments, moments_of
-from tripline.runtime import materialize
 
 # Eigenvalues of a correlation matrix below this share of the largest count as zero.
 SINGULAR = 1e-11
 
-Scorer = Callable[[np.ndarray], np.ndarray]
 
-
-@once_per_folds
-def _label_moments(folds: Folds) -> DataFrame:
+def _label_moments(folds: Folds, paired: bool) -> DataFrame:
     """The pickled `moments` of the training rows of each label and set of folds."""
-    summaries = reduce_groups(
+    return reduce_groups(
         folds.train.drop("id"),
         ["trains", "label"],
-        lambda batch: moments_of(matrix(batch["features"])),
+        lambda batch: moments_of(matrix(batch["features"]), paired),
         merge_moments,
         lambda summary: [{"moments": pickle.dumps(summary)}],
         "moments binary",
     )
-    return materialize(summaries)
 
 
-def fit_per_fold(folds: Folds, fit: Callable[[Moments, Moments], Scorer | None]) -> list[Scorer]:
+def fit_per_fold(
+    folds: Folds, fit: Callable[[Moments, Moments], tuple | None], paired: bool = True
+) -> dict[int, tuple]:
     """`fit(moments of label 0, moments of label 1)` for every fold, each in a task.
 
-    Where a label is missing or `fit` returns None, the fold's scorer gives NaN.
+    Folds that lack a label, or for which `fit` returns None, are left out.
     """
 
     def fit_fold(group):
@@ -48,22 +43,12 @@ def fit_per_fold(folds: Folds, fit: Callable[[Moments, Moments], Scorer | None])
         for row in group.sort_by("moments").to_pylist():
             parts[row["label"]].append(pickle.loads(row["moments"]))
         if all(parts.values()):
-            scorer = fit(*(Moments(*reduce(merge_moments, own)) for own in parts.values()))
-            yield {"scorer": cloudpickle.dumps(scorer)}
-
-    by_fold = folds.train_by_fold(_label_moments(folds))
-    fitted = map_groups(by_fold, ["fold"], fit_fold, "scorer binary", folds.count).collect()
-    scorers = {fold: pickle.loads(scorer) for fold, scorer in fitted}
-    return [scorers.get(fold) or _undefined for fold in range(folds.count)]
-
-
-def _undefined(features: np.ndarray) -> np.ndarray:
-    return np.full(len(features), np.nan)
+            if fitted := fit(*(Moments(*reduce(merge_moments, own)) for own in parts.values())):
+                yield {"fitted": pickle.dumps(fitted)}
 
-
-def linear_scorer(weights: np.ndarray, origin: np.ndarray, offset: float = 0.0) -> Scorer:
-    """weights . (x - origin) + offset, summed row by row so that equal rows score exactly alike."""
-    return lambda features: ((features - origin) * weights).sum(axis=1) + offset
+    by_fold = folds.train_by_fold(_label_moments(folds, paired))
+    found = map_groups(by_fold, ["fold"], fit_fold, "fitted binary", folds.count).collect()
+    return {fold: pickle.loads(fitted) for fold, fitted in found}
 
 
 def unit_free_spectrum(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,39 +78,21 @@ def discriminant(negative: Moments, positive: Moments) -> tuple[np.ndarray, np.n
     return in_range(axes[:, regular] @ along), covariance
 
 
-def _predict(folds: Folds, scorers: list[Scorer]) -> DataFrame:
-    def log_odds(features, fold):
-        scores = np.empty(len(fold))
-        for number in np.unique(fold):
-            scores[fold == number] = scorers[number](features[fold == number])
-        return scores
-
-    scores = numpy_udf(log_odds, "double")("features", "fold")
-    scored = folds.test.select(*TEST_COLUMNS, scores.alias("log_odds"))
-    return scored.withColumn("probability", sigmoid(F.col("log_odds")))
-
-
-def _shared_covariance_odds(negative: Moments, positive: Moments) -> Scorer | None:
+def _shared_covariance_odds(negative: Moments, positive: Moments) -> tuple | None:
     if negative.size + positive.size < 3:
         return None
     midpoint = (negative.mean + positive.mean).ravel() / 2
     prior = np.log(positive.size / negative.size).item()
-    return linear_scorer(discriminant(negative, positive)[0], midpoint, prior)
+    return discriminant(negative, positive)[0], midpoint, prior
 
 
-def _independent_odds(negative: Moments, positive: Moments, smoothing: float) -> Scorer | None:
+def _independent_odds(negative: Moments, positive: Moments, smoothing: float) -> tuple | None:
     both = Moments(*merge_moments(negative, positive))
     floor = smoothing * (both.squares / both.size).max()
     if floor == 0:
         return None
-
-    def log_joint(label: Moments) -> Scorer:
-        mean, variance = label.mean.ravel(), (label.squares / label.size).ravel() + floor
-        peak = np.log(label.size.item()) - np.log(variance).sum() / 2
-        return lambda features: peak - ((features - mean) ** 2 / variance).sum(axis=1) / 2
-
-    against, in_favour = log_joint(negative), log_joint(positive)
-    return lambda features: in_favour(features) - against(features)
+    rows, means, squares = (np.hstack(parts).T for parts in zip(negative[:3], positive[:3]))
+    return rows.ravel(), means, squares / rows + floor
 
 
 @dataclass(frozen=True)
@@ -134,8 +101,13 @@ class LinearDiscriminant:
 
     name: ClassVar[str] = "lda"
 
+    def fit(self, folds: Folds) -> dict[int, Linear]:
+        """The model of each fold that has both labels."""
+        fitted = fit_per_fold(folds, _shared_covariance_odds)
+        return {fold: Linear(*fields) for fold, fields in fitted.items()}
+
     def predict(self, folds: Folds) -> DataFrame:
-        return _predict(folds, fit_per_fold(folds, _shared_covariance_odds))
+        return score_folds(folds, self.fit(folds))
 
 
 @dataclass(frozen=True)
@@ -148,6 +120,11 @@ class NaiveBayes:
     smoothing: float = 1e-9
     name: ClassVar[str] = "bayes"
 
-    def predict(self, folds: Folds) -> DataFrame:
+    def fit(self, folds: Folds) -> dict[int, IndependentGaussians]:
+        """The model of each fold that has both labels and a feature that varies."""
         fit = partial(_independent_odds, smoothing=self.smoothing)
-        return _predict(folds, fit_per_fold(folds, fit))
+        fitted = fit_per_fold(folds, fit, paired=False)
+        return {fold: IndependentGaussians(*fields) for fold, fields in fitted.items()}
+
+    def predict(self, folds: Folds) -> DataFrame:
+        return score_folds(folds, self.fit(folds))

@@ -1,66 +1,62 @@
 """Reducing feature vectors to Fisher's discriminant or to principal components."""
 
-from dataclasses import replace
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.numeric import NOISE
 from tripline.models.folds import TEST_COLUMNS, Folds, fold_bit
-from tripline.models.gaussian import (
-    Scorer,
-    discriminant,
-    fit_per_fold,
-    linear_scorer,
-    unit_free_spectrum,
-)
+from tripline.models.gaussian import discriminant, fit_per_fold, unit_free_spectrum
+from tripline.models.scorers import Linear
 from tripline.operators.batches import matrix, numpy_udf, reduce_batches
 from tripline.operators.moments import Moments, merge_moments, moments_of
-from tripline.runtime import concurrently, materialize
+from tripline.runtime import materialize
 
 
-def _fisher(negative: Moments, positive: Moments) -> Scorer | None:
+def _fisher(negative: Moments, positive: Moments) -> tuple | None:
     direction, covariance = discriminant(negative, positive)
     spread = direction @ covariance @ direction
     if spread < NOISE**2:
         return None
-    centre = Moments(*merge_moments(negative, positive)).mean.ravel()
-    return linear_scorer(direction / np.sqrt(spread), centre)
+    return direction / np.sqrt(spread), Moments(*merge_moments(negative, positive)).mean.ravel()
 
 
-def discriminant_scores(folds: Folds) -> Column:
-    """An array with the score of `features` on each fold's discriminant; null where it has none.
+def fit_discriminants(folds: Folds) -> dict[int, Linear]:
+    """Fisher's discriminant of each fold that has one.
 
-    On a fold's training rows the score has mean 0 and, within labels, variance 1.
+    On a fold's training rows its score has mean 0 and, within labels, variance 1.
     """
-    scorers = fit_per_fold(folds, _fisher)
-    return numpy_udf(
-        lambda features: np.column_stack([score(features) for score in scorers]), "array<double>"
-    )("features")
+    return {fold: Linear(*fields) for fold, fields in fit_per_fold(folds, _fisher).items()}
+
+
+def discriminant_scores(folds: Folds, fitted: dict[int, Linear] | None = None) -> Column:
+    """An array with the score of `features` on each fold's discriminant; null where it has none."""
+    fitted, count = fit_discriminants(folds) if fitted is None else fitted, folds.count
 
+    def project(features):
+        scores = np.full((len(features), count), np.nan)
+        for fold, score in fitted.items():
+            scores[:, fold] = score(features)
+        return scores
 
-def on_discriminant(folds: Folds) -> Folds:
+    return numpy_udf(project, "array<double>")("features")
+
+
+def on_discriminant(folds: Folds, fitted: dict[int, Linear] | None = None) -> Folds:
     """The folds with one feature, a discriminant that each fold learns from its training rows.
 
     Fitting it once on all rows would leak the test labels into the feature.
     """
-    scores = discriminant_scores(folds)
-    feature = F.array(F.coalesce(F.col("scores")[F.col("fold")], F.lit(0.0))).alias("features")
-    train, test = concurrently(
-        lambda: materialize(folds.train.withColumn("scores", scores).drop("features")),
-        lambda: materialize(folds.test.withColumn("scores", scores).select(*TEST_COLUMNS, feature)),
-    )
+    scored = folds.with_features(discriminant_scores(folds, fitted))
+    feature = F.array(F.coalesce(F.col("features")[F.col("fold")], F.lit(0.0))).alias("features")
     own_fold = fold_bit(F.col("fold")).alias("trains")
-    train = folds.train_by_fold(train).select("id", "label", own_fold, feature)
-    return replace(folds, train=train, test=test)
+    train = scored.train_by_fold().select("id", "label", own_fold, feature)
+    return Folds(train, scored.test.select(*TEST_COLUMNS, feature), folds.count)
 
 
 def on_principal_components(folds: Folds, count: int = 100) -> Folds:
     """The folds with their features projected on leading principal axes, which use no labels."""
-    projected = principal_components(folds.train, "features", count)
-    train, test = (rows.withColumn("features", projected) for rows in (folds.train, folds.test))
-    return replace(folds, train=materialize(train), test=test)
+    return folds.with_features(principal_components(folds.train, "features", count))
 
 
 def principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,8 @@ from tripline.operators.ordering import with_position
 from tripline.operators.profiling import stack
 from tripline.runtime import collect_bounded, materialize_measured
 
-MAX_INDICATORS = 2_000
+# At this many, one dense vector takes 8 MB.
+MAX_INDICATORS = 1_000_000
 
 
 def rank_codes(

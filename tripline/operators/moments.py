@@ -36,8 +36,11 @@ class Moments(NamedTuple):
         return mean, np.where(deviation > CONSTANT * np.abs(mean), deviation, 0.0)
 
 
-def moments_of(values: np.ndarray) -> tuple:
-    """The fields of `Moments` for the rows of a matrix, in which NaN marks a missing value."""
+def moments_of(values: np.ndarray, paired: bool = True) -> tuple:
+    """The fields of `Moments` for the rows of a matrix, in which NaN marks a missing value.
+
+    Unless `paired`, the `products` are None, which keeps the moments of long, full vectors small.
+    """
     present = ~np.isnan(values)
     width = values.shape[1]
     # Sums are taken about an actual value, which keeps those of a constant column at zero.
@@ -51,7 +54,8 @@ def moments_of(values: np.ndarray) -> tuple:
     raw_squares = (shifted * shifted).T @ partner
     squares = raw_squares - size * offset**2
     squares[squares <= CONSTANT * raw_squares] = 0.0
-    return size, origin[:, None] + offset, squares, shifted.T @ shifted - size * offset * offset.T
+    products = shifted.T @ shifted - size * offset * offset.T if paired else None
+    return size, origin[:, None] + offset, squares, products
 
 
 def merge_moments(first: tuple, second: tuple) -> tuple:
@@ -64,7 +68,7 @@ def merge_moments(first: tuple, second: tuple) -> tuple:
         size,
         a.mean + step * share,
         a.squares + b.squares + a.size * share * step**2,
-        a.products + b.products + a.size * share * step * step.T,
+        None if a.products is None else a.products + b.products + a.size * share * step * step.T,
     )
 
 
