@@ -24,7 +24,7 @@ MIN_SHARDS = 8
 CENTRES_PER_SHARD = 128
 SHARDS_PER_MERGE = 64
 STARTS = 8
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1_000
 
 # Iteration stops once moving the centres would lower the cost by less than this share.
 TOLERANCE = 1e-3
@@ -164,9 +164,9 @@ def fit_kmeans(
     for _ in range(MAX_ITERATIONS):
         fitted, moving = materialize_measured(_measure(points, models, by, width), unsettled)
         if not moving:
-            break
+            return fitted.drop("gain")
         models = fitted.withColumn("centres", F.col("clusters.mean"))
-    return fitted.drop("gain")
+    raise RuntimeError(f"k-means has not settled in {MAX_ITERATIONS} passes")
 
 
 def centres_by_mean(entry: int) -> Column:

@@ -1,26 +1,137 @@
 """A cross-validated support vector classifier with a radial kernel, for count features.
 
-Counts are taken as logarithms and snapped to a grid of fixed size. Spark reduces the rows to
-label counts per grid cell, so the grid and not the data bounds what a task must solve. The task
-approximates the kernel by landmarks (Williams and Seeger, 2001) and minimises the squared hinge
-loss by Newton's method (Keerthi and DeCoste, 2005).
+Counts are taken as logarithms, the kernel is approximated by landmarks (Williams and Seeger, 2001),
+and the squared hinge loss is minimised by Newton's method (Keerthi and DeCoste, 2005). A bounded
+sample of a fold's training rows gives the landmarks and a first solution. From there on, each step
+adds up the loss, its gradient and its Hessian over all training rows, wherever they lie.
 """
 
-import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.functions.draws import uniform
+from tripline.functions.numeric import NOISE
 from tripline.models.kmeans import spread_out
-from tripline.operators.batches import map_groups, vector
-from tripline.operators.lookups import lookup_join
-from tripline.runtime import cores
+from tripline.operators.batches import (
+    Batch,
+    Columns,
+    apply_models,
+    map_groups,
+    matrix,
+    reduce_groups,
+    vector,
+)
+from tripline.operators.lookups import Lookup, lookup_join
+from tripline.runtime import cores, materialize
 
-MAX_GRID_CELLS = 48**4
 LANDMARKS = 192
-MAX_NEWTON_STEPS = 50
+
+# The first solution rests on at most about three times this many distinct rows.
+SAMPLE_ROWS = 10_000
+
+# A model is settled once a further step would lower its loss by less than this share.
+TOLERANCE = 1e-6
+MAX_STEPS = 500
+
+_SIGNS = np.array([-1.0, 1.0])
+_MODELS = "state binary, settled boolean"
+
+
+def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """Each point's kernel with every landmark, and a last column of ones for the intercept."""
+    norms = (points**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1)
+    likeness = np.exp(gamma * (2 * points @ landmarks.T - norms))
+    return np.column_stack([likeness, np.ones(len(points))])
+
+
+def _loss_terms(kernel: np.ndarray, costs: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """The squared hinge loss of rows with a cost per label, its gradient and its Hessian."""
+    shortfall = np.maximum(1 - np.outer(kernel @ weights, _SIGNS), 0)
+    curvature = 2 * (costs * (shortfall > 0)).sum(axis=1)
+    support = kernel[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
+    gradient = -2 * (costs * shortfall) @ _SIGNS @ kernel
+    return [(costs * shortfall**2).sum(), gradient, support.T @ support]
+
+
+def _basis(state: dict) -> np.ndarray:
+    """The kernel weights of orthonormal functions, in whose terms the penalty is a plain norm."""
+    landmarks = state["landmarks"]
+    values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks, state["gamma"])[:, :-1])
+    solid = values > 1e-8 * values[-1]
+    basis = np.pad(vectors[:, solid] / np.sqrt(values[solid]), (0, 1))
+    basis[-1, -1] = 1
+    return basis
+
+
+def _step(state: dict, basis: np.ndarray, terms: list[np.ndarray]) -> bool:
+    """Move the `trial` point by Newton's rule, or halfway back if it was worse; True if settled."""
+    trial = state["trial"]
+    loss, gradient = terms[0] + trial @ trial / 2, terms[1] @ basis + trial
+    if loss < state["loss"]:
+        move = np.linalg.solve(basis.T @ terms[2] @ basis + np.eye(len(trial)), gradient)
+        state.update(best=trial, loss=loss, gain=move @ gradient / 2, trial=trial - move)
+    else:
+        state.update(gain=state["gain"] / 2, trial=(state["best"] + trial) / 2)
+    settled = bool(state["gain"] <= TOLERANCE * state["loss"])
+    state["weights"] = basis @ state["best" if settled else "trial"]
+    return settled
+
+
+def _start(landmarks: int, gamma: float, sample: Batch) -> Iterator[Columns]:
+    """The model of a fold's sample, which is final if the sample has all its rows or one label."""
+    sample = sample.sort_by("draw")
+    points, chance = matrix(sample["point"]), vector(sample["chance"])
+    chosen = spread_out(points, np.ones(len(points)), landmarks, np.random.default_rng(0))
+    negatives, positives = sample["totals"][0].as_py()
+    weights = np.append(np.zeros(len(chosen)), (positives > 0) - (negatives > 0))
+    state = {"landmarks": chosen, "gamma": gamma, "weights": weights, "loss": np.inf}
+    settled = not (negatives and positives)
+    if not settled:
+        basis, kernel = _basis(state), _kernel(points, chosen, gamma)
+        costs, state["trial"] = matrix(sample["costs"]) / chance[:, None], np.zeros(basis.shape[1])
+        trials = (_loss_terms(kernel, costs, state["weights"]) for _ in range(MAX_STEPS))
+        complete = bool(chance.sum() == sample["points"][0].as_py())
+        settled = any(_step(state, basis, terms) for terms in trials) and complete
+    yield {"state": pickle.dumps(state | {"loss": np.inf}), "settled": settled}
+
+
+def _sample(training: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows drawn with a `chance` that favours those with a large share of either label's cost."""
+    totals = training.groupBy(*keys).agg(
+        F.array(*(F.sum(F.col("costs")[label]) for label in (0, 1))).alias("totals"),
+        F.count("*").alias("points"),
+    )
+    of_labels = F.zip_with("costs", "totals", F.try_divide)
+    share = F.greatest(F.array_max(of_labels), 1 / F.col("points"))
+    chances = {"chance": F.least(SAMPLE_ROWS * share, F.lit(1.0)), "draw": uniform("point")}
+    return lookup_join(training, totals, keys).withColumns(chances).where("draw < chance")
+
+
+def _step_on_all_rows(training: DataFrame, models: Lookup, keys: list[str]) -> DataFrame:
+    def measure(model, batch):
+        state = pickle.loads(model["state"])
+        kernel = _kernel(matrix(batch["point"]), state["landmarks"], state["gamma"])
+        terms = _loss_terms(kernel, matrix(batch["costs"]), state["weights"])
+        return {"measured": pickle.dumps((state, terms))}
+
+    def merge(first, second):
+        return first[0], list(map(np.add, first[1], second[1]))
+
+    def summarise(batch):
+        return reduce(merge, map(pickle.loads, batch["measured"].to_pylist()))
+
+    def finish(summary):
+        state, terms = summary
+        settled = _step(state, _basis(state), terms)
+        yield {"state": pickle.dumps(state), "settled": settled}
+
+    measured = apply_models(training, models, keys, measure, "measured binary")
+    return reduce_groups(measured, keys, summarise, merge, finish, _MODELS, min_rows=1)
 
 
 def out_of_fold_verdicts(
@@ -29,81 +140,36 @@ def out_of_fold_verdicts(
     label: str,
     by: Sequence[str],
     folds: int,
-    largest: int,
     penalty: float = 1.0,
     gamma: float = 0.25,
+    landmarks: int = LANDMARKS,
 ) -> DataFrame:
-    """Add `prediction`, from a model of the other folds of the row's group.
+    """Add `prediction`, from a model of the other folds of the row's group and of nothing else.
 
-    `df` needs a `fold` column, and its `counts` must lie between 1 and `largest`. A training set
-    with one label predicts that label, and an empty one predicts 0.
+    `df` needs a `fold` column and positive `counts`. More `landmarks` follow the kernel more
+    closely. A training set with one label predicts that label, and an empty one predicts 0.
     """
-    levels = round(MAX_GRID_CELLS ** (1 / max(len(counts), 4)))
-    step = math.log2(max(largest, 2)) / (levels - 1)
-    cell = [f"_{name}" for name in counts]
-
-    def solve(group):
-        group = group.sort_by([(name, "ascending") for name in cell])
-        points = np.column_stack([vector(group[name]) for name in cell]) * step
-        votes = np.column_stack([vector(group["negatives"]), vector(group["positives"])])
-        asked, known = vector(group["asked"]), votes.any(axis=1)
-        verdict = int(votes[:, 1].any())
-        if votes.any(axis=0).all():
-            features = _kernel_features(points, points[known], gamma)
-            verdict = features[asked] @ _fit(features[known], penalty * votes[known]) > 0
-        yield {name: group[name].filter(asked) for name in cell} | {"prediction": verdict}
-
-    rows = df.withColumns({f"_{name}": F.round(F.log2(name) / step).cast("int") for name in counts})
-    tested = F.col("own_fold") == F.col("fold")
-    grid = (
-        rows.groupBy(*by, F.col("fold").alias("own_fold"), *cell)
-        .agg(F.sum(1 - F.col(label)).alias("negatives"), F.sum(label).alias("positives"))
-        .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
-        .groupBy(*by, "fold", *cell)
-        .agg(
-            F.sum(F.when(tested, 0).otherwise(F.col("negatives"))).alias("negatives"),
-            F.sum(F.when(tested, 0).otherwise(F.col("positives"))).alias("positives"),
-            F.bool_or(tested).alias("asked"),
-        )
-    )
-    schema = ", ".join(f"{name} int" for name in [*cell, "prediction"])
-    verdicts = map_groups(grid, [*by, "fold"], solve, schema, 2 * cores(df.sparkSession))
-    return lookup_join(rows, verdicts, [*by, "fold", *cell]).select(*df.columns, "prediction")
-
-
-def _kernel_features(points: np.ndarray, known: np.ndarray, gamma: float) -> np.ndarray:
-    """Vectors whose dot products approximate the kernel, with a last entry for the intercept."""
-    landmarks = spread_out(known, np.ones(len(known)), LANDMARKS, np.random.default_rng(0))
-
-    def kernel(rows: np.ndarray) -> np.ndarray:
-        norms = (rows**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1)
-        return np.exp(-gamma * (norms - 2 * rows @ landmarks.T))
-
-    values, vectors = np.linalg.eigh(kernel(landmarks))
-    solid = values > 1e-8 * values[-1]
-    whitened = kernel(points) @ (vectors[:, solid] / np.sqrt(values[solid]))
-    return np.column_stack([whitened, np.ones(len(points))])
-
-
-def _fit(features: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The weights that minimise |w|^2 / 2 plus each label's cost times its squared hinge loss."""
-    signs = np.array([-1.0, 1.0])
-
-    def shortfall(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - np.outer(features @ weights, signs), 0)
-
-    def loss(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + (costs * shortfall(weights) ** 2).sum()
-
-    weights = np.zeros(features.shape[1])
-    for _ in range(MAX_NEWTON_STEPS):
-        active = 2 * costs * (shortfall(weights) > 0)
-        support = active.any(axis=1)
-        rows, active = features[support], active[support]
-        hessian = np.eye(len(weights)) + rows.T @ (rows * active.sum(axis=1)[:, None])
-        move = np.linalg.solve(hessian, rows.T @ (active @ signs)) - weights
-        improved = min((weights + move / 2**halvings for halvings in range(12)), key=loss)
-        if loss(improved) > loss(weights) * (1 - 1e-6):
-            break
-        weights = improved
-    return weights
+    keys, rows = [*by, "fold"], df.withColumn("point", F.array(*map(F.log2, counts)))
+    costs = F.array(*(F.count_if(F.col(label) == value) * float(penalty) for value in (0, 1)))
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
+    distinct = materialize(rows.groupBy(*keys, "point").agg(costs.alias("costs")))
+    training = distinct.withColumn("fold", F.explode(others))
+
+    start, tasks = partial(_start, landmarks, gamma), 2 * cores(df.sparkSession)
+    models, steps = Lookup.of(map_groups(_sample(training, keys), keys, start, _MODELS, tasks)), 0
+    while (moving := models.part(lambda table: table.where("NOT settled"))).table.count():
+        if (steps := steps + 1) > MAX_STEPS:
+            raise RuntimeError(f"a support vector model has not settled in {MAX_STEPS} steps")
+        moved = _step_on_all_rows(training, moving, keys)
+        models = Lookup.of(moved.unionByName(models.table.where("settled")))
+
+    def predict(model, batch):
+        if "state" not in model:
+            return {"prediction": 0}
+        state = pickle.loads(model["state"])
+        kernel = _kernel(matrix(batch["point"]), state["landmarks"], gamma)
+        return {"prediction": kernel @ state["weights"] > NOISE}
+
+    kept = [name for name in df.columns if name not in keys]
+    predicted = apply_models(rows, models, keys, predict, "prediction int", kept, unmatched=True)
+    return predicted.select(*df.columns, "prediction")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.labels import flag
-from tripline.models.svm import out_of_fold_verdicts
+from tripline.models.svm import LANDMARKS, out_of_fold_verdicts
 from tripline.operators.lookups import Lookup, lookup_join
 from tripline.operators.metrics import (
     COUNTS,
@@ -27,7 +27,7 @@ from tripline.plans.botnet.inputs import (
     read_flows,
 )
 from tripline.plans.botnet.loading import scenarios_in
-from tripline.runtime import concurrently, materialize, materialize_measured
+from tripline.runtime import concurrently, materialize
 from tripline.sources.store import Store
 
 FOLDS = 3
@@ -69,11 +69,11 @@ def _count_features(flows: DataFrame, counts: DataFrame) -> DataFrame:
     return rows.select("flow_id", "scenario", "srcaddr", *COUNT_FEATURES, "infected")
 
 
-def _verdicts(features: DataFrame) -> DataFrame:
-    rows, count = materialize_measured(
-        assign_folds(features, FOLDS, ["flow_id"], ["scenario", "infected"])
+def _verdicts(features: DataFrame, landmarks: int) -> DataFrame:
+    rows = materialize(assign_folds(features, FOLDS, ["flow_id"], ["scenario", "infected"]))
+    verdicts = out_of_fold_verdicts(
+        rows, COUNT_FEATURES, "infected", ["scenario"], FOLDS, landmarks=landmarks
     )
-    verdicts = out_of_fold_verdicts(rows, COUNT_FEATURES, "infected", ["scenario"], FOLDS, count)
     return verdicts.select("flow_id", "scenario", "srcaddr", "fold", "infected", "prediction")
 
 
@@ -126,12 +126,14 @@ def botnet_classifier(
     output_dir: str | None = None,
     scenarios: Sequence[int] | None = None,
     count_hosts: bool = False,
+    landmarks: int = LANDMARKS,
 ) -> DataFrame:
     """Run the botnet job: count features, a support vector classifier, and scores per scenario.
 
     The counts span all folds and nearly identify a host, so the scores are optimistic for hosts
     that training has not seen. The stages `pair_counts` and `count_features` are stored per
     scenario and reused by later runs. In `scores`, only the scenarios of this run are replaced.
+    The kernel is approximated through `landmarks` training flows per scenario and fold.
     """
     flows, store = read_flows(spark, data_dir), Store(spark, output_dir)
     wanted = scenarios_in(flows) if scenarios is None else scenarios
@@ -144,7 +146,7 @@ def botnet_classifier(
         wanted,
         lambda todo: _count_features(in_scenarios(flows, todo), in_scenarios(counts, todo)),
     )
-    scores = with_class_sizes(level_scores(_verdicts(features), count_hosts)).select(
+    scores = with_class_sizes(level_scores(_verdicts(features, landmarks), count_hosts)).select(
         *SCORE_PARTITIONS, "positives", "negatives", *COUNTS, *RATES
     )
     return in_scenarios(store.save_partitions(SCORES, scores, SCORE_PARTITIONS, wanted), wanted)
@@ -173,11 +175,14 @@ def flow_count_features(
 
 
 def svm_flow_predictions(
-    spark: SparkSession, data_dir: str, scenarios: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    scenarios: Sequence[int] | None = None,
+    landmarks: int = LANDMARKS,
 ) -> DataFrame:
     """Give every labelled flow an out-of-fold verdict for an analyst to follow up."""
     flows = read_flows(spark, data_dir, scenarios)
-    return _verdicts(materialize(_count_features(flows, _count_tables(flows))))
+    return _verdicts(materialize(_count_features(flows, _count_tables(flows))), landmarks)
 
 
 def host_rollup(
