@@ -6,9 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.brute_force import best_kmeans_cost, kmeans_cost, squared_distances
 from tests.helpers import assert_same_rows, frame, query
+from tripline.models import kmeans, svm
 from tripline.plans import botnet
 from tripline.plans.botnet.inputs import ENDPOINTS, VOLUMES
 from tripline.plans.botnet.sql import FLOW_COUNT_FEATURES
@@ -38,6 +41,38 @@ def test_support_vector_verdicts_are_accurate_out_of_fold(spark, sample_dir):
     assert (verdicts.prediction == verdicts.infected).mean() > 0.9
 
 
+def test_a_scenario_alone_gets_the_verdicts_of_a_full_run(spark, sample_dir):
+    alone = botnet.svm_flow_predictions(spark, sample_dir, [1])
+    assert_same_rows(alone, botnet.svm_flow_predictions(spark, sample_dir).where("scenario = 1"))
+
+
+def test_steps_over_all_partitions_learn_what_the_sample_misses(spark, monkeypatch, both_paths):
+    monkeypatch.setattr(svm, "SAMPLE_ROWS", 25)
+    counts = np.random.default_rng(0).integers(1, 200, size=(2, 3_000))
+    label = np.int32(abs(np.log2(counts[0] / counts[1])) < 1)
+    fold = np.int32(np.arange(3_000) % 2)
+    columns = {"a": counts[0], "b": counts[1], "label": label, "fold": fold}
+    rows = spark.createDataFrame(pd.DataFrame(columns)).repartition(5)
+
+    def accuracy():
+        found = svm.out_of_fold_verdicts(rows, ["a", "b"], "label", [], 2)
+        return found.where("prediction = label").count() / 3_000
+
+    on_all_rows = accuracy()
+    stop = {"settled": F.lit(True)}
+    monkeypatch.setattr(svm, "_step_on_all_rows", lambda _, m, keys: m.table.withColumns(stop))
+    assert on_all_rows > max(0.985, accuracy() + 0.02)
+
+
+def test_models_that_have_not_settled_are_refused(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(svm, "MAX_STEPS", 1)
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    for module, job in {svm: botnet.svm_flow_predictions, kmeans: botnet.kmeans_symbols}.items():
+        monkeypatch.setattr(module, "TOLERANCE", -1)
+        with pytest.raises(RuntimeError, match="has not settled"):
+            job(spark, odd_dir)
+
+
 def test_scores_follow_from_the_verdicts(spark, odd_dir, as_if_large):
     verdicts = frame(botnet.svm_flow_predictions(spark, odd_dir), "flow_id")
     assert not verdicts[verdicts.scenario.isin([3, 9])].prediction.any()
@@ -116,8 +151,38 @@ def test_fingerprints_match_bigram_frequencies(spark, odd_dir, tmp_path):
 
     bins = frame(botnet.fingerprint_score_histograms(spark, odd_dir), "infected", "bin")
     assert bins.groupby("infected").pairs.sum().equals(expected.groupby("infected").size())
+    for row in bins.itertuples():
+        scores = expected.score[expected.infected == row.infected].round(12).clip(lower=1e-9)
+        assert row.pairs == scores.between(row.lower_edge, row.upper_edge, "right").sum()
+        assert (row.lower_edge, row.upper_edge) == (row.bin / 100, (row.bin + 1) / 100)
+
+    def cosine(one, other):
+        return score(one, other) / (np.sqrt(score(one, one) * score(other, other)) or 1)
+
+    expected["cosine"] = [
+        cosine(hosts[1, row.model_host], hosts[row.infected, row.host])
+        for row in expected.itertuples()
+    ]
     best = frame(botnet.fingerprint_best_matches(spark, odd_dir), "host", "infected")
-    assert np.allclose(best.score, expected.groupby(["host", "infected"]).score.max())
+    assert np.allclose(best.score, expected.groupby(["host", "infected"]).cosine.max())
+
+
+def test_each_bot_family_matches_its_own_bot(spark, tmp_path):
+    # Made-up hosts as the sizes of their flows; a raw dot product would favour the steady bot.
+    bots = {"steady": [1] * 30, "bursty": [1, 1, 1, 1, 9] * 6}
+    suspects = {"like steady": [1] * 20, "like bursty": [1, 1, 1, 1, 9] * 4, "one flow": [1]}
+    alike = made_up.flows()[0]
+    rows = [
+        alike | {"srcaddr": host, "totbytes": 1_000 * size, "label": f"flow=From-{kind}"}
+        for kind, hosts in {"Botnet": bots, "Normal": suspects}.items()
+        for host, sizes in hosts.items()
+        for size in sizes
+    ]
+    flows = [row | {"flow_id": number} for number, row in enumerate(rows)]
+    folder = made_up.write_tables(tmp_path, {"netflows": flows})
+    found = botnet.fingerprint_best_matches(spark, folder)
+    matches = {row.host: row.model_host for row in found.where("infected = 0").collect()}
+    assert matches == {"like steady": "steady", "like bursty": "bursty", "one flow": None}
 
 
 def test_approximate_cuts_are_close_in_rank(spark, data_dir):

@@ -1,7 +1,7 @@
 """N-gram profiles of symbol sequences, and how well the profiles match each other."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripline.functions.draws import bucket, every_bucket
 from tripline.operators.batches import Columns, map_groups, vector
 from tripline.operators.lookups import lookup_join
-from tripline.operators.ordering import Ordered
+from tripline.operators.ordering import Ordered, top_k
 from tripline.runtime import cores, materialize
 
 SEQUENCES_PER_BLOCK = 1_024
@@ -56,12 +56,56 @@ def match_profiles(counts: DataFrame, by: Sequence[str], is_model: Column, n: in
     All scores are one matrix product, done in tiles of bounded size. Joining the profiles on the
     n-gram instead would shuffle a row per pair and shared n-gram, with common n-grams as hot keys.
     """
-    tiles, count = _tiled(materialize(counts), by, is_model)
-    fields = [*map(" ".join, counts.select(*by).dtypes), "length long"]
+    fields = _sequence_fields(counts, by)
     schema = ", ".join([*(f"model_{field}" for field in fields), *fields, "score double"])
+    return _map_tiles(counts, by, is_model, n, _Tile.all_scores, schema)
+
+
+def score_histogram(
+    counts: DataFrame, by: Sequence[str], is_model: Column, bins: int, n: int = 2
+) -> DataFrame:
+    """How many `pairs` of `match_profiles` fall into each `bin` from 0 to 1, per kind of sequence.
+
+    `is_model` tells whether the scored sequence is a model too. A bin includes its upper edge, and
+    the first one also 0. Each tile counts its own pairs, so that no pair becomes a row.
+    """
+    count, schema = partial(_Tile.histogram, bins=bins), "bin long, pairs long"
+    marked = counts.withColumn("is_model", is_model)
+    counted = _map_tiles(marked, by, is_model, n, count, f"is_model boolean, {schema}")
+    return counted.groupBy("is_model", "bin").agg(F.sum("pairs").alias("pairs"))
+
+
+def best_matches(counts: DataFrame, by: Sequence[str], is_model: Column, n: int = 2) -> DataFrame:
+    """For each sequence, the other model with the highest cosine `similarity` of their profiles.
+
+    The model's columns have the prefix `model_`, and are null if no model shares an n-gram. Ties go
+    to the model that sorts first. Each tile reports only its own best for each sequence.
+    """
+    fields = _sequence_fields(counts, by)
+    schema = ", ".join([*(f"model_{field}" for field in fields), *fields, "similarity double"])
+    found = _map_tiles(counts, by, is_model, n, _Tile.best_matches, schema)
+    best_first = [F.desc("similarity"), *(f"model_{name}" for name in by)]
+    return top_k(found, 1, best_first, by).drop("rank")
+
+
+def _sequence_fields(counts: DataFrame, by: Sequence[str]) -> list[str]:
+    return [*map(" ".join, counts.select(*by).dtypes), "length long"]
+
+
+def _map_tiles(
+    counts: DataFrame,
+    by: Sequence[str],
+    is_model: Column,
+    n: int,
+    function: Callable[["_Tile"], Columns],
+    schema: str,
+) -> DataFrame:
+    def apply(rows: pa.Table) -> Iterator[Columns]:
+        yield function(_Tile(rows, by, gram_columns(n)))
+
+    tiles, count = _tiled(materialize(counts), by, is_model)
     tasks = max(cores(counts.sparkSession), count // TILES_PER_TASK)
-    score = partial(_score_tile, by=by, gram=gram_columns(n))
-    return map_groups(tiles, ["down", "across"], score, schema, tasks).drop("down", "across")
+    return map_groups(tiles, ["down", "across"], apply, schema, tasks).drop("down", "across")
 
 
 def _tiled(counts: DataFrame, by: Sequence[str], is_model: Column) -> tuple[DataFrame, int]:
@@ -89,21 +133,48 @@ def _tiled(counts: DataFrame, by: Sequence[str], is_model: Column) -> tuple[Data
     return model_side.unionByName(other_side), down * across
 
 
-def _score_tile(tile: pa.Table, by: Sequence[str], gram: Sequence[str]) -> Iterator[Columns]:
-    is_model, occurrences = vector(tile["model"]), vector(tile["occurrences"])
-    sequence, kind = _numbered(tile, by), _numbered(tile, gram)
-    whole = occurrences * vector(tile[gram[-1]].is_valid())
-    models = _Profiles(np.flatnonzero(is_model), sequence, kind, whole)
-    others = _Profiles(np.flatnonzero(~is_model), sequence, kind, whole)
-    row, column = np.nonzero(models.sequences[:, None] != others.sequences)
-
-    def described(side: _Profiles, members: np.ndarray, prefix: str) -> Columns:
-        lengths = np.bincount(side.member, occurrences[side.rows])
-        names = {prefix + name: tile[name].take(side.first[members]) for name in by}
-        return names | {f"{prefix}length": lengths[members]}
-
-    scores = {"score": _dot_products(models, others)[row, column]}
-    yield described(models, row, "model_") | described(others, column, "") | scores
+class _Tile:
+    """The `products` of the counts of some `models` with those of some `others`."""
+
+    def __init__(self, rows: pa.Table, by: Sequence[str], gram: Sequence[str]):
+        self.rows, self.by = rows.sort_by([(name, "ascending") for name in by]), by
+        is_model, self.occurrences = vector(self.rows["model"]), vector(self.rows["occurrences"])
+        sequence, kind = _numbered(self.rows, by), _numbered(self.rows, gram)
+        whole = self.occurrences * vector(self.rows[gram[-1]].is_valid())
+        self.models = _Profiles(np.flatnonzero(is_model), sequence, kind, whole)
+        self.others = _Profiles(np.flatnonzero(~is_model), sequence, kind, whole)
+        self.distinct = self.models.sequences[:, None] != self.others.sequences
+        self.products = _dot_products(self.models, self.others)
+
+    def all_scores(self) -> Columns:
+        model, other, scores = self._pairs()
+        described = self._described(self.models, model, "model_")
+        return described | self._described(self.others, other) | {"score": scores}
+
+    def histogram(self, bins: int) -> Columns:
+        _, other, scores = self._pairs()
+        is_model = vector(self.rows["is_model"])[self.others.first[other]]
+        pairs = np.bincount(is_model * bins + np.searchsorted(np.arange(1, bins) / bins, scores))
+        filled = np.flatnonzero(pairs)
+        return {"is_model": filled >= bins, "bin": filled % bins, "pairs": pairs[filled]}
+
+    def best_matches(self) -> Columns:
+        lengths = np.sqrt(np.outer(self.models.squares, self.others.squares))
+        # A first row of zeros stands for no model.
+        cosines = np.pad(self.distinct * self.products / lengths, ((1, 0), (0, 0)))
+        best = cosines.argmax(axis=0)
+        described = self._described(self.models, pa.array(best - 1, mask=best == 0), "model_")
+        everyone = self._described(self.others, np.arange(len(best)))
+        return described | everyone | {"similarity": np.minimum(cosines.max(axis=0), 1)}
+
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        scores = self.products / np.outer(self.models.totals, self.others.totals)
+        return *np.nonzero(self.distinct), scores[self.distinct]
+
+    def _described(self, side: "_Profiles", members, prefix: str = "") -> Columns:
+        lengths = pa.array(np.bincount(side.member, self.occurrences[side.rows]))
+        names = {prefix + name: self.rows[name].take(side.first).take(members) for name in self.by}
+        return names | {f"{prefix}length": lengths.take(members)}
 
 
 def _numbered(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -128,6 +199,7 @@ class _Profiles:
         )
         self.first = rows[first]
         self.totals = np.maximum(np.bincount(self.member, self.count), 1)
+        self.squares = np.maximum(np.bincount(self.member, self.count.astype(float) ** 2), 1)
 
     def dense(self, kinds: np.ndarray) -> np.ndarray:
         """The counts of the given sorted kinds."""
@@ -138,10 +210,10 @@ class _Profiles:
 
 
 def _dot_products(models: _Profiles, others: _Profiles) -> np.ndarray:
-    """Counts are multiplied before they are divided, so a pair scores alike both ways."""
+    """The products of whole counts, which are exact, so that a pair scores alike both ways."""
     shared = np.intersect1d(models.kind, others.kind)
     products = np.zeros((len(models.sequences), len(others.sequences)))
     for start in range(0, len(shared), GRAMS_PER_PRODUCT):
         kinds = shared[start : start + GRAMS_PER_PRODUCT]
         products += models.dense(kinds) @ others.dense(kinds).T
-    return products / np.outer(models.totals, others.totals)
+    return products

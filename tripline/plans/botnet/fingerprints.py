@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from tripline.functions.labels import INFECTED, threshold_flag
 from tripline.operators.metrics import confusion_counts, with_rates
-from tripline.operators.ordering import Ordered, top_k
-from tripline.operators.quantiles import Distribution
-from tripline.operators.sequences import count_grams, gram_profiles, match_profiles
+from tripline.operators.ordering import Ordered
+from tripline.operators.sequences import (
+    best_matches,
+    count_grams,
+    gram_profiles,
+    match_profiles,
+    score_histogram,
+)
 from tripline.plans.botnet.inputs import HOST, read_flows, state_symbols
 from tripline.plans.botnet.symbols import cluster_symbols, percentile_symbols, save_symbol_counts
 from tripline.runtime import concurrently, materialize
@@ -89,19 +94,44 @@ def flow_code_pair_scores(
     return matches.drop("model_flows", "host_flows")
 
 
+def _cluster_grams(flows: DataFrame, n: int) -> DataFrame:
+    return count_grams(cluster_symbols(flows), ["flow_id"], HOST, n)
+
+
 def fingerprint_score_histograms(
-    spark: SparkSession, data_dir: str, scenarios: Sequence[int] | None = None, n: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    scenarios: Sequence[int] | None = None,
+    n: int = 2,
+    width: float = 0.01,
 ) -> DataFrame:
-    """Bin the fingerprint scores of infected and of normal hosts, to help choose a threshold."""
-    scores = _pair_scores(cluster_symbols(read_flows(spark, data_dir, scenarios)), n)
-    bins = Distribution(scores, "score", ["infected"]).histogram()
-    return bins.withColumnRenamed("rows", "pairs")
+    """Bin the fingerprint scores of infected and of normal hosts, to help choose a threshold.
+
+    Both share one grid from 0 to 1. A bin includes its upper edge, so the pairs that match at a
+    threshold are those of the bins from that edge on. Empty bins are left out.
+    """
+    grams, bins = _cluster_grams(read_flows(spark, data_dir, scenarios), n), round(1 / width)
+    return score_histogram(grams, HOST, F.col("infected") == INFECTED, bins, n).select(
+        F.col("is_model").cast("int").alias("infected"),
+        "bin",
+        (F.col("bin") / bins).alias("lower_edge"),
+        ((F.col("bin") + 1) / bins).alias("upper_edge"),
+        "pairs",
+    )
 
 
 def fingerprint_best_matches(
     spark: SparkSession, data_dir: str, scenarios: Sequence[int] | None = None, n: int = 2
 ) -> DataFrame:
-    """Name, for every host, the other infected host whose fingerprint it matches best."""
-    scores = _pair_scores(cluster_symbols(read_flows(spark, data_dir, scenarios)), n)
-    best = top_k(scores, 1, [F.desc("score"), "model_host"], ["infected", "host"])
-    return best.select("host", "infected", "host_flows", "model_host", "score")
+    """Name, for every host, the other infected host whose fingerprint is most like its own.
+
+    `score` is the cosine of their profiles. A host that shares no n-gram with any gets null and 0.
+    """
+    grams = _cluster_grams(read_flows(spark, data_dir, scenarios), n)
+    return best_matches(grams, HOST, F.col("infected") == INFECTED, n).selectExpr(
+        "srcaddr AS host",
+        "infected",
+        "length AS host_flows",
+        "model_srcaddr AS model_host",
+        "similarity AS score",
+    )
