@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.brute_force import arma_path, block_means
 from tests.helpers import assert_same_rows, frame
 from tripline.models.arma import describe_series, fit_arma, with_forecast
-from tripline.models.subspace import fit_subspaces, with_residuals
+from tripline.models.subspace import fit_subspaces, residual_models, with_residuals
 from tripline.operators import series
 from tripline.plans import sensors
 from tripline.plans.sensors.residuals import training_blocks
@@ -131,7 +131,8 @@ def test_threshold_sweep(spark, odd_dir, plants):
 def test_centred_training_residuals_hold_the_unexplained_variance(spark, odd_dir, plants):
     blocks = training_blocks(SensorSets.read(spark, odd_dir)).where("plant_id = 1")
     models = fit_subspaces(blocks, "signals", ["plant_id"])
-    scored = with_residuals(blocks, "signals", models, ["plant_id"], centred=True)
+    needed = residual_models(models, ["plant_id"])
+    scored = with_residuals(blocks, "signals", needed, ["plant_id"], centred=True)
     steady = frame(scored.where("NOT warm_up"), "block").residual
     unexplained = plants[1].variances[plants[1].components :].sum()
     assert steady.sum() / (len(steady) - 1) == pytest.approx(unexplained)
@@ -208,6 +209,26 @@ def test_a_long_series_gives_back_its_coefficients(spark, monkeypatch):
     assert np.allclose(found.forecast[:40], forecast)
 
 
+def test_errors_that_fade_slowly_are_scored_exactly(spark, monkeypatch):
+    monkeypatch.setattr("tripline.operators.series.CHUNK_STEPS", 700)
+    shocks = np.random.default_rng(0).normal(size=3_000)
+    values = shocks - 0.98 * np.append(0, shocks[:-1])
+    table = pa.table({"name": ["a"] * 3_000, "block": range(3_000), "value": values})
+    rows = spark.createDataFrame(table)
+    described = describe_series(rows, ["name"])
+    assert fit_arma(rows, described, ["name"]).first().sigma2 < 1.05 * shocks.var()
+
+    def true_model_only(blocks, products, orders):
+        coefficients = np.zeros((len(orders), 2, 5))
+        coefficients[orders.index((0, 1)), 1, 0] = -0.98
+        return coefficients
+
+    monkeypatch.setattr("tripline.models.arma._estimates", true_model_only)
+    model = fit_arma(rows, described, ["name"]).first()
+    errors, _ = arma_path(values, model.mean, [], [-0.98], 0)
+    assert model.ma == [-0.98] and model.sigma2 == pytest.approx(np.mean(errors**2), rel=1e-9)
+
+
 def test_signals_vote_and_exported_blocks_give_the_same_alarms(spark, odd_dir, plants, tmp_path):
     alarms = sensors.arma_detector(spark, odd_dir)
     found = frame(alarms, "signal", "block")

@@ -1,12 +1,14 @@
 """ARMA models for many series, fitted from summaries whose size does not depend on their length.
 
-Spark reduces each series to its lagged products and its last values. These give the estimates of
-Hannan and Rissanen (1982), the exact sum of squared errors, and the state to forecast from.
+A first pass reduces each series to its lagged products, which give the estimates of Hannan and
+Rissanen (1982) for every order. A second pass finds each candidate's exact errors: within a chunk
+they are linear in the last errors before it, so chunks are summarised apart and then chained.
 
 A series is rows of (`by` columns, `block`, `value`), with blocks counting from 0.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import product
@@ -16,21 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.batches import (
+    Batch,
     Columns,
     apply_models,
     columns_of,
     map_batches,
+    map_groups,
     reduce_groups,
     vector,
 )
 from tripline.operators.lookups import Lookup, lookup_join
 from tripline.operators.moments import CONSTANT
 from tripline.operators.series import overlapping_chunks
+from tripline.runtime import cores, materialize
 
 MAX_ORDER = 5
 
-# Lags kept per series. A model whose errors depend on values further back is not considered.
-MEMORY = 512
+# The lags that the estimates need, for a series of up to 10 ** 19 blocks.
+LAGS = 190 + MAX_ORDER + 1
 
 _MODEL_SCHEMA = """
     ar array<double>, ma array<double>, sigma2 double, aic double, aicc double, ahead array<double>
@@ -49,40 +54,43 @@ def describe_series(series: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _from_lagged_products(
-    series: DataFrame,
-    described: DataFrame,
-    by: Sequence[str],
-    lags: int,
-    finish: Callable[[int, np.ndarray, np.ndarray], Iterable[Columns]],
-    schema: str,
-) -> DataFrame:
-    """`finish(blocks, products at lags 0 .. lags - 1, the last lags values)` for each series.
+def _chunks(series: DataFrame, described: DataFrame, by: Sequence[str], lags: int) -> DataFrame:
+    """Each chunk's `values` about the mean, of which the first `borrowed` precede the chunk.
 
-    Values are taken about the mean; missing ones, and those before the start, count as 0.
+    Missing values, and those before the start, count as 0.
     """
     keys = [*by, "blocks", "mean"]
     centred = lookup_join(series, described.select(keys), by).withColumn(
         "value", F.coalesce(F.col("value") - F.col("mean"), F.lit(0.0))
     )
-    steps = F.sort_array(F.collect_list(F.struct("block", "value", "own")))
+    values = F.sort_array(F.collect_list(F.struct("block", "value")))["value"]
     chunks = overlapping_chunks(centred, "block", lags - 1, 0).groupBy(*keys, "chunk")
+    gathered = chunks.agg(values.alias("values"), F.count_if(~F.col("own")).alias("borrowed"))
+    return gathered.where(F.col("borrowed") < F.size("values"))
+
+
+def _from_lagged_products(
+    chunks: DataFrame,
+    by: Sequence[str],
+    lags: int,
+    finish: Callable[[int, np.ndarray], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """`finish(blocks, products at lags 0 .. lags - 1)` for each series."""
 
     def summarise(batch):
-        blocks, summary = batch["blocks"][0].as_py(), np.zeros((2, lags))
-        for chunk in batch["steps"]:
-            block, value, own = map(vector, chunk.values.flatten())
-            summary[0] += np.correlate(np.pad(value * own, (0, lags - 1)), value)
-            last = own & (block >= blocks - lags)
-            summary[1, block[last] - blocks] = value[last]
-        return blocks, summary
+        products = np.zeros(lags)
+        for listed, borrowed in zip(batch["values"], batch["borrowed"].to_pylist()):
+            values = vector(listed.values)
+            products += np.correlate(np.pad(values[borrowed:], (borrowed, lags - 1)), values)
+        return batch["blocks"][0].as_py(), products
 
     return reduce_groups(
-        chunks.agg(steps.alias("steps")),
-        keys,
+        chunks,
+        [*by, "blocks", "mean"],
         summarise,
         lambda first, second: (first[0], first[1] + second[1]),
-        lambda merged: finish(merged[0], *merged[1]),
+        lambda merged: finish(*merged),
         schema,
         min_rows=1,
     )
@@ -102,7 +110,7 @@ def autoregressive_orders(
 ) -> DataFrame:
     """For each described series and `ar_order`: the Yule-Walker `sigma2`, `aic`, and the `best`."""
 
-    def finish(blocks, products, _):
+    def finish(blocks, products):
         orders = np.arange(1, min(max_order, blocks - 1) + 1)
         explained = [_yule_walker(products, order) @ products[1 : order + 1] for order in orders]
         sigma2 = (products[0] - np.array(explained)) / blocks
@@ -110,8 +118,8 @@ def autoregressive_orders(
         yield {"ar_order": orders, "sigma2": sigma2, "aic": aic, "best": orders == aic.argmin() + 1}
 
     schema = "ar_order int, sigma2 double, aic double, best boolean"
-    varying = described.where("varies")
-    return _from_lagged_products(series, varying, by, max_order + 1, finish, schema)
+    chunks = _chunks(series, described.where("varies"), by, max_order + 1)
+    return _from_lagged_products(chunks, by, max_order + 1, finish, schema)
 
 
 def _estimates(blocks: int, products: np.ndarray, orders: list[tuple[int, int]]) -> np.ndarray:
@@ -141,26 +149,40 @@ def _transition(ar: np.ndarray) -> np.ndarray:
     return matrices
 
 
-def _errors(
-    ar: np.ndarray, ma: np.ndarray, products: np.ndarray, last: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per model, the sum of squared errors (NaN if it is unusable) and the latest errors.
+def _candidates(blocks: int, products: np.ndarray) -> Iterator[Columns]:
+    """The orders and coefficients of a series' stationary and invertible models, the mean first."""
+    every_order = product(range(MAX_ORDER + 1), repeat=2)
+    orders = [(p, q) for p, q in every_order if p + q + 2 < blocks - 1] or [(0, 0)]
+    ar, ma = _estimates(blocks, products, orders).transpose(1, 0, 2)
+    stable = np.abs(np.linalg.eigvals(_transition(np.stack([ar, -ma])))).max(axis=(0, 2)) < 1 - 1e-9
+    yield {"candidates": pickle.dumps((np.array(orders)[stable], ar[stable], ma[stable]))}
+
 
-    The errors are a filter of the series. The lagged products give the energy of the whole
-    filtered series, and the last values give the part of it that lies beyond the end.
+def _chunk_errors(values: np.ndarray, borrowed: int, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Two matrices for a state of the errors before a chunk, newest first, followed by a 1.
+
+    The first is the quadratic form of the chunk's squared errors; the second gives the next state.
     """
-    size = 2 * MEMORY
-    with np.errstate(all="ignore"):
-        one = np.ones((len(ar), 1))
-        gain = np.fft.rfft(np.hstack([one, -ar]), size) / np.fft.rfft(np.hstack([one, ma]), size)
-        forgets = np.abs(np.fft.irfft(gain)[:, MEMORY - MAX_ORDER :]).max(axis=1) < 1e-12
-        overlap = np.fft.irfft(np.abs(gain) ** 2)[:, :MEMORY]
-        filtered = np.fft.irfft(gain * np.fft.rfft(last, size))
-        energy = 2 * overlap @ products - overlap[:, 0] * products[0]
-        squares = energy - (filtered[:, MEMORY:] ** 2).sum(axis=1)
-    stationary = np.abs(np.linalg.eigvals(_transition(ar))).max(axis=1) < 1 - 1e-9
-    usable = forgets & stationary & (squares > CONSTANT * products[0])
-    return np.where(usable, squares, np.nan), filtered[:, MEMORY - MAX_ORDER : MEMORY]
+    shocks = np.convolve(values, np.append(1, -ar))[borrowed : len(values)]
+    echoes, power = np.eye(1, MAX_ORDER), _transition(-ma)
+    while len(echoes) <= len(shocks):
+        echoes, power = np.vstack([echoes, echoes @ power]), power @ power
+    size = 2 * len(echoes)
+    own = np.fft.irfft(np.fft.rfft(shocks, size) * np.fft.rfft(echoes[:, 0], size))[: len(shocks)]
+    errors = np.column_stack([echoes[1 : len(shocks) + 1], own])
+    identity = np.eye(MAX_ORDER + 1)
+    latest = np.vstack([errors[: -MAX_ORDER - 1 : -1], identity])[:MAX_ORDER]
+    return np.stack([errors.T @ errors, np.vstack([latest, identity[-1]])])
+
+
+def _summarise_chunks(batch: Batch) -> Iterator[Columns]:
+    def summary(listed, borrowed, packed):
+        values, (orders, ar, ma) = vector(listed.values), pickle.loads(packed.as_buffer())
+        errors = np.array([_chunk_errors(values, borrowed.as_py(), *own) for own in zip(ar, ma)])
+        return pickle.dumps((orders, ar, ma, np.pad(values, (MAX_ORDER, 0))[-MAX_ORDER:], errors))
+
+    summaries = list(map(summary, batch["values"], batch["borrowed"], batch["candidates"]))
+    yield columns_of(batch) | {"summary": summaries}
 
 
 def fit_arma(
@@ -174,18 +196,23 @@ def fit_arma(
     """
     if criterion not in ("aic", "aicc"):
         raise ValueError(f"the criterion is 'aic' or 'aicc', not {criterion!r}")
-    known = described.where(F.col("mean").isNotNull())
-    choose = partial(_best_model, criterion=criterion)
-    return _from_lagged_products(series, known, by, MEMORY, choose, _MODEL_SCHEMA)
-
-
-def _best_model(
-    blocks: int, products: np.ndarray, last: np.ndarray, criterion: str
-) -> Iterator[Columns]:
-    every_order = product(range(MAX_ORDER + 1), repeat=2)
-    orders = [(p, q) for p, q in every_order if p + q + 2 < blocks - 1] or [(0, 0)]
-    ar, ma = _estimates(blocks, products, orders).transpose(1, 0, 2)
-    squares, errors = _errors(ar, ma, products, last)
+    chunks = materialize(_chunks(series, described.where(F.col("mean").isNotNull()), by, LAGS))
+    candidates = _from_lagged_products(chunks, by, LAGS, _candidates, "candidates binary")
+    keys, tasks = [*by, "blocks", "mean"], cores(series.sparkSession)
+    # A series has one row for tens of thousands of blocks by now, so no key is heavy.
+    paired = chunks.join(candidates, keys).repartition(tasks, *by, "chunk")
+    schema = f"{chunks.select(*keys, 'chunk').schema.toDDL()}, summary binary"
+    summaries = map_batches(paired, _summarise_chunks, schema)
+    return map_groups(summaries, keys, partial(_best_model, criterion), _MODEL_SCHEMA, tasks)
+
+
+def _best_model(criterion: str, chunks: Batch) -> Iterator[Columns]:
+    blocks, squares, state = chunks["blocks"][0].as_py(), 0, np.eye(MAX_ORDER + 1)[:, -1:]
+    for packed in chunks.sort_by("chunk")["summary"]:
+        orders, ar, ma, last, errors = pickle.loads(packed.as_buffer())
+        squares += (state * (errors[:, 0] @ state)).sum(axis=(1, 2))
+        state = errors[:, 1] @ state
+    squares = np.where(squares > CONSTANT * squares[0], squares, np.nan)
     parameters = np.sum(orders, axis=1) + 2
     misfit = blocks * np.log(squares / blocks)
     spare = np.where(parameters < blocks - 1, blocks - parameters - 1, np.nan)
@@ -196,7 +223,7 @@ def _best_model(
         "ar": [ar[best, :p]],
         "ma": [ma[best, :q]],
         "sigma2": np.nan_to_num(squares[[best]]) / blocks,
-        "ahead": [_first_forecasts(ar[best], ma[best], last[-MAX_ORDER:], errors[best])],
+        "ahead": [_first_forecasts(ar[best], ma[best], last, state[best, -2::-1, 0])],
     }
 
 
