@@ -6,8 +6,9 @@ import pytest
 
 from tests import made_up
 from tests.helpers import frame, query
+from tripline.operators.lookups import Lookup
 from tripline.plans import honeypot
-from tripline.sketches.bloom import BloomShape
+from tripline.sketches.bloom import BloomShape, build_filters, probe
 from tripline.sketches.count_min import SketchShape
 from tripline.sketches.frequent import frequent_keys
 
@@ -67,6 +68,16 @@ def test_bloom_errors_follow_theory(spark, odd_dir):
     assert ((found.false_positives - expected).abs() <= 2 + 4 * expected**0.5).all()
 
 
+def test_a_probe_shuffles_one_row_per_key(spark, as_if_large):
+    keys = spark.range(60_000).selectExpr("string(id) AS key", "id < 30000 AS added")
+    shapes = [BloomShape.for_rate(30_000, 0.01)]
+    filters = Lookup.of(build_filters(keys.where("added"), shapes))
+    answers = probe(keys, filters, shapes)
+    assert "explode(sequence(1" not in answers._jdf.queryExecution().optimizedPlan().toString()
+    accepted = dict(answers.where("probably_seen").groupBy("added").count().collect())
+    assert filters.table.count() == 3 and accepted[True] == 30_000 and 230 < accepted[False] < 370
+
+
 def test_count_min_never_underestimates(spark, odd_dir, both_paths, tmp_path):
     found = frame(honeypot.count_min_estimates(spark, odd_dir, str(tmp_path), 0.02), "address")
     assert dict(zip(found.address, found.true_count)) == COUNTS

@@ -1,6 +1,7 @@
-"""Bloom filters (Bloom, 1970) as tables of 64-bit words, so that none needs to fit one machine.
+"""Bloom filters (Bloom, 1970) in shards, so that none needs to fit one machine.
 
-Filters of several shapes share a table of (`bits`, `hashes`, `word`, `set_bits`).
+All bits of a key lie in the one shard that its hash names, so a probe needs a single row of the
+filter. Shards are large enough that their uneven loads raise the error rate by only a few percent.
 """
 
 import math
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from tripline.functions.vectors import constant_array
 from tripline.operators.lookups import Lookup
 
-WORD = ["bits", "hashes", "word"]
-FILTER_SCHEMA = "bits long, hashes int, word long, set_bits long"
+SHARD_BITS = 2**17
+
+SHARD = ["bits", "hashes", "shard"]
+WORD = [*SHARD, "word"]
+FILTER_SCHEMA = "bits long, hashes int, shard long, words array<long>"
 
 
 class BloomShape(NamedTuple):
@@ -38,28 +42,50 @@ class BloomShape(NamedTuple):
         return (1 - (1 - 1 / self.bits) ** (self.hashes * keys)) ** self.hashes
 
 
-def _places(keys: DataFrame, shapes: Sequence[BloomShape]) -> DataFrame:
-    """For each row, shape and hash: the `word` and the `bit` in it that stand for `key`."""
+def _in_shards(keys: DataFrame, shapes: Sequence[BloomShape]) -> DataFrame:
+    """Each row once per shape, with the `shard` of its `key` and that shard's share of the bits."""
     listed = constant_array([shape._asdict() for shape in shapes], "struct<bits:long,hashes:int>")
+    shards = f"((bits - 1) div {SHARD_BITS} + 1)"
     return (
         keys.select("*", F.inline(listed))
+        .withColumn("key_hash", F.xxhash64("bits", "key"))
+        .withColumn("shard", F.expr(f"pmod(key_hash, {shards})"))
+        .withColumn("shard_bits", F.expr(f"(bits + shard) div {shards}"))
+    )
+
+
+def _place(number: int | str) -> str:
+    return f"int(pmod(xxhash64(key_hash, {number}), shard_bits))"
+
+
+def set_words(keys: DataFrame, shapes: Sequence[BloomShape]) -> DataFrame:
+    """The non-zero 64-bit words of the filters that hold `key`. The input may be a stream."""
+    return (
+        _in_shards(keys, shapes)
         .withColumn("hash", F.explode(F.sequence(F.lit(1), "hashes")))
-        .withColumn("place", F.pmod(F.xxhash64("bits", "hash", "key"), "bits"))
-        .withColumn("word", F.expr("place div 64"))
-        .withColumn("bit", F.expr("shiftleft(1L, int(place % 64))"))
+        .withColumn("place", F.expr(_place("hash")))
+        .groupBy(*SHARD, F.shiftright("place", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, place & 63))").alias("set_bits"))
     )
 
 
+def as_filters(words: DataFrame) -> DataFrame:
+    """`set_words` as a row per shard, whose `words` end with the last that is not zero."""
+    with_zeros = """flatten(transform(listed, (own, at) -> array_append(
+        array_repeat(0L, own.word - coalesce(get(listed, at - 1).word, -1) - 1), own.set_bits)))"""
+    listed = F.sort_array(F.collect_list(F.struct("word", "set_bits"))).alias("listed")
+    return words.groupBy(SHARD).agg(listed).select(*SHARD, F.expr(with_zeros).alias("words"))
+
+
 def build_filters(keys: DataFrame, shapes: Sequence[BloomShape]) -> DataFrame:
-    """The non-zero words of the filters that hold `key`. The input may be a stream."""
-    return _places(keys, shapes).groupBy(*WORD).agg(F.bit_or("bit").alias("set_bits"))
+    """The shards of the filters that hold `key`."""
+    return as_filters(set_words(keys, shapes))
 
 
 def probe(keys: DataFrame, filters: Lookup, shapes: Sequence[BloomShape]) -> DataFrame:
-    """Each distinct row once per shape, with `probably_seen`, which no added `key` lacks."""
-    is_set = F.coalesce("set_bits", F.lit(0)).bitwiseAND(F.col("bit")) != 0
-    return (
-        filters.attach(_places(keys, shapes), WORD, "left")
-        .groupBy(*keys.columns, "bits", "hashes")
-        .agg(F.bool_and(is_set).alias("probably_seen"))
-    )
+    """Each row once per shape, with `probably_seen`, which no added `key` lacks."""
+    is_set = "(hashes < {0} OR getbit(get(words, shiftright({1}, 6)), {1} & 63) <=> 1Y)"
+    numbers = range(1, max((shape.hashes for shape in shapes), default=1) + 1)
+    all_set = F.expr(" AND ".join(is_set.format(number, _place(number)) for number in numbers))
+    found = filters.attach(_in_shards(keys, shapes), SHARD, "left")
+    return found.select(*keys.columns, "bits", "hashes", all_set.alias("probably_seen"))

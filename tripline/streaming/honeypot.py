@@ -5,11 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.operators.lookups import Lookup, lookup_join
+from tripline.operators.lookups import Lookup
 from tripline.plans.honeypot.addresses import as_addresses, read_addresses
 from tripline.plans.honeypot.summaries import FALSE_POSITIVE_RATE, SKETCH_ERROR
 from tripline.runtime import small_table
-from tripline.sketches.bloom import FILTER_SCHEMA, WORD, BloomShape, build_filters, probe
+from tripline.sketches.bloom import FILTER_SCHEMA, WORD, BloomShape, as_filters, probe, set_words
 from tripline.sketches.count_min import SKETCH_SCHEMA, SketchShape, build_sketches, estimates
 from tripline.sketches.frequent import SUMMARY_SCHEMA, merge_summaries, partition_summaries
 from tripline.sources.schemas import SESSION_FIELDS, ddl
@@ -80,8 +80,8 @@ def _frozen_filter(run: StreamRun, rate: float) -> tuple[Lookup, BloomShape]:
     shape = BloomShape(*store.load("filter_shape", shape_schema).first())
     if not store.has("filter"):
         addresses = as_addresses(run.source("source_ip_lines"))
-        words = run.keep_current(build_filters(addresses, [shape]), WORD, "filter_words")
-        store.save("filter", words)
+        words = run.keep_current(set_words(addresses, [shape]), WORD, "filter_words")
+        store.save("filter", as_filters(words))
     return Lookup.of(store.load("filter", FILTER_SCHEMA)), shape
 
 
@@ -98,13 +98,11 @@ def stream_bloom(
     Writes the frozen `filter` and `flagged_sessions`, and returns a row per session address.
     """
     run = StreamRun(Store(spark, output_dir), data_dir, files_per_batch, poll_seconds)
-    words, shape = _frozen_filter(replace(run, poll_seconds=None), rate)
+    shards, shape = _frozen_filter(replace(run, poll_seconds=None), rate)
     flagged = BatchTable(run.store, "flagged_sessions", FLAGGED_SCHEMA)
 
     def flag(sessions: DataFrame, batch: int) -> None:
-        answers = probe(sessions.select("key").distinct(), words, [shape])
-        rows = lookup_join(sessions, answers.select("key", "probably_seen"), ["key"])
-        flagged.append(rows.drop("key"), batch)
+        flagged.append(probe(sessions, shards, [shape]).drop("key", "bits", "hashes"), batch)
 
     stream = _keyed(run.source(SESSIONS))
     run.process(stream.writeStream.foreachBatch(flag), "flagged_sessions")
