@@ -1,5 +1,7 @@
 """What jobs read from files and leave in their output folders, also when they run again."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
@@ -9,6 +11,7 @@ from tripline.cli import main
 from tripline.plans import botnet, fraud, honeypot, sensors
 from tripline.plans.botnet.classification import scenario_scores
 from tripline.plans.honeypot.addresses import read_addresses
+from tripline.sources import exports
 from tripline.sources.schemas import SIGNALS
 from tripline.sources.store import Store
 
@@ -43,15 +46,60 @@ def test_files_load_like_their_table_of_lines(spark, odd_dir, tmp_path, job, fil
 def test_reloading_a_scenario_replaces_only_that_scenario(spark, tmp_path):
     files, output = made_up.capture_files(), tmp_path / "output"
     botnet.netflow_load(spark, write_files(tmp_path / "raw", files), str(output), text_files=True)
-    untouched = parts(output / "flows" / "scenario=12")
+    untouched = parts(output / "netflows.parquet" / "scenario=12")
     files["1/capture_0.binetflow"] = files["12/capture_0.binetflow"]
     raw = write_files(tmp_path / "raw", files)
     flows = botnet.netflow_load(spark, raw, str(output), [1], text_files=True)
     assert sorted(row.scenario for row in flows.collect()) == [1, 12]
-    assert parts(output / "flows" / "scenario=12") == untouched
+    assert parts(output / "netflows.parquet" / "scenario=12") == untouched
     assert spark.read.parquet(str(output / "rejected_lines")).count() == 0
 
 
+def csv_lines(rows, layout, time_format) -> list[str]:
+    def written(value):
+        if isinstance(value, datetime):
+            return value.strftime(time_format)
+        text = "" if value is None else str(value)
+        return text.upper() if isinstance(value, bool) else text
+
+    return [",".join(written(row[name]) for name in layout.fields) for row in rows]
+
+
+def test_payment_exports_feed_the_fraud_jobs(spark, tmp_path):
+    rows = [row for row in made_up.transactions() if row["issuercountrycode"] != ""]
+    lines = csv_lines(rows, exports.TRANSACTION_CSV, "%Y-%m-%d %H:%M:%S")
+    raw = write_files(tmp_path / "raw", {"a.csv": ["header", *lines]})
+    loaded = str(tmp_path / "loaded")
+    fraud.transactions_load(spark, raw, loaded, text_files=True)
+    typed = made_up.write_tables(tmp_path / "typed", {"card_transactions": rows})
+    assert_same_rows(fraud.fraud_profile(spark, loaded), fraud.fraud_profile(spark, typed))
+
+
+def test_recordings_feed_the_plant_jobs(spark, odd_dir, tmp_path):
+    rows, files = [row for row in made_up.readings() if row["plant_id"] == 5], {}
+    for recording in ("attack", "normal"):
+        own = [row for row in rows if row["recording"] == recording]
+        lines = csv_lines(own, exports.SENSOR_CSV, "%d/%m/%Y %I:%M:%S %p")
+        files[f"site_5/{recording}.csv"] = [",", exports.SENSOR_HEADER, *lines]
+    files["site_6/normal.csv"] = [",", "only,a,strange,header"]
+    loaded = str(tmp_path / "loaded")
+    sensors.sensor_load(spark, write_files(tmp_path / "raw", files), loaded, text_files=True)
+    alarms = (sensors.pca_detector(spark, folder) for folder in (loaded, odd_dir))
+    found, expected = (table.drop("reading_id") for table in alarms)
+    assert found.count() == 50
+    assert_same_rows(found, expected.where("plant_id = 5"))
+    assert Store(spark, loaded).load("rejected_lines").first().line == "only,a,strange,header"
+
+
+def test_captures_feed_the_botnet_jobs(spark, odd_dir, tmp_path):
+    files, loaded = {}, str(tmp_path / "loaded")
+    for row in made_up.flows():
+        lines = files.setdefault(f"{row['scenario']}/capture.binetflow", ["header"])
+        lines += csv_lines([row], exports.FLOW_CSV, "%Y/%m/%d %H:%M:%S.%f")
+    botnet.netflow_load(spark, write_files(tmp_path / "raw", files), loaded, text_files=True)
+    assert_same_rows(*(botnet.botnet_classifier(spark, at) for at in (loaded, odd_dir)))
+
+
 def test_feature_text_reads_back_exactly_after_a_rerun(spark, odd_dir, tmp_path):
     write_files(tmp_path, {"features/part-of-an-earlier-run.txt": ["1 2 3"]})
     rows = fraud.fraud_feature_export(spark, odd_dir, str(tmp_path)).collect()

@@ -12,6 +12,8 @@ from tripline.sources.schemas import FLOW_FIELDS
 from tripline.sources.store import MAX_PARTITIONS, Store
 from tripline.sources.tables import read_lines
 
+LINES_PER_SCENARIO = 2**44
+
 
 def scenarios_in(df: DataFrame) -> list[int]:
     """The scenarios that occur, each of which is a folder in the stored tables."""
@@ -28,8 +30,9 @@ def netflow_load(
 ) -> DataFrame:
     """Validate the flow captures, classify their labels and store them as one typed table.
 
-    Writes `flows` and `rejected_lines`, replacing only the scenarios that are loaded, and
-    returns all stored flows. With `text_files`, `data_dir` holds the scenario folders.
+    Writes `netflows.parquet`, which makes `output_dir` a data folder for the botnet jobs, and
+    `rejected_lines`. It replaces only the scenarios that are loaded, and returns all stored flows.
+    With `text_files`, `data_dir` holds the scenario folders.
     """
     lines = read_lines(spark, data_dir, "netflow_csv_lines", text_files)
     if scenarios is not None:
@@ -39,9 +42,11 @@ def netflow_load(
     flows = accepted(parsed).select(
         "line_id", "scenario", *FLOW_FIELDS, flow_class(F.col("label")).alias("flow_class")
     )
+    # Scenarios that are loaded at different times may have the same line ids.
+    flows = flows.withColumn("flow_id", F.col("scenario") * LINES_PER_SCENARIO + F.col("line_id"))
     failed = rejected(parsed, "scenario")
     stored, _ = concurrently(
-        lambda: store.save_partitions("flows", flows, ["scenario"], loaded),
+        lambda: store.save_partitions("netflows.parquet", flows, ["scenario"], loaded),
         lambda: store.save_partitions("rejected_lines", failed, ["scenario"], loaded),
     )
-    return stored
+    return stored.drop("flow_id")

@@ -17,8 +17,9 @@ def transactions_load(
 ) -> DataFrame:
     """Validate the payment CSV exports and store them typed, with calendar features.
 
-    Payments without an issuer number are dropped. Writes `transactions` and `rejected_lines`.
-    With `text_files`, `data_dir` holds the CSV files themselves.
+    Payments without an issuer number are dropped. Writes `card_transactions.parquet`, which makes
+    `output_dir` a data folder for the fraud jobs, and `rejected_lines`. With `text_files`,
+    `data_dir` holds the CSV files themselves.
     """
     parsed = parse_transactions(read_lines(spark, data_dir, "transaction_csv_lines", text_files))
     calendar = calendar_parts("creationdate")
@@ -34,11 +35,10 @@ def transactions_load(
             calendar["day"].alias("creationdate_dayofmonth"),
             calendar["month"].alias("creationdate_month"),
         )
-        .withColumnRenamed("bin", "card_issuer_identifier")
     )
     store = Store(spark, output_dir)
     stored, _ = concurrently(
-        lambda: store.save("transactions", table),
+        lambda: store.save("card_transactions.parquet", table),
         lambda: store.save("rejected_lines", rejected(parsed)),
     )
-    return stored
+    return stored.withColumnRenamed("bin", "card_issuer_identifier")

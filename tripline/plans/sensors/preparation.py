@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.labels import flag
@@ -33,20 +33,36 @@ from tripline.sources.store import Store
 from tripline.sources.tables import read_lines
 
 
+def _reading_keys() -> list[Column]:
+    """`reading_id`, `plant_id` and `recording` of a line of the file `PLANT/RECORDING.csv`."""
+    folder = F.regexp_extract("file_path", r"([^/]*)/[^/]*\z", 1)
+    number = F.regexp_extract(folder, r"([0-9]+)\z", 1).try_cast("long")
+    recording = F.regexp_extract("file_path", r"([^/.]*)[^/]*\z", 1)
+    return [
+        (flag(recording != "normal") * 2**62 + F.col("line_id")).alias("reading_id"),
+        F.coalesce(number, F.xxhash64(folder)).alias("plant_id"),
+        recording.alias("recording"),
+    ]
+
+
 def sensor_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text_files: bool = False
 ) -> DataFrame:
     """Validate the plants' CSV recordings and store them as one typed, labelled table.
 
-    Writes `readings`, with a lower-case column per signal, and `rejected_lines`, which includes
-    all lines of files with other columns. With `text_files`, `data_dir` holds the CSV files.
+    Writes `sensor_readings.parquet`, which makes `output_dir` a data folder for the plant jobs, and
+    `rejected_lines`, which includes all lines of files with other columns. A plant is the number
+    that ends its folder's name, or else a hash of that name. Its `normal` recording comes first.
+    With `text_files`, `data_dir` holds the CSV files.
     """
     parsed = parse_recordings(read_lines(spark, data_dir, "sensor_csv_lines", text_files))
     store, leading = Store(spark, output_dir), ["line_id", "file_path", "position", "ts"]
     attack = flag(F.col("normal_attack").isin(ATTACK_LABELS)).alias("attack")
-    table = with_position(accepted(parsed), ["line_id"], ["file_path"])
+    table = with_position(accepted(parsed), ["line_id"], ["file_path"]).select(
+        *_reading_keys(), *leading, *SIGNALS, "normal_attack", attack
+    )
     stored, _ = concurrently(
-        lambda: store.save("readings", table.select(*leading, *SIGNALS, attack)),
+        lambda: store.save("sensor_readings.parquet", table),
         lambda: store.save("rejected_lines", rejected(parsed)),
     )
     return stored.select(*leading, assemble(SIGNALS).alias("signals"), "attack")

@@ -74,14 +74,15 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
 def parse_recordings(lines: DataFrame) -> DataFrame:
     """Sensor recordings: a filler line, a header, then readings whose time is padded.
 
-    All lines of a file are rejected unless its header names the expected columns in order.
+    A header that does not name the expected columns in order is rejected, with all lines after it.
     """
     body = _after_first_line(lines)
     header = F.trim(F.regexp_replace(F.min_by("line", "line_id"), " *, *", ","))
     files = body.groupBy("file_path").agg(
         F.min("line_id").alias("header_id"), (header == SENSOR_HEADER).alias("known_header")
     )
-    readings = lookup_join(body, files, ["file_path"]).where("line_id > header_id")
+    judged = lookup_join(body, files, ["file_path"])
+    readings = judged.where("line_id > header_id OR NOT known_header")
     unpadded = F.regexp_replace("line", "^ *([^,]*?) *,", "$1,")
     problem = F.when(~F.col("known_header"), "unexpected columns in the header")
     return _parse(readings, SENSOR_CSV, unpadded, problem).drop("header_id", "known_header")
