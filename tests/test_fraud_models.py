@@ -5,12 +5,16 @@ import json
 import numpy as np
 import pytest
 
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.helpers import frame, query
 from tripline.models.boosting import GradientBoosting
+from tripline.models.folds import Folds
 from tripline.models.gaussian import LinearDiscriminant, NaiveBayes
+from tripline.models.validation import read_run_log
 from tripline.plans import fraud
 from tripline.plans.fraud.classification import cross_validate
+from tripline.plans.fraud.inputs import one_hot_matrix, read_transactions
+from tripline.plans.fraud.scoring import FraudModel
 from tripline.plans.fraud.sql import FRAUD_FEATURE_EXPORT
 
 
@@ -187,6 +191,43 @@ def test_main_job_reports_and_keeps_earlier_runs(spark, odd_dir, odd_payments, t
     assert spark.read.parquet(str(tmp_path / "roc_curve")).count() == found.probability.nunique()
 
 
+def test_runs_without_an_output_folder_share_one_log(spark, odd_dir):
+    for _ in range(2):
+        cross_validate(spark, odd_dir, NaiveBayes(smoothing=0.125))
+    assert read_run_log(spark).where("contains(parameters, '0.125')").count() == 2
+
+
+@pytest.mark.parametrize("classifier", [GradientBoosting(5), LinearDiscriminant(), NaiveBayes()])
+def test_a_stored_model_scores_like_a_fresh_one(spark, odd_dir, tmp_path, classifier):
+    payments = read_transactions(spark, odd_dir)
+    FraudModel.fit(payments, classifier, project=False).save(spark, str(tmp_path))
+    stored = frame(FraudModel.load(spark, str(tmp_path)).transform(payments).distinct(), "txid")
+    rows = one_hot_matrix(payments)
+    fresh = frame(classifier.predict(Folds.holdout(rows, rows)), "id")
+    assert np.allclose(stored.set_index("txid").probability[fresh.id], fresh.probability)
+
+
+def test_later_payments_are_scored_without_outcomes(spark, tmp_path):
+    rows, output = made_up.transactions(), str(tmp_path / "output")
+    later = [row | {"simple_journal": None, "currencycode": "XNEW"} for row in rows[400:600]]
+    for name, payments in {"earlier": rows[:400], "later": later}.items():
+        folder = made_up.write_tables(tmp_path / name, {"card_transactions": payments})
+        found = frame(fraud.fraud_scores(spark, folder, output), "txid")
+    truth = {row["txid"]: row["simple_journal"] == "Chargeback" for row in rows[400:600]}
+    assert len(found) > 190 and brute_force.roc_auc(found.txid.map(truth), found.probability) > 0.75
+
+
+def test_five_thousand_merchants(spark, tmp_path):
+    alike = made_up.transactions()[0]
+    chargeback = {"simple_journal": "Chargeback", "amount": 9.0}
+    outcomes = [{"simple_journal": "Settled"}] * 9 + [chargeback]
+    rows = [alike | {"txid": n, "accountcode": f"shop{n}"} | outcomes[n % 10] for n in range(5_000)]
+    folder = made_up.write_tables(tmp_path, {"card_transactions": rows})
+    assert len(fraud.one_hot_features(spark, folder).first().features) == 8 + 5 + 5_000
+    found = frame(fraud.tree_cross_validate(spark, folder), "txid")
+    assert len(found) == 5_000 and found.prediction.equals(found.label)
+
+
 def test_a_swept_forest_is_the_forest_of_that_size(spark, odd_dir):
     scores = frame(fraud.forest_sweep(spark, odd_dir, sizes=[2, 3]), "trees")
     found = frame(fraud.forest_cross_validate(spark, odd_dir, trees=2), "txid")

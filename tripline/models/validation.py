@@ -1,14 +1,13 @@
 """Scoring out-of-fold predictions and keeping a log of the runs."""
 
 import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import fields
 from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.labels import threshold_flag
@@ -79,6 +78,10 @@ def log_runs(store: Store, runs: Sequence[Run]) -> DataFrame:
     pooled = reduce(DataFrame.unionByName, map(_tagged, runs))
     tags = ["classifier", "parameters", *Setting._fields]
     scores = materialize(evaluate(pooled, "label", "score", "prediction", tags))
-    stamp = {"job_id": F.lit(uuid.uuid4().hex), "logged_at": F.current_timestamp()}
-    store.append(RUN_LOG, scores.withColumns(stamp), by="classifier")
+    store.log(RUN_LOG, scores.withColumn("logged_at", F.current_timestamp()), by="classifier")
     return scores
+
+
+def read_run_log(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
+    """The runs logged in an output folder, or those of all jobs that were given none."""
+    return Store(spark, Store(spark, output_dir).log_folder).load(RUN_LOG)

@@ -40,6 +40,7 @@ from tripline.plans.fraud.reports import (
     rule_metrics,
     transaction_value_counts,
 )
+from tripline.plans.fraud.scoring import fraud_scores
 
 __all__ = [
     "amount_box_stats",
@@ -52,6 +53,7 @@ __all__ = [
     "daily_volume",
     "forest_cross_validate",
     "forest_sweep",
+    "fraud_scores",
     "fraud_feature_export",
     "fraud_holdout",
     "fraud_model",

@@ -59,8 +59,9 @@ def traceable(transactions: DataFrame) -> DataFrame:
 
 
 def usable_for_models(texts: Sequence[str] = CATEGORIES) -> Column:
-    """Whether a payment went through and has all measures and the given text columns."""
-    filled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*MEASURES, *texts]))
+    """Whether a payment went through and has an id, a time, all measures and the given texts."""
+    needed = ["txid", "creationdate", *MEASURES, *texts]
+    filled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in needed))
     return filled & ~outcome_is(REFUSED)
 
 
@@ -74,13 +75,18 @@ def _model_columns(transactions: DataFrame, texts: Sequence[str]) -> DataFrame:
     return dated.select(F.col("txid").alias("id"), unsettled(), *NUMBERS, *texts)
 
 
-def one_hot_matrix(transactions: DataFrame) -> DataFrame:
-    """`id`, `label` and `features`: the unscaled NUMBERS, then an indicator per category value."""
+def one_hot_with_levels(transactions: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """`one_hot_matrix`, and the category values that its indicators stand for."""
     columns = _model_columns(transactions, CATEGORIES)
     rows, levels = concurrently(
         lambda: materialize(columns.distinct()), lambda: category_levels(columns, CATEGORIES)
     )
-    return rows.select("id", "label", one_hot_vector(NUMBERS, levels).alias("features"))
+    return rows.select("id", "label", one_hot_vector(NUMBERS, levels).alias("features")), levels
+
+
+def one_hot_matrix(transactions: DataFrame) -> DataFrame:
+    """`id`, `label` and `features`: the unscaled NUMBERS, then an indicator per category value."""
+    return one_hot_with_levels(transactions)[0]
 
 
 def _with_folds(columns: DataFrame, count: int) -> DataFrame:

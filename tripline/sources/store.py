@@ -11,6 +11,7 @@ from tripline.runtime import collect_bounded, shared_folder
 
 COMPLETE = "_SUCCESS"
 MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+DEFAULT_LOGS = "tripline-logs"
 MAX_PARTITIONS = 100_000
 CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -18,12 +19,14 @@ CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSS
 class Store:
     """Named outputs under `folder`, or under a new folder in the shared one if none is given.
 
-    Saving under a name replaces what that name held and leaves everything else alone.
+    Saving under a name replaces what that name held and leaves everything else alone. Logs, which
+    runs add to, lie in `log_folder`: the given folder, or one that all runs without any share.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+        self.log_folder = folder or f"{shared_folder(spark).rpartition('/')[0]}/{DEFAULT_LOGS}"
 
     def path(self, name: str) -> str:
         """Where the output of that name lies."""
@@ -61,9 +64,9 @@ class Store:
         """Write one line of text per row."""
         self._replacing(df.select(line)).text(self.path(name))
 
-    def append(self, name: str, df: DataFrame, by: str) -> None:
-        """Add rows to a Parquet table that is divided by column `by`."""
-        df.write.mode("append").partitionBy(by).parquet(self.path(name))
+    def log(self, name: str, df: DataFrame, by: str) -> None:
+        """Add rows to a log, in a folder for a new `job_id` so that jobs may do so at once."""
+        df.write.partitionBy(by).parquet(f"{self.log_folder}/{name}/job_id={uuid.uuid4()}")
 
     def save_partitions(
         self, name: str, df: DataFrame, by: Sequence[str], rerun: Collection = ()
