@@ -57,7 +57,8 @@ def test_words_with_the_same_neighbours_get_similar_vectors(spark, monkeypatch):
     assert cat @ dog == pytest.approx(1) and abs(cat @ apples) < 0.5
     whole = word_vectors.pool(pa.array([" ".join(texts * 5)]), vectors)
     monkeypatch.setattr(word_vectors, "WORDS_PER_STEP", 4)
-    assert word_vectors.pool(pa.array([" ".join(texts * 5)]), vectors) == pytest.approx(whole, abs=1e-4)
+    in_steps = word_vectors.pool(pa.array([" ".join(texts * 5)]), vectors)
+    assert in_steps == pytest.approx(whole, abs=1e-4)
 
 
 def test_network_learns_what_no_line_separates_and_temperature_undoes_overconfidence():

@@ -36,7 +36,8 @@ def test_false_hits_are_verified_and_full_filters_grow(spark, monkeypatch):
     assert bag(verdicts, "doc_id", "keep_id", "kept").keys() == {
         (n, n % 3000, n < 3000) for n in range(4000)
     }
-    filters = [CuckooFilter.from_bytes(row.slots) for row in index.table.dropna(subset="slots").collect()]
+    stored = index.table.dropna(subset="slots").collect()
+    filters = [CuckooFilter.from_bytes(row.slots) for row in stored]
     assert index.live == 3000 and min(cuckoo.buckets for cuckoo in filters) > 16
 
 
@@ -51,7 +52,8 @@ def test_index_is_stored_grown_and_deleted_from(spark, tmp_path, as_if_huge):
 
 
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, both_paths):
-    found = bag(find_copies(odd_docs).where("group_size > 1"), "doc_id", "keep_id", "group_size", "kept")
+    copies = find_copies(odd_docs).where("group_size > 1")
+    found = bag(copies, "doc_id", "keep_id", "group_size", "kept")
     assert set(found.values()) == {1} and found.keys() == {
         *((doc_id, 1, 4, False) for doc_id in (1, 2, None)),
         *((doc_id, 5, 4, False) for doc_id in (3, 4, None)),

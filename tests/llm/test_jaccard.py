@@ -16,7 +16,8 @@ from tripline.runtime import small_table
 def brute_force(rows, width=5, percent=75):
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
     texts = [words_of(row[1], lower=True) for row in rows]
-    sets = [{" ".join(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in texts]
+    starts = [range(max(len(words) - width + 1, bool(words))) for words in texts]
+    sets = [{" ".join(words[at : at + width]) for at in own} for words, own in zip(texts, starts)]
     roots, links = list(range(len(rows))), Counter()
     for one, other in combinations(range(len(rows)), 2):
         shared = len(sets[one] & sets[other])
@@ -28,7 +29,7 @@ def brute_force(rows, width=5, percent=75):
 
 
 def tangled_rows():
-    """Made up for the test: a crowd of near copies, a chain, nested prefixes and shared passages."""
+    """Made up for the test: many near copies, a chain, nested prefixes and shared passages."""
     draws, base, drifting = random.Random(0), prose(120, 1), prose(200, 2).split()
     texts = [edited(base, n % 5, n) for n in range(45)]
     texts += [" ".join(drifting[at : at + 60]) for at in range(0, 140, 7)]
@@ -74,7 +75,7 @@ def test_components_of_long_shuffled_chains(spark):
     chains = nodes[:100], nodes[100:]
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(500, 500)]
     found = connected_components(small_table(spark, edges, "node long, root long"))
-    assert bag(found) == Counter((n, min(chain)) for chain in chains for n in chain if n > min(chain))
+    assert bag(found) == Counter((n, min(chain)) for chain in chains for n in sorted(chain)[1:])
 
 
 def test_odd_rows(odd_docs):

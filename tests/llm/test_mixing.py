@@ -30,10 +30,11 @@ def plain_targets(rows):
 
 def check(decisions, rows, most_repeated=1):
     sizes, targets = plain_targets(rows)
-    assert Counter(row[:2] for row in decisions) == Counter((r[0], len(words_of(r[1]))) for r in rows)
+    expected_sizes = Counter((row[0], len(words_of(row[1]))) for row in rows)
+    assert Counter(row[:2] for row in decisions) == expected_sizes
     for source, target in targets.items():
         own = [row for row in decisions if row.source == source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert all(row[2:4] == (sizes[source], pytest.approx(target)) for row in own)
         assert all(row.taken == row.copies * row.size and row.copies <= 2 for row in own)
         assert max(row.copies for row in own) - min(row.copies for row in own) <= 1
         largest = most_repeated * max(row.size for row in own)

@@ -20,7 +20,7 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
     exact = (201, clean[0][1].replace("\n", " "), "north", "s1")
     near = (202, edited(clean[1][1], 2, 0), "north", "s2")
     *stages, packed = run(spark, tmp_path, [*clean, junk, exact, near, *ODD_ROWS])
-    assert {tuple(stage.columns) for stage in stages} == {tuple(read_documents(spark, str(tmp_path)).columns)}
+    assert all(stage.columns == read_documents(spark, str(tmp_path)).columns for stage in stages)
     good, distinct, dissimilar, mixed = (Counter(r.doc_id for r in s.collect()) for s in stages)
     assert good - distinct == {201: 1, 1: 1, 2: 1, None: 1} and distinct - dissimilar == {202: 1}
     assert dissimilar == Counter([*range(100, 160), 1, 1, None, -(2**62)])

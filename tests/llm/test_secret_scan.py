@@ -16,7 +16,9 @@ from tests.llm.corpus import ODD_ROWS, bag, prose, table
 from tripline.llm import jobs, randomness
 from tripline.llm.secret_scan import scan_secrets
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 KINDS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 FRAGMENTS = [
@@ -53,7 +55,8 @@ def test_job_matches_brute_force_without_python(spark, sample_dir, sample_rows):
 
     found = jobs.secret_scan(spark, sample_dir)
     assert bag(found) == Counter(expected(*row) for row in sample_rows)
-    assert not re.search("Python|Arrow|Exchange", found._jdf.queryExecution().executedPlan().toString())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_patterns_match_brute_force_on_jumbled_fragments(spark):
@@ -66,8 +69,9 @@ def test_patterns_match_brute_force_on_jumbled_fragments(spark):
 
 def test_random_strings_are_found_in_every_encoding(spark):
     draws = random.Random(1)
-    keys = ["".join(draws.choices(e.alphabet, k=80)) for e in randomness.ENCODINGS for _ in range(20)]
-    keys += ["".join(draws.choices(randomness.ENCODINGS[-1].alphabet, k=32)) for _ in range(20)]
+    alphabets = [encoding.alphabet for encoding in randomness.ENCODINGS]
+    keys = ["".join(draws.choices(alphabet, k=80)) for alphabet in alphabets for _ in range(20)]
+    keys += ["".join(draws.choices(alphabets[-1], k=32)) for _ in range(20)]
     found = scan(spark, [f"é\U0001f600 key {key}, {prose(30, 1)}" for key in keys])
     hits = [(7, 7 + len(key)) in {span[1:] for span in spans} for key, spans in zip(keys, found)]
     assert all(sum(hits[at : at + 20]) >= 17 for at in range(0, len(hits), 20))

@@ -93,8 +93,9 @@ class Blocks:
         def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
             return (_block(batch[run], ended) for run in slices(BLOCK_BYTES, batch["text"]))
 
-        blocks = map_batches(texts, cut, schema).withColumn("block", F.monotonically_increasing_id())
-        return cls(*materialize_measured(blocks, F.col("size")))
+        blocks = map_batches(texts, cut, schema)
+        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        return cls(*materialize_measured(numbered, F.col("size")))
 
     def shards(self, share: float = 1.0) -> int:
         """Enough shards for a record from the given share of the tokens."""
@@ -132,7 +133,8 @@ class Blocks:
                 replies = homeward.parcels(block, shard, *answer(fields, *held))
                 yield {"home": replies["target"], "parcel": replies["parcel"]}
 
-        asked, schema = outward.deliver(self.map(columns, send, PARCELS)), "home long, parcel binary"
+        asked = outward.deliver(self.map(columns, send, PARCELS))
+        schema = "home long, parcel binary"
         if table is None:
             replies = map_groups(asked, ["target"], reply, schema, self.tasks(shards))
         else:

@@ -3,7 +3,7 @@
 Texts are equal if they are identical without their white space; the SHA-256 of that form stands
 for the content. The index is cut into shards by digest. Each has a cuckoo filter, and a bucket
 with the full digests and their holders. A miss in the filter proves that a text is new, a hit is
-verified against the bucket, and a filter that overflows is rebuilt from the bucket at twice the size.
+verified against the bucket, and a filter that overflows is rebuilt from it at twice the size.
 
 The copies of a text within one input partition make a single claim on the index, and its answer
 returns to that partition's rows alone. So no task sees all copies of a text, however many.
@@ -127,12 +127,13 @@ class DigestIndex:
         )
         copies = Window.partitionBy("digest", "part").orderBy(F.desc("length"), "key")
         everyone = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rows = rows.withColumns(
-            {"claimant": F.row_number().over(copies) == 1, "group_size": F.count("*").over(everyone)}
-        )
-        claims = rows.where("claimant").select(
-            "digest", "part", F.col("key.doc_id").cast("long").alias("keep_id"), "length", "group_size"
+        rows = rows.select(
+            "*",
+            (F.row_number().over(copies) == 1).alias("claimant"),
+            F.count("*").over(everyone).alias("group_size"),
         )
+        holder = F.col("key.doc_id").cast("long").alias("keep_id")
+        claims = rows.where("claimant").select("digest", "part", holder, "length", "group_size")
         index, answers = self._change(claims, count, _admit)
         answers = answers.select("digest", "part", "keep_id", "group_size", "admitted")
         return index, rows.drop("group_size").join(answers, ["digest", "part"]).select(
@@ -145,25 +146,25 @@ class DigestIndex:
         )
 
     def delete(self, docs: DataFrame) -> "DigestIndex":
-        """Withdraw the texts of `docs`, so that they count as new again. Unknown ones do nothing."""
+        """Withdraw the texts of `docs` that are live, so that they count as new again."""
         digests, count = materialize_measured(docs.select(_digest()).distinct())
         return self._change(digests, count, _withdraw)[0]
 
     def _change(self, requests: DataFrame, count: int, apply) -> tuple["DigestIndex", DataFrame]:
-        """Let each shard `apply` its requests, after dividing the shards further if they are full."""
+        """Let each shard `apply` its requests, after dividing the shards further if full."""
         stored, shards, slots = self.table, self.shards, cores(requests.sparkSession)
         needed = math.ceil((self.live + count + 1) / DIGESTS_PER_SHARD)
         if needed > shards:
             shards = max(needed, 2 * shards, 4 * slots)
-            stored = stored.where(F.col("role") == ENTRY).withColumn("shard", bucket(shards, "digest"))
+            entries = stored.where(F.col("role") == ENTRY)
+            stored = entries.withColumn("shard", bucket(shards, "digest"))
         tasks = max(slots, needed)
         asked, held = (
             side.repartition(tasks, "shard").groupBy("shard")
             for side in (requests.withColumn("shard", bucket(shards, "digest")), stored)
         )
-        changed, live = materialize_measured(
-            asked.cogroup(held).applyInArrow(apply, _SHARD_ROWS), (F.col("role") == ENTRY).cast("int")
-        )
+        applied = asked.cogroup(held).applyInArrow(apply, _SHARD_ROWS)
+        changed, live = materialize_measured(applied, (F.col("role") == ENTRY).cast("int"))
         answer = F.col("role") == ANSWER
         return DigestIndex(changed.where(~answer), shards, live), changed.where(answer)
 

@@ -45,7 +45,7 @@ class Unigrams:
 
     @classmethod
     def of(cls, words_by_count: Mapping[int, int]) -> Self:
-        """Discount the counts. Unseen words, as many as Chao (1987) estimates, share what is freed."""
+        """Discount the counts. As many unseen words as Chao (1987) estimates share the rest."""
         counts = np.array(sorted(words_by_count, reverse=True), np.int64)
         words = np.array([words_by_count[count] for count in counts], np.int64)
         kept = discounted(counts, katz_discounts(words_by_count))

@@ -122,7 +122,7 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that a similarity of 0.75 in five-word shingles links, and count links."""
+    """Group the documents that a similarity of 0.75 in five-word shingles links."""
     return jaccard_join(spread(read_documents(spark, data_dir)))
 
 

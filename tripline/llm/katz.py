@@ -81,11 +81,13 @@ class _Grams:
         context, word = self.contexts[self.context_of[places]], self.words[places]
         spreads = 4 * shards * (self.unigrams.counts / max(self.unigrams.tokens, 1)) + 1
         spread = spreads.astype(np.uint64)[self.unigrams.classes(self.rarest[places])]
-        return [((scramble(context) + scramble(word) % spread) % shards).view(np.int64), context, word]
+        shard = (scramble(context) + scramble(word) % spread) % shards
+        return [shard.view(np.int64), context, word]
 
 
 def _training_tokens(block: Block) -> np.ndarray:
-    return np.repeat(~vector(block["rows"].values.field("held_out")), vector(block["counts"].values))
+    held_out = vector(block["rows"].values.field("held_out"))
+    return np.repeat(~held_out, vector(block["counts"].values))
 
 
 def _count_words(blocks: Blocks) -> tuple[DataFrame, dict[int, int]]:
@@ -124,7 +126,8 @@ def _encode(blocks: Blocks, vocabulary: DataFrame, size: int) -> Blocks:
 
     def encode_block(block: Block, replies: pa.Table) -> Columns:
         ids = in_asked_order(questions(block)[0], replies).take(tokens_of(block)[0], axis=1)
-        return {name: pa.repeat(block[name], 1) for name in ("rows", "counts")} | {"tokens": [pack(ids)]}
+        unchanged = {name: pa.repeat(block[name], 1) for name in ("rows", "counts")}
+        return unchanged | {"tokens": [pack(ids)]}
 
     table = vocabulary.withColumn("target", F.pmod("word", F.lit(shards)))
     replies = blocks.ask(["words"], questions, answer, shards, table)
@@ -213,7 +216,8 @@ class _Evaluator:
             for table in ("grams", "contexts")
         )
         (count,) = in_asked_order(grams.located(places, level.shards)[0], about_grams)
-        total, backoff = in_asked_order(grams.contexts % self.context_shards, about_contexts).view(float)
+        context_shards = grams.contexts % self.context_shards
+        total, backoff = in_asked_order(context_shards, about_contexts).view(float)
         seen = discounted(count, level.factors)[gram_of] / total[grams.context_of]
         return np.where(seen > 0, seen, backoff[grams.context_of] * shorter)
 
@@ -240,7 +244,9 @@ class KatzModel:
         return cls.fit_and_score(docs, F.lit(False), order)[0]
 
     @classmethod
-    def fit_and_score(cls, docs: DataFrame, held_out: Column, order: int = 2) -> tuple[Self, DataFrame]:
+    def fit_and_score(
+        cls, docs: DataFrame, held_out: Column, order: int = 2
+    ) -> tuple[Self, DataFrame]:
         """The model of the rows not `held_out` and its `score` of all, reading the texts once."""
         if order < 1:
             raise ValueError("order must be at least 1")
@@ -333,7 +339,8 @@ class KatzModel:
 
     def _extended(self, blocks: Blocks) -> Self:
         """The model with grams of one more token."""
-        unigrams, order, route = self.unigrams, self.order + 1, Route(blocks.shards(), slow_fields=4)
+        unigrams, order = self.unigrams, self.order + 1
+        route = Route(blocks.shards(), slow_fields=4)
 
         def count_block(block: Block, shorter: np.ndarray) -> Columns:
             grams = _Grams(*tokens_of(block), unigrams, order)

@@ -89,7 +89,9 @@ def _distances(similarities: np.ndarray) -> np.ndarray:
     return 1 / np.maximum(similarities, 1e-6) ** 2 - 1
 
 
-def _fit_language(rarities: np.ndarray, count: int, seed: int, sample: pa.Table) -> Iterator[Columns]:
+def _fit_language(
+    rarities: np.ndarray, count: int, seed: int, sample: pa.Table
+) -> Iterator[Columns]:
     """A language's centroids, and its texts' usual distance from them: `floor + noise / length`."""
     texts = sample.sort_by("rank")["text"].combine_chunks()
     vectors = np.zeros((len(texts), BUCKETS), np.float32)
@@ -109,9 +111,8 @@ def _fit_language(rarities: np.ndarray, count: int, seed: int, sample: pa.Table)
 
 
 def _identify(model: dict[str, np.ndarray], tolerance: float, texts: pa.Array) -> Columns:
-    similarities = np.array(
-        [weights @ model["centroids"][buckets] for buckets, weights in _vectors(texts, model["rarities"])]
-    )
+    vectors = _vectors(texts, model["rarities"])
+    similarities = np.array([weights @ model["centroids"][buckets] for buckets, weights in vectors])
     # The last centroid is the empty one of UNDETERMINED, which wins no tie.
     lettered = vector(pc.match_substring_regex(texts, r"\p{L}"))
     nearest = np.where(lettered, similarities.argmax(axis=1), -1)
@@ -134,23 +135,26 @@ class LanguageIdentifier:
     model: Broadcast
 
     @classmethod
-    def fit(cls, docs: DataFrame, centroids: int = 4, max_examples: int = 1000, seed: int = 0) -> Self:
+    def fit(
+        cls, docs: DataFrame, centroids: int = 4, max_examples: int = 1000, seed: int = 0
+    ) -> Self:
         """Learn from the rows that have a `lang` and a letter in their `text`.
 
         Document frequencies cover all of them. Each language's centroids are fitted on a seeded
         sample of at most `max_examples` of its distinct texts, however large the language.
         """
         spark = docs.sparkSession
-        known = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        known = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
         sizes = known.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
         sizes = collect_bounded(sizes, MAX_LANGUAGES, "languages")
         frequencies = total_over_texts(known, _add_documents, BUCKETS, SLICE_BYTES)
         texts = sum(rows for _, rows, _ in sizes)
         rarities = (np.log((1 + texts) / (1 + frequencies)) + 1).astype(np.float32)
 
-        chances = [(lang, max_examples / distinct) for lang, _, distinct in sizes]
+        shares = [(lang, max_examples / distinct) for lang, _, distinct in sizes]
+        chances = small_table(spark, shares, "lang string, chance double")
         drawn = (
-            known.join(F.broadcast(small_table(spark, chances, "lang string, chance double")), "lang")
+            known.join(F.broadcast(chances), "lang")
             .where(uniform("text", seed=seed) < F.col("chance"))
             .distinct()
         )
@@ -171,7 +175,7 @@ class LanguageIdentifier:
     def identify(self, text: Column | str, tolerance: float = 3.0) -> Column:
         """A struct of the `nearest` language, its cosine `similarity`, and the `language` accepted.
 
-        That is UNDETERMINED if the text is `rejected`, at over `tolerance` times the usual distance.
+        That is UNDETERMINED for a text `rejected` at over `tolerance` times the usual distance.
         """
         model = self.model
         return text_function(lambda: partial(_identify, model.value, tolerance), FIELDS)(text)

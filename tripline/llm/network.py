@@ -54,7 +54,8 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The temperature of the least log loss. Platt's soft targets keep it off 0 without errors."""
     ones = labels.sum()
     targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
-    return min(TEMPERATURES, key=lambda t: (np.logaddexp(0, logits / t) - targets * logits / t).sum())
+    cooled = logits / TEMPERATURES[:, None]
+    return TEMPERATURES[(np.logaddexp(0, cooled) - targets * cooled).sum(axis=1).argmin()]
 
 
 def fit_network(
@@ -63,9 +64,8 @@ def fit_network(
     """Train by Adam on four rows of five and calibrate on the fifth. Without rows, all get 0.5."""
     random, width = np.random.default_rng(seed), features.shape[1]
     first_weights = random.normal(0, width**-0.5, (width, units))
-    network = Network(
-        np.zeros(width), np.ones(width), first_weights, np.zeros(units), np.zeros(units), np.zeros(1)
-    )
+    layers = first_weights, np.zeros(units), np.zeros(units), np.zeros(1)
+    network = Network(np.zeros(width), np.ones(width), *layers)
     if not len(labels):
         return network
     reserved = np.arange(1, len(labels) + 1) % CALIBRATE_EVERY == 0

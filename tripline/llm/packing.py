@@ -1,4 +1,4 @@
-"""Packing examples into training sequences under limits on tokens, segments and loss-bearing tokens.
+"""Packing examples into sequences under limits on tokens, segments and loss-bearing tokens.
 
 This is vector bin packing by the dot-product heuristic (Panigrahy, Talwar, Uyeda and Wieder 2011).
 One sequence is filled at a time. Of the pieces that still fit, it takes the one whose demands have
@@ -134,7 +134,8 @@ def pack_examples(
 
 def assemble_sequences(pieces: DataFrame, tokens: int = 2048) -> DataFrame:
     """One row per sequence: its `ids`, padded with 0 to `tokens`, and its `segments` in order."""
-    members = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "doc_id", "ids")))
+    member = F.struct("offset", "length", "loss_tokens", "doc_id", "ids")
+    members = F.sort_array(F.collect_list(member))
     joined = F.aggregate(members["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return pieces.groupBy("sequence_id").agg(
         F.rpad(joined, 4 * tokens, F.lit(b"\0")).alias("ids"),

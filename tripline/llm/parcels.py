@@ -29,7 +29,7 @@ SLAB_CELLS = 8192
 
 
 def pack(records: np.ndarray, slow_fields: int = 0) -> bytes:
-    """Compress records byte plane by byte plane, storing only changes in the first `slow_fields`."""
+    """Compress records by byte plane, storing only the changes of the first `slow_fields`."""
     coded = np.array(records, np.int64, order="C")
     coded[:slow_fields, 1:] ^= records[:slow_fields, :-1]
     planes = coded.view(np.uint8).reshape(*coded.shape, 8).transpose(0, 2, 1)

@@ -24,7 +24,9 @@ class QualityClassifier:
     network: Network
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, seed: int = 0) -> Self:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, seed: int = 0
+    ) -> Self:
         """Learn word vectors from all texts, and the network from (`doc_id`, `quality`) labels.
 
         The network sees a seeded sample of at most `max_examples` labelled rows, whose features are
@@ -34,7 +36,8 @@ class QualityClassifier:
         table = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs))
 
         def features(texts: pa.Array) -> Columns:
-            return {"values": ragged(np.full(len(texts), FEATURES), pool(texts, table.value).ravel())}
+            pooled = pool(texts, table.value)
+            return {"values": ragged(np.full(len(texts), FEATURES), pooled.ravel())}
 
         chosen = (
             labels.where(F.col("quality").isin(0, 1))

@@ -161,6 +161,7 @@ def discovery_cutoff(p_values: Column, rate: float) -> Column:
     """The largest p-value that is a discovery by Benjamini and Hochberg; nulls are not tests."""
 
     def cutoff(ascending: Column) -> Column:
-        return F.array_max(F.filter(ascending, lambda p, at: p * F.size(ascending) <= rate * (at + 1)))
+        tests = F.size(ascending)
+        return F.array_max(F.filter(ascending, lambda p, place: p * tests <= rate * (place + 1)))
 
     return given(F.sort_array(F.filter(p_values, lambda p: p.isNotNull())), cutoff)

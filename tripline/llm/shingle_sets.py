@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from tripline.llm.blocks import Block, Blocks, in_asked_order, tokens_of
 from tripline.llm.documents import row_key
 from tripline.llm.parcels import settle, unpack
-from tripline.llm.words import bounds_of, full_windows, run_starts, run_sums, scramble, window_hashes
+from tripline.llm.words import (
+    bounds_of,
+    full_windows,
+    run_starts,
+    run_sums,
+    scramble,
+    window_hashes,
+)
 from tripline.operators.batches import Columns, ragged
 
 # A shard of a million shingles counts one in 250 together with another.

@@ -76,5 +76,6 @@ def pool(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     count = np.maximum(words.counts, 1)
     means = sums / count[:, None]
     deviations = np.sqrt(np.maximum(squares / count[:, None] - means**2, 0))
-    overall = np.linalg.norm(means, axis=1), products / np.maximum(count - 1, 1), np.log1p(words.counts)
+    likeness = products / np.maximum(count - 1, 1)
+    overall = np.linalg.norm(means, axis=1), likeness, np.log1p(words.counts)
     return np.column_stack([means, deviations, *overall]).astype(np.float32)
