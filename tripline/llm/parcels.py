@@ -16,7 +16,6 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.draws import bucket
 from tripline.llm.documents import whole_text
 from tripline.llm.words import SLICE_BYTES, run_starts, scramble, slices
 from tripline.operators.batches import Columns, map_groups, vector
@@ -95,8 +94,9 @@ class Route:
         """Relay the `parcels` until each is addressed to its final target."""
         hop = 1
         while FAN_OUT**hop < self.targets:
-            lane = bucket(math.ceil(self.targets / FAN_OUT**hop), "parcel").alias("lane")
-            stopping = parcels.select(F.col("target").alias("stop"), lane, "parcel")
+            # A retried task may pack its records in another order, so no key depends on the bytes.
+            lane = F.spark_partition_id() % math.ceil(self.targets / FAN_OUT**hop)
+            stopping = parcels.select(F.col("target").alias("stop"), lane.alias("lane"), "parcel")
             hop += 1
             relay = partial(self._relay, hop)
             parcels = map_groups(stopping, ["stop", "lane"], relay, PARCELS, self.targets)
