@@ -32,9 +32,9 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal out a table that is stored in too few splits to keep every core busy."""
-    tasks = cores(docs.sparkSession)
-    return docs if docs.rdd.getNumPartitions() >= tasks else docs.repartition(tasks)
+    """Deal out a table with fewer splits than cores, of which a single one may hold all rows."""
+    splits, slots = docs.rdd.getNumPartitions(), cores(docs.sparkSession)
+    return docs.repartition(min(2 * splits, slots)) if 0 < splits < slots else docs
 
 
 def whole_text() -> Column:
