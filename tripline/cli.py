@@ -13,7 +13,9 @@ from tripline.plans import botnet, fraud, honeypot, sensors
 from tripline.session import build_session
 from tripline.sources.store import Store
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = dict[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(package, name)
     for package in (fraud, sensors, botnet, honeypot, streaming)
     for name in package.__all__
@@ -30,8 +32,8 @@ def _parameter(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = {name: job.__doc__.splitlines()[0] for name, job in JOBS.items()}
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    summaries = {name: job.__doc__.splitlines()[0] for name, job in jobs.items()}
     listing = "\n".join(f"  {name}\n      {summary}" for name, summary in summaries.items())
     parser = argparse.ArgumentParser(
         prog="tripline",
@@ -39,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     parser.add_argument("--output", metavar="DIR", help="keep the job's tables and result here")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -54,11 +56,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    """Run the one of `jobs` that the arguments name."""
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
-    job, parameters = JOBS[options.job], dict(options.set)
+    job, parameters = jobs[options.job], dict(options.set)
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(parameters) - set(accepted)):
         parser.error(f"{options.job} takes {accepted or 'no parameters'}, not {unknown}")
