@@ -130,3 +130,20 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Count each document's bytes and tokens, and flag those over 2,048 tokens."""
     tokenizer = read_tokenizer(COUNTING_TOKENIZER, tokenizer_dir)
     return count_tokens(spread(read_documents(spark, data_dir)), tokenizer)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_rules,
+        quality_scores,
+        language_id,
+        exact_dedup,
+        secret_scan,
+        language_model_scores,
+        sequence_packing,
+        source_mixing,
+        near_duplicates,
+        token_counts,
+    )
+}

@@ -29,9 +29,8 @@ SLICE_BYTES = 16 * 1024 * 1024
 def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """How often two neighbours merge, taking the lowest rank first and the leftmost of equals."""
     rank_of = ranks.get
-    waiting = [
-        (rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None
-    ]
+    first_ranks = enumerate(map(rank_of, pairwise(symbols)))
+    waiting = [(rank, left) for left, rank in first_ranks if rank is not None]
     heapify(waiting)
     # One empty place closes the list at both ends: it is the last, and so also place -1.
     symbols = [*symbols, None]
@@ -107,6 +106,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> Dat
     """
     _Counter(tokenizer_json)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    count = text_function(lambda: _Counter(shared.value), "n_bytes long, n_tokens long", SLICE_BYTES)
+    fields = "n_bytes long, n_tokens long"
+    count = text_function(lambda: _Counter(shared.value), fields, SLICE_BYTES)
     counted = docs.select("doc_id", count("text").alias("counts")).select("doc_id", "counts.*")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
