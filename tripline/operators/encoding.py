@@ -21,22 +21,22 @@ def rank_codes(
     by: Sequence[str] = (),
     code_nulls: bool = False,
     with_levels: bool = False,
+    values: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each column by the zero-based rank of its text among the group's distinct values.
 
     Null stays null, or takes the first code with `code_nulls`. `with_levels` adds the number of
-    codes of each column `x` as `x_levels`. Columns may have any number of values.
+    codes of each column `x` as `x_levels`. Columns may have any number of values. Giving those
+    as `values`, with the `by` columns, `column` and `value`, saves a pass over the rows.
     """
 
     def text(name: str) -> Column:
         value = F.col(name).cast("string")
         return F.coalesce(F.concat(F.lit("="), value), F.lit("")) if code_nulls else value
 
-    values, count = materialize_measured(
-        stack(df, {name: text(name) for name in columns}, "column", by)
-        .where(F.col("value").isNotNull())
-        .distinct()
-    )
+    if values is None:
+        values = stack(df, {name: text(name) for name in columns}, "column", by)
+    values, count = materialize_measured(values.where(F.col("value").isNotNull()).distinct())
     codes = Lookup.of(with_position(values, ["value"], [*by, "column"], "levels", count))
 
     def encode(rows: DataFrame, name: str) -> DataFrame:

@@ -47,8 +47,13 @@ class Lookup:
     @classmethod
     def of(cls, df: DataFrame) -> Self:
         """Compute `df` once and measure it."""
-        table, size = materialize_measured(df, _row_bytes(df))
-        return cls(table, size <= BROADCAST_BYTES)
+        return cls.with_totals(df)[0]
+
+    @classmethod
+    def with_totals(cls, df: DataFrame, *summed: Column) -> tuple:
+        """The lookup, followed by the sum of each given column."""
+        table, size, *totals = materialize_measured(df, _row_bytes(df), *summed)
+        return cls(table, size <= BROADCAST_BYTES), *totals
 
     @cached_property
     def shared_rows(self) -> Broadcast:

@@ -17,14 +17,17 @@ MAX_BINS = 1e14
 
 
 class Distribution:
-    """The non-null values of one column per group, held as (`value`, `rows`) pairs."""
+    """The non-null values of one column per group, held as (`value`, `rows`) pairs.
 
-    def __init__(self, df: DataFrame, column: str, by: Sequence[str]):
+    A row of the input counts `weight` times if such a column is named.
+    """
+
+    def __init__(self, df: DataFrame, column: str, by: Sequence[str], weight: str | None = None):
         self.by = list(by)
         self.counts, distinct = materialize_measured(
             df.where(F.col(column).isNotNull())
             .groupBy(*by, F.col(column).alias("value"))
-            .agg(F.count("*").alias("rows"))
+            .agg(F.sum(weight or F.lit(1)).alias("rows"))
         )
         ordered = Ordered.of(self.counts, ["value"], by, distinct)
         self._groups = ordered.running_totals("rows").result().groupBy(*by)

@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from tripline.functions.numeric import quotient, snap_to_zero
 from tripline.functions.vectors import elementwise
-from tripline.operators.lookups import lookup_join
+from tripline.operators.lookups import Lookup, lookup_join
 from tripline.runtime import materialize
 
 CHUNK_STEPS = 65_536
 
 
-def split_at_first_event(df: DataFrame, event: Column, order: str, by: Sequence[str]) -> DataFrame:
-    """Add `split`: `test` from a group's first event on, and `train` before it or without one."""
-    starts = df.where(event).groupBy(*by).agg(F.min(order).alias("_first_event"))
+def split_at_first_event(
+    df: DataFrame, event: Column, order: str, by: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """Add `split`: `test` from a group's first event on, and `train` before it or without one.
+
+    The same pass counts the rows, whose number is returned as well.
+    """
+    first = F.min(F.when(event, F.col(order))).alias("_first_event")
+    groups = df.groupBy(*by).agg(first, F.count("*").alias("_rows"))
+    starts, rows = Lookup.with_totals(groups, F.col("_rows"))
     split = F.when(F.col(order) >= F.col("_first_event"), "test").otherwise("train")
-    return lookup_join(df, starts, by, "left").select(*df.columns, split.alias("split"))
+    return starts.attach(df, by, "left").select(*df.columns, split.alias("split")), rows
 
 
 def block_means(

@@ -105,10 +105,16 @@ def flow_code(
     flows = labelled(read_flows(spark, data_dir), ["srcaddr", "dstaddr", *CODE_DIGITS])
     flows = flows.withColumns(ports).dropna(subset=list(ports)).select(*copied, *CODE_DIGITS)
 
+    measured = [name for name in CODE_DIGITS if name not in CODE_CATEGORIES]
+    entries = [f"'{name}', double({name}), NULL" for name in measured]
+    entries += [f"'{name}', NULL, {name}" for name in CODE_CATEGORIES]
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (feature, number, category)"
+    values = flows.selectExpr("scenario", stacked)
+    counts = materialize(values.groupBy(values.columns).count())
+    categories = counts.selectExpr("scenario", "feature AS column", "category AS value")
+
     def cuts_per_scenario() -> Lookup:
-        measured = [name for name in CODE_DIGITS if name not in CODE_CATEGORIES]
-        values = _numbers(flows, measured, ["scenario"])
-        cuts = Distribution(values, "value", ["scenario", "feature"]).cuts(bins)
+        cuts = Distribution(counts, "number", ["scenario", "feature"], "count").cuts(bins)
         by_feature = F.map_from_entries(F.collect_list(F.struct("feature", "cuts")))
         columns = (by_feature[name].alias(f"{name}_cuts") for name in measured)
         return Lookup.of(cuts.groupBy("scenario").agg(*columns))
@@ -120,7 +126,7 @@ def flow_code(
 
     cuts, ranked = concurrently(
         cuts_per_scenario,
-        lambda: rank_codes(flows, CODE_CATEGORIES, ["scenario"], with_levels=True),
+        lambda: rank_codes(flows, CODE_CATEGORIES, ["scenario"], with_levels=True, values=categories),
     )
     code = mixed_radix(map(digit, CODE_DIGITS)).alias("code")
     coded = cuts.attach(ranked, ["scenario"]).select(*copied, code)

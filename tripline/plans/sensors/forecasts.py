@@ -126,7 +126,7 @@ def detector_comparison(
     the labels, and `detector_agreement`, which takes the forecast alarms as truth.
     """
     store = Store(spark, output_dir)
-    sets = SensorSets.read(spark, data_dir, store)
+    sets = SensorSets.read(spark, data_dir, store).sorted_once()
     blocks = sets.blocks(BLOCK_ROWS)
 
     def by_subspace() -> DataFrame:

@@ -1,7 +1,7 @@
 """Each plant's training and test readings, and the block means that the detectors learn from."""
 
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,8 +116,11 @@ class SensorSets:
         if store and not SET_EXPORT.missing(store):
             return cls(*materialize_measured(SET_EXPORT.load(store)))
         readings = read_readings(spark, data_dir)
-        split = partial(split_at_first_event, readings, F.col("attack") == 1, "reading_id", PLANT)
-        return cls(*concurrently(split, readings.count))
+        return cls(*split_at_first_event(readings, F.col("attack") == 1, "reading_id", PLANT))
+
+    def sorted_once(self) -> Self:
+        """The sets with their positions stored, for a job that cuts blocks of several lengths."""
+        return replace(self, readings=materialize(self.positioned()))
 
     @cached_property
     def kept(self) -> Lookup:
@@ -130,6 +133,8 @@ class SensorSets:
 
     def positioned(self, split: str | None = None) -> DataFrame:
         """`rows` with their `position` in the plant's split and its size, `split_rows`."""
+        if "split_rows" in self.readings.columns:
+            return self.rows(split)
         return with_position(self.rows(split), ["reading_id"], PLANT_SPLIT, "split_rows", self.size)
 
     def blocks(self, length: int, split: str | None = None) -> DataFrame:

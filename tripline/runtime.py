@@ -51,12 +51,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, size: Column | None = None) -> tuple[DataFrame, int]:
-    """`materialize`, also adding up `size` (by default the rows) in the same pass."""
-    observed = df.observe("measured", F.sum(F.lit(1) if size is None else size))
+def materialize_measured(df: DataFrame, *sizes: Column) -> tuple:
+    """`materialize`, and from the same pass the sum of each of `sizes`, by default the rows."""
+    sums = [F.sum(size) for size in sizes or [F.lit(1)]]
+    observed = df.observe("measured", *sums)
     stored = materialize(observed)
     # Not an Observation, after which Spark 4.1 cannot serialize pyspark.ml models with summaries.
-    return stored, observed._jdf.queryExecution().observedMetrics().apply("measured").get(0) or 0
+    measured = observed._jdf.queryExecution().observedMetrics().apply("measured")
+    return stored, *(measured.get(place) or 0 for place in range(len(sums)))
 
 
 def cores(spark: SparkSession) -> int:
