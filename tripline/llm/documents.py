@@ -15,6 +15,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality long"
 
+BATCH_BYTES = 8 * 1024 * 1024
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `documents` table of a data folder."""
@@ -37,6 +39,14 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(min(2 * splits, slots)) if 0 < splits < slots else docs
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Set the session's size of the batches that go to Python to BATCH_BYTES.
+
+    The JVM and the worker each hold a few batches outside the heap. No result depends on the size.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
     return F.coalesce("text", F.lit(""))

@@ -1,6 +1,5 @@
 """Finding and hashing the words of many texts at once, straight from their Arrow buffers."""
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -52,11 +51,13 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
-def slices(max_bytes: int, *columns: pa.Array) -> Iterator[slice]:
-    """Even runs of whole rows with about `max_bytes` of text at most, to bound working memory."""
+def slices(size: int, *columns: pa.Array) -> Iterator[slice]:
+    """Even runs of whole rows with about `size` bytes of text each, to bound working memory."""
     ends = bounds_of(sum(vector(pc.binary_length(texts)) + 1 for texts in columns))
-    marks = np.linspace(0, ends[-1], math.ceil(ends[-1] / max_bytes) + 1)
-    return (slice(*run) for run in pairwise(np.unique(np.searchsorted(ends, marks)).tolist()))
+    marks = np.linspace(0, ends[-1], max(round(ends[-1] / size), 1) + 1)
+    yield from (slice(*run) for run in pairwise(np.unique(np.searchsorted(ends, marks)).tolist()))
+    # Arrow's allocator would otherwise keep its peak for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
