@@ -7,7 +7,7 @@ Nulls, empty and long texts, repeated rows and empty tables are treated as each
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.llm.documents import read_documents, spread
+from tripline.llm.documents import limit_batches, read_documents, spread
 from tripline.llm.exact_dedup import drop_copies
 from tripline.llm.jaccard import drop_near_copies
 from tripline.llm.jobs import standard_mix, standard_packing
@@ -17,6 +17,7 @@ from tripline.sources.store import Store
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are short, repeat themselves or do not compress like prose."""
+    limit_batches(spark)
     return drop_low_quality(spread(docs))
 
 
@@ -27,6 +28,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group that is linked by a similarity of 0.75 in five-word shingles."""
+    limit_batches(spark)
     return drop_near_copies(spread(docs))
 
 
@@ -37,6 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the mix and place it in sequences, one row per piece with its token ids."""
+    limit_batches(spark)
     return standard_packing(docs)
 
 
