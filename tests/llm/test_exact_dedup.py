@@ -2,6 +2,9 @@
 
 import hashlib
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.helpers import assert_same_rows, query
 from tests.llm.corpus import bag, table
 from tripline.llm import jobs, sql
@@ -41,6 +44,13 @@ def test_false_hits_are_verified_and_full_filters_grow(spark, monkeypatch):
     assert index.live == 3000 and min(cuckoo.buckets for cuckoo in filters) > 16
 
 
+def test_different_texts_with_one_digest_are_not_dropped(spark, monkeypatch):
+    same_for_all = F.lit(digests([0])[0]).alias("digest")
+    monkeypatch.setattr("tripline.llm.exact_dedup._digest", lambda: same_for_all)
+    with pytest.raises(ValueError, match="shared by different texts"):
+        find_copies(table(spark, [(1, "one"), (2, "other")]))
+
+
 def test_index_is_stored_grown_and_deleted_from(spark, tmp_path, as_if_huge):
     first, _ = DigestIndex.empty(spark).insert(table(spark, [(5, "a b"), (6, "c"), (7, "d")]))
     first.delete(table(spark, [(0, " c"), (0, "never seen")])).save(str(tmp_path))

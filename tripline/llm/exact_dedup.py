@@ -1,9 +1,10 @@
 """Exact deduplication through an index of live digests, to which texts can be added and removed.
 
-Texts are equal if they are identical without their white space; the SHA-256 of that form stands
-for the content. The index is cut into shards by digest. Each has a cuckoo filter, and a bucket
-with the full digests and their holders. A miss in the filter proves that a text is new, a hit is
-verified against the bucket, and a filter that overflows is rebuilt from it at twice the size.
+Texts are equal if their content, the text without its white space, is identical. The index is cut
+into shards by the content's SHA-256. Each has a cuckoo filter, and a bucket with the full digests
+and their holders. A miss in the filter proves that a text is new. A hit is verified against the
+bucket, and the rows that it groups are then compared by their content. A filter that overflows is
+rebuilt from the bucket at twice the size.
 
 The copies of a text within one input partition make a single claim on the index, and its answer
 returns to that partition's rows alone. So no task sees all copies of a text, however many.
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from tripline.functions.draws import bucket
 from tripline.llm.cuckoo import CuckooFilter
 from tripline.llm.documents import WHITE_SPACE, keep_rows, row_key, whole_text
-from tripline.runtime import cores, materialize_measured, small_table
+from tripline.operators.lookups import Lookup
+from tripline.runtime import cores, materialize, materialize_measured, small_table
 from tripline.sources.store import Store
 
 DIGESTS_PER_SHARD = 100_000
@@ -31,8 +33,22 @@ _SHARD_ROWS = """shard long, role int, slots binary, digest binary, part int, ke
     length int, group_size long, admitted boolean"""
 
 
+def _content() -> Column:
+    return F.regexp_replace(whole_text(), WHITE_SPACE, "").alias("content")
+
+
 def _digest() -> Column:
-    return F.unhex(F.sha2(F.regexp_replace(whole_text(), WHITE_SPACE, ""), 256)).alias("digest")
+    return F.unhex(F.sha2(_content(), 256)).alias("digest")
+
+
+def _compare_contents(docs: DataFrame, verdicts: DataFrame) -> None:
+    """Fail rather than drop a row whose content differs from that of another with its digest."""
+    copies = verdicts.where(F.col("group_size") > 1).select("key", "text_sha256").distinct()
+    texts = docs.select(row_key().alias("key"), "text")
+    grouped = Lookup.of(copies).attach(texts, ["key"], same_keys=verdicts)
+    contents = grouped.select("text_sha256", _content()).distinct()
+    if clashes := contents.groupBy("text_sha256").count().where(F.col("count") > 1).count():
+        raise ValueError(f"{clashes} digests are shared by different texts")
 
 
 class _Shard:
@@ -111,11 +127,13 @@ class DigestIndex:
         store.save("shards", self.table)
         store.save("layout", layout)
 
-    def insert(self, docs: DataFrame) -> tuple["DigestIndex", DataFrame]:
+    def insert(self, docs: DataFrame, verify: bool = True) -> tuple["DigestIndex", DataFrame]:
         """Add documents. Returns the new index, and each row's verdict with its `row_key`.
 
         A text that is live keeps its holder. Of the rows that bring a new one, the longest in code
         points stays, then the smallest id. `group_size` counts all rows since the text went live.
+        `verify` reads the texts again to compare the copies among them. Without it, and for texts
+        of earlier calls, which the index does not store, equal digests are trusted.
         """
         rows, count = materialize_measured(
             docs.select(
@@ -136,7 +154,7 @@ class DigestIndex:
         claims = rows.where("claimant").select("digest", "part", holder, "length", "group_size")
         index, answers = self._change(claims, count, _admit)
         answers = answers.select("digest", "part", "keep_id", "group_size", "admitted")
-        return index, rows.drop("group_size").join(answers, ["digest", "part"]).select(
+        verdicts = rows.drop("group_size").join(answers, ["digest", "part"]).select(
             "key.doc_id",
             "keep_id",
             "group_size",
@@ -144,6 +162,10 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
             "key",
         )
+        if verify:
+            verdicts = materialize(verdicts)
+            _compare_contents(docs, verdicts)
+        return index, verdicts
 
     def delete(self, docs: DataFrame) -> "DigestIndex":
         """Withdraw the texts of `docs` that are live, so that they count as new again."""
