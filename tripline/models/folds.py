@@ -64,11 +64,6 @@ class Folds:
         repeated = (self.train if rows is None else rows).withColumn("fold", every_fold)
         return repeated.where(F.bit_get("trains", "fold") == 1).drop("trains")
 
-    @property
-    def label_rows(self) -> list[int]:
-        """The number of training rows of each label."""
-        return [sum(row["count"] for row in _census(self) if row.label == y) for y in (0, 1)]
-
     @property
     def sizes(self) -> np.ndarray:
         """The number of rows that train each fold, by fold and label."""

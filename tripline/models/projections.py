@@ -10,7 +10,6 @@ from tripline.models.gaussian import discriminant, fit_per_fold, unit_free_spect
 from tripline.models.scorers import Linear
 from tripline.operators.batches import matrix, numpy_udf, reduce_batches
 from tripline.operators.moments import Moments, merge_moments, moments_of
-from tripline.runtime import materialize
 
 
 def _fisher(negative: Moments, positive: Moments) -> tuple | None:

@@ -124,10 +124,10 @@ def flow_code(
             return F.col(name), F.col(f"{name}_levels")
         return bin_number(F.col(name), [F.col(f"{name}_cuts")[i] for i in range(bins - 1)]), bins
 
-    cuts, ranked = concurrently(
-        cuts_per_scenario,
-        lambda: rank_codes(flows, CODE_CATEGORIES, ["scenario"], with_levels=True, values=categories),
-    )
+    def with_ranks() -> DataFrame:
+        return rank_codes(flows, CODE_CATEGORIES, ["scenario"], with_levels=True, values=categories)
+
+    cuts, ranked = concurrently(cuts_per_scenario, with_ranks)
     code = mixed_radix(map(digit, CODE_DIGITS)).alias("code")
     coded = cuts.attach(ranked, ["scenario"]).select(*copied, code)
     return Store(spark, output_dir).save_partitions("coded_flows", coded, ["scenario"])
