@@ -52,6 +52,9 @@ def test_quality_of_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
 def test_words_with_the_same_neighbours_get_similar_vectors(spark, monkeypatch):
     texts = ["the cat sleeps", "the dog sleeps", "green apples ripen"]
     vectors = word_vectors.learn_word_vectors(table(spark, enumerate(texts)))
+    monkeypatch.setattr("tripline.llm.parcels.FAN_IN", 2)
+    in_a_tree = word_vectors.learn_word_vectors(table(spark, enumerate(texts), partitions=5))
+    assert np.array_equal(in_a_tree, vectors)
     pooled = word_vectors.pool(pa.array(["cat", "dog", "apples"]), vectors)
     cat, dog, apples = pooled[:, : word_vectors.DIMENSIONS] / 2
     assert cat @ dog == pytest.approx(1) and abs(cat @ apples) < 0.5

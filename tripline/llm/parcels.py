@@ -24,6 +24,7 @@ from tripline.runtime import cores, materialize
 PARCELS = "target long, parcel binary"
 
 FAN_OUT = 512
+FAN_IN = 64
 SLAB_CELLS = 8192
 
 
@@ -119,7 +120,10 @@ def total_over_texts(
     cells: int,
     slice_bytes: int = SLICE_BYTES,
 ) -> np.ndarray:
-    """A fixed number of counters over all texts, which `add(texts, counters)` raises in place."""
+    """A fixed number of counters over all texts, which `add(texts, counters)` raises in place.
+
+    The partitions' counters are cut into slabs and added up in a tree, FAN_IN at a time.
+    """
     slabs = math.ceil(cells / SLAB_CELLS)
 
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,20 +134,18 @@ def total_over_texts(
         if counters.any():
             yield pa.record_batch({"target": np.arange(slabs), "parcel": list(map(pack, counters))})
 
-    def add_slab(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        total = sum(unpack(parcel) for batch in batches for parcel in batch["parcel"])
-        yield pa.record_batch({"target": [key[0].as_py()], "parcel": [pack(total)]})
-
-    summed = (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(count_partition, PARCELS)
-        .repartition(min(slabs, cores(docs.sparkSession)), "target")
-        .groupBy("target")
-        .applyInArrow(add_slab, PARCELS)
-        .toArrow()
-    )
+    def add_slab(parts: pa.Table) -> Iterator[Columns]:
+        yield {"parcel": pack(sum(map(unpack, parts["parcel"])))}
+
+    partials = docs.select(whole_text().alias("text")).mapInArrow(count_partition, PARCELS)
+    groups, slots = partials.rdd.getNumPartitions(), min(slabs, cores(docs.sparkSession))
+    partials = partials.withColumn("group", F.spark_partition_id())
+    while groups > 1:
+        groups = math.ceil(groups / FAN_IN)
+        merging = partials.withColumn("group", F.floor(F.col("group") / FAN_IN))
+        tasks = max(groups, slots)
+        partials = map_groups(merging, ["target", "group"], add_slab, "parcel binary", tasks)
+    summed = partials.toArrow()
     totals = np.zeros((slabs, SLAB_CELLS), np.int64)
     for slab, parcel in zip(summed["target"].to_pylist(), summed["parcel"]):
         totals[slab] = unpack(parcel)
