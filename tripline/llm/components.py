@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.operators.lookups import Lookup
 from tripline.runtime import materialize
 
 
@@ -13,15 +14,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return uses.where((F.col("is_node") == 1) & (F.col("edges") > 1)).count() == 0
 
 
-def _lowest(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
+def _lowest(edges: DataFrame, name: str) -> Lookup:
+    return Lookup.of(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `root`) for each node but the smallest of its component, which is its root.
 
     `edges` has the same columns, in any direction and of any ordered type. Neighbours are only
-    aggregated and joined, never gathered, and the rounds grow with the logarithm of a chain's length.
+    aggregated and joined, never gathered, and the passes grow with the log of a chain's length.
     """
     edges = materialize(
         edges.where(F.col("node") != F.col("root"))
@@ -29,11 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        lifted = edges.join(_lowest(edges, "root"), "root", "left").select(
-            "node", F.coalesce("lowest", "root").alias("root")
-        )
+        lifted = _lowest(edges, "root").attach(edges, ["root"], "left")
+        lifted = lifted.select("node", F.coalesce("lowest", "root").alias("root"))
         lowest = _lowest(lifted, "node")
-        former_roots = lifted.join(lowest, "node").where(F.col("root") != F.col("lowest"))
-        joined = lowest.union(former_roots.select("root", "lowest"))
+        former_roots = lowest.attach(lifted, ["node"], same_keys=edges).where("root != lowest")
+        joined = lowest.table.union(former_roots.select("root", "lowest"))
         edges = materialize(joined.toDF("node", "root").distinct())
     return edges

@@ -5,9 +5,9 @@ even where each shingle is common. Large sets would have too many pairs, and sca
 of single shingles instead. The size between the two is the one of the lowest estimated cost.
 
 Equal sets take part once. Similar sets tend to have the same `home` shingle, and the lists name
-homes rather than sets, so that a large group of near copies is a few entries of a list. Homes that
-meet are compared exactly, in tiles of bounded size. A comparison reports a spanning forest and
-each set's number of links, never the pairs.
+homes rather than sets, so that a large group of near copies is a few entries of a list. A home is
+compared exactly with itself and with the pool of all lighter homes that it meets, in tiles of
+bounded size. A comparison reports a spanning forest and each set's number of links, not the pairs.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ from tripline.llm.parcels import settle
 from tripline.llm.shingle_sets import shingle_sets
 from tripline.llm.words import owners_of
 from tripline.operators.batches import Columns, map_groups, members_by_key, vector
-from tripline.operators.lookups import Lookup
+from tripline.operators.lookups import Lookup, lookup_join
 from tripline.runtime import collect_bounded, cores
 
 TILE_SETS = 256
@@ -51,13 +51,13 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
 
 
 def _homes(sets: DataFrame) -> Lookup:
-    """Per home: its `tiles`, its `largest` set, and what enumerating costs more than scanning."""
+    """Per home: its `load` in tiles, its `largest` set, and what pairs cost more than scans."""
     prefix = _prefix_length().cast("double")
     load = F.greatest(F.count("*") / TILE_SETS, F.sum(F.size("shingles")) / TILE_SHINGLES)
     scanning = F.sum(prefix) + F.avg("list_entries") / F.sum("copies")
     return Lookup.of(
         sets.groupBy("home").agg(
-            F.ceil(load).alias("tiles"),
+            load.alias("load"),
             ((F.count("*") > 1) & ~F.min("connected")).alias("meets_itself"),
             F.max("size").alias("largest"),
             (F.sum(prefix * (prefix + 1) / 2) - scanning).alias("extra_cost"),
@@ -74,7 +74,7 @@ def cheapest_boundary(homes: DataFrame) -> int:
 
 def _signatures(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     """Each set under its signatures, of which linked sets share one that at least one `probes`."""
-    small, described = F.col("size") <= boundary, ["home", "tiles", "size"]
+    small, described = F.col("size") <= boundary, ["home", "load", "size"]
     # Two shared shingles lie within a prefix that is longer by one.
     longer = F.slice("shingles", 1, _prefix_length() + 1).alias("prefix")
     later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
@@ -96,30 +96,37 @@ def _signatures(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
 
 
 def _neighbours(signatures: DataFrame, percent: int) -> DataFrame:
-    """(`home`, `other`, `other_tiles`) for the homes that share a signature, both ways round."""
-    lists = signatures.groupBy("signature", "home", "tiles").agg(
+    """The homes that share a signature, the lighter as `guest` and the other as `host`."""
+    lists = signatures.groupBy("signature", F.struct("load", "home").alias("own")).agg(
         F.min("size").alias("least"), F.max("size").alias("most"), F.max("probes").alias("probes")
     )
-    both_ways = F.array(
-        *(
-            F.struct(f"{own}.home", F.col(f"{met}.home").alias("other"), f"{met}.tiles")
-            for own, met in ("ab", "ba")
-        )
-    )
-    return (
+    return settle(
         lists.alias("a")
         .join(lists.alias("b"), "signature")
-        .where((F.col("a.home") < F.col("b.home")) & (F.col("a.probes") | F.col("b.probes")))
+        .where((F.col("a.own") < F.col("b.own")) & (F.col("a.probes") | F.col("b.probes")))
         .where(100 * F.least("a.most", "b.most") >= percent * F.greatest("a.least", "b.least"))
-        .select(F.inline(both_ways))
-        .toDF("home", "other", "other_tiles")
+        .select(F.col("a.own").alias("guest"), F.col("b.own").alias("host"))
         .distinct()
     )
 
 
+def _meetings(homes: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """For each `home`, the `own` side that its sets join and the `other` side that they meet."""
+    all_guests = F.struct(F.sum("guest.load").alias("load"), F.xxhash64("host.home").alias("home"))
+    pools = Lookup.of(neighbours.groupBy("host").agg(all_guests.alias("pool")))
+    itself = F.struct("load", "home")
+    return (
+        homes.where("meets_itself")
+        .select("home", itself.alias("own"), itself.alias("other"))
+        .union(pools.table.select("host.home", "host", "pool"))
+        .union(pools.attach(neighbours, ["host"]).select("guest.home", "pool", "host"))
+    )
+
+
 def _overlaps(shingles: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     owners = owners_of(vector(shingles.value_lengths()))
-    chunks, columns = np.divmod(vector(shingles.flatten().dictionary_encode().indices), COLUMNS_PER_PRODUCT)
+    numbers = vector(shingles.flatten().dictionary_encode().indices)
+    chunks, columns = np.divmod(numbers, COLUMNS_PER_PRODUCT)
     overlaps = np.zeros((len(left), len(right)))
     for entries in members_by_key(np.arange(len(owners)), chunks).values():
         holds = np.zeros((len(shingles), columns[entries].max() + 1), np.float32)
@@ -137,7 +144,8 @@ def _first_reachable(linked: np.ndarray) -> np.ndarray:
 
 def _compare_tiles(percent: int, members: pa.Table) -> Iterator[Columns]:
     keys = members.select(["key"]).flatten()
-    members = members.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+    ascending = [(name, "ascending") for name in keys.column_names]
+    members = members.take(pc.sort_indices(keys, ascending))
     left, right = (np.flatnonzero(vector(members[side])) for side in ("on_left", "on_right"))
     overlaps = _overlaps(members["shingles"].combine_chunks(), left, right)
     sizes = vector(members["size"])
@@ -155,12 +163,12 @@ def _compare_tiles(percent: int, members: pa.Table) -> Iterator[Columns]:
 
 
 def _compare(visits: DataFrame, percent: int) -> DataFrame:
-    """Compare each set with the tile that it visits, (`other`, `other_tile`), which visits back.
+    """Compare each set, in its tile of its `own` side, with `other_tile` of the `other` side.
 
     A set that finds `links` there becomes a `node` with the first set that it reaches as `root`.
     """
-    own = F.struct("home", bucket(F.col("tiles"), "digest").alias("tile"))
-    visited = F.struct(F.col("other").alias("home"), F.col("other_tile").alias("tile"))
+    own = F.struct("own.home", bucket(F.ceil("own.load"), "digest").alias("tile"))
+    visited = F.struct("other.home", F.col("other_tile").alias("tile"))
     members = visits.select(
         F.least(own, visited).alias("left"),
         F.greatest(own, visited).alias("right"),
@@ -171,8 +179,8 @@ def _compare(visits: DataFrame, percent: int) -> DataFrame:
     spark = visits.sparkSession
     tasks = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = "node {0}, root {0}, links long".format(dict(visits.dtypes)["key"])
-    compared = map_groups(members, ["left", "right"], partial(_compare_tiles, percent), schema, tasks)
-    return settle(compared.drop("left", "right"))
+    pair, compare = ["left", "right"], partial(_compare_tiles, percent)
+    return settle(map_groups(members, pair, compare, schema, tasks).drop(*pair))
 
 
 def _connect_crowds(sets: DataFrame, crowded: Lookup, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -181,10 +189,11 @@ def _connect_crowds(sets: DataFrame, crowded: Lookup, percent: int) -> tuple[Dat
     Returns the sets and those links. The new homes need not be compared with themselves, which
     makes the work on a group of near copies linear in its size.
     """
-    tile = bucket(F.col("tiles"), "digest")
-    ring = F.array_distinct(F.array(*(F.pmod(tile + step, "tiles") for step in (-1, 0, 1))))
-    visits = crowded.attach(sets, ["home"]).withColumn("other", F.col("home"))
-    edges = connected_components(_compare(visits.withColumn("other_tile", F.explode(ring)), percent))
+    tiles, itself = F.ceil("load"), F.struct("load", "home")
+    ring = F.array(*(F.pmod(bucket(tiles, "digest") + step, tiles) for step in (-1, 0, 1)))
+    sides = {"own": itself, "other": itself, "other_tile": F.explode(F.array_distinct(ring))}
+    visits = crowded.attach(sets, ["home"]).withColumns(sides)
+    edges = connected_components(_compare(visits, percent))
     members = edges.union(edges.select("root", "root").distinct()).toDF("key", "root")
     connected = F.col("root").isNotNull()
     home = F.when(connected, F.xxhash64("root")).otherwise(F.col("home"))
@@ -192,7 +201,25 @@ def _connect_crowds(sets: DataFrame, crowded: Lookup, percent: int) -> tuple[Dat
     return settle(moved.drop("root")), edges
 
 
-def _join(docs: DataFrame, width: int, percent: int, boundary: int | None, count_links: bool) -> DataFrame:
+def _outcomes(sets: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `links` and the `root` of each `digest`."""
+    own = sets.select(F.col("key").alias("node"), "digest", (F.col("copies") - 1).alias("links"))
+    return (
+        own.unionByName(compared.select("node", "links"), allowMissingColumns=True)
+        .unionByName(roots, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.max("digest").alias("digest"),
+            F.sum("links").alias("links"),
+            F.coalesce(F.min("root"), "node").alias("root"),
+        )
+        .drop("node")
+    )
+
+
+def _join(
+    docs: DataFrame, width: int, percent: int, boundary: int | None, count_links: bool
+) -> DataFrame:
     """Per row: `key`, `size`, the first key of its component as `root`, and the `links` found."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent above 0 and at most 100")
@@ -200,31 +227,23 @@ def _join(docs: DataFrame, width: int, percent: int, boundary: int | None, count
     sets, known_edges = _distinct_sets(rows), None
     homes = _homes(sets)
     if not count_links:
-        crowded = homes.part(lambda table: table.where(F.col("tiles") > 1))
+        crowded = homes.part(lambda table: table.where(F.col("load") > 1))
         if crowded.table.count():
             sets, known_edges = _connect_crowds(sets, crowded, percent)
             homes = _homes(sets)
     boundary = cheapest_boundary(homes.table) if boundary is None else boundary
-    housed = homes.attach(sets, ["home"])
-    meetings = _neighbours(_signatures(housed, boundary, percent), percent).union(
-        homes.table.where("meets_itself").select("home", "home", "tiles")
-    )
-    visits = housed.join(meetings, "home").withColumn("other_tile", every_bucket(F.col("other_tiles")))
+    signatures = _signatures(homes.attach(sets, ["home"]), boundary, percent)
+    visits = lookup_join(sets, _meetings(homes.table, _neighbours(signatures, percent)), ["home"])
+    visits = visits.withColumn("other_tile", every_bucket(F.ceil("other.load")))
     compared = _compare(visits, percent)
     edges = compared.select("node", "root")
     roots = connected_components(edges if known_edges is None else edges.union(known_edges))
-    outcomes = (
-        sets.select(F.col("key").alias("node"), "digest", (F.col("copies") - 1).alias("links"))
-        .unionByName(compared.select("node", "links"), allowMissingColumns=True)
-        .unionByName(roots, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("digest").alias("digest"), F.sum("links").alias("links"), F.min("root").alias("root"))
-        .where(F.col("links") > 0 if count_links else F.lit(True))
-        .select("digest", "links", F.coalesce("root", "node").alias("root"))
-    )
-    found = Lookup.of(outcomes).attach(rows.where(F.col("digest").isNotNull()), ["digest"], "left")
-    return found.unionByName(rows.where(F.col("digest").isNull()), allowMissingColumns=True).select(
-        "key", "size", F.coalesce("root", "key").alias("root"), F.coalesce("links", F.lit(0)).alias("links")
+    lone = F.col("digest").isNull()
+    return (
+        lookup_join(rows.where(~lone), _outcomes(sets, compared, roots), ["digest"])
+        .unionByName(rows.where(lone), allowMissingColumns=True)
+        .fillna({"links": 0})
+        .select("key", "size", F.coalesce("root", "key").alias("root"), "links")
     )
 
 
@@ -233,10 +252,10 @@ def jaccard_join(
 ) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `n_links` of every row.
 
-    Two rows link if their sets of `width`-word shingles, lower-cased in A-Z and told apart by 64-bit
-    hashes, have a similarity of `percent` or more. `component_id` is the smallest id that links
-    reach. `boundary` overrides the size up to which sets count as small; no result depends on it.
-    Counting the links compares all distinct near copies with each other, which dropping them does not.
+    Two rows link if their sets of `width`-word shingles, lower-cased in A-Z and told apart by
+    64-bit hashes, have a similarity of `percent` or more. `component_id` is the smallest id that
+    links reach. `boundary` overrides the size up to which sets count as small; no result depends on
+    it. Counting the links compares all distinct near copies of a text; dropping them does not.
 
     A text of fewer words is one shingle. A null or wordless one has none and links with nothing.
     Long texts are compared whole. Repeated rows are copies that link with each other, and a null id
