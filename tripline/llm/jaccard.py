@@ -248,25 +248,31 @@ def _join(
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, percent: int = 75, boundary: int | None = None
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    boundary: int | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
-    """`doc_id`, `n_shingles`, `component_id` and `n_links` of every row.
+    """`doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links` of every row.
 
     Two rows link if their sets of `width`-word shingles, lower-cased in A-Z and told apart by
     64-bit hashes, have a similarity of `percent` or more. `component_id` is the smallest id that
     links reach. `boundary` overrides the size up to which sets count as small; no result depends on
-    it. Counting the links compares all distinct near copies of a text; dropping them does not.
+    it. Equal sets cost linear work either way. Distinct near copies of one text do so only without
+    `count_links`, since counting has to compare them all.
 
     A text of fewer words is one shingle. A null or wordless one has none and links with nothing.
     Long texts are compared whole. Repeated rows are copies that link with each other, and a null id
     sorts last. An empty table stays empty, and other columns are ignored.
     """
-    return _join(docs, width, percent, boundary, count_links=True).select(
+    joined = _join(docs, width, percent, boundary, count_links).select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("root.doc_id").alias("component_id"),
         F.col("links").alias("n_links"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:

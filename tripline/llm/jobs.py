@@ -121,9 +121,9 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_documents(spark, data_dir)).decisions()
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, data_dir: str, count_links: bool = True) -> DataFrame:
     """Group the documents that a similarity of 0.75 in five-word shingles links."""
-    return jaccard_join(spread(read_documents(spark, data_dir)))
+    return jaccard_join(spread(read_documents(spark, data_dir)), count_links=count_links)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
