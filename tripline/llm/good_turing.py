@@ -9,6 +9,9 @@ import numpy as np
 # Counts above this are reliable and are not discounted.
 RELIABLE_COUNT = 5
 
+# The commonest words, which make up most tokens, find their class without a search.
+TABULATED_IDS = 2**17
+
 
 def katz_discounts(grams_by_count: Mapping[int, int]) -> list[float]:
     """The factor for each count from 0 to one above RELIABLE_COUNT, given how many grams have it.
@@ -72,4 +75,7 @@ class Unigrams:
 
     def classes(self, ids: np.ndarray) -> np.ndarray:
         """The place of each word id in `counts` and `probabilities`."""
-        return np.searchsorted(self.ends, ids, side="right")
+        classes = self.ends.searchsorted(np.arange(TABULATED_IDS), "right").take(ids, mode="clip")
+        rare = np.flatnonzero(ids >= TABULATED_IDS)
+        classes[rare] = self.ends.searchsorted(ids[rare], "right")
+        return classes

@@ -27,7 +27,16 @@ from pyspark.sql import functions as F
 from tripline.functions.draws import every_bucket
 from tripline.llm.blocks import Block, Blocks, in_asked_order, look_up, tokens_of
 from tripline.llm.good_turing import RELIABLE_COUNT, Unigrams, discounted, katz_discounts
-from tripline.llm.parcels import PARCELS, Route, dense_ranks, pack, settle, unpack, unpack_all
+from tripline.llm.parcels import (
+    PARCELS,
+    Route,
+    dense_ranks,
+    distinct_places,
+    pack,
+    settle,
+    unpack,
+    unpack_all,
+)
 from tripline.llm.words import bounds_of, run_starts, scramble, shifted
 from tripline.operators.batches import Batch, Columns, map_batches, map_groups, vector
 from tripline.operators.ordering import with_position
@@ -52,10 +61,7 @@ class Level(NamedTuple):
 
 def _distinct_pairs(ranks: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct pair, in ascending order, and the pair that each place has."""
-    pairs, which = np.unique(ranks * (words.max() + 1) + words, return_inverse=True)
-    places = np.empty(len(pairs), np.int64)
-    places[which] = np.arange(len(which))
-    return places, which
+    return distinct_places(ranks * (words.max() + 1) + words)
 
 
 class _Grams:
@@ -68,7 +74,8 @@ class _Grams:
             earlier = shifted(ids, counts, -back, ids[-1])
             context = scramble(context).view(np.int64) ^ earlier
             self.rarest = np.maximum(self.rarest, earlier)
-        self.contexts, self.context_of = dense_ranks(context)
+        places, self.context_of = distinct_places(context)
+        self.contexts = context[places]
         # Nothing was seen after an unknown word, so one question serves all that follow it.
         self.words = np.where(self.rarest == unigrams.size, unigrams.size, ids)
         self.unigrams = unigrams
@@ -139,7 +146,7 @@ def _encode(blocks: Blocks, vocabulary: DataFrame, size: int) -> Blocks:
 def _merge_grams(parcels: pa.Table) -> Iterator[Columns]:
     """A shard of the gram table, and how many of its grams have each small count."""
     records = unpack_all(parcels)[1:]
-    places, which = _distinct_pairs(dense_ranks(records[0])[1], records[1])
+    places, which = _distinct_pairs(distinct_places(records[0])[1], records[1])
     merged = records.take(places, axis=1)
     merged[-1] = np.bincount(which, records[-1])
     beyond = RELIABLE_COUNT + 2

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.llm.documents import whole_text
-from tripline.llm.words import SLICE_BYTES, run_starts, scramble, slices
+from tripline.llm.words import SLICE_BYTES, owners_of, run_starts, scramble, slices
 from tripline.operators.batches import Columns, map_groups, vector
 from tripline.runtime import cores, materialize
 
@@ -30,20 +30,27 @@ SLAB_CELLS = 8192
 
 def pack(records: np.ndarray, slow_fields: int = 0) -> bytes:
     """Compress records by byte plane, storing only the changes of the first `slow_fields`."""
-    coded = np.array(records, np.int64, order="C")
-    coded[:slow_fields, 1:] ^= records[:slow_fields, :-1]
-    planes = coded.view(np.uint8).reshape(*coded.shape, 8).transpose(0, 2, 1)
-    return bytes([len(coded), slow_fields]) + zstandard.compress(planes.tobytes(), 1)
+    coded, origin = np.array(records, np.int64, order="C"), records[:slow_fields, :1]
+    coded[:slow_fields] ^= np.hstack([origin, records[:slow_fields, :-1]])
+    used = np.bitwise_or.reduce(coded, axis=1).view(np.uint8).reshape(-1, 8) > 0
+    # Planes of zeros are left out, but for the first, which tells the number of records.
+    used[0, 0] = True
+    planes = coded.view(np.uint8).reshape(*coded.shape, 8).transpose(0, 2, 1)[used]
+    content = b"".join(part.tobytes() for part in (used, origin, planes))
+    return bytes([len(coded), origin.size]) + zstandard.compress(content, 1)
 
 
 def unpack(parcel: pa.Scalar) -> np.ndarray:
     """The records that `pack` was given."""
     packed = parcel.as_buffer()
     fields, slow_fields = packed[:2].to_pybytes()
-    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(fields, 8, -1)
-    records = np.zeros((fields, planes.shape[2]), np.int64)
-    for field, plane in zip(*np.nonzero(planes.any(axis=2))):
-        records.view(np.uint8)[field, plane::8] = planes[field, plane]
+    content = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8)
+    used, origin, planes = np.split(content, [8 * fields, 8 * (fields + slow_fields)])
+    planes = planes.reshape(used.sum(), -1)
+    records = np.zeros((fields, planes.shape[1]), np.int64)
+    for place, plane in zip(np.flatnonzero(used).tolist(), planes):
+        records.view(np.uint8)[place // 8, place % 8 :: 8] = plane
+    records[:slow_fields, :1] = origin.view(np.int64)[:, None]
     np.bitwise_xor.accumulate(records[:slow_fields], axis=1, out=records[:slow_fields])
     return records
 
@@ -53,19 +60,32 @@ def unpack_all(parcels: pa.Table) -> np.ndarray:
     return np.hstack([unpack(parcel) for parcel in parcels["parcel"]])
 
 
-def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in ascending order, and each value's place among them."""
-    coded = pa.array(values).dictionary_encode()
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable sort order. Keys that leave room for their place sort much faster."""
+    bits = len(keys).bit_length()
+    if keys.view(np.uint64).max(initial=0) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    placed = keys << bits
+    placed |= np.arange(len(keys))
+    placed.sort()
+    return np.bitwise_and(placed, 2**bits - 1, out=placed)
+
+
+def distinct_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct key, by rising key, and the number of each place's key."""
+    order = stable_order(keys)
+    starts, numbers = run_starts(keys[order]), np.empty(len(keys), np.int64)
+    numbers[order] = owners_of(np.diff(starts, append=len(keys)))
+    return order[starts], numbers
+
+
+def dense_ranks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of much repeated hashes, ascending, and each one's place among them."""
+    coded = pa.array(hashes).dictionary_encode()
     distinct, places = np.unique(vector(coded.dictionary), return_inverse=True)
     return distinct, places[vector(coded.indices)]
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """The stable sort order of keys with few distinct values, by radix sort where that applies."""
-    distinct, places = dense_ranks(keys)
-    return np.argsort(places.astype(np.min_scalar_type(len(distinct))), kind="stable")
-
-
 @dataclass(frozen=True)
 class Route:
     """The way to about `targets` groups for records whose first field names their group.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tripline.llm.blocks import Block, Blocks, in_asked_order, tokens_of
 from tripline.llm.documents import row_key
-from tripline.llm.parcels import settle, unpack
+from tripline.llm.parcels import distinct_places, settle, unpack
 from tripline.llm.words import (
     bounds_of,
     full_windows,
@@ -50,7 +50,7 @@ def _distinct_shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray
 def _frequency_levels(asked: list[np.ndarray]) -> list[np.ndarray]:
     """The whole part of log2 of each counter's total, which is 0 for a unique shingle."""
     counters, times = asked
-    which = np.unique(counters, return_inverse=True)[1]
+    which = distinct_places(counters)[1]
     return [np.log2(np.bincount(which, times)).astype(np.int64)[which]]
 
 
@@ -98,7 +98,8 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def describe_block(block: Block, replies: pa.Table) -> Columns:
         shingles, sizes = _distinct_shingles(block, width)
-        counters, which = np.unique(counters_of(shingles), return_inverse=True)
+        places, which = distinct_places(counters_of(shingles))
+        counters = counters_of(shingles[places])
         levels = in_asked_order(counters >> COUNTER_BITS, replies)[0] if len(replies) else counters
         described = _describe(shingles, sizes, levels.astype(np.uint8)[which], percent)
         return {"key": block["rows"].values} | described
