@@ -15,13 +15,13 @@ from tripline.llm import jobs
 from tripline.llm.documents import read_tokenizer
 from tripline.llm.packing import Limits, assemble_sequences, pack_examples, place
 from tripline.llm.token_counts import count_merges, count_tokens
-from tripline.llm.token_ids import Encoder
+from tripline.llm.token_ids import Encoder, rank_tables
 
 WORDS, BYTES = (read_tokenizer(name) for name in (jobs.COUNTING_TOKENIZER, jobs.PACKING_TOKENIZER))
 
 FRAGMENTS = [
     *"  \n\t\r\x0b\x1c\x85\xa0 　​́\x00aA7²½'.!<|>ßİΣé中\U0001f600",
-    *("'s", "'LL", "the", "ing", "aaaa", "2024", "<|endoftext|>", "<|startoftext|>", "<|EndOfText|>"),
+    *"'s 'LL the ing aaaa 2024 <|endoftext|> <|startoftext|> <|EndOfText|>".split(),
 ]
 
 
@@ -72,7 +72,8 @@ def test_counts_match_the_library_on_the_sample(spark, sample_dir, sample_rows):
 
 
 def test_counts_of_odd_rows_and_empty_tables(spark, no_docs):
-    rows = [*ODD_ROWS, *enumerate(jumbled(3000))]
+    latin = [(code, f"a{chr(code)}B{chr(code)}") for code in range(0x400)]
+    rows = [*ODD_ROWS, *enumerate(jumbled(3000)), *latin]
     assert bag(count_tokens(table(spark, rows), WORDS, limit=5)) == expected_counts(rows, 5)
     assert count_tokens(no_docs, WORDS).count() == 0
     with pytest.raises(ValueError, match="drops white space"):
@@ -81,11 +82,20 @@ def test_counts_of_odd_rows_and_empty_tables(spark, no_docs):
 
 @pytest.mark.parametrize("tokenizer_json", [BYTES, WORDS], ids=["bytes", "words"])
 def test_encoding_word_by_word_changes_no_id(tokenizer_json):
-    texts, encode = jumbled(5000), Encoder(tokenizer_json)
-    assert [ids.tolist() for ids in encode(pa.array(texts)[3:])] == ids_of(tokenizer_json, texts[3:])
+    texts, encode = jumbled(5000), Encoder(tokenizer_json, rank_tables(tokenizer_json))
+    found = [ids.tolist() for ids in encode(pa.array(texts)[3:])]
+    assert found == ids_of(tokenizer_json, texts[3:])
     assert [len(ids) for ids in encode(pa.array(["", ""]))] == [0, 0]
 
 
+def test_merging_by_rank_splits_at_the_same_characters():
+    words = [f" {chr(code)}'s" for code in range(0x34000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(words[at : at + 500]) for at in range(0, len(words), 500)]
+    encode = Encoder(BYTES, rank_tables(BYTES))
+    assert encode.ranked is not None
+    assert [ids.tolist() for ids in encode(pa.array(texts))] == ids_of(BYTES, texts)
+
+
 def test_dot_product_pairs_items_that_complement_each_other():
     demands = np.array([(5, 1, 5), (5, 1, 5), (5, 1, 1), (5, 1, 1)]).T
     assert list(place(demands, Limits(10, 4, 6))) == [[0, 2], [1, 3]]
@@ -105,7 +115,8 @@ def test_instructions_keep_all_three_limits(spark):
     # Prompts and answers made up for the test; `lang` holds the prompt.
     rows = [(n, prose(1 + n % 17, n), prose(n * 7 % 23, -n) or None) for n in range(200)]
     limits = Limits(tokens=96, segments=3, loss_tokens=32)
-    packed = pack_examples(table(spark, rows), BYTES, limits, end_id=7, prompt="lang", pool_pieces=40)
+    settings = {"end_id": 7, "prompt": "lang", "pool_pieces": 40}
+    packed = pack_examples(table(spark, rows), BYTES, limits, **settings)
     pieces = packed.collect()
     answers, prompts = (ids_of(BYTES, (row[column] for row in rows)) for column in (1, 2))
     sequences, examples = unpacked(pieces, limits)
@@ -117,5 +128,6 @@ def test_instructions_keep_all_three_limits(spark):
 
 
 def test_packing_of_odd_rows_and_empty_tables(odd_docs, no_docs):
-    assert unpacked(pack_examples(odd_docs, BYTES).collect(), Limits())[1] == expected_examples(ODD_ROWS)
+    _, examples = unpacked(pack_examples(odd_docs, BYTES).collect(), Limits())
+    assert examples == expected_examples(ODD_ROWS)
     assert pack_examples(no_docs, BYTES).agg(F.count("*")).first()[0] == 0

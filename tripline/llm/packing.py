@@ -20,10 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripline.llm.documents import whole_text
-from tripline.llm.token_ids import Encoder
+from tripline.llm.token_ids import Encoder, rank_tables
 from tripline.llm.words import slices
 
-SLICE_BYTES = 16 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
+PIECES_PER_BATCH = 256
 
 PIECES = """doc_id long, example_id long, start long, length long, loss_tokens long,
     doc_tokens long, ids binary, sequence_id long, offset long"""
@@ -114,13 +115,15 @@ def pack_examples(
     """
     if min(*limits, pool_pieces) < 1:
         raise ValueError("limits and pool_pieces must be positive")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, rank_tables(tokenizer_json)))
     layout = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, numbers = _pieces(batches, Encoder(shared.value), limits, end_id), count()
+        pieces, numbers = _pieces(batches, Encoder(*shared.value), limits, end_id), count()
         while pool := list(islice(pieces, pool_pieces)):
-            yield pa.RecordBatch.from_pylist(list(_placed(pool, limits, numbers)), layout)
+            placed = _placed(pool, limits, numbers)
+            while rows := list(islice(placed, PIECES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(rows, layout)
 
     asked = F.coalesce(prompt, F.lit("")) if prompt else F.lit("")
     examples = docs.select("doc_id", asked.alias("prompt"), whole_text().alias("text"))

@@ -1,63 +1,130 @@
 """Token ids of many texts at once, tokenizing each distinct word of them only once."""
 
 import json
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tripline.llm.words import bounds_of, text_bytes
 from tripline.operators.batches import vector
 
-WORDS_PER_CALL = 500
+# How byte-level tokenizers split a text before they merge.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The bytes with which a white-space character can begin in UTF-8, and ASCII's other controls.
 _MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# Merging by rank can take time in the square of a word's length, so longer ones are not.
+LONG_WORD_BYTES = 1024
 
-def _breaks_before_words(spec: dict) -> bool:
-    """Whether no token can reach across the start of a space that a visible character follows."""
-    splitter = spec["pre_tokenizer"] or {}
-    return (
-        spec["normalizer"] is None
+
+def byte_symbols() -> list[str]:
+    """How vocabularies write each byte: as itself if printable, else as the next code above 255."""
+    alphabet = sorted(ByteLevel.alphabet())
+    spare = (symbol for symbol in alphabet if ord(symbol) > 255)
+    return [chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256)]
+
+
+def _merges_by_rank(spec: dict, tokenizer: Tokenizer) -> bool:
+    """Whether merging whatever neighbours give the lowest id equals following the list of merges.
+
+    It does if the ids rise with the merges and every token on its own is merged into itself, for
+    then no two neighbours can spell a token other than by its listed merge.
+    """
+    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    plain = (
+        model["type"] == "BPE"
+        and not any(model.get(name) for name in ("dropout", "end_of_word_suffix"))
+        and spec["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in spec["added_tokens"]
         )
     )
+    if not plain:
+        return False
+    ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    parts = map(tokenizer.model.tokenize, model["vocab"])
+    return ids == sorted(set(ids)) and all(len(own) == 1 for own in parts)
+
+
+def rank_tables(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
+    """A tokenizer's ranks and special tokens for `tiktoken`, if that would give the same ids."""
+    spec = json.loads(tokenizer_json)
+    if not _merges_by_rank(spec, Tokenizer.from_str(tokenizer_json)):
+        return None
+    as_byte = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
+    vocabulary = spec["model"]["vocab"].items()
+    ranks = {token.translate(as_byte).encode("latin-1"): rank for token, rank in vocabulary}
+    return ranks, {token["content"]: token["id"] for token in spec["added_tokens"]}
 
 
 class Encoder:
-    """A `tokenizers` model that adds no special tokens and neither pads nor truncates."""
+    """Gives the ids of a `tokenizers` model, without special tokens added, padding or truncation.
 
-    def __init__(self, tokenizer_json: str):
-        self.by_word = _breaks_before_words(json.loads(tokenizer_json))
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
+    With the model's `rank_tables`, `tiktoken` does the merging, which is four times as fast.
+    """
+
+    def __init__(self, tokenizer_json: str, tables: tuple[dict, dict] | None = None):
+        self.tokenizer_json, self.ranked = tokenizer_json, None
+        if tables:
+            ranks, special = tables
+            self.ranked = tiktoken.Encoding(
+                "ranked", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
+            )
+            tokens = ranks | {content.encode(): number for content, number in special.items()}
+            self.sizes = np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int32)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The model itself, loaded only if some text needs it."""
+        loaded = Tokenizer.from_str(self.tokenizer_json)
+        loaded.no_padding()
+        loaded.no_truncation()
+        return loaded
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit numbers. No text may be null."""
+        if self.ranked is None:
+            return [self._encode_plainly(text) for text in texts.to_pylist()]
+        # No token reaches across the start of a space that a visible character follows.
         data, bounds = text_bytes(texts)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = ~_MAY_BEGIN_BLANK[data[1:][spaces]]
+        is_cut[spaces] = ~_MAY_BEGIN_BLANK[data[1:][spaces]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         coded = words.dictionary_encode()
-        ids = self._encode_each(coded.dictionary).take(coded.indices)
-        return np.split(vector(ids.values), vector(ids.offsets)[np.searchsorted(cuts, bounds[1:-1])])
-
-    def _encode_each(self, words: pa.Array) -> pa.LargeListArray:
-        ids, counts = [np.empty(0, "<u4")], [np.empty(0, int)]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL].to_pylist()
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            counts.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        return pa.LargeListArray.from_arrays(bounds_of(np.concatenate(counts)), np.concatenate(ids))
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        inner_bounds = vector(ids.offsets)[np.searchsorted(cuts, bounds[1:-1])]
+        return np.split(vector(ids.values), inner_bounds)
+
+    def _encode_plainly(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _encode_by_rank(self, text: str) -> np.ndarray:
+        return self.ranked.encode_to_numpy(text, allowed_special="all")
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Words that begin at such a space go through one call, and the few others one by one."""
+        data, bounds = text_bytes(words)
+        sizes, starts = np.diff(bounds), bounds[:-1]
+        joinable = (data[starts] == ord(" ")) & (sizes > 1) & (sizes <= LONG_WORD_BYTES)
+        joinable[joinable] = ~_MAY_BEGIN_BLANK[data[starts[joinable] + 1]]
+        data, bounds = text_bytes(words.filter(joinable))
+        ids = self._encode_by_rank(str(data, "utf-8"))
+        joined = pa.LargeListArray.from_arrays(bounds_of(self.sizes[ids]).searchsorted(bounds), ids)
+        others = [
+            self._encode_plainly(word) if size > LONG_WORD_BYTES else self._encode_by_rank(word)
+            for word, size in zip(words.filter(~joinable).to_pylist(), sizes[~joinable])
+        ]
+        places = np.argsort(np.argsort(~joinable, kind="stable"))
+        return pa.concat_arrays([joined, pa.array(others, joined.type)]).take(places)
