@@ -14,17 +14,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tripline.llm.token_ids import byte_symbols
 from tripline.llm.words import bounds_of, run_sums, text_function
 from tripline.operators.batches import Columns, vector
 
 CACHED_WORDS = 300_000
 SLICE_BYTES = 16 * 1024 * 1024
 
+# No character up to here combines with another, and all versions of Unicode class them alike.
+LAST_PLAIN = "\u024f"
+
 
 def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """How often two neighbours merge, taking the lowest rank first and the leftmost of equals."""
@@ -53,19 +58,34 @@ def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return merges
 
 
+def _split_pattern(spec: dict) -> str:
+    """The pattern of a tokenizer's pieces, after checking that its words can be counted apart."""
+    model, steps = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    ends = "", model.get("end_of_word_suffix") or ""
+    if not (
+        model["type"] == "BPE"
+        and all(byte + end in model["vocab"] for byte in ByteLevel.alphabet() for end in ends)
+        and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+        and (steps[0]["behavior"], steps[0]["invert"]) == ("Removed", True)
+        and not (steps[1]["use_regex"] or steps[1]["add_prefix_space"])
+        and not regex.search(steps[0]["pattern"]["Regex"], " \n")
+    ):
+        raise ValueError("expected a byte-pair tokenizer over bytes that drops white space")
+    return steps[0]["pattern"]["Regex"]
+
+
 class _Counter:
     """Counts with a tokenizer's merge ranks; its own code only normalises and splits the text."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         model = spec["model"]
+        self.find_pieces = regex.compile(_split_pattern(spec)).findall
         bare = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
         self.normalise = bare.normalizer.normalize_str if bare.normalizer else str
         self.split = bare.pre_tokenizer.pre_tokenize_str
-        self.word_end = model.get("end_of_word_suffix") or ""
-        alphabet = {byte + end for byte in ByteLevel.alphabet() for end in ("", self.word_end)}
-        if model["type"] != "BPE" or not alphabet <= model["vocab"].keys() or self.split(" \n"):
-            raise ValueError("expected a byte-pair tokenizer over bytes that drops white space")
+        self.normalised = [self.normalise(chr(code)) for code in range(ord(LAST_PLAIN) + 1)]
+        self.symbols, self.word_end = byte_symbols(), model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         special = sorted((token["content"] for token in spec["added_tokens"]), key=len)
@@ -75,12 +95,18 @@ class _Counter:
     def _piece_tokens(self, piece: str) -> int:
         return len(piece) - count_merges([*piece[:-1], piece[-1] + self.word_end], self.ranks)
 
+    def _pieces(self, word: str) -> list[str]:
+        """The parts of a word that are merged apart, written with one symbol per byte."""
+        if not word.isascii() and max(word) > LAST_PLAIN:
+            return [piece for piece, _ in self.split(self.normalise(word))]
+        found = self.find_pieces(word.translate(self.normalised))
+        return [piece.encode().decode("latin-1").translate(self.symbols) for piece in found]
+
     def _word_tokens(self, word: str) -> int:
         parts = self.between_special(word)
         tokens = len(parts) - 1
         for part in parts:
-            for piece, _ in self.split(self.normalise(part)):
-                tokens += self.piece_tokens(piece)
+            tokens += sum(map(self.piece_tokens, self._pieces(part)))
         return tokens
 
     def __call__(self, texts: pa.Array) -> Columns:
