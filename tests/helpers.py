@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -90,3 +91,28 @@ def text_lines(folder: Path) -> list[str]:
     """The lines of a text or CSV export, its files taken in name order."""
     parts = sorted(folder.glob("part-*"))
     return [line for part in parts for line in part.read_text().splitlines()]
+
+
+def write_files(folder, files: dict[str, list[str]]) -> str:
+    """Write text files under a folder and return its path."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes("\n".join(lines).encode())
+    return str(folder)
+
+
+def parts(folder) -> set[str]:
+    """The names of an output's files, which change when it is written again."""
+    return {path.name for path in folder.rglob("part-*")}
+
+
+def csv_lines(rows, layout, time_format) -> list[str]:
+    """Typed rows as the lines of an export."""
+
+    def written(value):
+        if isinstance(value, datetime):
+            return value.strftime(time_format)
+        text = "" if value is None else str(value)
+        return text.upper() if isinstance(value, bool) else text
+
+    return [",".join(written(row[name]) for name in layout.fields) for row in rows]

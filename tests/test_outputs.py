@@ -1,12 +1,10 @@
 """What jobs read from files and leave in their output folders, also when they run again."""
 
-from datetime import datetime
-
 import numpy as np
 import pytest
 
 from tests import made_up
-from tests.helpers import assert_same_rows, frame, text_lines
+from tests.helpers import assert_same_rows, csv_lines, frame, parts, text_lines, write_files
 from tripline.cli import main
 from tripline.plans import botnet, fraud, honeypot, sensors
 from tripline.plans.botnet.classification import scenario_scores
@@ -16,17 +14,6 @@ from tripline.sources.schemas import SIGNALS
 from tripline.sources.store import Store
 
 
-def write_files(folder, files: dict[str, list[str]]) -> str:
-    for name, lines in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes("\n".join(lines).encode())
-    return str(folder)
-
-
-def parts(folder) -> set[str]:
-    return {path.name for path in folder.rglob("part-*")}
-
-
 @pytest.mark.parametrize(
     ("job", "files", "reasons"),
     [
@@ -55,16 +42,6 @@ def test_reloading_a_scenario_replaces_only_that_scenario(spark, tmp_path):
     assert spark.read.parquet(str(output / "rejected_lines")).count() == 0
 
 
-def csv_lines(rows, layout, time_format) -> list[str]:
-    def written(value):
-        if isinstance(value, datetime):
-            return value.strftime(time_format)
-        text = "" if value is None else str(value)
-        return text.upper() if isinstance(value, bool) else text
-
-    return [",".join(written(row[name]) for name in layout.fields) for row in rows]
-
-
 def test_payment_exports_feed_the_fraud_jobs(spark, tmp_path):
     rows = [row for row in made_up.transactions() if row["issuercountrycode"] != ""]
     lines = csv_lines(rows, exports.TRANSACTION_CSV, "%Y-%m-%d %H:%M:%S")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from tripline import streaming
 from tripline.plans import botnet, fraud, honeypot, sensors
+from tripline.plans.botnet.screening import fit_botnet_models, screen_flows
+from tripline.plans.fraud.scoring import fit_fraud_model, score_payment_exports
 from tripline.session import build_session
 from tripline.sources.store import Store
 
@@ -21,6 +23,12 @@ JOBS: Jobs = {
     for name in package.__all__
 }
 
+# The halves of the jobs that fit and then score, to be run apart. Each needs a `model_dir`.
+MODEL_STEPS: Jobs = {
+    step.__name__: step
+    for step in (fit_fraud_model, score_payment_exports, fit_botnet_models, screen_flows)
+}
+
 
 def _parameter(text: str) -> tuple[str, Any]:
     name, equals, value = text.partition("=")
@@ -56,7 +64,7 @@ def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS | MODEL_STEPS) -> None:
     """Run the one of `jobs` that the arguments name."""
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
@@ -64,6 +72,8 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(parameters) - set(accepted)):
         parser.error(f"{options.job} takes {accepted or 'no parameters'}, not {unknown}")
+    if "model_dir" in accepted and "model_dir" not in parameters:
+        parser.error(f"{options.job} needs --set model_dir=DIR")
     if "output_dir" in accepted:
         parameters.setdefault("output_dir", options.output)
 

@@ -1,8 +1,8 @@
-"""A cross-validated support vector classifier with a radial kernel, for count features.
+"""A support vector classifier with a radial kernel, for count features.
 
 Counts are taken as logarithms, the kernel is approximated by landmarks (Williams and Seeger, 2001),
 and the squared hinge loss is minimised by Newton's method (Keerthi and DeCoste, 2005). A bounded
-sample of a fold's training rows gives the landmarks and a first solution. From there on, each step
+sample of the training rows gives the landmarks and a first solution. From there on, each step
 adds up the loss, its gradient and its Hessian over all training rows, wherever they lie.
 """
 
@@ -21,6 +21,8 @@ from tripline.operators.batches import (
     Batch,
     Columns,
     apply_models,
+    columns_of,
+    map_batches,
     map_groups,
     matrix,
     reduce_groups,
@@ -38,6 +40,8 @@ SAMPLE_ROWS = 10_000
 TOLERANCE = 1e-6
 MAX_STEPS = 500
 
+MODEL_FIELDS = "gamma double, landmarks array<array<double>>, weights array<double>"
+
 _SIGNS = np.array([-1.0, 1.0])
 _MODELS = "state binary, settled boolean"
 
@@ -83,7 +87,7 @@ def _step(state: dict, basis: np.ndarray, terms: list[np.ndarray]) -> bool:
 
 
 def _start(landmarks: int, gamma: float, sample: Batch) -> Iterator[Columns]:
-    """The model of a fold's sample, which is final if the sample has all its rows or one label."""
+    """The model of a sample, which is final if that has all the training rows or one label."""
     sample = sample.sort_by("draw")
     points, chance = matrix(sample["point"]), vector(sample["chance"])
     chosen = spread_out(points, np.ones(len(points)), landmarks, np.random.default_rng(0))
@@ -134,42 +138,90 @@ def _step_on_all_rows(training: DataFrame, models: Lookup, keys: list[str]) -> D
     return reduce_groups(measured, keys, summarise, merge, finish, _MODELS, min_rows=1)
 
 
-def out_of_fold_verdicts(
+def _with_point(df: DataFrame, counts: Sequence[str]) -> DataFrame:
+    return df.withColumn("point", F.array(*map(F.log2, counts)))
+
+
+def _distinct_points(
+    df: DataFrame, counts: Sequence[str], label: str, keys: Sequence[str], penalty: float
+) -> DataFrame:
+    """Each key's different points, with the `costs` of their rows of either label."""
+    costs = F.array(*(F.count_if(F.col(label) == value) * float(penalty) for value in (0, 1)))
+    return materialize(_with_point(df, counts).groupBy(*keys, "point").agg(costs.alias("costs")))
+
+
+def _as_plain_columns(batch: Batch) -> Iterator[Columns]:
+    states = list(map(pickle.loads, batch["state"].to_pylist()))
+    yield columns_of(batch) | {
+        name: [np.asarray(state[name]).tolist() for state in states]
+        for name in ("gamma", "landmarks", "weights")
+    }
+
+
+def _fit(training: DataFrame, keys: list[str], gamma: float, landmarks: int) -> DataFrame:
+    start, tasks = partial(_start, landmarks, gamma), 2 * cores(training.sparkSession)
+    models, steps = Lookup.of(map_groups(_sample(training, keys), keys, start, _MODELS, tasks)), 0
+    while (moving := models.part(lambda table: table.where("NOT settled"))).table.count():
+        if (steps := steps + 1) > MAX_STEPS:
+            raise RuntimeError(f"a support vector model has not settled in {MAX_STEPS} steps")
+        moved = _step_on_all_rows(training, moving, keys)
+        models = Lookup.of(moved.unionByName(models.table.where("settled")))
+    schema = f"{training.select(keys).schema.toNullable().toDDL()}, {MODEL_FIELDS}"
+    return map_batches(models.table, _as_plain_columns, schema)
+
+
+def fit_classifiers(
     df: DataFrame,
     counts: Sequence[str],
     label: str,
     by: Sequence[str],
-    folds: int,
     penalty: float = 1.0,
     gamma: float = 0.25,
     landmarks: int = LANDMARKS,
 ) -> DataFrame:
-    """Add `prediction`, from a model of the other folds of the row's group and of nothing else.
+    """One row of MODEL_FIELDS per group, learnt from all its rows and from nothing else.
 
-    `df` needs a `fold` column and positive `counts`. More `landmarks` follow the kernel more
-    closely. A training set with one label predicts that label, and an empty one predicts 0.
+    The `counts` must be positive. More `landmarks` follow the kernel more closely. `weights` has an
+    entry per landmark and then the intercept. A group with one label predicts that label.
     """
-    keys, rows = [*by, "fold"], df.withColumn("point", F.array(*map(F.log2, counts)))
-    costs = F.array(*(F.count_if(F.col(label) == value) * float(penalty) for value in (0, 1)))
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
-    distinct = materialize(rows.groupBy(*keys, "point").agg(costs.alias("costs")))
-    training = distinct.withColumn("fold", F.explode(others))
+    return _fit(_distinct_points(df, counts, label, by, penalty), list(by), gamma, landmarks)
 
-    start, tasks = partial(_start, landmarks, gamma), 2 * cores(df.sparkSession)
-    models, steps = Lookup.of(map_groups(_sample(training, keys), keys, start, _MODELS, tasks)), 0
-    while (moving := models.part(lambda table: table.where("NOT settled"))).table.count():
-        if (steps := steps + 1) > MAX_STEPS:
-            raise RuntimeError(f"a support vector model has not settled in {MAX_STEPS} steps")
-        moved = _step_on_all_rows(training, moving, keys)
-        models = Lookup.of(moved.unionByName(models.table.where("settled")))
+
+def with_verdicts(
+    df: DataFrame, counts: Sequence[str], models: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Add the `prediction` of the group's model, or 0 if it has none. No label is needed."""
 
     def predict(model, batch):
-        if "state" not in model:
+        if "weights" not in model:
             return {"prediction": 0}
-        state = pickle.loads(model["state"])
-        kernel = _kernel(matrix(batch["point"]), state["landmarks"], gamma)
-        return {"prediction": kernel @ state["weights"] > NOISE}
+        kernel = _kernel(matrix(batch["point"]), np.array(model["landmarks"]), model["gamma"])
+        return {"prediction": kernel @ np.array(model["weights"]) > NOISE}
 
-    kept = [name for name in df.columns if name not in keys]
-    predicted = apply_models(rows, models, keys, predict, "prediction int", kept, unmatched=True)
+    rows, kept = _with_point(df, counts), [name for name in df.columns if name not in by]
+    predicted = apply_models(
+        rows, Lookup.of(models), by, predict, "prediction int", kept, unmatched=True
+    )
     return predicted.select(*df.columns, "prediction")
+
+
+def out_of_fold_verdicts(
+    df: DataFrame,
+    counts: Sequence[str],
+    label: str,
+    by: Sequence[str],
+    folds: int,
+    penalty: float = 1.0,
+    gamma: float = 0.25,
+    landmarks: int = LANDMARKS,
+) -> DataFrame:
+    """Add `prediction`, from a model of the other folds of the row's group and of nothing else.
+
+    `df` needs a `fold` column and positive `counts`. More `landmarks` follow the kernel more
+    closely. A training set with one label predicts that label, and an empty one predicts 0.
+    """
+    keys = [*by, "fold"]
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
+    distinct = _distinct_points(df, counts, label, keys, penalty)
+    models = _fit(distinct.withColumn("fold", F.explode(others)), keys, gamma, landmarks)
+    return with_verdicts(df, counts, models, keys)

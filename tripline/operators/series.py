@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripline.functions.labels import flag
 from tripline.functions.numeric import quotient, snap_to_zero
 from tripline.functions.vectors import elementwise
 from tripline.operators.lookups import Lookup, lookup_join
-from tripline.runtime import materialize
+from tripline.operators.ordering import Ordered
+from tripline.runtime import materialize, materialize_measured
 
 CHUNK_STEPS = 65_536
 
@@ -27,6 +29,34 @@ def split_at_first_event(
     return starts.attach(df, by, "left").select(*df.columns, split.alias("split")), rows
 
 
+def flagged_runs(
+    df: DataFrame,
+    flagged: Column,
+    order: str,
+    by: Sequence[str],
+    measures: Sequence[Column] = (),
+    rows: int | None = None,
+) -> DataFrame:
+    """One row per maximal run of a group's consecutive `flagged` rows, numbered from 0 as `run`.
+
+    For an `order` column `x`, a run has `first_x`, `last_x` and the aggregate `measures`. Its rows
+    have equally many unflagged ones before them, so neither a run nor a group must fit one task.
+    `df` is read several times; `rows`, if known, saves counting it.
+    """
+    first, last = f"first_{order}", f"last_{order}"
+    ordered = Ordered.of(df.withColumn("_quiet", 1 - flag(flagged)), [order], by, rows)
+    runs, count = materialize_measured(
+        ordered.running_totals("_quiet")
+        .result()
+        .where(F.col("_quiet") == 0)
+        .groupBy(*by, "running__quiet")
+        .agg(F.min(order).alias(first), F.max(order).alias(last), *measures)
+        .drop("running__quiet")
+    )
+    numbered = Ordered.of(runs, [first], by, count).position("run").result()
+    return numbered.select(*by, "run", *runs.drop(*by).columns)
+
+
 def block_means(
     df: DataFrame, column: str, width: int, length: int, by: Sequence[str], *extra: Column
 ) -> DataFrame:

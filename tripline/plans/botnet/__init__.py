@@ -2,6 +2,7 @@
 
 from tripline.plans.botnet.classification import (
     botnet_classifier,
+    botnet_classifier_from_captures,
     curve_areas,
     flow_count_features,
     host_rollup,
@@ -18,6 +19,7 @@ from tripline.plans.botnet.fingerprints import (
     host_sequences,
 )
 from tripline.plans.botnet.loading import netflow_load
+from tripline.plans.botnet.screening import botnet_screen_background
 from tripline.plans.botnet.symbols import (
     approx_flow_cuts,
     elbow_curve,
@@ -31,7 +33,9 @@ from tripline.plans.botnet.symbols import (
 __all__ = [
     "approx_flow_cuts",
     "botnet_classifier",
+    "botnet_classifier_from_captures",
     "botnet_fingerprint",
+    "botnet_screen_background",
     "curve_areas",
     "elbow_curve",
     "fingerprint_best_matches",

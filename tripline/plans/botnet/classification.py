@@ -26,7 +26,7 @@ from tripline.plans.botnet.inputs import (
     pair_counts,
     read_flows,
 )
-from tripline.plans.botnet.loading import scenarios_in
+from tripline.plans.botnet.loading import load_missing_scenarios, scenarios_in
 from tripline.runtime import concurrently, materialize
 from tripline.sources.store import Store
 
@@ -51,8 +51,9 @@ def _count_tables(flows: DataFrame) -> DataFrame:
     return with_address_totals(materialize(pair_counts(flows)))
 
 
-def _count_features(flows: DataFrame, counts: DataFrame) -> DataFrame:
-    tables, known = Lookup.of(counts), labelled(flows, ENDPOINTS)
+def with_count_features(flows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the COUNT_FEATURES to flows, from their pair counts `with_address_totals`."""
+    tables = Lookup.of(counts)
 
     def with_counts(rows: DataFrame, pairing: str, of_address: str, of_pair: str) -> DataFrame:
         address, port = PAIRINGS[pairing]
@@ -62,10 +63,14 @@ def _count_features(flows: DataFrame, counts: DataFrame) -> DataFrame:
             .drop("pairing")
             .withColumnsRenamed(names)
         )
-        return side.attach(rows, ["scenario", address, port], same_keys=known)
+        return side.attach(rows, ["scenario", address, port], same_keys=flows)
+
+    rows = with_counts(flows, "src_dport", "nr_src", "nr_dport")
+    return with_counts(rows, "dst_sport", "nr_dst", "nr_sport")
 
-    rows = with_counts(known, "src_dport", "nr_src", "nr_dport")
-    rows = with_counts(rows, "dst_sport", "nr_dst", "nr_sport")
+
+def _count_features(flows: DataFrame, counts: DataFrame) -> DataFrame:
+    rows = with_count_features(labelled(flows, ENDPOINTS), counts)
     return rows.select("flow_id", "scenario", "srcaddr", *COUNT_FEATURES, "infected")
 
 
@@ -152,6 +157,25 @@ def botnet_classifier(
     return in_scenarios(store.save_partitions(SCORES, scores, SCORE_PARTITIONS, wanted), wanted)
 
 
+def botnet_classifier_from_captures(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scenarios: Sequence[int] | None = None,
+    text_files: bool = False,
+    landmarks: int = LANDMARKS,
+) -> DataFrame:
+    """Go from the scenario folders of flow captures to the botnet scores in one run.
+
+    Writes all that `netflow_load` and `botnet_classifier` write. A later run goes on from the
+    stages that each scenario completed, loading included, so changed captures need a new
+    `output_dir`. With `text_files`, `data_dir` holds the scenario folders.
+    """
+    store = Store(spark, output_dir)
+    wanted = load_missing_scenarios(store, data_dir, scenarios, text_files)
+    return botnet_classifier(spark, store.folder, store.folder, wanted, landmarks=landmarks)
+
+
 def nested_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count flows by source and destination port, and by destination and source port.
 

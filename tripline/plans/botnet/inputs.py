@@ -39,12 +39,16 @@ def labelled(flows: DataFrame, required: Sequence[str]) -> DataFrame:
     return known.where(filled & (F.col("infected") != BACKGROUND))
 
 
-def pair_counts(flows: DataFrame) -> DataFrame:
-    """The number of labelled `flows` per scenario, pairing, address and port."""
+def endpoint_counts(flows: DataFrame) -> DataFrame:
+    """The number of `flows` per scenario, pairing, address and port."""
     pairs = ", ".join(f"'{name}', {address}, {port}" for name, (address, port) in PAIRINGS.items())
     both = f"stack({len(PAIRINGS)}, {pairs}) AS (pairing, address, port)"
-    ends = labelled(flows, ENDPOINTS).selectExpr("scenario", both)
-    return ends.groupBy(*PAIR).agg(F.count("*").alias("flows"))
+    return flows.selectExpr("scenario", both).groupBy(*PAIR).agg(F.count("*").alias("flows"))
+
+
+def pair_counts(flows: DataFrame) -> DataFrame:
+    """The `endpoint_counts` of the labelled flows that have both addresses and both ports."""
+    return endpoint_counts(labelled(flows, ENDPOINTS))
 
 
 def state_symbols(flows: DataFrame) -> DataFrame:

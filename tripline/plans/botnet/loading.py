@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from tripline.functions.labels import flow_class
 from tripline.runtime import collect_bounded, concurrently
-from tripline.sources.exports import accepted, capture_scenario, parse_captures, rejected
+from tripline.sources.exports import (
+    CAPTURE_SUFFIX,
+    accepted,
+    capture_scenario,
+    parse_captures,
+    rejected,
+)
 from tripline.sources.schemas import FLOW_FIELDS
 from tripline.sources.store import MAX_PARTITIONS, Store
 from tripline.sources.tables import read_lines
 
 LINES_PER_SCENARIO = 2**44
+FLOWS, REJECTED = "netflows.parquet", "rejected_lines"
 
 
 def scenarios_in(df: DataFrame) -> list[int]:
@@ -21,6 +28,33 @@ def scenarios_in(df: DataFrame) -> list[int]:
     return sorted(row.scenario for row in found)
 
 
+def _flow_table(parsed: DataFrame) -> DataFrame:
+    flows = accepted(parsed).select(
+        "line_id", "scenario", *FLOW_FIELDS, flow_class(F.col("label")).alias("flow_class")
+    )
+    # Scenarios that are loaded at different times may have the same line ids.
+    return flows.withColumn("flow_id", F.col("scenario") * LINES_PER_SCENARIO + F.col("line_id"))
+
+
+def load_missing_scenarios(
+    store: Store, data_dir: str, scenarios: Sequence[int] | None = None, text_files: bool = False
+) -> Sequence[int]:
+    """Do `netflow_load` for the scenarios that `store` lacks, and name all that were wanted."""
+    lines = read_lines(store.spark, data_dir, "netflow_csv_lines", text_files)
+    captures = lines.where(F.col("file_path").endswith(CAPTURE_SUFFIX))
+    scenario = capture_scenario(F.col("file_path"))
+
+    def load(missing: list[int]) -> DataFrame:
+        parsed = parse_captures(captures.where(scenario.isin(missing) | scenario.isNull()))
+        store.save_partitions(REJECTED, rejected(parsed, "scenario"), ["scenario"], missing)
+        return _flow_table(parsed)
+
+    if scenarios is None:
+        scenarios = scenarios_in(captures.select(scenario.alias("scenario")))
+    store.resume_partitions(FLOWS, "scenario", scenarios, load)
+    return scenarios
+
+
 def netflow_load(
     spark: SparkSession,
     data_dir: str,
@@ -39,14 +73,8 @@ def netflow_load(
         lines = lines.where(capture_scenario(F.col("file_path")).isin(list(scenarios)))
     parsed, store = parse_captures(lines), Store(spark, output_dir)
     loaded = scenarios_in(parsed) if scenarios is None else scenarios
-    flows = accepted(parsed).select(
-        "line_id", "scenario", *FLOW_FIELDS, flow_class(F.col("label")).alias("flow_class")
-    )
-    # Scenarios that are loaded at different times may have the same line ids.
-    flows = flows.withColumn("flow_id", F.col("scenario") * LINES_PER_SCENARIO + F.col("line_id"))
-    failed = rejected(parsed, "scenario")
     stored, _ = concurrently(
-        lambda: store.save_partitions("netflows.parquet", flows, ["scenario"], loaded),
-        lambda: store.save_partitions("rejected_lines", failed, ["scenario"], loaded),
+        lambda: store.save_partitions(FLOWS, _flow_table(parsed), ["scenario"], loaded),
+        lambda: store.save_partitions(REJECTED, rejected(parsed, "scenario"), ["scenario"], loaded),
     )
     return stored.drop("flow_id")

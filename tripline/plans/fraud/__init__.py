@@ -35,12 +35,13 @@ from tripline.plans.fraud.reports import (
     class_balance,
     daily_volume,
     fraud_profile,
+    fraud_profile_from_exports,
     pr_curve,
     roc_curve,
     rule_metrics,
     transaction_value_counts,
 )
-from tripline.plans.fraud.scoring import fraud_scores
+from tripline.plans.fraud.scoring import fraud_score_new_payments, fraud_scores
 
 __all__ = [
     "amount_box_stats",
@@ -53,12 +54,14 @@ __all__ = [
     "daily_volume",
     "forest_cross_validate",
     "forest_sweep",
-    "fraud_scores",
     "fraud_feature_export",
     "fraud_holdout",
     "fraud_model",
     "fraud_model_label_codes",
     "fraud_profile",
+    "fraud_profile_from_exports",
+    "fraud_score_new_payments",
+    "fraud_scores",
     "knn_cross_validate",
     "knn_sweep",
     "label_encode",

@@ -20,6 +20,7 @@ from tripline.plans.fraud.inputs import (
     unsettled,
     usable_for_models,
 )
+from tripline.plans.fraud.loading import transactions_load
 from tripline.runtime import concurrently, materialize_measured
 from tripline.sources.store import Store
 
@@ -76,6 +77,23 @@ def fraud_profile(
     return rates
 
 
+def fraud_profile_from_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_files: bool = False,
+    keep_zero: bool = False,
+) -> DataFrame:
+    """Go from the payment CSV exports to the fraud report in one run.
+
+    Writes all that `transactions_load` and `fraud_profile` write, so `output_dir` then serves the
+    other fraud jobs as a data folder. With `text_files`, `data_dir` holds the CSV files themselves.
+    """
+    folder = Store(spark, output_dir).folder
+    transactions_load(spark, data_dir, folder, text_files)
+    return fraud_profile(spark, folder, folder, keep_zero)
+
+
 def transaction_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count transactions by issuer country, card type, card, weekday, day of month and hour."""
     counts = value_counts(_with_issuer(spark, data_dir), _dimensions() | {"card": F.col("card_id")})

@@ -1,35 +1,50 @@
 """Fitting a fraud model once, storing it, and scoring later payments with it."""
 
 import json
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripline.functions.times import calendar_parts
 from tripline.models.boosting import GradientBoosting
 from tripline.models.folds import Folds
 from tripline.models.gaussian import LinearDiscriminant, NaiveBayes
 from tripline.models.projections import fit_discriminants, on_discriminant
-from tripline.models.scorers import FittedClassifier
+from tripline.models.scorers import FittedClassifier, Linear
 from tripline.models.validation import with_prediction
 from tripline.operators.encoding import one_hot_vector
-from tripline.plans.fraud.inputs import NUMBERS, one_hot_with_levels, read_transactions
-from tripline.runtime import small_table
+from tripline.plans.fraud.inputs import (
+    CATEGORIES,
+    MEASURES,
+    NUMBERS,
+    one_hot_with_levels,
+    read_transactions,
+)
+from tripline.runtime import concurrently, small_table
+from tripline.sources.exports import accepted, parse_payment_lines, rejected
 from tripline.sources.store import Store
+from tripline.sources.tables import read_lines
 
 MODEL = "model"
 
 # The classifiers whose models do not grow with the data.
 Storable = GradientBoosting | LinearDiscriminant | NaiveBayes
 
+# Where no direction parts the outcomes, every payment is projected to 0.
+NO_DISCRIMINANT = Linear(np.zeros(1), np.zeros(1))
+
 
 @dataclass(frozen=True)
 class FraudModel:
-    """The category `levels` that make up the features, and the `classifier` that reads them."""
+    """The category `levels` of the features, their `classifier` and its training `parameters`."""
 
     levels: dict[str, list[str]]
     classifier: FittedClassifier
+    parameters: dict[str, Any]
 
     @classmethod
     def fit(
@@ -40,30 +55,34 @@ class FraudModel:
         folds, steps = Folds.holdout(rows, rows.limit(0)), []
         if project:
             discriminants = fit_discriminants(folds)
-            folds, steps = on_discriminant(folds, discriminants), [discriminants.get(0)]
+            folds = on_discriminant(folds, discriminants)
+            steps.append(discriminants.get(0, NO_DISCRIMINANT))
         steps.append(classifier.fit(folds).get(0))
         if any(step is None for step in steps):
             raise ValueError("a model needs settled and fraudulent payments that differ")
-        return cls(levels, FittedClassifier(steps))
+        parameters = {"classifier": classifier.name, "project": project, **asdict(classifier)}
+        return cls(levels, FittedClassifier(steps), parameters)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model that `save` wrote."""
         stored = json.loads(Store(spark, folder).load(MODEL, "json string").first().json)
-        return cls(stored["levels"], FittedClassifier.from_plain(stored["steps"]))
+        classifier = FittedClassifier.from_plain(stored["steps"])
+        return cls(stored["levels"], classifier, stored["parameters"])
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as JSON in the table `model` of a folder."""
-        written = json.dumps({"levels": self.levels, "steps": self.classifier.to_plain()})
-        Store(spark, folder).save(MODEL, small_table(spark, [(written,)], "json string"))
+    def save(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Store the model as JSON in the table `model` of a folder, and return that table."""
+        steps = self.classifier.to_plain()
+        written = json.dumps({"parameters": self.parameters, "levels": self.levels, "steps": steps})
+        return Store(spark, folder).save(MODEL, small_table(spark, [(written,)], "json string"))
 
-    def transform(self, payments: DataFrame) -> DataFrame:
-        """`txid`, `probability` and `prediction` of each payment that has all its numbers.
+    def transform(self, payments: DataFrame, keep: Sequence[str] = ("txid",)) -> DataFrame:
+        """The `keep` columns, `probability` and `prediction` of each payment with all its numbers.
 
         No outcome is needed, and an unknown category sets no indicator. The input may be a stream.
         """
         known = payments.withColumns(calendar_parts("creationdate")).dropna(subset=NUMBERS)
-        rows = known.select("txid", one_hot_vector(NUMBERS, self.levels).alias("features"))
+        rows = known.select(*keep, one_hot_vector(NUMBERS, self.levels).alias("features"))
         return with_prediction(self.classifier.transform(rows)).drop("log_odds")
 
 
@@ -78,3 +97,69 @@ def fraud_scores(
     if refit or not store.has(MODEL):
         FraudModel.fit(payments).save(spark, store.folder)
     return FraudModel.load(spark, store.folder).transform(payments).distinct()
+
+
+def fit_fraud_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    trees: int = 100,
+    depth: int = 3,
+    rate: float = 0.1,
+    loss: str = "exponential",
+    min_samples_split: int = 2,
+) -> DataFrame:
+    """Boost trees on the discriminant of all past payments and store the model in `model_dir`.
+
+    `loss` is `exponential` or `logistic`, and a node needs `min_samples_split` rows to be split.
+    """
+    boosting = GradientBoosting(trees, depth, rate, loss, min_samples_split)
+    return FraudModel.fit(read_transactions(spark, data_dir), boosting).save(spark, model_dir)
+
+
+def _missing_feature() -> Column:
+    needed = [*MEASURES, "creationdate", *CATEGORIES]
+    return F.coalesce(*(F.when(F.col(name).isNull(), f"missing {name}") for name in needed))
+
+
+def score_payment_exports(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    output_dir: str | None = None,
+    text_files: bool = False,
+) -> DataFrame:
+    """Score the payment CSV exports with the model in `model_dir`, reading no training rows.
+
+    Repeated and refused payments are scored too, and the outcome plays no part. Writes
+    `scored_payments`, and `unscored_lines` with what is unreadable or missing in each. With
+    `text_files`, `data_dir` holds the CSV files themselves.
+    """
+    model, store = FraudModel.load(spark, model_dir), Store(spark, output_dir)
+    parsed = parse_payment_lines(read_lines(spark, data_dir, "transaction_csv_lines", text_files))
+    judged = parsed.withColumn("reason", F.coalesce("reason", _missing_feature()))
+    scores = model.transform(accepted(judged), ["line_id", "txid", "simple_journal"])
+    stored, _ = concurrently(
+        lambda: store.save("scored_payments", scores),
+        lambda: store.save("unscored_lines", rejected(judged)),
+    )
+    return stored
+
+
+def fraud_score_new_payments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = 100,
+    depth: int = 3,
+    rate: float = 0.1,
+    loss: str = "exponential",
+    min_samples_split: int = 2,
+) -> DataFrame:
+    """Fit and store the fraud model on past payments, then score the new exports from the store.
+
+    This is `fit_fraud_model` and then `score_payment_exports`, both writing to `output_dir`.
+    """
+    folder = Store(spark, output_dir).folder
+    fit_fraud_model(spark, data_dir, folder, trees, depth, rate, loss, min_samples_split)
+    return score_payment_exports(spark, data_dir, folder, folder)

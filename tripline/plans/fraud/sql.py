@@ -243,3 +243,5 @@ NAIVE_BAYES_CROSS_VALIDATE = f"""
     LEFT JOIN shapes b ON b.fold = e.fold AND b.feature = e.feature AND b.label = 1
     GROUP BY txid, e.fold, e.label
 """
+
+FRAUD_PROFILE_FROM_EXPORTS = f"WITH card_transactions AS ({_EXPORTED}) {FRAUD_PROFILE}"

@@ -16,7 +16,9 @@ from tripline.plans.sensors.preparation import (
     sensor_z_scores,
 )
 from tripline.plans.sensors.residuals import (
+    alarm_incidents,
     pca_detector,
+    pca_detector_from_recordings,
     pca_projectors,
     pca_spectrum,
     pca_training_residuals,
@@ -26,12 +28,14 @@ from tripline.plans.sensors.residuals import (
 from tripline.plans.sensors.statistics import normality_test, sensor_summary, signal_correlation
 
 __all__ = [
+    "alarm_incidents",
     "ar_order_sweep",
     "arma_detector",
     "arma_fit_forecast",
     "detector_comparison",
     "normality_test",
     "pca_detector",
+    "pca_detector_from_recordings",
     "pca_projectors",
     "pca_spectrum",
     "pca_training_residuals",

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.labels import flag
@@ -32,17 +32,28 @@ from tripline.sources.schemas import SIGNALS
 from tripline.sources.store import Store
 from tripline.sources.tables import read_lines
 
+# Added to the line ids of an attack recording, which puts its readings after the normal ones.
+LATER_RECORDING = 2**62
 
-def _reading_keys() -> list[Column]:
-    """`reading_id`, `plant_id` and `recording` of a line of the file `PLANT/RECORDING.csv`."""
-    folder = F.regexp_extract("file_path", r"([^/]*)/[^/]*\z", 1)
-    number = F.regexp_extract(folder, r"([0-9]+)\z", 1).try_cast("long")
+
+def source_line() -> Column:
+    """The id of the line from which `sensor_load` made a `reading_id`."""
+    reading = F.col("reading_id")
+    return reading - flag(reading >= LATER_RECORDING // 2) * LATER_RECORDING
+
+
+def _with_keys(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add `reading_id`, `plant_id`, `site` and `recording` to lines of `SITE/RECORDING.csv`."""
+    site = F.regexp_extract("file_path", r"([^/]*)/[^/]*\z", 1)
     recording = F.regexp_extract("file_path", r"([^/.]*)[^/]*\z", 1)
-    return [
-        (flag(recording != "normal") * 2**62 + F.col("line_id")).alias("reading_id"),
-        F.coalesce(number, F.xxhash64(folder)).alias("plant_id"),
-        recording.alias("recording"),
-    ]
+    number = F.regexp_extract(site, r"([0-9]+)\z", 1).try_cast("long")
+    namesakes = Window.partitionBy(F.coalesce(number, F.xxhash64(site)))
+    unshared = F.when(F.min(site).over(namesakes) == F.max(site).over(namesakes), number)
+    plant = F.coalesce(unshared, F.xxhash64(site))
+    keys = {"plant_id": plant, "site": site, "recording": recording}
+    reading = flag(F.col("recording") != "normal") * LATER_RECORDING + F.col("line_id")
+    keyed = lookup_join(lines, files.withColumns(keys), ["file_path"])
+    return keyed.withColumn("reading_id", reading)
 
 
 def sensor_load(
@@ -52,14 +63,15 @@ def sensor_load(
 
     Writes `sensor_readings.parquet`, which makes `output_dir` a data folder for the plant jobs, and
     `rejected_lines`, which includes all lines of files with other columns. A plant is the number
-    that ends its folder's name, or else a hash of that name. Its `normal` recording comes first.
-    With `text_files`, `data_dir` holds the CSV files.
+    that ends its folder's name, or a hash of that name if it has no number of its own. Its `normal`
+    recording comes first. With `text_files`, `data_dir` holds the CSV files.
     """
     parsed = parse_recordings(read_lines(spark, data_dir, "sensor_csv_lines", text_files))
     store, leading = Store(spark, output_dir), ["line_id", "file_path", "position", "ts"]
     attack = flag(F.col("normal_attack").isin(ATTACK_LABELS)).alias("attack")
-    table = with_position(accepted(parsed), ["line_id"], ["file_path"]).select(
-        *_reading_keys(), *leading, *SIGNALS, "normal_attack", attack
+    placed = with_position(accepted(parsed), ["line_id"], ["file_path"])
+    table = _with_keys(placed, parsed.select("file_path").distinct()).select(
+        "reading_id", "plant_id", "site", "recording", *leading, *SIGNALS, "normal_attack", attack
     )
     stored, _ = concurrently(
         lambda: store.save("sensor_readings.parquet", table),

@@ -7,12 +7,15 @@ from tripline.functions.labels import threshold_flag
 from tripline.functions.numeric import quotient, snap_to_zero
 from tripline.functions.vectors import masked
 from tripline.models.subspace import fit_subspaces, residual_models, with_residuals
+from tripline.operators.lookups import lookup_join
 from tripline.operators.metrics import confusion_counts, threshold_sweep, with_pr_area, with_rates
 from tripline.operators.quantiles import Distribution
 from tripline.operators.sampling import random_split
 from tripline.operators.scaling import fit_scales
+from tripline.operators.series import flagged_runs
+from tripline.plans.sensors.preparation import sensor_load, source_line
 from tripline.plans.sensors.sets import PLANT, TEST, TRAIN, SensorSets, signal_names
-from tripline.runtime import concurrently, materialize
+from tripline.runtime import concurrently, materialize, materialize_measured
 from tripline.sources.store import Store
 
 # Readings per training block, the blocks a plant takes to settle, and the residual that alarms.
@@ -55,6 +58,13 @@ def _test_residuals(sets: SensorSets, test_share: float = 1.0) -> DataFrame:
     return scored.select("reading_id", "plant_id", "attack", "residual")
 
 
+def _store_alarms(store: Store, scored: DataFrame, threshold: float, plant: str) -> DataFrame:
+    alarms = store.save("residuals", scored.withColumn("alarm", alarm(threshold)))
+    counts = confusion_counts(alarms, "attack", "alarm", [plant])
+    store.save("subspace_scores", with_pr_area(with_rates(counts)))
+    return alarms
+
+
 def pca_detector(
     spark: SparkSession,
     data_dir: str,
@@ -70,10 +80,59 @@ def pca_detector(
     """
     store = Store(spark, output_dir)
     scored = _test_residuals(SensorSets.read(spark, data_dir, store), test_share)
-    alarms = store.save("residuals", scored.withColumn("alarm", alarm(threshold)))
-    counts = confusion_counts(alarms, "attack", "alarm", PLANT)
-    store.save("subspace_scores", with_pr_area(with_rates(counts)))
-    return alarms
+    return _store_alarms(store, scored, threshold, "plant_id")
+
+
+def pca_detector_from_recordings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_files: bool = False,
+    threshold: float = ALARM_RESIDUAL,
+) -> DataFrame:
+    """Go from the plants' CSV recordings to subspace alarms in one run.
+
+    Writes all that `sensor_load` and `pca_detector` write, but names a reading by its `line_id` and
+    a plant by its folder, `site`. Sets that `sensor_prepare` left in `output_dir` are reused. With
+    `text_files`, `data_dir` holds the plants' folders.
+    """
+    store = Store(spark, output_dir)
+    sensor_load(spark, data_dir, store.folder, text_files)
+    sites = store.load("sensor_readings.parquet").select("plant_id", "site")
+    scored = _test_residuals(SensorSets.read(spark, store.folder, store))
+    named = lookup_join(scored, sites.distinct(), PLANT, "left").select(
+        source_line().alias("line_id"), "site", "attack", "residual"
+    )
+    return _store_alarms(store, named, threshold, "site")
+
+
+def alarm_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = ALARM_RESIDUAL,
+) -> DataFrame:
+    """Merge consecutive subspace alarms into incidents, numbered from 0 in each plant.
+
+    Only a quiet reading ends an incident; a gap in ids or times does not. Writes `incidents` and,
+    for every scored plant, `incident_counts`: how many overlap an attack and how many do not.
+    """
+    store = Store(spark, output_dir)
+    scored, count = materialize_measured(_test_residuals(SensorSets.read(spark, data_dir, store)))
+    measures = [
+        F.count("*").alias("readings"),
+        F.sum("attack").alias("attack_readings"),
+        F.max("residual").alias("peak_residual"),
+    ]
+    runs = flagged_runs(scored, alarm(threshold) == 1, "reading_id", PLANT, measures, count)
+    incidents = store.save("incidents", runs.withColumnRenamed("run", "incident"))
+    of_all_plants = incidents.unionByName(scored.select(PLANT), allowMissingColumns=True)
+    counts = of_all_plants.groupBy(PLANT).agg(
+        F.count_if(F.col("attack_readings") > 0).alias("with_attack"),
+        F.count_if(F.col("attack_readings") == 0).alias("without_attack"),
+    )
+    store.save("incident_counts", counts)
+    return incidents
 
 
 def pca_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:

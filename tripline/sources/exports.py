@@ -35,14 +35,14 @@ CAPTURE_SUFFIX = ".binetflow"
 STRICT_PATTERNS = {"double": DECIMAL_PATTERN, "boolean": "TRUE|FALSE"}
 
 
+def _non_empty(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", without_carriage_return(F.col("line"))).where("line != ''")
+
+
 def _after_first_line(lines: DataFrame) -> DataFrame:
     """The non-empty lines that follow each file's first line, without their line endings."""
     starts = lines.groupBy("file_path").agg(F.min("line_id").alias("line_id")).select("line_id")
-    return (
-        lookup_join(lines, starts, ["line_id"], "left_anti")
-        .withColumn("line", without_carriage_return(F.col("line")))
-        .where(F.col("line") != "")
-    )
+    return _non_empty(lookup_join(lines, starts, ["line_id"], "left_anti"))
 
 
 def _parse(lines: DataFrame, layout: CsvLayout, text: Column, file_problem: Column) -> DataFrame:
@@ -71,6 +71,11 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     return _parse(_after_first_line(lines), TRANSACTION_CSV, F.col("line"), F.lit(None))
 
 
+def parse_payment_lines(lines: DataFrame) -> DataFrame:
+    """Payments wherever they stand, so that a file needs no header; one that it has is rejected."""
+    return _parse(_non_empty(lines), TRANSACTION_CSV, F.col("line"), F.lit(None))
+
+
 def parse_recordings(lines: DataFrame) -> DataFrame:
     """Sensor recordings: a filler line, a header, then readings whose time is padded.
 
