@@ -1,4 +1,4 @@
-"""Models that are fitted once and score later input. All altered rows are made up for the tests."""
+"""Models that are fitted once and score later input. Altered rows are made up for the tests."""
 
 import numpy as np
 import pytest
@@ -41,10 +41,9 @@ def test_every_line_is_scored_or_set_aside_without_the_training_rows(spark, odd_
 
 
 def test_a_history_without_fraud_predicts_none(spark, tmp_path):
-    tables = {
-        "card_transactions": [row | {"simple_journal": "Settled"} for row in made_up.transactions()],
-        "transaction_csv_lines": made_up.file_lines(made_up.payment_files()),
-    }
+    settled = [row | {"simple_journal": "Settled"} for row in made_up.transactions()]
+    lines = made_up.file_lines(made_up.payment_files())
+    tables = {"card_transactions": settled, "transaction_csv_lines": lines}
     found = fraud.fraud_score_new_payments(spark, made_up.write_tables(tmp_path, tables), trees=3)
     assert {row.prediction for row in found.collect()} == {0}
 
@@ -78,7 +77,7 @@ def test_stored_botnet_models_need_no_labels_and_are_replaced_singly(spark, odd_
     assert np.array_equal(later.prediction, full.prediction.where(full.scenario != 9, 0))
 
 
-def test_a_scenario_is_screened_alike_alone_and_by_the_plans_for_large_data(spark, odd_dir, request):
+def test_a_scenario_is_screened_alike_alone_and_as_if_large(spark, odd_dir, request):
     expected = botnet.botnet_screen_background(spark, odd_dir).where("scenario = 2").toArrow()
     request.getfixturevalue("as_if_large")
     assert_same_rows(botnet.botnet_screen_background(spark, odd_dir, scenarios=[2]), expected)
