@@ -110,3 +110,13 @@ def test_language_of_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert identifier.transform(no_docs).count() == 0
     untaught = LanguageIdentifier.fit(no_docs).transform(odd_docs)
     assert bag(untaught, "language", "similarity").keys() == {("und", 0)}
+
+
+def test_stored_models_judge_odd_rows_like_fresh_ones(spark, odd_docs, tmp_path):
+    styles = ["north", "south"] * 10
+    known = table(spark, [(n, prose(60, n, style), style) for n, style in enumerate(styles)])
+    labels = small_table(spark, [(n, n % 2) for n in range(len(styles))], LABELS)
+    for fresh in (QualityClassifier.fit(known, labels), LanguageIdentifier.fit(known)):
+        fresh.save(spark, str(tmp_path))
+        stored = type(fresh).load(spark, str(tmp_path))
+        assert bag(stored.transform(odd_docs)) == bag(fresh.transform(odd_docs))

@@ -16,17 +16,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.draws import uniform
 from tripline.llm.parcels import total_over_texts
+from tripline.llm.stored_arrays import load_arrays, save_arrays
 from tripline.llm.words import run_starts, slices, text_bytes, text_function
 from tripline.operators.batches import Columns, map_groups, matrix, vector
 from tripline.operators.ordering import top_k
 from tripline.runtime import collect_bounded, small_table
 
 UNDETERMINED = "und"
+MODEL = "language_centroids"
 
 LONGEST_GRAM = 3
 BUCKET_BITS = 14
@@ -172,6 +174,15 @@ class LanguageIdentifier:
             model[name] = np.array([*fitted[name].to_pylist(), last])
         return cls(spark.sparkContext.broadcast(model))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The identifier that `save` wrote, which needs none of the texts that it learnt from."""
+        return cls(spark.sparkContext.broadcast(load_arrays(spark, folder, MODEL)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the centroids, weights and usual distances to the table `language_centroids`."""
+        save_arrays(spark, folder, MODEL, self.model.value)
+
     def identify(self, text: Column | str, tolerance: float = 3.0) -> Column:
         """A struct of the `nearest` language, its cosine `similarity`, and the `language` accepted.
 

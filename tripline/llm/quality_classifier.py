@@ -6,15 +6,18 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.documents import whole_text
 from tripline.llm.network import Network, fit_network
+from tripline.llm.stored_arrays import load_arrays, save_arrays
 from tripline.llm.word_vectors import FEATURES, learn_word_vectors, pool
 from tripline.llm.words import text_function
 from tripline.operators.batches import Columns, matrix, ragged, vector
 
+MODEL = "quality_model"
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -62,6 +65,17 @@ class QualityClassifier:
         inputs = matrix(examples["x"]).reshape(-1, FEATURES)
         return cls(table, fit_network(inputs, vector(examples["label"]), seed=seed))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The classifier that `save` wrote, which scores without the corpus or its labels."""
+        arrays = load_arrays(spark, folder, MODEL)
+        return cls(spark.sparkContext.broadcast(arrays.pop("word_vectors")), Network(**arrays))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the word vectors and the network to the table `quality_model` of a folder."""
+        arrays = {"word_vectors": self.word_vectors.value, **vars(self.network)}
+        save_arrays(spark, folder, MODEL, arrays)
+
     def score(self, text: Column | str) -> Column:
         """The chance from 0 to 1 that a text would be labelled 1, from the text alone."""
         table, network = self.word_vectors, self.network
