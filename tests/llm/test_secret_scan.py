@@ -29,7 +29,7 @@ FRAGMENTS = [
 
 def brute_force(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, regex, group, least) in enumerate(KINDS)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -67,6 +67,18 @@ def test_patterns_match_brute_force_on_jumbled_fragments(spark):
     assert {span[0] for span in found[-1]} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_is_one_span_from_its_keyword_on(spark):
+    key = "".join(random.Random(2).choices(randomness.ENCODINGS[-1].alphabet, k=80))
+    texts = ['é Token = "made-up"', "token=short", f"secret:{'0f' * 12}", key, f"token: {key}"]
+    assert scan(spark, texts) == [
+        [("assign", 2, 18)],
+        [],
+        [("assign", 0, 31), ("hex", 7, 31)],
+        [("random", 0, 80)],
+        [("assign", 0, 87)],
+    ]
+
+
 def test_random_strings_are_found_in_every_encoding(spark):
     draws = random.Random(1)
     alphabets = [encoding.alphabet for encoding in randomness.ENCODINGS]
