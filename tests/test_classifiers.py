@@ -118,6 +118,26 @@ def test_forest_passes_read_rows_in_proportion_to_the_input(spark, monkeypatch):
     assert rows_read(8_192) <= 8 * 2.5 * rows_read(1_024)
 
 
+@pytest.mark.parametrize("bins", [8, 256])
+def test_forest_on_one_feature_takes_one_pass_for_the_same_trees(spark, monkeypatch, bins):
+    passes, histograms = [], forest._histograms
+
+    def counted(tiles, *asked):
+        passes.append({tile.get("serves") for tile in tiles_in(tiles.toArrow())})
+        return histograms(tiles, *asked)
+
+    draws = np.random.default_rng(1)
+    points = draws.integers(200, size=(600, 1))
+    label = draws.random(600) < points[:, 0] / 200
+    model = RandomForest(trees=3, bins=bins)
+    # A constant second feature offers no split, but has the trees grown level by level.
+    padded = as_folds(spark, np.pad(points, ((0, 0), (0, 1))), label)
+    expected = frame(model.predict(padded), "id")
+    monkeypatch.setattr(forest, "_histograms", counted)
+    assert frame(model.predict(as_folds(spark, points, label)), "id").equals(expected)
+    assert passes == [{0b01, 0b10}]
+
+
 @pytest.mark.parametrize("settings", [{}, {"loss": "logistic", "min_samples_split": 80}])
 def test_boosting_matches_exhaustive_search(spark, both_ways_of_growing, settings):
     points, label = noisy_rule(width=8)
