@@ -18,7 +18,7 @@ from tripline.models.knn import NearestNeighbours
 from tripline.models.projections import on_discriminant
 from tripline.models.smote import balanced, synthetic_rows
 from tripline.models.tree_passes import tiles_in
-from tripline.operators.neighbours import nearest_neighbours
+from tripline.operators.neighbours import _lay_out, nearest_neighbours
 
 
 def as_folds(spark, points, label, count=2, partitions=3) -> Folds:
@@ -72,6 +72,15 @@ def test_queries_far_from_all_candidates_find_them(spark):
     assert ids == [[1, 3], [598, 596]] * 300
 
 
+def test_cells_of_long_vectors_hold_fewer_rows(spark, monkeypatch):
+    monkeypatch.setattr("tripline.operators.neighbours.VALUES_PER_CELL", 2_000)
+    points = np.random.default_rng(3).normal(size=(2_000, 50))
+    folds = as_folds(spark, points, np.zeros(2_000))
+    cells = _lay_out(folds.test, folds.train, 4, 1.0).cells
+    # Each point is in its cell as a query and as a candidate.
+    assert 2 * 50 * np.bincount(cells.home(points)).max() <= 2.5 * 2_000
+
+
 def test_tree_matches_exhaustive_search(spark, both_ways_of_growing):
     points, label = noisy_rule()
     found = frame(DecisionTree().predict(as_folds(spark, points, label)), "id")
