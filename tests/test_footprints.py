@@ -1,12 +1,16 @@
 """What tasks hold, shuffle and send to the session must not grow with the table."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.helpers import frame
 from tests.test_classifiers import as_folds, noisy_rule
-from tripline.models import forest
+from tripline.models import forest, svm
+from tripline.operators import batches
+from tripline.operators.lookups import Lookup
 
 
 @pytest.fixture
@@ -30,3 +34,21 @@ def test_forests_of_several_sizes_get_one_sum_from_each_pass(spark, summaries_re
     for predictions in forest.predict_for_each_size(folds, [1, 2]):
         assert len(frame(predictions, "id").dropna()) == 600
     assert set(summaries_received) == {1}
+
+
+def test_a_newton_step_passes_on_one_hessian_per_task_and_model(spark, monkeypatch):
+    made, tables = [], type(spark.range(1))
+    map_in_arrow = tables.mapInArrow
+
+    def recorded(df, *arguments):
+        made.append(map_in_arrow(df, *arguments))
+        return made[-1]
+
+    training = spark.range(60_000, numPartitions=2).selectExpr(
+        "id % 3 AS site", "array(log2(id + 1)) AS point", "array(id % 2D, 1 - id % 2D) AS costs"
+    )
+    start, sample = partial(svm._start, 4, 0.25), svm._sample(training, ["site"])
+    models = Lookup.of(batches.map_groups(sample, ["site"], start, svm._MODELS, 3))
+    monkeypatch.setattr(tables, "mapInArrow", recorded)
+    assert svm._step_on_all_rows(training, models, ["site"]).count() == 3
+    assert [df.count() for df in made] == [2 * 3]

@@ -8,7 +8,7 @@ adds up the loss, its gradient and its Hessian over all training rows, wherever
 
 import pickle
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from tripline.operators.batches import (
     map_batches,
     map_groups,
     matrix,
-    reduce_groups,
+    reduce_with_models,
     vector,
 )
 from tripline.operators.lookups import Lookup, lookup_join
@@ -120,22 +120,17 @@ def _step_on_all_rows(training: DataFrame, models: Lookup, keys: list[str]) -> D
     def measure(model, batch):
         state = pickle.loads(model["state"])
         kernel = _kernel(matrix(batch["point"]), state["landmarks"], state["gamma"])
-        terms = _loss_terms(kernel, matrix(batch["costs"]), state["weights"])
-        return {"measured": pickle.dumps((state, terms))}
+        return state, _loss_terms(kernel, matrix(batch["costs"]), state["weights"])
 
     def merge(first, second):
         return first[0], list(map(np.add, first[1], second[1]))
 
-    def summarise(batch):
-        return reduce(merge, map(pickle.loads, batch["measured"].to_pylist()))
-
     def finish(summary):
         state, terms = summary
         settled = _step(state, _basis(state), terms)
         yield {"state": pickle.dumps(state), "settled": settled}
 
-    measured = apply_models(training, models, keys, measure, "measured binary")
-    return reduce_groups(measured, keys, summarise, merge, finish, _MODELS, min_rows=1)
+    return reduce_with_models(training, models, keys, measure, merge, finish, _MODELS)
 
 
 def _with_point(df: DataFrame, counts: Sequence[str]) -> DataFrame:
