@@ -1,6 +1,9 @@
 """What tasks hold, shuffle and send to the session must not grow with the table."""
 
+import tracemalloc
+from collections.abc import Callable
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,15 @@ from tripline.operators import batches
 from tripline.operators.lookups import Lookup
 
 
+def with_peak_bytes(compute: Callable[[], Any]) -> tuple[Any, int]:
+    """A result, and the most memory that computing it took."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture
 def summaries_received(spark, monkeypatch) -> list[int]:
     """How many summaries each pass over a table hands back."""
@@ -52,3 +64,14 @@ def test_a_newton_step_passes_on_one_hessian_per_task_and_model(spark, monkeypat
     monkeypatch.setattr(tables, "mapInArrow", recorded)
     assert svm._step_on_all_rows(training, models, ["site"]).count() == 3
     assert [df.count() for df in made] == [2 * 3]
+
+
+def test_kernel_and_loss_need_little_memory_beyond_the_kernel():
+    points = np.random.default_rng(0).normal(size=(20_000, 4))
+    kernel, peak = with_peak_bytes(lambda: svm._kernel(points, points[:100], 0.25))
+    assert peak < 1.3 * kernel.nbytes
+    assert np.allclose(kernel[:, 7], np.exp(-0.25 * ((points - points[7]) ** 2).sum(axis=1)))
+    costs = np.tile([0.0, 1.0], (len(points), 1))
+    terms, peak = with_peak_bytes(lambda: svm._loss_terms(kernel, costs, np.zeros(101)))
+    assert peak < 0.3 * kernel.nbytes
+    assert all(map(np.allclose, terms, [20_000, -2 * kernel.sum(axis=0), 2 * kernel.T @ kernel]))

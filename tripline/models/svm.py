@@ -8,7 +8,7 @@ adds up the loss, its gradient and its Hessian over all training rows, wherever
 
 import pickle
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -36,6 +36,9 @@ LANDMARKS = 192
 # The first solution rests on at most about three times this many distinct rows.
 SAMPLE_ROWS = 10_000
 
+# Kernels are worked on this many rows at a time, which keeps the intermediate matrices small.
+ROWS_PER_RUN = 1_024
+
 # A model is settled once a further step would lower its loss by less than this share.
 TOLERANCE = 1e-6
 MAX_STEPS = 500
@@ -46,15 +49,30 @@ _SIGNS = np.array([-1.0, 1.0])
 _MODELS = "state binary, settled boolean"
 
 
+def _runs(rows: int) -> Iterator[slice]:
+    return (slice(start, start + ROWS_PER_RUN) for start in range(0, rows, ROWS_PER_RUN))
+
+
 def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """Each point's kernel with every landmark, and a last column of ones for the intercept."""
-    norms = (points**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1)
-    likeness = np.exp(gamma * (2 * points @ landmarks.T - norms))
-    return np.column_stack([likeness, np.ones(len(points))])
+    kernel = np.ones((len(points), len(landmarks) + 1))
+    for rows in _runs(len(points)):
+        norms = (points[rows] ** 2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1)
+        kernel[rows, :-1] = np.exp(gamma * (2 * points[rows] @ landmarks.T - norms))
+    return kernel
+
+
+def _added(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
+    return list(map(np.add, first, second))
 
 
 def _loss_terms(kernel: np.ndarray, costs: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
     """The squared hinge loss of rows with a cost per label, its gradient and its Hessian."""
+    parts = (_hinge(kernel[rows], costs[rows], weights) for rows in _runs(len(kernel)))
+    return reduce(_added, parts)
+
+
+def _hinge(kernel: np.ndarray, costs: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
     shortfall = np.maximum(1 - np.outer(kernel @ weights, _SIGNS), 0)
     curvature = 2 * (costs * (shortfall > 0)).sum(axis=1)
     support = kernel[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
@@ -123,7 +141,7 @@ def _step_on_all_rows(training: DataFrame, models: Lookup, keys: list[str]) -> D
         return state, _loss_terms(kernel, matrix(batch["costs"]), state["weights"])
 
     def merge(first, second):
-        return first[0], list(map(np.add, first[1], second[1]))
+        return first[0], _added(first[1], second[1])
 
     def finish(summary):
         state, terms = summary
