@@ -75,3 +75,10 @@ def test_kernel_and_loss_need_little_memory_beyond_the_kernel():
     terms, peak = with_peak_bytes(lambda: svm._loss_terms(kernel, costs, np.zeros(101)))
     assert peak < 0.3 * kernel.nbytes
     assert all(map(np.allclose, terms, [20_000, -2 * kernel.sum(axis=0), 2 * kernel.T @ kernel]))
+
+
+def test_deeper_tops_of_a_forest_get_one_sum_from_each_pass(spark, monkeypatch, summaries_received):
+    monkeypatch.setattr(forest, "TOP_SHARE", 0.8)
+    monkeypatch.setattr(forest, "TILE_ROWS", 50)
+    forest.RandomForest(trees=2).predict(as_folds(spark, *noisy_rule(), partitions=6))
+    assert set(summaries_received) == {1}
