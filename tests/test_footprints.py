@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import frame
+from tests.helpers import assert_same_rows, frame
 from tests.test_classifiers import as_folds, noisy_rule
 from tripline.models import forest, svm
-from tripline.operators import batches
+from tripline.operators import batches, lookups
 from tripline.operators.lookups import Lookup
+from tripline.plans.sensors import sensor_sample
 
 
 def with_peak_bytes(compute: Callable[[], Any]) -> tuple[Any, int]:
@@ -82,3 +83,17 @@ def test_deeper_tops_of_a_forest_get_one_sum_from_each_pass(spark, monkeypatch,
     monkeypatch.setattr(forest, "TILE_ROWS", 50)
     forest.RandomForest(trees=2).predict(as_folds(spark, *noisy_rule(), partitions=6))
     assert set(summaries_received) == {1}
+
+
+def test_a_sample_too_large_to_broadcast_shuffles_only_its_own_signals(spark, odd_dir, monkeypatch):
+    shuffled, salted = [], Lookup.salted
+
+    def counted(lookup, rows, *arguments):
+        shuffled.append(rows.select("signals").count())
+        return salted(lookup, rows, *arguments)
+
+    expected = sensor_sample(spark, odd_dir, size=20).toArrow()
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 400)
+    monkeypatch.setattr(Lookup, "salted", counted)
+    assert_same_rows(sensor_sample(spark, odd_dir, size=20), expected)
+    assert shuffled == [len(expected)]

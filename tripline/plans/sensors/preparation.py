@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripline.functions.labels import flag
 from tripline.functions.vectors import assemble, masked
-from tripline.operators.lookups import lookup_join
+from tripline.operators.lookups import Lookup, lookup_join
 from tripline.operators.ordering import with_position
-from tripline.operators.sampling import sample_n
+from tripline.operators.sampling import sample_n, up_to_last_drawn
 from tripline.operators.scaling import z_scores
 from tripline.plans.sensors.sets import (
     ATTACK_LABELS,
@@ -22,7 +22,6 @@ from tripline.plans.sensors.sets import (
     SensorSets,
     block_series,
     kept_signals_only,
-    read_readings,
     signal_names,
 )
 from tripline.plans.sensors.statistics import split_extents
@@ -127,11 +126,12 @@ def sensor_sample(
     spark: SparkSession, data_dir: str, size: int = 50_000, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable uniform sample of each plant's training readings."""
-    training = SensorSets.read(spark, data_dir).positioned(TRAIN)
-    places = materialize(training.select("reading_id", "plant_id", "position"))
-    drawn = sample_n(places, size, "reading_id", PLANT, seed)
-    values = read_readings(spark, data_dir).select("reading_id", "signals")
-    return lookup_join(values, drawn, ["reading_id"]).select(*drawn.columns, "signals")
+    sets, columns = SensorSets.read(spark, data_dir), ["reading_id", "plant_id", "position"]
+    places = materialize(sets.positioned(TRAIN).select(columns))
+    drawn = Lookup.of(sample_n(places, size, "reading_id", PLANT, seed))
+    chosen = up_to_last_drawn(sets.rows(TRAIN), drawn.table, "reading_id", PLANT, seed)
+    values = chosen.select("reading_id", "signals")
+    return drawn.attach(values, ["reading_id"], same_keys=drawn.table).select(*columns, "signals")
 
 
 def sensor_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
