@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import frame
-from tripline.models import boosting, forest
+from tripline.models import boosting, forest, patterns
+from tripline.models.bins import Bins
 from tripline.models.boosting import GradientBoosting
 from tripline.models.ensembles import SparkEstimator
 from tripline.models.folds import Folds
@@ -156,6 +157,33 @@ def test_boosting_matches_exhaustive_search(spark, both_ways_of_growing, setting
     assert np.allclose(found.probability[::2], expected, atol=1e-6)
 
 
+def test_patterns_give_the_same_histograms_from_fewer_numbers_per_row():
+    draws, values = np.random.default_rng(2), [200, 2, 3, 1, 7, 2, 150, 4, 5, 2]
+    bins = Bins.of([np.arange(count - 1.0) for count in values], np.zeros(0, int))
+    rows = bins.encode(draws.integers(values, size=(9_000, 10)))
+    label = draws.integers(2, size=9_000)
+    coded = patterns.Patterns.of(bins, rows, label)
+    assert len(coded.codes) <= 4
+    assert np.array_equal(coded.for_routing(bins, range(10)).dense, rows.dense)
+    for own in (np.arange(9_000), np.arange(0, 9_000, 7)):
+        weight = draws.integers(1, 99, len(own)).astype(float)
+        expected = bins.histogram(rows.sparse[own], label[own], 2, weight)
+        assert np.array_equal(coded.histogram(bins, own, weight), expected)
+
+
+def test_boosting_spreads_its_passes_over_all_cores(spark, monkeypatch):
+    widths, sum_over_tiles = set(), boosting.sum_over_tiles
+
+    def counted(tiles, histograms, **options):
+        widths.add(tiles.select(F.spark_partition_id()).distinct().count())
+        return sum_over_tiles(tiles, histograms, **options)
+
+    for name, value in {"MAX_GRID_CELLS": 0, "sum_over_tiles": counted}.items():
+        monkeypatch.setattr(boosting, name, value)
+    GradientBoosting(trees=1).fit(as_folds(spark, *noisy_rule(rows=9_000), partitions=1))
+    assert widths == {spark.sparkContext.defaultParallelism}
+
+
 @pytest.mark.parametrize("classifier", [RandomForest(trees=3), GradientBoosting(trees=4)])
 def test_partitioning_does_not_change_the_model(spark, monkeypatch, classifier):
     points, label = noisy_rule(width=9)
