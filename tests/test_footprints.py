@@ -12,6 +12,9 @@ import pytest
 from tests.helpers import assert_same_rows, frame
 from tests.test_classifiers import as_folds, noisy_rule
 from tripline.models import forest, svm
+from tripline.models.bins import Bins
+from tripline.models.subtrees import leaf_shares
+from tripline.models.tree import FeatureOrder
 from tripline.operators import batches, lookups
 from tripline.operators.lookups import Lookup
 from tripline.plans.sensors import sensor_sample
@@ -97,3 +100,14 @@ def test_a_sample_too_large_to_broadcast_shuffles_only_its_own_signals(spark, od
     monkeypatch.setattr(Lookup, "salted", counted)
     assert_same_rows(sensor_sample(spark, odd_dir, size=20), expected)
     assert shuffled == [len(expected)]
+
+
+def test_finishing_a_subtree_takes_a_few_numbers_per_row():
+    count, bins = 200_000, Bins.of([np.arange(19.0)] * 16, np.zeros(0, int))
+    points = np.random.default_rng(0).integers(20, size=(count, 16))
+    label = np.int8((points[:, 3] > 5) & (points[:, 9] < 12) | (points[:, 0] == 7))
+    tile = {"slots": bins.encode(points).sparse, "raw": np.empty((count, 0)), "label": label}
+    tile |= {"key": np.zeros(count, np.uint64), "weight": np.int8(np.arange(count) % 10 > 0)}
+    shares, peak = with_peak_bytes(lambda: leaf_shares(bins, FeatureOrder.of(16, 16), tile))
+    assert np.array_equal(shares, label[::10])
+    assert peak < 300 * count
