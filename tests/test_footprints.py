@@ -16,6 +16,7 @@ from tripline.models.bins import Bins
 from tripline.models.subtrees import leaf_shares
 from tripline.models.tree import FeatureOrder
 from tripline.operators import batches, lookups
+from tripline.operators.cell_search import Side, search
 from tripline.operators.lookups import Lookup
 from tripline.plans.sensors import sensor_sample
 
@@ -111,3 +112,10 @@ def test_finishing_a_subtree_takes_a_few_numbers_per_row():
     shares, peak = with_peak_bytes(lambda: leaf_shares(bins, FeatureOrder.of(16, 16), tile))
     assert np.array_equal(shares, label[::10])
     assert peak < 300 * count
+
+
+def test_tied_neighbours_are_measured_in_little_memory():
+    queries, candidates = (Side(np.ones((rows, 110)), np.ones(rows, int)) for rows in (256, 512))
+    matches, peak = with_peak_bytes(lambda: search(queries, candidates, 2))
+    assert matches["candidate"].tolist() == [0, 1] * 256 and not matches["squared"].any()
+    assert peak < 30_000_000
