@@ -213,6 +213,7 @@ def payment_files() -> dict[str, list[str]]:
         *(("TRUE", text) for text in ("FALSE", "NA", "yes")),
         *(("2024-03-10 02:30:00", text) for text in ("2024-02-30 10:00:00", "NA", "?")),
         *(("17,", text) for text in ("1x7,", "#ERR,", ",")),
+        ("Settled", "Chargeback"),
     )
     return {"pay/a.csv": [header, *lines, header], "pay/b.csv": ["", good], "pay/c.csv": [good]}
 
