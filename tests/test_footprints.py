@@ -19,6 +19,7 @@ from tripline.operators import batches, lookups
 from tripline.operators.cell_search import Side, search
 from tripline.operators.lookups import Lookup
 from tripline.plans.sensors import sensor_sample
+from tripline.runtime import cores
 
 
 def with_peak_bytes(compute: Callable[[], Any]) -> tuple[Any, int]:
@@ -89,6 +90,39 @@ def test_deeper_tops_of_a_forest_get_one_sum_from_each_pass(spark, monkeypatch,
     assert set(summaries_received) == {1}
 
 
+def test_forest_passes_take_no_more_tasks_for_more_partitions(spark, monkeypatch):
+    widths, sum_over_tiles = set(), forest.sum_over_tiles
+
+    def counted(tiles, histograms, **options):
+        widths.add(tiles.rdd.getNumPartitions())
+        return sum_over_tiles(tiles, histograms, **options)
+
+    model = forest.RandomForest(trees=2)
+    expected = frame(model.predict(as_folds(spark, *noisy_rule(), partitions=1)), "id")
+    for name, value in {"TOP_SHARE": 0.8, "ROWS_PER_TASK": 40, "sum_over_tiles": counted}.items():
+        monkeypatch.setattr(forest, name, value)
+    found = frame(model.predict(as_folds(spark, *noisy_rule(), partitions=12)), "id")
+    assert found.equals(expected)
+    assert max(widths) == 2 * cores(spark)
+
+
+def test_deeper_tops_share_out_tasks_by_the_rows_that_they_shuffle(spark, monkeypatch):
+    tasks, map_groups = [], forest.map_groups
+
+    def counted(*arguments):
+        tasks.append(arguments[-1])
+        return map_groups(*arguments)
+
+    limits = {"SUBTREE_ROWS": 64, "TOP_SHARE": 0.5, "TOPS_PER_WAVE": 2, "ROWS_PER_TASK": 32}
+    for name, value in (limits | {"map_groups": counted}).items():
+        monkeypatch.setattr(forest, name, value)
+    bits = np.arange(512)[:, None] >> np.arange(1, 9) & 1
+    found = frame(forest.DecisionTree().predict(as_folds(spark, bits, bits.sum(axis=1) % 2)), "id")
+    assert len(found) == 512 and (found.probability == found.label).all()
+    # The first tops halve a parity and leave no small leaf. Two waves divide and finish 256 rows.
+    assert tasks == [cores(spark), 8, 8, 8, 8]
+
+
 def test_a_sample_too_large_to_broadcast_shuffles_only_its_own_signals(spark, odd_dir, monkeypatch):
     shuffled, salted = [], Lookup.salted
 
